@@ -1,0 +1,16 @@
+"""The standing order: the plant and dates that a job works on when its caller names none."""
+
+from datetime import date, datetime
+
+PLANT_NAME = "Ольмарская ТЭЦ"
+PERIOD_START = date(2024, 4, 1)
+PERIOD_END = date(2026, 9, 30)
+PROTOCOL_NUMBER = "7/26"
+
+# The months that planning reports cover, and the day as of which inspections are called overdue.
+FIRST_MONTH = date(2024, 1, 1)
+LAST_MONTH = date(2026, 12, 1)
+TODAY = date(2027, 1, 1)
+
+# Rows from before this moment are history: models learn from them, and a first load ends with them.
+HISTORY_END = datetime(2026, 1, 1)
