@@ -4,7 +4,7 @@ WITH given AS (
            lower(coalesce(nullif(include_developing, ''), 'false')) AS developing,
            lower(coalesce(nullif(debug, ''), 'false')) AS debugging,
            coalesce(nullif(thermal_device_certificate_valid_until, ''), '2026-12-03') AS valid_until,
-           '[0-9]{4}-[0-9]{2}-[0-9]{2}' AS day_shape
+           '^[0-9]{4}-[0-9]{2}-[0-9]{2}$' AS day_shape
     FROM report_request
 ), typed AS (
     SELECT *, if(plant IN (SELECT name FROM plant_list), plant, NULL) AS plant_name,

@@ -17,10 +17,14 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def uri(self) -> str:
-        """The full address, with scheme and authority, as Spark's file sources report it."""
+    def qualified(self) -> str:
+        """The full address, with scheme and authority."""
         return self._system.makeQualified(self._path).toString()
 
+    def uri(self) -> str:
+        """The full address, percent-encoded."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def size(self) -> int:
         """Stored bytes of the file, or of everything under the folder."""
         return self._system.getContentSummary(self._path).getLength()
@@ -57,9 +61,10 @@ class Location:
         if not self._system.rename(self._path, target._path):
             raise OSError(f"could not move {self.path} to {path}")
 
-    def create_temporary_folder(self) -> None:
-        """Make a new folder that goes away with the application. An existing one is an error."""
+    def create_folder(self, temporary: bool = False) -> None:
+        """Make a new folder; an existing one is an error. A temporary one goes away with the application."""
         if self.exists():
             raise FileExistsError(self.path)
         self._system.mkdirs(self._path)
-        self._system.deleteOnExit(self._path)
+        if temporary:
+            self._system.deleteOnExit(self._path)

@@ -39,5 +39,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     planner its true size.
     """
     folder = new_folder(rows.sparkSession, "scratch")
-    Location(rows.sparkSession, folder).create_temporary_folder()
+    Location(rows.sparkSession, folder).create_folder(temporary=True)
     return write_table(rows, f"{folder}/rows")

@@ -62,11 +62,11 @@ class Store:
         return LoadRecord(**json.loads(Location(self.spark, f"{self.folder}/loads/{names[-1]}").read_text()))
 
     def read(self, table: StoredTable, keys: DataFrame | None = None) -> DataFrame:
-        """A table's current rows. ``keys`` narrows a keyed table before its versions are compared."""
+        """A table's current rows, or only those that match ``keys``, a frame of some or all key columns."""
         parts = self.last_load().parts.get(table.name, [])
         rows = self.read_parts(table, parts)
         if keys is not None:
-            rows = rows.join(keys.select(*table.key), list(table.key), "left_semi")
+            rows = rows.join(keys, keys.columns, "left_semi")
         return _newest(rows, table) if table.key and len(parts) > 1 else rows.drop("load_no")
 
     def read_parts(self, table: StoredTable, parts: list[str]) -> DataFrame:

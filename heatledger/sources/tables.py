@@ -41,6 +41,11 @@ SCHEMAS = {
 }
 
 
+def column_types(name: str) -> dict[str, str]:
+    """The columns of a table, in order, with their Spark types."""
+    return dict(column.split() for column in SCHEMAS[name].split(","))
+
+
 @dataclass(frozen=True)
 class Tables:
     """The tables of one folder, each a Parquet file or directory called ``<table>.parquet``."""
@@ -59,7 +64,7 @@ class Tables:
         if name in self.substitutes:
             return self.substitutes[name]
         path = self.path(name)
-        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
+        return self.spark.read.schema(SCHEMAS[name]).parquet(path).selectExpr(*column_types(name))
 
     def substitute(self, **frames: DataFrame) -> Tables:
         """The same tables with some of them swapped, say for a stream or for the rows of one load."""

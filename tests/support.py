@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from heatledger.sources.tables import SCHEMAS
+from heatledger.sources.tables import SCHEMAS, column_types
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -40,8 +40,7 @@ def data_folder(name: str) -> str:
 
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows of an inspection table. Columns that a row leaves out are null, except the times of arrival."""
-    columns = [column.split() for column in SCHEMAS[name].split(",")]
-    schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in columns])
+    schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in column_types(name).items()])
     return pa.Table.from_pylist([{**NEVER_NULL, **row} for row in rows], schema)
 
 
