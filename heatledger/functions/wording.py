@@ -68,4 +68,4 @@ SIGNATURE_COLUMNS = ("(должность)", "(подпись)", "(ФИО)")
 COUNTERSIGNERS = ("Протокол составил", "Протокол проверил")
 GENERATED_AT = "Отчет сгенерирован"
 VERSION = "Версия"
-VOLUME = "Том"
+CONTINUED = "Продолжение"

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatledger.functions import labels
+from heatledger.operators.narrowing import within_ids_of
+from heatledger.sources.scratch import materialize
 from heatledger.sources.tables import Tables
 
 GALLERY_COLUMNS = {kind: f"{kind.lower()}_image_ids" for kind in labels.PHOTO_KINDS}
@@ -44,7 +46,13 @@ def image_counts(step_links: DataFrame, tables: Tables) -> DataFrame:
     return shown(step_links, tables).groupBy("step_id").agg(F.count("*").alias("image_count"))
 
 
-def with_galleries(rows: DataFrame, tables: Tables) -> DataFrame:
-    """Add the galleries, building only those that are needed. ``rows`` is read twice and should be stored."""
-    needed = links(tables).join(rows.select("step_id"), "step_id", "left_semi")
-    return rows.join(galleries(needed, tables), "step_id", "left")
+def galleries_of(steps: DataFrame, tables: Tables, few: bool = False) -> DataFrame:
+    """The galleries of some stored steps only. If they are ``few``, their links are looked up first, so that
+    the photo table is neither read whole nor shuffled."""
+    steps = steps.select("step_id")
+    if not few:
+        return galleries(links(tables).join(steps, "step_id", "left_semi"), tables)
+    needed = within_ids_of(links(tables), steps, "step_id").join(steps, "step_id", "left_semi")
+    needed = materialize(needed.select("step_id", "image_id"))
+    photos = within_ids_of(tables["inspection_image"], needed.select(F.col("image_id").alias("id")), "id")
+    return galleries(needed, tables.substitute(inspection_image=photos))

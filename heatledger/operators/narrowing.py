@@ -1,0 +1,14 @@
+"""Finding the few rows of a large table that one report needs."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def within_ids_of(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` lies between the smallest and the largest among the stored rows ``wanted``.
+
+    Put before a join on that key, this changes no result. Ids are handed out in order of time, so the range
+    of one period lets the scan skip most row groups.
+    """
+    first, last = wanted.agg(F.min(key), F.max(key)).first()
+    return rows.where(F.lit(False) if first is None else F.col(key).between(first, last))

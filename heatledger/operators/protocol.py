@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from enum import StrEnum
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,17 +17,19 @@ from heatledger.functions import wording
 from heatledger.functions.grading import is_printed
 from heatledger.functions.times import PeriodRule, day_of, day_part
 from heatledger.operators.findings import is_piece, registered, visits
-from heatledger.operators.galleries import GALLERY_COLUMNS, with_galleries
+from heatledger.operators.galleries import GALLERY_COLUMNS, galleries_of
 from heatledger.operators.grades import graded_steps, with_sticker_type
+from heatledger.operators.narrowing import within_ids_of
 from heatledger.operators.ordering import OrderedRows
 from heatledger.operators.periods import join_periods
+from heatledger.sources.scratch import materialize
 from heatledger.sources.tables import Tables
 
 FOLDER = ("facility_name", "full_folder_name")
 FOLDER_COUNTS = ("total_point_count", "total_sticker_count")
 DEFECT_TABLE_COLUMNS = """
-    criticality is_panel full_equipment_name equipment_type_name defect_type_name unit_name
-    is_sticker_present sticker_name full_name t_over_max_excess
+    report_id step_id row_no criticality is_panel full_equipment_name equipment_type_name defect_type_name
+    unit_name is_sticker_present sticker_name full_name t_over_max_excess visual_image_ids thermal_image_ids
 """.split()
 
 
@@ -57,6 +60,9 @@ class OneReport:
     period_end: date
     include_developing: bool = False
 
+    group: ClassVar = ()
+    is_selective: ClassVar = True
+
     def select(self, rows: DataFrame, rule: PeriodRule) -> DataFrame:
         """The report's share of rows that have a ``plant_name`` and a ``started_at``."""
         in_period = rule.covers(F.col("started_at"), F.lit(self.period_start), F.lit(self.period_end))
@@ -70,9 +76,15 @@ class OneReport:
 
 @dataclass(frozen=True)
 class ManyReports:
-    """The scope of a batch of accepted requests. A row is repeated for each report that covers it."""
+    """The scope of a batch of accepted requests. A row is repeated for each report that covers it.
+
+    ``is_selective`` is for a batch that is expected to cover only a small part of the history.
+    """
 
     reports: DataFrame
+    is_selective: bool = False
+
+    group: ClassVar = ("report_id",)
 
     def select(self, rows: DataFrame, rule: PeriodRule) -> DataFrame:
         """Each report's share of rows that have a ``plant_name`` and a ``started_at``."""
@@ -88,40 +100,49 @@ class ManyReports:
 Scope = OneReport | ManyReports
 
 
-def defect_rows(tables: Tables, scope: Scope, edition: Edition = Edition.PDF, named: bool = False) -> DataFrame:
-    """The findings that each report prints, not yet in order.
+def defect_rows(tables: Tables, scope: Scope, columns: Sequence[str], edition: Edition = Edition.PDF) -> DataFrame:
+    """The findings that each report prints, not yet in order, with ``report_id`` and ``columns``.
 
-    ``named`` adds the inspector's ``full_name`` and the ``sticker_name``, which cost two more joins.
+    A selective scope stores its visits first. Spark then knows their size and, if it allows, sends them to
+    the steps instead of shuffling the largest table for the sake of a few rows.
     """
+    columns = list(dict.fromkeys(["report_id", *columns]))
     covered = scope.select(visits(tables), PeriodRule.DEFECT_TABLE)
     steps = graded_steps(tables)
-    if named:
-        inspectors = tables["inspector"].withColumnRenamed("id", "inspector_id")
-        covered = covered.join(inspectors, "inspector_id", "left")
-    if edition is Edition.DOCX:
-        steps = with_sticker_type(steps, tables, "inner")
-    elif named:
-        steps = with_sticker_type(steps, tables)
+    if "full_name" in columns:
+        covered = covered.join(tables["inspector"].withColumnRenamed("id", "inspector_id"), "inspector_id", "left")
+    if edition is Edition.DOCX or "sticker_name" in columns:
+        steps = with_sticker_type(steps, tables, "inner" if edition is Edition.DOCX else "left")
+    if scope.is_selective:
+        needed = {"inspection_id", "include_developing", *columns}
+        covered = materialize(covered.select([name for name in covered.columns if name in needed]))
+        steps = within_ids_of(steps, covered, "inspection_id")
     printed = steps.join(covered, "inspection_id").where(is_printed(F.col("include_developing")))
-    return registered(printed, tables)
+    return registered(printed, tables).select(*columns)
 
 
-def in_protocol_order(rows: DataFrame, columns: Sequence[str], edition: Edition = Edition.PDF) -> OrderedRows:
-    """Sort each report's defect rows. Only ``columns`` travel along with the sort keys."""
-    kept = dict.fromkeys(["report_id", *edition.order, *columns])
-    return OrderedRows.sort(rows.select(*kept), ["report_id"], edition.order)
+def sorted_rows(tables: Tables, scope: Scope, columns: Sequence[str], edition: Edition = Edition.PDF) -> OrderedRows:
+    """Each report's defect rows in the edition's order, with the sort keys and ``columns``."""
+    rows = defect_rows(tables, scope, [*edition.order, *columns], edition)
+    if scope.is_selective:
+        # A sort reads its input twice, first for a sample. This shuffle keeps it from scanning the steps again.
+        rows = rows.repartition("step_id")
+    return OrderedRows.sort(rows, scope.group, edition.order)
 
 
-def numbered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each report's defect rows with their ``row_no`` in the printed edition, the sort keys and ``columns``."""
-    return in_protocol_order(rows, columns).with_row_number("row_no").rows()
+def numbered_rows(tables: Tables, scope: Scope, columns: Sequence[str], edition: Edition = Edition.PDF) -> DataFrame:
+    """The sorted rows with their ``row_no``. ``columns`` may name the galleries, which join after the sort."""
+    photos = set(GALLERY_COLUMNS.values())
+    ordered = sorted_rows(tables, scope, [name for name in columns if name not in {"row_no", *photos}], edition)
+    rows = ordered.with_row_number("row_no").rows()
+    if photos.isdisjoint(columns):
+        return rows
+    return rows.join(galleries_of(ordered.rows(), tables, few=scope.is_selective), "step_id", "left")
 
 
 def defect_table(tables: Tables, scope: Scope) -> DataFrame:
     """The defect rows as they are stored and handed on: numbered, named and with their photos."""
-    rows = numbered(defect_rows(tables, scope, named=True), DEFECT_TABLE_COLUMNS)
-    columns = ["report_id", "step_id", "row_no", *DEFECT_TABLE_COLUMNS, *GALLERY_COLUMNS.values()]
-    return with_galleries(rows, tables).select(*columns)
+    return numbered_rows(tables, scope, DEFECT_TABLE_COLUMNS).select(*DEFECT_TABLE_COLUMNS)
 
 
 def folder_totals(tables: Tables, scope: Scope) -> DataFrame:
@@ -135,7 +156,7 @@ def summary_rows(tables: Tables, scope: Scope) -> DataFrame:
 
     A report begins under an empty heading, so a first facility with an empty name prints none.
     """
-    ordered = OrderedRows.sort(folder_totals(tables, scope), ["report_id"], FOLDER)
+    ordered = OrderedRows.sort(folder_totals(tables, scope), scope.group, FOLDER)
     rows = ordered.with_previous("previous", "facility_name").with_row_number("row_no").rows()
     heading = F.when(F.isnull("previous"), "").otherwise(F.col("previous.facility_name"))
     starts = ~F.col("facility_name").eqNullSafe(heading)

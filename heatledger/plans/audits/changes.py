@@ -21,17 +21,17 @@ def stale_reports(spark: SparkSession, source: str) -> DataFrame:
     A row has arrived once both its step and its inspection have.
     """
     tables = Tables(spark, source)
-    rows = protocol.defect_rows(tables, ManyReports(requested_reports(tables)))
-    rows = rows.withColumn("arrival", F.greatest("step_synced_at", "inspection_synced_at"))
-    late = F.col("arrival") > F.col("requested_at")
+    times = ["step_synced_at", "inspection_synced_at"]
+    arrival = F.greatest(*times)
+    late = arrival > F.col("requested_at")
     return (
-        protocol.numbered(rows, ["arrival", "requested_at"])
+        protocol.numbered_rows(tables, ManyReports(requested_reports(tables)), [*times, "requested_at"])
         .groupBy("report_id")
         .agg(
             F.count("*").alias("data_rows"),
             F.count_if(late).alias("late_rows"),
             F.count_if(late & has_grade(CRITICAL)).alias("late_critical_rows"),
-            F.max("arrival").alias("last_arrival"),
+            F.max(arrival).alias("last_arrival"),
             F.min(F.when(late, F.col("row_no"))).alias("first_changed_row_no"),
         )
         .where(F.col("late_rows") > 0)

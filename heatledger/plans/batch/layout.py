@@ -18,8 +18,8 @@ def report_totals(spark: SparkSession, source: str) -> DataFrame:
     """Give the point and sticker totals of each protocol's title page, and what they were counted from."""
     tables = Tables(spark, source)
     scope = ManyReports(requested_reports(tables))
-    rows, summary = protocol.defect_rows(tables, scope), protocol.folder_totals(tables, scope)
-    totals = title_page.with_totals(scope.reports, rows, summary)
+    rows = protocol.defect_rows(tables, scope, ["is_sticker_present"])
+    totals = title_page.with_totals(scope.reports, rows, protocol.folder_totals(tables, scope))
     return totals.select("report_id", "data_rows", "summary_rows", "basis", "point_count", "sticker_count")
 
 
@@ -34,8 +34,8 @@ def report_date_lines(spark: SparkSession, source: str) -> DataFrame:
 def report_equipment_types(spark: SparkSession, source: str) -> DataFrame:
     """List the equipment types on each protocol's title page, in order of first appearance."""
     tables = Tables(spark, source)
-    rows = protocol.defect_rows(tables, ManyReports(requested_reports(tables)))
-    types = title_page.equipment_types(protocol.numbered(rows, ["equipment_type_name"]), F.col("row_no"))
+    rows = protocol.numbered_rows(tables, ManyReports(requested_reports(tables)), ["equipment_type_name"])
+    types = title_page.equipment_types(rows, F.col("row_no"))
     return number_rows(types, ["report_id"], ["first_place"], "list_no").select(
         "report_id", "list_no", "equipment_type_name", F.col("first_place").alias("first_row_no")
     )
@@ -49,7 +49,7 @@ def report_signatures(spark: SparkSession, source: str) -> DataFrame:
     """
     tables = Tables(spark, source)
     scope = ManyReports(requested_reports(tables))
-    rows = protocol.defect_rows(tables, scope, named=True)
+    rows = protocol.defect_rows(tables, scope, [*Edition.PDF.order, "full_name"])
     names = title_page.first_appearances(rows, "full_name", nulls_last_key(Edition.PDF.order))
     signers = scope.reports.select("report_id").join(names, "report_id", "left")
     signers = signers.where((F.col("full_name") != "") | F.isnull("first_place"))
@@ -63,7 +63,7 @@ def report_sections(spark: SparkSession, source: str) -> DataFrame:
     Grade and kind lead the sort order, so the ranges follow from at most six counts per report.
     """
     tables = Tables(spark, source)
-    rows = protocol.defect_rows(tables, ManyReports(requested_reports(tables)))
+    rows = protocol.defect_rows(tables, ManyReports(requested_reports(tables)), ["criticality_numeric", "is_panel"])
     sections = rows.groupBy("report_id", "criticality_numeric", "is_panel").agg(F.count("*").alias("row_count"))
     in_order = Window.partitionBy("report_id").orderBy("criticality_numeric", "is_panel")
     last_row_no = F.sum("row_count").over(in_order)
@@ -82,7 +82,7 @@ def report_sections(spark: SparkSession, source: str) -> DataFrame:
 def report_image_manifest(spark: SparkSession, source: str) -> DataFrame:
     """List the photo files that each protocol needs, once each and in print order, for fetching ahead."""
     tables = Tables(spark, source)
-    rows = protocol.numbered(protocol.defect_rows(tables, ManyReports(requested_reports(tables))), [])
+    rows = protocol.numbered_rows(tables, ManyReports(requested_reports(tables)), [])
     entries = rows.join(galleries.shown(galleries.links(tables), tables), "step_id")
     files = entries.groupBy("report_id", "image_id", "image_type").agg(
         F.min("row_no").alias("first_row_no"), F.count("*").alias("uses")

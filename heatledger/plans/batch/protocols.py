@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatledger.functions.printing import debug_values
+from heatledger.functions.printing import PRINTED_VALUES, debug_values
 from heatledger.operators import protocol, requests
 from heatledger.operators.protocol import Edition, ManyReports
 from heatledger.operators.requests import requested_reports
@@ -44,12 +44,11 @@ def batch_protocols_docx(spark: SparkSession, source: str) -> DataFrame:
     panels, so the same heading can start many times; ``group_no`` counts the starts.
     """
     tables = Tables(spark, source)
-    rows = protocol.defect_rows(tables, ManyReports(requested_reports(tables)), Edition.DOCX)
     heading = ["criticality", "is_panel"]
     shown = [*heading, "full_equipment_name", "defect_type_short_name", "sticker_name", "is_attention_required"]
     starts = ~F.struct(*heading).eqNullSafe(F.col("previous"))
     return (
-        protocol.in_protocol_order(rows, shown, Edition.DOCX)
+        protocol.sorted_rows(tables, ManyReports(requested_reports(tables)), shown, Edition.DOCX)
         .with_previous("previous", *heading)
         .with_running_sum("group_no", starts.cast("bigint"))
         .with_row_number("row_no")
@@ -67,5 +66,5 @@ def batch_summaries(spark: SparkSession, source: str) -> DataFrame:
 def debug_fields(spark: SparkSession, source: str) -> DataFrame:
     """Spell out the values behind each grade, for the protocols that were requested in debug mode."""
     tables = Tables(spark, source)
-    rows = protocol.defect_rows(tables, ManyReports(requested_reports(tables).where("debug")))
+    rows = protocol.defect_rows(tables, ManyReports(requested_reports(tables).where("debug")), ["step_id", *PRINTED_VALUES])
     return rows.select("report_id", "step_id", *[text.alias(name) for name, text in debug_values().items()])

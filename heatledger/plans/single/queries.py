@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatledger.operators import protocol
-from heatledger.operators.galleries import GALLERY_COLUMNS, with_galleries
 from heatledger.operators.ordering import number_rows
 from heatledger.operators.protocol import FOLDER, FOLDER_COUNTS, Edition, OneReport
 from heatledger.operators.requests import selectable_plants
@@ -19,9 +18,9 @@ PROTOCOL_COLUMNS = """
     t_excess measured_current nominal_current load_factor t_observed_excess equipment_type_name is_panel
     full_name t_sticker_min load_factor_range t_observed_excess_100 t_observed_excess_50
     t_observed_excess_medium_fallback criticality_sticker_numeric criticality_load_numeric t_sticker_excess
-    t_thermal_excess t_over_max_excess criticality_numeric criticality criticality_sort
+    t_thermal_excess t_over_max_excess criticality_numeric criticality
 """.split()
-DOCX_COLUMNS = [*PROTOCOL_COLUMNS, "defect_type_short_name", "is_attention_required"]
+DOCX_EXTRAS = ("defect_type_short_name", "is_attention_required")
 
 
 def thermal_protocol(
@@ -39,14 +38,12 @@ def thermal_protocol(
     One row per finding, worst grade first, with its photos, its inspector and every value on the way to its
     grade. Without ``include_developing`` only the defects that need repair are listed.
     """
-    tables, edition = Tables(spark, source), Edition(edition)
+    edition = Edition(edition)
     scope = OneReport(plant_name, period_start, period_end, include_developing)
-    columns = PROTOCOL_COLUMNS if edition is Edition.PDF else DOCX_COLUMNS
-    rows = protocol.defect_rows(tables, scope, edition, named=True)
-    rows = rows.withColumn("criticality_sort", F.col("criticality_numeric"))
-    added_later = {"row_no", *GALLERY_COLUMNS.values()}
-    numbered = number_rows(rows.select([name for name in columns if name not in added_later]), [], edition.order)
-    return with_galleries(numbered, tables).select(*columns).orderBy("row_no")
+    extras = DOCX_EXTRAS if edition is Edition.DOCX else ()
+    rows = protocol.numbered_rows(Tables(spark, source), scope, [*PROTOCOL_COLUMNS, *extras], edition)
+    sort_grade = F.col("criticality_numeric").alias("criticality_sort")
+    return rows.select(*PROTOCOL_COLUMNS, sort_grade, *extras).orderBy("row_no")
 
 
 def thermal_protocol_docx(

@@ -32,7 +32,7 @@ def parse_metadata(content: bytes) -> dict | None:
     """
     _require_yaml()
     try:
-        document = yaml.compose(content, yaml.SafeLoader)
+        document = yaml.compose(content, _loader(content))
     except (yaml.YAMLError, RecursionError, ValueError, OverflowError):
         return None
     if not isinstance(document, yaml.MappingNode):
@@ -64,6 +64,11 @@ def _require_yaml() -> None:
         raise ImportError("reading report folders needs PyYAML; install heatledger[folders]")
 
 
+def _loader(content: bytes) -> type:
+    """The C loader is ten times faster, but nesting as deep as a long file allows would crash its process."""
+    return yaml.CSafeLoader if yaml.__with_libyaml__ and len(content) < 4096 else yaml.SafeLoader
+
+
 def _parameter(fields: dict) -> dict:
     texts = {name: _text(fields.get(name)) for name in ("name", "type", "default", "enum_query")}
     required = (_text(fields.get("required")) or "").lower() in ("true", "yes", "on")

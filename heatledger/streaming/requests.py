@@ -32,7 +32,8 @@ def serve_requests(spark: SparkSession, source: str, *, feed: Feed, output: str)
         checked = requests.checked_requests(tables.substitute(report_request=batch))
         unanswered = materialize(checked.join(load.store.read(ANSWERS), "report_id", "left_anti"))
         load.write(REJECTED, requests.rejected(unanswered))
-        rows = load.write(DATA, protocol.defect_table(tables, ManyReports(requests.accepted(unanswered))))
+        scope = ManyReports(requests.accepted(unanswered), is_selective=True)
+        rows = load.write(DATA, protocol.defect_table(tables, scope))
         load.write(ANSWERS, _answers(unanswered, rows))
 
     return feed.start_loading(feed.read(spark, "report_request"), output, answer)
