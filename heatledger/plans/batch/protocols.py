@@ -7,7 +7,7 @@ from heatledger.functions.printing import PRINTED_VALUES, debug_values
 from heatledger.operators import protocol, requests
 from heatledger.operators.protocol import Edition, ManyReports
 from heatledger.operators.requests import requested_reports
-from heatledger.sources.report_rows import write_report_rows
+from heatledger.sources.report_rows import fetch_report, write_report_rows
 from heatledger.sources.scratch import materialize, new_folder
 from heatledger.sources.tables import Tables
 
@@ -30,13 +30,18 @@ def batch_protocols(spark: SparkSession, source: str, *, output: str | None = No
     """Build and store the defect tables of all requested protocols.
 
     Each report gets the rows that ``thermal_protocol`` gives for its plant, period and choice of grades.
-    ``fetch_report`` reads one report back from ``output``.
+    ``stored_protocol`` reads one report back from ``output``.
     """
     tables = Tables(spark, source)
     rows = protocol.defect_table(tables, ManyReports(requested_reports(tables)))
     return write_report_rows(rows, output or new_folder(spark, "protocols"))
 
 
+def stored_protocol(spark: SparkSession, source: str, *, report_id: int) -> DataFrame:
+    """Fetch one report's rows, in order, from the folder ``source`` that ``batch_protocols`` wrote."""
+    return fetch_report(spark.read.parquet(source), report_id)
+
+
 def batch_protocols_docx(spark: SparkSession, source: str) -> DataFrame:
     """Build the word-processor edition of all requested protocols and mark where group headings fall.
 

@@ -31,40 +31,44 @@ def match_steps(
     A streaming join cannot be rebalanced at run time, so the steps of one inspection are spread over
     ``salts`` state partitions and the inspection is sent to all of them.
     """
-    disorder, window = f"{disorder_days} days", F.expr(f"INTERVAL {window_days} DAYS")
     steps = feed.read(spark, "inspection_step").select(
         F.col("id").alias("step_id"),
         "inspection_id",
-        _event_time().alias("step_at"),
+        *_arrival("step"),
         F.pmod(F.xxhash64("id"), salts).cast("int").alias("step_salt"),
     )
     inspections = feed.read(spark, "inspection").select(
         "id",
         "equipment_id",
         "started_at",
-        _event_time().alias("inspection_at"),
+        *_arrival("inspection"),
         F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"),
     )
-    step_at, inspection_at = F.col("step_at"), F.col("inspection_at")
     belongs = (F.col("inspection_id") == F.col("id")) & (F.col("step_salt") == F.col("salt"))
-    in_time = inspection_at.between(step_at - window, step_at + window)
+    in_time = F.abs(F.col("inspection_second") - F.col("step_second")) <= window_days * SECONDS_PER_DAY
+    # This range only lets Spark drop old state. Its days are local ones, so it leaves room for a clock change.
+    reach = F.expr(f"INTERVAL {window_days} DAYS 3 HOURS")
+    near = F.col("inspection_at").between(F.col("step_at") - reach, F.col("step_at") + reach)
+
+    disorder = f"{disorder_days} days"
     joined = steps.where(F.isnotnull("inspection_id")).withWatermark("step_at", disorder)
-    joined = joined.join(inspections.withWatermark("inspection_at", disorder), belongs & in_time, "left")
+    joined = joined.join(inspections.withWatermark("inspection_at", disorder), belongs & in_time & near, "left")
     verdicts = joined.select(
         "step_id",
         "inspection_id",
         F.lit(False).alias("is_waiting"),
         "equipment_id",
         "started_at",
-        (step_at < inspection_at).alias("step_came_first"),
+        (F.col("step_second") < F.col("inspection_second")).alias("step_came_first"),
     )
     entries = steps.select("step_id", "inspection_id", F.isnotnull("inspection_id").alias("is_waiting"))
     return feed.start_loading(verdicts.unionByName(entries, allowMissingColumns=True), output, _upsert)
 
 
-def _event_time() -> Column:
-    """``synced_at`` read as UTC. Watermarks need an instant, and clock changes must not stretch the window."""
-    return F.timestamp_seconds(seconds_between(wall_clock(datetime(1970, 1, 1)), F.col("synced_at")))
+def _arrival(side: str) -> list[Column]:
+    """``synced_at`` as exact seconds, and as the instant that a watermark needs."""
+    second = seconds_between(wall_clock(datetime(1970, 1, 1)), F.col("synced_at"))
+    return [second.alias(f"{side}_second"), F.timestamp_seconds(second).alias(f"{side}_at")]
 
 
 def _upsert(events: DataFrame, load: Load) -> None:

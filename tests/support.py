@@ -9,8 +9,11 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from heatledger import crosscheck
 from heatledger.sources.tables import SCHEMAS, column_types
 
 ARROW_TYPES = {
@@ -60,13 +63,27 @@ def database(source: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def records(frame: DataFrame) -> list[dict]:
-    return frame.toArrow().to_pylist()
+def stated_rows(name: str, source: str) -> list[dict]:
+    """What DuckDB makes of one of the package's SQL statements."""
+    with database(source) as connection:
+        result = connection.sql(crosscheck.statement(name))
+        columns = result.columns
+        return [dict(zip(columns, row)) for row in result.fetchall()]
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    struct = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct)
+
+
+def records(result: DataFrame) -> list[dict]:
+    return result.toArrow().to_pylist()
 
 
-def by_key(frame: DataFrame, *key: str) -> dict:
+def by_key(result: DataFrame, *key: str) -> dict:
     """The rows by one column, or by a tuple of several. The key must be unique."""
-    rows = records(frame)
+    rows = records(result)
     keyed = {row[key[0]] if len(key) == 1 else tuple(row[name] for name in key): row for row in rows}
     assert len(keyed) == len(rows), f"{key} is not unique"
     return keyed
@@ -76,7 +93,7 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     """The same rows in any order. Doubles may differ by rounding."""
 
     def place(row: tuple) -> str:
-        return repr([value for value in row if not isinstance(value, float)]) + repr(row)
+        return repr([value for value in row if not isinstance(value, float)]) + repr(tuple(row))
 
     def alike(one: object, other: object) -> bool:
         if isinstance(one, float) and isinstance(other, float):
@@ -89,12 +106,12 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, source: str) -> None:
+def assert_matches_sql(result: DataFrame, sql: str, source: str) -> None:
     """The same column names, types and rows as DuckDB gives."""
     with database(source) as connection:
         expected = connection.sql(sql)
-        assert frame.dtypes == list(zip(expected.columns, map(_spark_type, map(str, expected.types))))
-        assert_same_rows([tuple(row.values()) for row in records(frame)], expected.fetchall())
+        assert result.dtypes == list(zip(expected.columns, map(_spark_type, map(str, expected.types))))
+        assert_same_rows([tuple(row.values()) for row in records(result)], expected.fetchall())
 
 
 def _spark_type(duckdb_type: str) -> str:
