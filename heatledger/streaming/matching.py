@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from heatledger.functions.times import seconds_between, wall_clock
+from heatledger.functions.times import SECONDS_PER_DAY, seconds_between, wall_clock
 from heatledger.sources.store import Load, StoredTable
 from heatledger.streaming.feeds import Feed
 
