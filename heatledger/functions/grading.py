@@ -100,6 +100,11 @@ def grade_name(grade: Column | str = "criticality_numeric") -> Column:
     return F.elt(grade, *map(F.lit, GRADE_NAMES))
 
 
+def grade_number(name: str = "criticality") -> Column:
+    """The number of a grade's name."""
+    return F.array_position(F.lit(list(GRADE_NAMES)), F.col(name))
+
+
 def has_grade(grade: int) -> Column:
     return F.col("criticality_numeric") == grade
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatledger.operators.findings import inspections
+from heatledger.operators.joins import as_lookup
 from heatledger.sources.scratch import materialize
 from heatledger.sources.tables import Tables
 
@@ -67,7 +68,7 @@ def _pairs(tables: Tables, penalty: float) -> DataFrame:
     pieces = pairs.groupBy("equipment_id").agg(
         (F.sum("steps") + penalty).alias("piece_weight"), F.sum("deviation").alias("piece_deviation")
     )
-    return materialize(pairs.join(pieces, "equipment_id"))
+    return materialize(pairs.join(as_lookup(pieces), "equipment_id"))
 
 
 def _is_finite(value: Column) -> Column:
@@ -79,6 +80,6 @@ def _with_product(state: DataFrame, pairs: DataFrame, penalty: float) -> DataFra
     steps, direction = F.col("steps"), F.col("direction")
     outward = pairs.join(state.select("inspector_id", "direction"), "inspector_id").groupBy("equipment_id")
     pieces = outward.agg(F.sum(steps * direction / F.col("piece_weight")).alias("absorbed"))
-    back = pairs.join(pieces, "equipment_id").groupBy("inspector_id").agg(F.sum(steps * F.col("absorbed")).alias("back"))
+    back = pairs.join(as_lookup(pieces), "equipment_id").groupBy("inspector_id").agg(F.sum(steps * F.col("absorbed")).alias("back"))
     product = (F.col("step_count") + penalty) * direction - F.col("back")
     return state.join(back, "inspector_id").withColumn("product", product).drop("back")

@@ -8,6 +8,8 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from heatledger.sources.scratch import materialize
+
 # A light penalty keeps the weights finite when a feature is constant or separates the labels.
 PENALTY = 1e-3
 
@@ -44,6 +46,8 @@ def probability(model: LogisticRegressionModel, features: Sequence[Column]) -> C
 
 
 def _examples(rows: DataFrame, features: Sequence[Column], label: Column, blank_labels: int) -> DataFrame:
-    examples = rows.select(F.array(*features), label.cast("double"))
-    blanks = rows.sparkSession.range(blank_labels, numPartitions=1).select(F.lit([0.0] * len(features)), "id")
-    return examples.union(blanks).toDF("values", "label").select(array_to_vector("values").alias("features"), "label")
+    """Training reads its examples more than once, so they are stored first."""
+    values = [feature.cast("double").alias(f"feature_{number}") for number, feature in enumerate(features)]
+    examples = materialize(rows.select(label.cast("double").alias("label"), *values))
+    blanks = rows.sparkSession.range(blank_labels, numPartitions=1).select("id", *[F.lit(0.0)] * len(features))
+    return examples.union(blanks).select("label", array_to_vector(F.array(*examples.columns[1:])).alias("features"))

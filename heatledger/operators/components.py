@@ -18,6 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from heatledger.operators.joins import as_lookup
 from heatledger.sources.scratch import materialize
 
 # The task function travels with the job, so executors need no copy of this package.
@@ -42,7 +43,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         onward = roots.toDF("representative", "root")
         root = F.coalesce("root", "representative").alias("representative")
         roots = materialize(earlier.join(onward, "representative", "left").select("node", root))
-    names = materialize(roots.groupBy("representative").agg(F.min("node").alias("component")))
+    names = as_lookup(roots.groupBy("representative").agg(F.min("node").alias("component")))
     return roots.join(names, "representative").select("node", "component")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatledger.functions import labels
-from heatledger.operators.narrowing import within_ids_of
+from heatledger.operators.joins import within_ids_of
 from heatledger.sources.scratch import materialize
 from heatledger.sources.tables import Tables
 

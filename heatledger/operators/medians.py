@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from heatledger.operators.joins import as_lookup
 from heatledger.operators.ordering import OrderedRows
-from heatledger.sources.scratch import materialize
 
 
 def weighted_medians(counts: DataFrame, group: Sequence[str], value: str, weight: str) -> DataFrame:
@@ -16,7 +16,7 @@ def weighted_medians(counts: DataFrame, group: Sequence[str], value: str, weight
     cluster and keeps the one or two values at which the running count passes the middle.
     """
     ordered = OrderedRows.sort(counts.select(*group, value, weight), group, [value])
-    sizes = materialize(ordered.rows().groupBy(*group).agg(F.sum(weight).alias("size")))
+    sizes = as_lookup(ordered.rows().groupBy(*group).agg(F.sum(weight).alias("size")))
     running = ordered.with_running_sum("through", F.col(weight)).rows().join(sizes, list(group))
     through, size = F.col("through"), F.col("size")
     middle = running.where((2 * through >= size) & (2 * (through - F.col(weight)) <= size))

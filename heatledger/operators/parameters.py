@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from heatledger.functions.common import first_match
 from heatledger.functions.typed_text import VALUE_TYPES
+from heatledger.operators.joins import as_lookup
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,7 @@ def check_forms(
         if name in choices:
             choice = f"_choice_{name}"
             listed = choices[name].select(choices[name][0].try_cast(parameter.spark_type).alias(choice))
-            forms = forms.join(listed.distinct(), value == F.col(choice), "left")
+            forms = forms.join(as_lookup(listed.distinct()), value == F.col(choice), "left")
             allowed &= F.isnotnull(choice)
         cases = [
             (text.isNull(), f"{name}:missing" if parameter.required else None),

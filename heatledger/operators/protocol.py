@@ -19,7 +19,7 @@ from heatledger.functions.times import PeriodRule, day_of, day_part
 from heatledger.operators.findings import is_piece, registered, visits
 from heatledger.operators.galleries import GALLERY_COLUMNS, galleries_of
 from heatledger.operators.grades import graded_steps, with_sticker_type
-from heatledger.operators.narrowing import within_ids_of
+from heatledger.operators.joins import within_ids_of
 from heatledger.operators.ordering import OrderedRows
 from heatledger.operators.periods import join_periods
 from heatledger.sources.scratch import materialize

@@ -24,8 +24,8 @@ PROTOCOL_PARAMETERS = (
 
 
 def selectable_plants(tables: Tables) -> DataFrame:
-    """The ``name`` of every plant that is known not to be deleted. Names may repeat or be null."""
-    return tables["plant"].where(~F.col("is_deleted")).select("name")
+    """The ``name`` and ``id`` of every plant that is known not to be deleted. Names may repeat or be null."""
+    return tables["plant"].where(~F.col("is_deleted")).select("name", "id")
 
 
 def checked_requests(tables: Tables) -> DataFrame:

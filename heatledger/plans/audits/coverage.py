@@ -7,6 +7,7 @@ from heatledger.functions.common import total
 from heatledger.functions.grading import is_printed, is_severe
 from heatledger.functions.times import PeriodRule, day_of, day_part, midnight
 from heatledger.operators.findings import findings, is_piece, labelled_equipment, visits
+from heatledger.operators.joins import as_lookup
 from heatledger.operators.periods import join_periods
 from heatledger.operators.requests import checked_requests, requested_reports
 from heatledger.sources.scratch import materialize
@@ -114,7 +115,7 @@ def overlapping_reports(spark: SparkSession, source: str) -> DataFrame:
         .groupBy(*span)
         .agg(F.sum("count").alias("shared_steps"))
     )
-    return pairs.join(materialize(shared), span, "left").select(
+    return pairs.join(as_lookup(shared), span, "left").select(
         "report_id",
         "other_report_id",
         "plant_name",

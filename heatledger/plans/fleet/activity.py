@@ -23,7 +23,7 @@ def plant_activity_overview(spark: SparkSession, source: str) -> DataFrame:
         F.min("started_at").alias("first_start"),
         F.max("started_at").alias("last_start"),
     )
-    plants = selectable_plants(tables).toDF("plant_name").dropna().distinct()
+    plants = selectable_plants(tables).select(F.col("name").alias("plant_name")).dropna().distinct()
     lines = plants.join(activity, "plant_name", "left").fillna(0, ["inspections", "points"])
     return lines.select(
         "plant_name",

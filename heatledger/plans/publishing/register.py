@@ -31,16 +31,15 @@ def register_reports(store: Store, reports: DataFrame) -> None:
     if new.isEmpty():
         return
     entries = new.withColumns({"issues": F.lit(1), "first_requested_at": F.col("requested_at")})
-    stored = store.read(REGISTER, keys=new.select(*REGISTER.key).distinct())
-    merged = entries.unionByName(stored).groupBy(*REGISTER.key)
-    merged = merged.agg(
-        F.max(F.struct(*_ISSUE)).alias("latest"),
+    latest = F.max(F.struct(*_ISSUE))
+    merged = [
+        *[latest[name].alias(name) for name in _ISSUE],
         F.sum("issues").alias("issues"),
         F.min("first_requested_at").alias("first_requested_at"),
-    )
+    ]
     with store.load() as load:
         load.write(COUNTED, new)
-        load.write(REGISTER, merged.select("*", "latest.*"))
+        load.fold(REGISTER, entries, merged)
 
 
 def protocol_register_upsert(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:

@@ -23,6 +23,17 @@ FOREIGN_KEYS = {
     "equipment.plant_name": "plant.name",
 }
 
+# What a step needs in order to be printed, and its outcome if that is the first thing it lacks.
+LOSSES = {
+    "has_inspection": "no_inspection",
+    "has_equipment": "no_equipment",
+    "has_defect": "no_defect",
+    "has_defect_type": "no_defect_type",
+    "has_start": "no_start",
+    "is_listed": "plant_not_listed",
+    "has_sticker_type": "pdf_only",
+}
+
 
 def reference_integrity(spark: SparkSession, source: str) -> DataFrame:
     """Count the null and the dangling keys along every join that the reports depend on.
@@ -63,22 +74,17 @@ def protocol_row_losses(spark: SparkSession, source: str) -> DataFrame:
     counts = steps.groupBy("inspection_id", *marks).agg(F.count("*").alias("step_count"))
 
     places = _mark(inspections(tables), labelled_equipment(tables), "equipment_id", "has_equipment")
-    places = _mark(places, selectable_plants(tables).toDF("plant_name").distinct(), "plant_name", "is_listed")
-    lacking = {
-        "has_inspection": "no_inspection",
-        "has_equipment": "no_equipment",
-        "has_defect": "no_defect",
-        "has_defect_type": "no_defect_type",
-        "started_at": "no_start",
-        "is_listed": "plant_not_listed",
-        "has_sticker_type": "pdf_only",
-    }
-    outcome = first_match((F.isnull(column), loss) for column, loss in lacking.items()).otherwise("both_editions")
-    return (
+    places = places.withColumn("has_start", F.when(F.isnotnull("started_at"), True))
+    step_count = F.sum("step_count").alias("step_count")
+    per_plant = (
         _mark(counts, places, "inspection_id", "has_inspection")
-        .groupBy("plant_name", outcome.alias("outcome"))
-        .agg(F.sum("step_count").alias("step_count"))
+        .groupBy("plant_name", "has_inspection", "has_equipment", "has_start", *marks)
+        .agg(step_count)
     )
+    listed = selectable_plants(tables).select(F.col("name").alias("plant_name")).distinct()
+    outcome = first_match((F.isnull(mark), loss) for mark, loss in LOSSES.items()).otherwise("both_editions")
+    marked = _mark(per_plant, listed, "plant_name", "is_listed")
+    return marked.groupBy("plant_name", outcome.alias("outcome")).agg(step_count)
 
 
 def _mark(rows: DataFrame, partners: DataFrame, key: str, mark: str) -> DataFrame:

@@ -9,6 +9,7 @@ from heatledger.functions.grading import is_severe
 from heatledger.operators.components import connected_components
 from heatledger.operators.findings import findings
 from heatledger.operators.galleries import images, links
+from heatledger.operators.joins import as_lookup
 from heatledger.sources.scratch import materialize
 from heatledger.sources.tables import Tables
 
@@ -89,4 +90,4 @@ def shared_photo_groups(spark: SparkSession, source: str) -> DataFrame:
         F.sum("images").alias("group_images"),
         F.count_distinct("inspection_id").alias("group_inspections"),
     )
-    return members.join(materialize(groups), "group_id").select("step_id", *groups.columns)
+    return members.join(as_lookup(groups), "group_id").select("step_id", *groups.columns)

@@ -100,4 +100,4 @@ def inspection_dates(
 def plant_list(spark: SparkSession, source: str) -> DataFrame:
     """List, in order, the names of the plants that a protocol can be requested for."""
     plants = selectable_plants(Tables(spark, source))
-    return number_rows(plants, [], ["name"]).select("row_no", "name").orderBy("row_no")
+    return number_rows(plants, [], ["name", "id"]).select("row_no", "name").orderBy("row_no")

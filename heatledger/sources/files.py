@@ -1,5 +1,6 @@
 """Small file operations through Hadoop's file systems, so that they work wherever Spark can write."""
 
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -61,10 +62,19 @@ class Location:
         if not self._system.rename(self._path, target._path):
             raise OSError(f"could not move {self.path} to {path}")
 
-    def create_folder(self, temporary: bool = False) -> None:
-        """Make a new folder; an existing one is an error. A temporary one goes away with the application."""
+    def create_folder(self) -> None:
+        """Make a new folder. An existing one is an error."""
         if self.exists():
             raise FileExistsError(self.path)
         self._system.mkdirs(self._path)
-        if temporary:
-            self._system.deleteOnExit(self._path)
+
+    def create_temporary_folder(self) -> Callable[[], None]:
+        """Make a new folder that goes away with the application, or when the returned function is called."""
+        self.create_folder()
+        self._system.deleteOnExit(self._path)
+
+        def remove() -> None:
+            self._system.delete(self._path, True)
+            self._system.cancelDeleteOnExit(self._path)
+
+        return remove

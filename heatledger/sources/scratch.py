@@ -2,12 +2,17 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from heatledger.sources.files import Location
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
@@ -33,11 +38,21 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and keep them until the application ends.
+    """Compute rows once and keep them until the application, or the current ``scratch_scope``, ends.
 
     Unlike a cache, the table survives lost executors, lets each reader prune columns and tells the
     planner its true size.
     """
     folder = new_folder(rows.sparkSession, "scratch")
-    Location(rows.sparkSession, folder).create_folder(temporary=True)
+    remove = Location(rows.sparkSession, folder).create_temporary_folder()
+    if scope := _scope.get():
+        scope.callback(remove)
     return write_table(rows, f"{folder}/rows")
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Drop what ``materialize`` stores within the block when it ends, so that long runs leave nothing to pile up."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield

@@ -9,17 +9,19 @@ removed. A store takes one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from heatledger.operators.joins import as_lookup
 from heatledger.sources.files import Location
 from heatledger.sources.report_rows import write_report_rows
+from heatledger.sources.scratch import materialize, scratch_scope
 
 # A keyed table with this many parts is rewritten as one by its next load, which keeps reads cheap.
 COMPACT_AT_PARTS = 24
@@ -66,7 +68,9 @@ class Store:
         parts = self.last_load().parts.get(table.name, [])
         rows = self.read_parts(table, parts)
         if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
+            key = F.struct(*keys.columns)
+            wanted = as_lookup(keys.select(key.alias("_wanted")).distinct())
+            rows = rows.join(wanted, key == F.col("_wanted"), "left_semi")
         return _newest(rows, table) if table.key and len(parts) > 1 else rows.drop("load_no")
 
     def read_parts(self, table: StoredTable, parts: list[str]) -> DataFrame:
@@ -80,12 +84,16 @@ class Store:
 
     @contextmanager
     def load(self, load_no: int | None = None) -> Iterator[Load]:
-        """Open a load, by default the next. It counts once the block ends without an error."""
+        """Open a load, by default the next. It counts once the block ends without an error.
+
+        Intermediate tables that are made within the block go away with it.
+        """
         record = self.last_load()
         if load_no is not None and load_no <= record.load_no:
             raise ValueError(f"load {load_no} is already in {self.folder}")
         record.load_no = record.load_no + 1 if load_no is None else load_no
-        yield Load(self, record)
+        with scratch_scope():
+            yield Load(self, record)
         text = json.dumps(asdict(record))
         Location(self.spark, f"{self.folder}/loads/{record.load_no:012d}.json").create_text(text)
 
@@ -106,6 +114,12 @@ class Load:
             parts[:] = [self._write_part(table, _newest(self.store.read_parts(table, parts), table))]
         return self.store.read_parts(table, [part]).drop("load_no")
 
+    def fold(self, table: StoredTable, rows: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
+        """Merge rows into a keyed table. ``aggregates`` reduce any rows with one key to one of the same shape."""
+        arrived = materialize(rows.groupBy(*table.key).agg(*aggregates))
+        stored = self.store.read(table, keys=arrived.select(*table.key))
+        return self.write(table, stored.unionByName(arrived).groupBy(*table.key).agg(*aggregates))
+
     def _write_part(self, table: StoredTable, rows: DataFrame) -> str:
         part = f"load_no={self.record.load_no}/attempt={uuid4().hex}"
         path = f"{self.store.folder}/{table.name}/{part}"

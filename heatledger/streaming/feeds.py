@@ -2,6 +2,10 @@
 
 Files arrive as Parquet under ``<arrivals>/<table>/``. A stream keeps its checkpoint in its output folder,
 so starting it again on the same folder resumes it.
+
+Devices can be offline for months, so no watermark could ever close a total. Totals are therefore merged into
+their stored tables instead of being held as streaming state. That also keeps adaptive execution, and with it
+the splitting of hot keys, which Spark turns off in a stream with state.
 """
 
 from collections.abc import Callable
@@ -35,10 +39,8 @@ class Feed:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
 
-    def start_loading(
-        self, stream: DataFrame, output: str, write: Callable[[DataFrame, Load], object], mode: str = "append"
-    ) -> StreamingQuery:
-        """Make each micro-batch, in the output ``mode`` given, one load of the store in ``output``.
+    def start_loading(self, stream: DataFrame, output: str, write: Callable[[DataFrame, Load], None]) -> StreamingQuery:
+        """Make each micro-batch one load of the store in ``output``.
 
         The batch's number is the load's, so a batch that is replayed after a failure is not stored twice.
         """
@@ -55,4 +57,4 @@ class Feed:
             with store.load(batch_no) as load:
                 write(batch, load)
 
-        return self.start(stream.writeStream.outputMode(mode).foreachBatch(load_batch), output)
+        return self.start(stream.writeStream.foreachBatch(load_batch), output)

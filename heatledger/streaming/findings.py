@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from heatledger.functions.grading import grade_name, is_severe
-from heatledger.operators.findings import dated, findings, registered, visits
-from heatledger.operators.grades import graded_steps
-from heatledger.sources.scratch import materialize
+from heatledger.functions.grading import grade_number, is_severe
+from heatledger.operators.findings import dated, findings
 from heatledger.sources.store import Load, StoredTable
 from heatledger.sources.tables import Tables
 from heatledger.streaming.feeds import Feed
@@ -26,6 +24,7 @@ DEFECT_STATES = StoredTable(
     t_over_max_excess double, findings bigint, severe_findings bigint""",
     key=("defect_id",),
 )
+CURRENT_FINDING = ("last_step_id", "last_started_at", "criticality", "t_over_max_excess")
 
 
 def raise_alerts(spark: SparkSession, source: str, *, feed: Feed, output: str) -> StreamingQuery:
@@ -47,23 +46,15 @@ def follow_defects(spark: SparkSession, source: str, *, feed: Feed, output: str)
     """Keep each defect's current grade and counts in the stored table ``DEFECT_STATES``.
 
     The current finding is the one that started last, then the worse, then the one with the larger id. Being
-    a maximum, it does not depend on the order of arrival, and the catch-all defect is reduced in every task
-    before it reaches its one row of state.
+    a maximum, it does not depend on the order of arrival.
     """
-    tables = Tables(spark, source).substitute(inspection_step=feed.read(spark, "inspection_step"))
-    severity = (-F.col("criticality_numeric")).alias("severity")
-    current = F.max(F.struct("started_at", severity, "step_id", "t_over_max_excess"))
-    steps = graded_steps(tables).where(F.isnotnull("defect_id")).join(dated(visits(tables)), "inspection_id")
-    states = steps.groupBy("defect_id").agg(
-        current["step_id"].alias("last_step_id"),
-        current["started_at"].alias("last_started_at"),
-        grade_name(-current["severity"]).alias("criticality"),
-        current["t_over_max_excess"].alias("t_over_max_excess"),
-        F.count("*").alias("findings"),
-        F.count_if(is_severe()).alias("severe_findings"),
-    )
 
-    def upsert(changed: DataFrame, load: Load) -> None:
-        load.write(DEFECT_STATES, registered(materialize(changed), tables))
+    def upsert(batch: DataFrame, load: Load) -> None:
+        arrived = dated(findings(Tables(spark, source).substitute(inspection_step=batch)))
+        rows = arrived.withColumnsRenamed({"step_id": "last_step_id", "started_at": "last_started_at"})
+        rows = rows.withColumns({"findings": F.lit(1), "severe_findings": is_severe().cast("int")})
+        current = F.max(F.struct("last_started_at", -grade_number(), "last_step_id", "criticality", "t_over_max_excess"))
+        merged = [current[name].alias(name) for name in CURRENT_FINDING]
+        load.fold(DEFECT_STATES, rows, merged + [F.sum(name).alias(name) for name in ("findings", "severe_findings")])
 
-    return feed.start_loading(states, output, upsert, "update")
+    return feed.start_loading(feed.read(spark, "inspection_step"), output, upsert)

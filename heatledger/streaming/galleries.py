@@ -25,15 +25,14 @@ KNOWN_LINKS = StoredTable(
 def collect_galleries(spark: SparkSession, source: str, *, feed: Feed, output: str) -> StreamingQuery:
     """Keep each step's photo lists in the stored table ``GALLERIES``, counting a link once however often it comes.
 
-    A link can be sent again at any time, so the links seen so far are kept in the store rather than in
-    streaming state that could never expire. Only the steps that a batch touches are rebuilt. ``complete_at``
-    is when the last of a step's photos first arrived.
+    The links seen so far are kept in ``KNOWN_LINKS``, and only the steps that a batch touches are rebuilt.
+    ``complete_at`` is when the last of a step's photos first arrived.
     """
     tables = Tables(spark, source)
 
     def upsert(batch: DataFrame, load: Load) -> None:
         arrived = materialize(shown(links(tables.substitute(inspection_image_link=batch)), tables))
-        earlier = load.store.read(KNOWN_LINKS, keys=arrived.select("step_id").distinct())
+        earlier = load.store.read(KNOWN_LINKS, keys=arrived.select("step_id"))
         pairs = earlier.unionByName(arrived).groupBy("step_id", "image_id", "image_type")
         known = load.write(KNOWN_LINKS, pairs.agg(F.min("synced_at").alias("synced_at")))
         load.write(GALLERIES, known.groupBy("step_id").agg(*gallery_arrays(), F.max("synced_at").alias("complete_at")))

@@ -19,7 +19,7 @@ MATCHES = StoredTable(
 
 
 def match_steps(
-    spark: SparkSession, *, feed: Feed, output: str, window_days: int = 7, disorder_days: int = 1, salts: int = 8
+    spark: SparkSession, *, feed: Feed, output: str, window_days: int = 7, disorder_days: int = 1, salts: int = 4
 ) -> StreamingQuery:
     """Match each step with its inspection if the two arrive within ``window_days``, whichever comes first.
 

@@ -1,13 +1,13 @@
 """Daily totals per plant, kept current as inspections arrive."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from heatledger.functions.common import total
 from heatledger.functions.times import SECONDS_PER_DAY, day_of, seconds_between
 from heatledger.operators.findings import dated, is_piece, visits
-from heatledger.sources.store import StoredTable
+from heatledger.sources.store import Load, StoredTable
 from heatledger.sources.tables import Tables
 from heatledger.streaming.feeds import Feed
 
@@ -22,16 +22,19 @@ PLANT_DAYS = StoredTable(
 def total_plant_days(spark: SparkSession, source: str, *, feed: Feed, output: str) -> StreamingQuery:
     """Keep each plant's daily inspection, point and sticker totals in the stored table ``PLANT_DAYS``.
 
-    Devices can be offline for months, so there is no watermark: the state is one small row per plant and
-    day. An inspection counts as late if it arrived more than 24 hours after it started.
+    No inspection is dropped for its age. It counts as late if it arrived more than 24 hours after it started.
     """
-    tables = Tables(spark, source).substitute(inspection=feed.read(spark, "inspection"))
-    delay = seconds_between(F.col("started_at"), F.col("inspection_synced_at"))
-    days = dated(visits(tables)).groupBy("plant_name", day_of().alias("inspection_date"))
-    totals = days.agg(
-        F.count("*").alias("inspections"),
-        total(F.when(is_piece(), F.col("total_point_count"))).alias("point_count"),
-        total(F.when(is_piece(), F.col("total_sticker_count"))).alias("sticker_count"),
-        F.count_if(delay > SECONDS_PER_DAY).alias("late_inspections"),
-    )
-    return feed.start_loading(totals, output, lambda changed, load: load.write(PLANT_DAYS, changed), "update")
+
+    def upsert(batch: DataFrame, load: Load) -> None:
+        delay = seconds_between(F.col("started_at"), F.col("inspection_synced_at"))
+        shares = {
+            "inspections": F.lit(1),
+            "point_count": F.when(is_piece(), F.col("total_point_count")),
+            "sticker_count": F.when(is_piece(), F.col("total_sticker_count")),
+            "late_inspections": (delay > SECONDS_PER_DAY).cast("int"),
+        }
+        arrived = dated(visits(Tables(spark, source).substitute(inspection=batch)))
+        rows = arrived.withColumns({"inspection_date": day_of(), **shares})
+        load.fold(PLANT_DAYS, rows, [total(name).alias(name) for name in shares])
+
+    return feed.start_loading(feed.read(spark, "inspection"), output, upsert)
