@@ -50,6 +50,6 @@ def is_shown_photo() -> Column:
     return F.col("image_type").isin(*PHOTO_KINDS) & ~is_side_picture()
 
 
-def unit_key(unit_name: Column | str) -> Column:
-    """A typed unit name without differences of letter case and white space."""
-    return F.trim(F.regexp_replace(F.lower(unit_name), r"[ \xA0\t\r\n]+", " "))
+def without_case_and_blanks(name: Column | str) -> Column:
+    """A typed name in lower case, with single spaces between its words and none around them."""
+    return F.trim(F.regexp_replace(F.lower(name), r"[ \xA0\t\r\n]+", " "))

@@ -1,6 +1,6 @@
 """Calendar arithmetic on wall-clock times. Nothing here depends on the session's time zone."""
 
-from datetime import datetime
+from datetime import date, datetime
 from enum import Enum
 
 from pyspark.sql import Column
@@ -45,6 +45,14 @@ def month_of(moment: str = "started_at") -> Column:
     return F.trunc(day_of(moment), "month")
 
 
+def month_starts(first: date, last: date) -> list[date]:
+    """The first days of all months from one day's month through another's."""
+    if last < first:
+        raise ValueError(f"{last} lies before {first}")
+    months = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
+    return [date(month // 12, month % 12 + 1, 1) for month in months]
+
+
 def day_part(moment: str = "started_at") -> Column:
     """Midnight for a moment at midnight, else noon of its day.
 

@@ -53,8 +53,10 @@ def inspector_bias(spark: SparkSession, source: str, *, penalty: float = 20.0, t
 
 
 def _pairs(tables: Tables, penalty: float) -> DataFrame:
-    """Each inspector and piece with their number of ``steps`` and summed ``deviation`` from the mean rise,
-    beside the same for the whole piece. The penalty is part of ``piece_weight``."""
+    """Each inspector and piece with their number of ``steps`` and summed ``deviation`` from the mean rise.
+
+    ``piece_weight`` and ``piece_deviation`` are the same for the whole piece; the weight includes the penalty.
+    """
     rise = F.col("t_similar_unit") - F.col("t_environment")
     usable = (F.col("t_similar_unit") != 0) & (F.col("t_environment") != 0) & _is_finite(rise)
     by_inspection = tables["inspection_step"].where(usable).groupBy("inspection_id")
@@ -80,6 +82,7 @@ def _with_product(state: DataFrame, pairs: DataFrame, penalty: float) -> DataFra
     steps, direction = F.col("steps"), F.col("direction")
     outward = pairs.join(state.select("inspector_id", "direction"), "inspector_id").groupBy("equipment_id")
     pieces = outward.agg(F.sum(steps * direction / F.col("piece_weight")).alias("absorbed"))
-    back = pairs.join(as_lookup(pieces), "equipment_id").groupBy("inspector_id").agg(F.sum(steps * F.col("absorbed")).alias("back"))
+    inward = pairs.join(as_lookup(pieces), "equipment_id").groupBy("inspector_id")
+    back = inward.agg(F.sum(steps * F.col("absorbed")).alias("back"))
     product = (F.col("step_count") + penalty) * direction - F.col("back")
     return state.join(back, "inspector_id").withColumn("product", product).drop("back")

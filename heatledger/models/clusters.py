@@ -46,7 +46,8 @@ def _all_in_use(points: DataFrame, centres: list[Point], wanted: int) -> list[Po
     while True:
         centres = sorted(centres)
         placed = points.withColumn("nearest", _nearest(centres))
-        used, farthest = placed.agg(F.collect_set("nearest.centre_no"), F.max(F.struct("nearest.distance", *SHARES))).first()
+        outermost = F.max(F.struct("nearest.distance", *SHARES))
+        used, farthest = placed.agg(F.collect_set("nearest.centre_no"), outermost).first()
         centres = [centres[centre_no] for centre_no in sorted(used)]
         if len(centres) == wanted or farthest.distance < 1e-24:
             return centres

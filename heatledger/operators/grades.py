@@ -8,12 +8,17 @@ from heatledger.functions.common import first_match
 from heatledger.sources.tables import Tables
 
 
-def measured_steps(tables: Tables) -> DataFrame:
-    """Every step, as ``step_id``, with its load and its converted temperature rises."""
-    steps = tables["inspection_step"].withColumnsRenamed({"id": "step_id", "synced_at": "step_synced_at"})
+def with_load_measures(steps: DataFrame) -> DataFrame:
+    """Add each step's load, its band and its converted temperature rises."""
     return steps.withColumn("load_factor", grading.load_factor()).withColumns(grading.load_measures())
 
 
+def measured_steps(tables: Tables) -> DataFrame:
+    """Every step, by ``step_id``, with its load measures."""
+    names = {"id": "step_id", "synced_at": "step_synced_at"}
+    return with_load_measures(tables["inspection_step"].withColumnsRenamed(names))
+
+
 def with_defect_type(steps: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:
     """Add the names and the limits ``t_max`` and ``t_excess`` of each step's defect type."""
     names = {"id": "defect_type_id", "name": "defect_type_name", "short_name": "defect_type_short_name"}

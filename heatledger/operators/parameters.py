@@ -13,21 +13,49 @@ from heatledger.operators.joins import as_lookup
 
 @dataclass(frozen=True)
 class Parameter:
-    """A declared parameter. Its default and the values of its ``enum`` are text, as a user would type it."""
+    """A declared parameter.
+
+    Its default and the values of its ``enum`` are text, as a user would type it. ``enum_query`` names the file
+    of a query that lists the allowed values.
+    """
 
     name: str
     type: str
     required: bool = False
     default: str | None = None
     enum: Sequence[str] | None = None
-
-    def parse(self, text: Column) -> Column:
-        return VALUE_TYPES[self.type].parse(text)
+    enum_query: str | None = None
 
     @property
     def spark_type(self) -> str:
         return VALUE_TYPES[self.type].spark_type
 
+    def parse(self, text: Column) -> Column:
+        return VALUE_TYPES[self.type].parse(text)
+
+    def or_default(self, text: Column) -> Column:
+        return F.when(text != "", text).otherwise(self.default)
+
+    def judge(self, text: Column, listed: Column | bool = True) -> tuple[Column, Column]:
+        """The typed value, null if it fails, and the problem with it, null if there is none."""
+        value, allowed = self.parse(text), F.lit(listed)
+        if self.enum is not None:
+            allowed &= value.isin([self.parse(F.lit(entry)) for entry in self.enum]).eqNullSafe(True)
+        problems = [
+            (text.isNull(), f"{self.name}:missing" if self.required else None),
+            (value.isNull(), f"{self.name}:bad_type"),
+            (~allowed, f"{self.name}:not_allowed"),
+        ]
+        return F.when(allowed, value).alias(self.name), first_match(problems)
+
+    def values_of(self, choices: DataFrame) -> DataFrame:
+        """The first column of a query, as a ``value`` of this parameter's type."""
+        return choices.select(choices[0].try_cast(self.spark_type).alias("value"))
+
+    def is_among(self, value: object, choices: DataFrame) -> bool:
+        """Whether a query lists a typed value."""
+        return not self.values_of(choices).where(F.col("value") == F.lit(str(value)).cast(self.spark_type)).isEmpty()
+
 
 class ParameterError(ValueError):
     """The parameters of a run were refused. ``problems`` has entries like ``period_end:bad_type``."""
@@ -46,51 +74,37 @@ def check_forms(
     ``problems``, the sorted failures; and ``accepted``. ``choices`` holds, for the parameters whose values
     must come from a query, that query; its first column counts.
     """
-    choices = choices or {}
     own_columns = forms.columns
-    values, failures = [], []
+    verdicts = []
     for parameter in parameters:
-        name = parameter.name
-        text = F.when(F.col(name) != "", F.col(name)).otherwise(parameter.default)
-        value = parameter.parse(text)
-        allowed = F.lit(True)
-        if parameter.enum is not None:
-            allowed = value.isin([parameter.parse(F.lit(entry)) for entry in parameter.enum]).eqNullSafe(True)
-        if name in choices:
-            choice = f"_choice_{name}"
-            listed = choices[name].select(choices[name][0].try_cast(parameter.spark_type).alias(choice))
-            forms = forms.join(as_lookup(listed.distinct()), value == F.col(choice), "left")
-            allowed &= F.isnotnull(choice)
-        cases = [
-            (text.isNull(), f"{name}:missing" if parameter.required else None),
-            (value.isNull(), f"{name}:bad_type"),
-            (~allowed, f"{name}:not_allowed"),
-        ]
-        failures.append(first_match(cases))
-        values.append(F.when(allowed, value).alias(name))
-    return forms.select(
-        *own_columns,
-        F.struct(*values).alias("typed"),
-        F.sort_array(F.array_compact(F.array(*failures))).alias("problems"),
-        F.coalesce(*failures).isNull().alias("accepted"),
-    )
+        text, listed = parameter.or_default(F.col(parameter.name)), F.lit(True)
+        if choices and parameter.name in choices:
+            choice = f"_choice_{parameter.name}"
+            allowed = parameter.values_of(choices[parameter.name]).toDF(choice).distinct()
+            forms = forms.join(as_lookup(allowed), parameter.parse(text) == F.col(choice), "left")
+            listed = F.isnotnull(choice)
+        verdicts.append(parameter.judge(text, listed))
+    return forms.select(*own_columns, *_outcome(verdicts))
 
 
-def check_values(
-    spark: SparkSession,
-    given: Mapping[str, str | None],
-    parameters: Sequence[Parameter],
-    choices: Mapping[str, DataFrame] | None = None,
-) -> dict[str, object]:
+def check_values(spark: SparkSession, given: Mapping[str, str | None], parameters: Sequence[Parameter]) -> dict:
     """Check one set of values by the same rules and return them typed, or raise ``ParameterError``.
 
     Values for parameters that are not declared are ignored.
     """
     if not parameters:
         return {}
-    texts = [F.lit(given.get(each.name)).cast("string").alias(each.name) for each in parameters]
-    form = spark.range(1, numPartitions=1).select(*texts)
-    checked = check_forms(form, parameters, choices).select("typed", "problems").first()
+    verdicts = [each.judge(each.or_default(F.lit(given.get(each.name)).cast("string"))) for each in parameters]
+    checked = spark.sql("VALUES (1)").select(*_outcome(verdicts)).first()
     if checked.problems:
         raise ParameterError(checked.problems)
     return checked.typed.asDict()
+
+
+def _outcome(verdicts: Sequence[tuple[Column, Column]]) -> list[Column]:
+    values, failures = zip(*verdicts)
+    return [
+        F.struct(*values).alias("typed"),
+        F.sort_array(F.array_compact(F.array(*failures))).alias("problems"),
+        F.coalesce(*failures).isNull().alias("accepted"),
+    ]

@@ -34,8 +34,11 @@ DEFECT_TABLE_COLUMNS = """
 
 
 class Edition(StrEnum):
-    """The printed edition lists motors before panels. The word-processor edition mixes them, and it lists
-    only steps with a known sticker type."""
+    """The two forms of the protocol.
+
+    The printed edition lists motors before panels. The word-processor edition mixes them, and it lists only
+    steps with a known sticker type.
+    """
 
     PDF = "pdf"
     DOCX = "docx"
@@ -166,6 +169,6 @@ def summary_rows(tables: Tables, scope: Scope) -> DataFrame:
 def inspection_days(tables: Tables, scope: Scope) -> DataFrame:
     """Each report's distinct days with a visit. The calendar bounds a report's rows, so a window numbers them."""
     covered = scope.tally(visits(tables), PeriodRule.SUMMARY, (), ())
-    days = covered.select("report_id", day_of().alias("inspection_date")).distinct()
-    row_no = F.row_number().over(Window.partitionBy("report_id").orderBy("inspection_date"))
-    return days.withColumn("row_no", row_no.cast("bigint"))
+    days = covered.select("report_id", "plant_name", day_of().alias("inspection_date")).distinct()
+    row_no = F.row_number().over(Window.partitionBy("report_id", "plant_name").orderBy("inspection_date"))
+    return days.select("report_id", "inspection_date", row_no.cast("bigint").alias("row_no"))

@@ -41,7 +41,8 @@ def stale_reports(spark: SparkSession, source: str) -> DataFrame:
 def report_defect_changes(spark: SparkSession, source: str) -> DataFrame:
     """Mark each protocol row as new, worse, the same or better than its track's last reading before the period."""
     tables = Tables(spark, source)
-    found = materialize(dated(findings(tables)).select("step_id", *TRACK, *TRACK_ORDER, "plant_name", "criticality_numeric"))
+    found = dated(findings(tables))
+    found = materialize(found.select("step_id", *TRACK, *TRACK_ORDER, "plant_name", "criticality_numeric"))
     rows = ManyReports(requested_reports(tables)).select(found, PeriodRule.DEFECT_TABLE)
     rows = rows.where(is_printed(F.col("include_developing")))
     rows = materialize(rows.select("report_id", "step_id", *TRACK, "period_start", "criticality_numeric"))

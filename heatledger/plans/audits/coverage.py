@@ -106,8 +106,9 @@ def overlapping_reports(spark: SparkSession, source: str) -> DataFrame:
     print. They are counted once for each such span, from daily totals.
     """
     tables = Tables(spark, source)
-    pairs = materialize(_overlapping_pairs(requested_reports(tables)))
     span = [*PERIOD, "include_developing"]
+    reports = materialize(requested_reports(tables).select("report_id", "protocol_number", *span))
+    pairs = materialize(_overlapping_pairs(reports))
     daily = findings(tables).groupBy("plant_name", day_part().alias("started_at"), "criticality_numeric").count()
     shared = (
         join_periods(daily, pairs.select(*span).distinct(), PeriodRule.DEFECT_TABLE)
@@ -126,8 +127,11 @@ def overlapping_reports(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _overlapping_pairs(reports: DataFrame) -> DataFrame:
-    """Pairs with their shared period. Two periods overlap just when one starts within the other, so looking
-    up each start finds every pair without comparing reports that lie apart."""
+    """Pairs with their shared period.
+
+    Two periods overlap just when one starts within the other, so looking up each start finds every pair
+    without comparing reports that lie apart.
+    """
     reports = reports.where(F.col("period_start") <= F.col("period_end"))
     details = F.struct("period_start", "report_id", "period_end", "protocol_number", "include_developing")
     starts = reports.select("plant_name", midnight(F.col("period_start")).alias("started_at"), details.alias("later"))

@@ -29,7 +29,7 @@ def report_request_check(spark: SparkSession, source: str, *, output: str | None
 def batch_protocols(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """Build and store the defect tables of all requested protocols.
 
-    Each report gets the rows that ``thermal_protocol`` gives for its plant, period and choice of grades.
+    Each report gets the rows that ``plant_protocol`` gives for its plant, period and choice of grades.
     ``stored_protocol`` reads one report back from ``output``.
     """
     tables = Tables(spark, source)
@@ -71,5 +71,6 @@ def batch_summaries(spark: SparkSession, source: str) -> DataFrame:
 def debug_fields(spark: SparkSession, source: str) -> DataFrame:
     """Spell out the values behind each grade, for the protocols that were requested in debug mode."""
     tables = Tables(spark, source)
-    rows = protocol.defect_rows(tables, ManyReports(requested_reports(tables).where("debug")), ["step_id", *PRINTED_VALUES])
+    scope = ManyReports(requested_reports(tables).where("debug"))
+    rows = protocol.defect_rows(tables, scope, ["step_id", *PRINTED_VALUES])
     return rows.select("report_id", "step_id", *[text.alias(name) for name, text in debug_values().items()])

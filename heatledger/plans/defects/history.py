@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from heatledger.functions.grading import CRITICAL, EMERGENCY, MEDIUM_LOAD_FROM, grade_name, is_severe
-from heatledger.functions.times import SECONDS_PER_DAY, day_of, month_of, seconds_between
+from heatledger.functions.times import SECONDS_PER_DAY, day_of, month_of, month_starts, seconds_between
 from heatledger.operators.findings import dated, inspections, visits
 from heatledger.operators.grades import graded_steps, measured_steps
 from heatledger.operators.tracks import TRACK, in_track_order, last_reading, readings
@@ -89,11 +89,9 @@ def repair_backlog(
     A track keeps its grade through months without a visit. Rather than copy it into each of them, the job
     records the months in which a count goes up or down and adds these changes up per plant.
     """
-    if last_month < first_month:
-        raise ValueError("last_month lies before first_month")
-    first, last = F.trunc(F.lit(first_month), "month"), F.trunc(F.lit(last_month), "month")
+    months = month_starts(first_month, last_month)
     placed = readings(Tables(spark, source)).where(F.isnotnull("plant_name"))
-    states = placed.groupBy("plant_name", *TRACK, F.greatest(month_of(), first).alias("month_start"))
+    states = placed.groupBy("plant_name", *TRACK, F.greatest(month_of(), F.lit(months[0])).alias("month_start"))
     states = states.agg(last_reading().grade.alias("grade"))
     states = states.withColumn("before", F.lag("grade").over(Window.partitionBy(*TRACK).orderBy("month_start")))
 
@@ -101,9 +99,8 @@ def repair_backlog(
     change = F.struct(*[F.sum(now[name] - before[name]).alias(name) for name in now])
     changes = states.groupBy("plant_name", "month_start").agg(change.alias("change"))
     by_month = F.map_from_entries(F.collect_list(F.struct("month_start", "change")))
-    calendar = changes.groupBy("plant_name").agg(by_month.alias("changes"))
-    calendar = calendar.withColumn("month_no", F.explode(F.sequence(F.lit(0), F.months_between(last, first).cast("int"))))
-    calendar = calendar.withColumn("month_start", F.add_months(first, "month_no"))
+    plants = changes.groupBy("plant_name").agg(by_month.alias("changes"))
+    calendar = plants.withColumn("month_start", F.explode(F.lit(months)))
 
     this_month = F.try_element_at("changes", "month_start")
     so_far = Window.partitionBy("plant_name").orderBy("month_start")

@@ -1,5 +1,6 @@
 WITH calendar AS (
-    SELECT plant_name, unnest(generate_series(DATE '2024-01-01', DATE '2026-12-01', INTERVAL 1 MONTH))::DATE AS month_start
+    SELECT plant_name,
+           unnest(generate_series(DATE '2024-01-01', DATE '2026-12-01', INTERVAL 1 MONTH))::DATE AS month_start
     FROM (SELECT DISTINCT plant_name FROM track_readings WHERE plant_name IS NOT NULL)
 ), states AS (
     SELECT c.plant_name, c.month_start, arg_max(t.criticality, t.reading_no) AS state

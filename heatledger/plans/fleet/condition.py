@@ -44,7 +44,8 @@ def folder_rollup(spark: SparkSession, source: str) -> DataFrame:
     )
     found = found.join(inspections(tables), "inspection_id").groupBy("equipment_id").agg(*sums[2:])
 
-    pieces = labelled_equipment(tables).where(is_piece()).dropna(subset=["plant_name", "facility_name", "equipment_path"])
+    address = ["plant_name", "facility_name", "equipment_path"]
+    pieces = labelled_equipment(tables).where(is_piece()).dropna(subset=address)
     segments = F.split("equipment_path", PATH_SEPARATOR)
     levels = F.concat(F.array("facility_name"), F.slice(segments, 1, F.size(segments) - 1))
     folders = (
@@ -122,5 +123,5 @@ def review_sample(spark: SparkSession, source: str, *, per_stratum: int = 5) ->
     by_digest = Window.partitionBy("stratum").orderBy(F.sha2(F.col("step_id").cast("string"), 256))
     drawn = found.withColumn("draw_no", F.row_number().over(by_digest)).where(F.col("draw_no") <= per_stratum)
     sizes = found.groupBy("stratum").agg(F.count("step_id").alias("stratum_size"))
-    weight = F.col("stratum_size") / F.least("stratum_size", F.lit(per_stratum))
-    return drawn.join(sizes, "stratum").select("step_id", "stratum.*", "draw_no", "stratum_size", weight.alias("weight"))
+    weight = (F.col("stratum_size") / F.least("stratum_size", F.lit(per_stratum))).alias("weight")
+    return drawn.join(sizes, "stratum").select("step_id", "stratum.*", "draw_no", "stratum_size", weight)

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatledger.functions.common import first_match, total
-from heatledger.operators.findings import inspections, labelled_equipment
+from heatledger.functions.grading import is_severe
+from heatledger.functions.labels import without_case_and_blanks
+from heatledger.operators.findings import findings, inspections, labelled_equipment
 from heatledger.operators.requests import selectable_plants
 from heatledger.sources.tables import Tables
 
@@ -87,6 +89,28 @@ def protocol_row_losses(spark: SparkSession, source: str) -> DataFrame:
     return marked.groupBy("plant_name", outcome.alias("outcome")).agg(step_count)
 
 
+def misspelled_plants(spark: SparkSession, source: str) -> DataFrame:
+    """Find the plant names in the equipment register that miss a selectable plant only by letter case or blanks.
+
+    Protocols match the name exactly, so nothing found on such equipment is ever printed. Each spelling comes
+    with the name to correct it to, the first if several fit, and the equipment and severe findings at stake.
+    """
+    tables = Tables(spark, source)
+    listed = selectable_plants(tables).select(F.col("name").alias("plant_name"))
+    spelling = without_case_and_blanks("plant_name").alias("spelling")
+    intended = listed.groupBy(spelling).agg(F.min("plant_name").alias("intended_name"))
+    misspelled = (
+        labelled_equipment(tables)
+        .groupBy("plant_name", spelling)
+        .agg(F.count("*").alias("equipment_count"))
+        .join(listed, "plant_name", "left_anti")
+        .join(intended, "spelling")
+    )
+    severe = findings(tables).where(is_severe()).groupBy("plant_name").agg(F.count("*").alias("severe_findings"))
+    at_stake = misspelled.join(severe, "plant_name", "left").fillna(0, ["severe_findings"])
+    return at_stake.select("plant_name", "intended_name", "equipment_count", "severe_findings")
+
+
 def _mark(rows: DataFrame, partners: DataFrame, key: str, mark: str) -> DataFrame:
     """Left-join partners that are unique by ``key``; ``mark`` is true where there is one, else null."""
     return rows.join(partners.withColumn(mark, F.lit(True)), key, "left")

@@ -4,7 +4,9 @@ WITH RECURSIVE pairs AS (
     JOIN inspection_step s ON s.id = l.inspection_step_id
     JOIN inspection_image p ON p.id = l.image_id
 ), neighbours AS (
-    SELECT DISTINCT a.step_id, b.step_id AS other FROM pairs a JOIN pairs b USING (image_id) WHERE a.step_id <> b.step_id
+    SELECT DISTINCT a.step_id, b.step_id AS other
+    FROM pairs a JOIN pairs b USING (image_id)
+    WHERE a.step_id <> b.step_id
 ), reached (step_id, origin) AS (
     SELECT step_id, step_id FROM neighbours GROUP BY step_id HAVING step_id < min(other)
     UNION

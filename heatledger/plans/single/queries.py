@@ -23,20 +23,21 @@ PROTOCOL_COLUMNS = """
 DOCX_EXTRAS = ("defect_type_short_name", "is_attention_required")
 
 
-def thermal_protocol(
+def plant_protocol(
     spark: SparkSession,
     source: str,
     *,
     plant_name: str = defaults.PLANT_NAME,
     period_start: date = defaults.PERIOD_START,
     period_end: date = defaults.PERIOD_END,
-    include_developing: bool = True,
+    include_developing: bool = False,
     edition: Edition = Edition.PDF,
 ) -> DataFrame:
     """Grade every defect measured at a plant in a period and list them in protocol order.
 
     One row per finding, worst grade first, with its photos, its inspector and every value on the way to its
-    grade. Without ``include_developing`` only the defects that need repair are listed.
+    grade. Without ``include_developing`` only the defects that need repair are listed. The word-processor
+    edition adds the defect type's short name and the inspector's own judgement.
     """
     edition = Edition(edition)
     scope = OneReport(plant_name, period_start, period_end, include_developing)
@@ -46,29 +47,14 @@ def thermal_protocol(
     return rows.select(*PROTOCOL_COLUMNS, sort_grade, *extras).orderBy("row_no")
 
 
-def thermal_protocol_docx(
-    spark: SparkSession,
-    source: str,
-    *,
-    plant_name: str = defaults.PLANT_NAME,
-    period_start: date = defaults.PERIOD_START,
-    period_end: date = defaults.PERIOD_END,
-    include_developing: bool = False,
-) -> DataFrame:
-    """List a plant's defects for the word-processor edition of its protocol.
+def thermal_protocol(spark: SparkSession, source: str) -> DataFrame:
+    """List the defects of the standing order, of all three grades, for the printed edition."""
+    return plant_protocol(spark, source, include_developing=True)
 
-    It has only the steps with a known sticker type, adds the defect type's short name and the inspector's
-    own judgement, and does not set motors apart from panels.
-    """
-    return thermal_protocol(
-        spark,
-        source,
-        plant_name=plant_name,
-        period_start=period_start,
-        period_end=period_end,
-        include_developing=include_developing,
-        edition=Edition.DOCX,
-    )
+
+def thermal_protocol_docx(spark: SparkSession, source: str) -> DataFrame:
+    """List the defects of the standing order that need repair, for the word-processor edition."""
+    return plant_protocol(spark, source, edition=Edition.DOCX)
 
 
 def inspection_summary(

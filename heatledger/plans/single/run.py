@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from heatledger.functions import wording
 from heatledger.functions.common import list_in_order
 from heatledger.operators import title_page
-from heatledger.operators.parameters import ParameterError, check_values
+from heatledger.operators.parameters import check_values
 from heatledger.operators.protocol import Edition
 from heatledger.operators.requests import FORM_VERSION, PROTOCOL_PARAMETERS, selectable_plants
 from heatledger.plans import defaults
-from heatledger.plans.single.queries import inspection_dates, inspection_summary, thermal_protocol
+from heatledger.plans.single.queries import inspection_dates, inspection_summary, plant_protocol
 from heatledger.sources.files import Location
 from heatledger.sources.scratch import new_folder, write_table
 from heatledger.sources.tables import Tables
@@ -49,19 +49,15 @@ def protocol_report_run(
     ``inspection_summary`` and ``inspection_dates``, and last of all ``run.json``, which describes the run.
     """
     edition = Edition(edition)
-    plants = selectable_plants(Tables(spark, source))
-    try:
-        values = check_values(spark, parameters, PROTOCOL_PARAMETERS, {"plant_name": plants})
-    except ParameterError as error:
-        if error.problems != ["plant_name:not_allowed"]:
-            raise
-        log.warning("no protocol was made: %r is not in the plant list", parameters["plant_name"])
+    values = check_values(spark, parameters, PROTOCOL_PARAMETERS)
+    if selectable_plants(Tables(spark, source)).where(F.col("name") == values["plant_name"]).isEmpty():
+        log.warning("no protocol was made: %r is not in the plant list", values["plant_name"])
         return spark.createDataFrame([], TITLE_PAGE_SCHEMA)
 
     output = output or new_folder(spark, "protocol")
     scope = {name: values[name] for name in ("plant_name", "period_start", "period_end")}
     choice = {"include_developing": values["include_developing"], "edition": edition}
-    rows = write_table(thermal_protocol(spark, source, **scope, **choice), f"{output}/data")
+    rows = write_table(plant_protocol(spark, source, **scope, **choice), f"{output}/data")
     summary = write_table(inspection_summary(spark, source, **scope), f"{output}/inspection_summary")
     days = write_table(inspection_dates(spark, source, **scope), f"{output}/inspection_dates")
     run = {

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from heatledger.functions.common import total
 from heatledger.functions.formatting import iso_date
 from heatledger.functions.grading import is_severe
-from heatledger.functions.labels import unit_key
+from heatledger.functions.labels import without_case_and_blanks
 from heatledger.functions.sketches import distinct_sketch
 from heatledger.functions.times import month_of
 from heatledger.operators.findings import dated, inspections
@@ -68,7 +68,7 @@ def approx_frequent_hot_units(spark: SparkSession, source: str, *, share: float
     if not 0.0001 <= share <= 1:
         raise ValueError("share must lie between 0.0001 and 1")
     severe = graded_steps(Tables(spark, source)).where(is_severe())
-    keys = severe.select(unit_key("unit_name").alias("unit_key")).where(F.col("unit_key") != "")
+    keys = severe.select(without_case_and_blanks("unit_name").alias("unit_key")).where(F.col("unit_key") != "")
     most_names, counters = F.lit(math.ceil(2 / share)), F.lit(math.ceil(28 / share))
     frequent = F.call_function("approx_top_k", F.col("unit_key"), most_names, counters)
     summary = keys.agg(frequent.alias("frequent"), F.count("*").alias("total_steps"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatledger.functions.grading import grade_name, is_severe
-from heatledger.operators.grades import graded_steps, with_grades
+from heatledger.operators.grades import graded_steps, with_grades, with_load_measures
 from heatledger.operators.medians import weighted_medians
 from heatledger.sources.scratch import materialize
 from heatledger.sources.tables import Tables
@@ -73,6 +73,26 @@ def limit_change_impact(spark: SparkSession, source: str, *, shifts: Sequence[in
     )
 
 
+def borderline_grades(spark: SparkSession, source: str, *, camera_error: float = 2.0) -> DataFrame:
+    """Find the steps whose grade would change within the camera's error, so that they can be measured again.
+
+    Each step is graded twice more in the same scan, with its observed temperature that many degrees lower and
+    higher.
+    """
+    steps = graded_steps(Tables(spark, source))
+    steps = steps.withColumnsRenamed({"t_observed": "as_read", "criticality": "as_graded"})
+    for name, error in (("criticality_if_cooler", -camera_error), ("criticality_if_warmer", camera_error)):
+        shifted = with_load_measures(steps.withColumn("t_observed", F.col("as_read") + error))
+        steps = with_grades(shifted).withColumnRenamed("criticality", name)
+    return steps.where(F.col("criticality_if_cooler") != F.col("criticality_if_warmer")).select(
+        "step_id",
+        F.col("as_read").alias("t_observed"),
+        F.col("as_graded").alias("criticality"),
+        "criticality_if_cooler",
+        "criticality_if_warmer",
+    )
+
+
 def peer_outliers(spark: SparkSession, source: str, *, deviations: float = 6.0, fewest_peers: int = 10) -> DataFrame:
     """Find the units that run far hotter than others of their defect type and load band, whatever their grade.
 

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Micro-batches, waves and solver passes run the same plans again and again.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # The JVM never compiles longer methods, so a wide projection is faster when Spark splits it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

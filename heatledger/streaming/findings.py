@@ -53,7 +53,8 @@ def follow_defects(spark: SparkSession, source: str, *, feed: Feed, output: str)
         arrived = dated(findings(Tables(spark, source).substitute(inspection_step=batch)))
         rows = arrived.withColumnsRenamed({"step_id": "last_step_id", "started_at": "last_started_at"})
         rows = rows.withColumns({"findings": F.lit(1), "severe_findings": is_severe().cast("int")})
-        current = F.max(F.struct("last_started_at", -grade_number(), "last_step_id", "criticality", "t_over_max_excess"))
+        severity = -grade_number()
+        current = F.max(F.struct("last_started_at", severity, "last_step_id", "criticality", "t_over_max_excess"))
         merged = [current[name].alias(name) for name in CURRENT_FINDING]
         load.fold(DEFECT_STATES, rows, merged + [F.sum(name).alias(name) for name in ("findings", "severe_findings")])
 

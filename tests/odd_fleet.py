@@ -16,7 +16,7 @@ DAYS = [
     *[date(2026, 9, 29), date(2026, 9, 30), date(2026, 10, 1), date(2027, 1, 2)],
 ]
 # Half past two does not exist on two of the days above where clocks change.
-TIMES = [timedelta(0), timedelta(0), timedelta(microseconds=1), timedelta(hours=2.5), timedelta(days=1, microseconds=-1)]
+TIMES = [timedelta(0)] * 2 + [timedelta(microseconds=1), timedelta(hours=2.5), timedelta(days=1, microseconds=-1)]
 DELAYS = [timedelta(0), timedelta(seconds=1.5), timedelta(days=1), timedelta(days=7), timedelta(days=7, microseconds=1)]
 UNITS = ["Болт 1", "болт 1", " Болт\xa0 1\t", "", "Ёж", "яма", "𝒳", "￮", '<b>"a",\\\r\nb</b> & \\N']
 STICKERS = ["80", ">100", "70-90", "<50", " 90,5", "нет", "", " ", "٨٠", "-85", "080", "123456789012345678901"]
@@ -123,10 +123,11 @@ def odd_fleet(seed: int = 7) -> dict[str, list[dict]]:
         "inspection_step": steps,
         "equipment_defect": [*table(8, lambda: {"equipment_id": key(40)}), {"id": 99}],
         "defect_type": [
-            {"id": number, "name": pick(["Стык", "Вывод", None]), "short_name": pick("АБ"), "t_max": high, "t_excess": rise}
-            for number, (high, rise) in enumerate(limits, 1)
+            {"id": number, "name": pick(["Стык", "Вывод", None]), "short_name": pick("АБ")}
+            | {"t_max": highest, "t_excess": rise}
+            for number, (highest, rise) in enumerate(limits, 1)
         ],
-        "sticker_type": [{"id": 1, "name": "Точка"}, {"id": 2}, {"id": 3, "name": "Полоса"}, {"id": 9, "name": "Лишняя"}],
+        "sticker_type": [{"id": 1, "name": "Точка"}, {"id": 2}, {"id": 3, "name": "Полоса"}, {"id": 9, "name": "Овал"}],
         "inspection_image": table(
             500,
             lambda: {

@@ -18,9 +18,9 @@ def shared_session(spark, monkeypatch):
 
 
 def test_options_are_typed():
-    words = "thermal_protocol --source s --period-end 2025-06-30 --no-include-developing --edition docx".split()
+    words = "plant_protocol --source s --period-end 2025-06-30 --include-developing --edition docx".split()
     options = cli.build_parser(cli.find_jobs()).parse_args(words)
-    assert (options.period_end, options.include_developing, options.edition) == (date(2025, 6, 30), False, Edition.DOCX)
+    assert (options.period_end, options.include_developing, options.edition) == (date(2025, 6, 30), True, Edition.DOCX)
 
 
 def test_help_lists_every_job(capsys):

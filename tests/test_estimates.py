@@ -88,4 +88,5 @@ def test_frequent_hot_units(spark, source):
     assert {key for key, count in counts.items() if count >= 0.005 * total} <= {row["unit_key"] for row in rows}
     for row in rows:
         assert counts[row["unit_key"]] >= 0.0025 * total
-        assert (row["step_estimate"], row["total_steps"]) == (pytest.approx(counts[row["unit_key"]], abs=0.0025 * total), total)
+        assert row["step_estimate"] == pytest.approx(counts[row["unit_key"]], abs=0.0025 * total)
+        assert row["total_steps"] == total

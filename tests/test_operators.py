@@ -35,7 +35,8 @@ def test_ordered_rows_match_a_plain_loop(spread, lopsided):
     actual = by_key(ordered.with_running_sum("so_far", F.col("amount")).with_row_number("row_no").rows(), "id")
     assert len(actual) == len(lopsided)
     for team in {row[1] for row in lopsided}:
-        members = sorted((row for row in lopsided if row[1] == team), key=lambda row: (row[2] is None, row[2] or 0, row[0]))
+        members = [row for row in lopsided if row[1] == team]
+        members.sort(key=lambda row: (row[2] is None, row[2] or 0, row[0]))
         got = [actual[row[0]] for row in members]
         assert [row["row_no"] for row in got] == list(range(1, len(members) + 1))
         assert [row["so_far"] for row in got] == list(accumulate(row[3] for row in members))

@@ -8,7 +8,7 @@ import pytest
 from heatledger.operators.parameters import Parameter, ParameterError, check_forms
 from heatledger.operators.protocol import Edition
 from heatledger.plans.batch.protocols import batch_protocols, batch_summaries, report_request_check, stored_protocol
-from heatledger.plans.single.queries import inspection_dates, inspection_summary, thermal_protocol
+from heatledger.plans.single.queries import inspection_dates, inspection_summary, plant_protocol, thermal_protocol
 from heatledger.plans.single.run import STANDING_FORM, protocol_report_run
 from tests.support import by_key, frame, records, write_tables
 
@@ -18,7 +18,7 @@ JUNE = {"plant_name": "A", "period_start": date(2025, 6, 1), "period_end": date(
 @pytest.fixture(scope="module")
 def borders(tmp_path_factory):
     """One inspection with one critical step at each moment around the ends of June."""
-    starts = ["05-31 23:59:59", "06-01 00:00:00", "06-30 00:00:00", "06-30 10:00:00", "07-01 00:00:00", "07-01 00:00:01"]
+    starts = ["05-31 23:59:59", "06-01 00:00", "06-30 00:00", "06-30 10:00", "07-01 00:00", "07-01 00:00:01"]
     hot = {"defect_id": 1, "defect_type_id": 1, "t_observed": 100.0, "t_environment": 20.0, "is_sticker_present": True}
     return write_tables(
         tmp_path_factory.mktemp("borders"),
@@ -35,7 +35,7 @@ def borders(tmp_path_factory):
 
 
 def test_the_defect_table_covers_a_day_more_than_the_summary(spark, borders):
-    assert [row["step_id"] for row in records(thermal_protocol(spark, borders, **JUNE))] == [1, 2, 3, 4]
+    assert [row["step_id"] for row in records(plant_protocol(spark, borders, **JUNE))] == [1, 2, 3, 4]
     assert [row["total_point_count"] for row in records(inspection_summary(spark, borders, **JUNE))] == [10]
     assert [row["inspection_date"].day for row in records(inspection_dates(spark, borders, **JUNE))] == [1, 30]
 
@@ -48,12 +48,13 @@ def test_rows_are_delivered_in_protocol_order(spread, odd):
 
 def test_a_batch_equals_single_runs_and_each_report_can_be_fetched_alone(spark, odd, tmp_path):
     output = str(tmp_path / "protocols")
-    largest = batch_protocols(spark, odd, output=output).groupBy("report_id").count().orderBy("count", "report_id").tail(8)
+    sizes = batch_protocols(spark, odd, output=output).groupBy("report_id").count()
+    largest = sizes.orderBy("count", "report_id").tail(8)
     requests = by_key(report_request_check(spark, odd), "report_id")
     summaries = records(batch_summaries(spark, odd).orderBy("row_no"))
     for report_id in (largest[0].report_id, largest[-1].report_id):
         scope = {name: requests[report_id][name] for name in JUNE}
-        single = thermal_protocol(spark, odd, **scope, include_developing=requests[report_id]["include_developing"])
+        single = plant_protocol(spark, odd, **scope, include_developing=requests[report_id]["include_developing"])
         fetched = stored_protocol(spark, output, report_id=report_id).drop("report_id")
         assert records(fetched) == records(single.select(fetched.columns))
         summary = inspection_summary(spark, odd, **scope)

@@ -12,7 +12,7 @@ from heatledger.operators.parameters import ParameterError
 from heatledger.plans.defaults import PLANT_NAME
 from heatledger.plans.folders.contents import image_data_uris, query_parameter_bindings, report_package_check
 from heatledger.plans.folders.run import ReportFolderError, folder_results, report_package_run, run_report_folder
-from tests.support import assert_same_rows, by_key, database, frame, records, write_tables
+from tests.support import assert_same_rows, by_key, database, frame, write_tables
 
 MARKERS = {
     "a = :one AND b::text = :one || :_Two2": [":one", ":one", ":_Two2"],
@@ -41,7 +41,7 @@ parameters:
 FILES = {
     "sound/metadata.yaml": SOUND,
     "sound/index.html.j2": "",
-    "sound/plants.sql": 'WITH open AS (SELECT "name" FROM plant WHERE id < :least) SELECT * FROM open ORDER BY 1 DESC;\n',
+    "sound/plants.sql": 'WITH p AS (SELECT "name" FROM plant WHERE id < :least) SELECT * FROM p ORDER BY 1 DESC;\n',
     "sound/echo.sql": r"""SELECT :remark AS remark, :least + :least AS twice, :day AS day, :moment AS moment,
         :least::text AS spelled, 'it''s \d {x} ${y}' AS quoted -- :unused""",
     "bare/notes.SQL": "SELECT $1",
@@ -55,6 +55,10 @@ FILES = {
     "untyped/metadata.yaml": "name: Untyped\nparameters: [{name: x}]",
     "positional/metadata.yaml": "name: Positional",
     "positional/q.sql": "SELECT * FROM plant WHERE id = $1",
+    "dialect/metadata.yaml": "name: Dialect\nparameters: [{name: problems, type: date}, {name: Problems, type: date}]",
+    "dialect/index.html.j2": "",
+    "dialect/q.sql": r"""SELECT substring(p.name FROM '\w'), substring(name from '\d+'), CAST('2.5' AS numeric),
+        CAST('2025-01-31' AS timestamp) + INTERVAL '1 day', $$it's$$, E'a\tb' FROM Field.Site p WHERE p."id" = 1""",
     "hostile/metadata.yaml": "name: Hostile",
     "hostile/q.sql": "DROP TABLE IF EXISTS plant",
 }
@@ -62,7 +66,7 @@ FILES = {
 
 @pytest.fixture(scope="module")
 def source(tmp_path_factory):
-    files = [{"path": path, "content": body if isinstance(body, bytes) else body.encode()} for path, body in FILES.items()]
+    files = [{"path": path, "content": content} for path, content in FILES.items()]
     plants = [{"id": 1, "name": "A"}, {"id": 2, "name": "B"}, {"id": 15, "name": "C"}]
     return write_tables(tmp_path_factory.mktemp("folders"), report_file=files, plant=plants)
 
@@ -87,6 +91,7 @@ def test_every_folder_is_checked_whatever_the_others_hold(spark, source):
         "sloppy": ["", "1.0", 1, ["bad_type", "no_name", "no_template", "undeclared_parameter"], False],
         "untyped": ["Untyped", "1.0", 0, ["bad_type", "no_query", "no_template"], False],
         "positional": ["Positional", "1.0", 1, ["no_template", "positional_parameter"], False],
+        "dialect": ["Dialect", "1.0", 1, [], True],
         "hostile": ["Hostile", "1.0", 1, ["no_template"], False],
     }
 
@@ -116,6 +121,11 @@ def test_values_are_typed_and_stay_data(spread, source, remark):
     assert not spread.sql("SHOW VIEWS").collect()
 
 
+def test_postgres_spellings_and_table_names(spread, source):
+    results = folder_results(spread, source, "dialect", {}, table_names={"plant": "field.site"})
+    assert tuple(results["q"].first()) == ("A", None, 2.5, datetime(2025, 2, 1), "it's", "a\tb")
+
+
 def test_results_are_stored_under_their_file_names(spread, source, tmp_path):
     given = {"plant": "C", "least": "20", "moment": "2026-03-29T02:30:00"}
     run_report_folder(spread, source, folder="sound", parameters=given, output=str(tmp_path))
@@ -167,8 +177,9 @@ def test_the_standing_folders_give_what_duckdb_gives(spark, small):
             for marker, literal in literals.items():
                 query = query.replace(marker, literal)
             result = connection.sql(f"SELECT COLUMNS(*)::TEXT FROM ({query})")
+            folder, name = path.removesuffix(".sql").split("/")
             for row in result.fetchall():
-                expected += [(*path.removesuffix(".sql").split("/"), row[0], *cell) for cell in zip(result.columns, row)]
+                expected += [(folder, name, row[0], *cell) for cell in zip(result.columns, row)]
     assert len({cell[1] for cell in expected}) == 6
     assert_same_rows(report_package_run(spark, small).collect(), expected)
 
@@ -183,5 +194,6 @@ def test_images_survive_embedding_from_the_table_and_from_a_directory(spark, tmp
     source = write_tables(tmp_path, report_file=[{"path": path, "content": body} for path, body in files.items()])
     rows = by_key(image_data_uris(spark, source), "path")
     assert by_key(image_data_uris(spark, source, directory=str(directory)), "path") == rows
-    assert {path: base64.b64decode(row["data_uri"].split(",")[1], validate=True) for path, row in rows.items()} == images
+    decoded = {path: base64.b64decode(row["data_uri"].split(",")[1], validate=True) for path, row in rows.items()}
+    assert decoded == images
     assert rows["b/c/empty.svg"]["data_uri"] == "data:image/svg+xml;base64,"

@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from functools import partial
+from operator import itemgetter
 
 import pyarrow.parquet as pq
 import pytest
@@ -143,8 +144,8 @@ def test_steps_match_within_a_week_either_way_and_wait_until_that_is_settled(spr
         return {"id": number, "equipment_id": 10 * number, "synced_at": start + after}
 
     def states():
-        rows = by_key(run.store.read(MATCHES), "step_id").items()
-        return {key: (row["is_matched"], row["equipment_id"], row["step_came_first"], row["is_waiting"]) for key, row in rows}
+        state = itemgetter("is_matched", "equipment_id", "step_came_first", "is_waiting")
+        return {key: state(row) for key, row in by_key(run.store.read(MATCHES), "step_id").items()}
 
     waiting, unmatched = (False, None, None, True), (False, None, None, False)
     run = Run(spread, tmp_path, partial(match_steps, spread, salts=3))
