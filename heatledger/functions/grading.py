@@ -114,6 +114,6 @@ def is_severe(grade: str = "criticality_numeric") -> Column:
     return F.col(grade) <= EMERGENCY
 
 
-def is_printed(include_developing: Column) -> Column:
-    """Whether a protocol with this choice of grades lists the row."""
-    return include_developing | is_severe()
+def is_printed() -> Column:
+    """Whether the row's report, by its choice ``include_developing``, lists the row's grade."""
+    return F.col("include_developing") | is_severe()

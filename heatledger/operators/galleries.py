@@ -46,12 +46,9 @@ def image_counts(step_links: DataFrame, tables: Tables) -> DataFrame:
     return shown(step_links, tables).groupBy("step_id").agg(F.count("*").alias("image_count"))
 
 
-def galleries_of(steps: DataFrame, tables: Tables, few: bool = False) -> DataFrame:
-    """The galleries of some stored steps only. If they are ``few``, their links are looked up first, so that
-    the photo table is neither read whole nor shuffled."""
+def galleries_of(steps: DataFrame, tables: Tables) -> DataFrame:
+    """The galleries of a few stored steps, found without shuffling the links or the photos if sizes allow."""
     steps = steps.select("step_id")
-    if not few:
-        return galleries(links(tables).join(steps, "step_id", "left_semi"), tables)
     needed = within_ids_of(links(tables), steps, "step_id").join(steps, "step_id", "left_semi")
     needed = materialize(needed.select("step_id", "image_id"))
     photos = within_ids_of(tables["inspection_image"], needed.select(F.col("image_id").alias("id")), "id")

@@ -13,10 +13,14 @@ def with_load_measures(steps: DataFrame) -> DataFrame:
     return steps.withColumn("load_factor", grading.load_factor()).withColumns(grading.load_measures())
 
 
+def steps_of(tables: Tables) -> DataFrame:
+    """Every step as it was recorded, by ``step_id``."""
+    return tables["inspection_step"].withColumnsRenamed({"id": "step_id", "synced_at": "step_synced_at"})
+
+
 def measured_steps(tables: Tables) -> DataFrame:
-    """Every step, by ``step_id``, with its load measures."""
-    names = {"id": "step_id", "synced_at": "step_synced_at"}
-    return with_load_measures(tables["inspection_step"].withColumnsRenamed(names))
+    """Every step with its load measures."""
+    return with_load_measures(steps_of(tables))
 
 
 def with_defect_type(steps: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:
@@ -57,6 +61,7 @@ def with_grades(steps: DataFrame) -> DataFrame:
     )
 
 
-def graded_steps(tables: Tables) -> DataFrame:
-    """The steps whose defect type exists, with all their measures and grades."""
-    return with_grades(with_defect_type(measured_steps(tables), tables))
+def graded_steps(tables: Tables, steps: DataFrame | None = None) -> DataFrame:
+    """Those of ``steps``, by default of all, whose defect type exists, with all their measures and grades."""
+    measured = with_load_measures(steps_of(tables) if steps is None else steps)
+    return with_grades(with_defect_type(measured, tables))

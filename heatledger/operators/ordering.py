@@ -2,7 +2,7 @@
 
 A window sends a whole group through one task, and one report or one defect may hold a third of all
 rows. Here the rows are sorted across the cluster instead, which cuts a large group into consecutive
-slices of even size. Each slice is worked on alone, and a one-row summary of it hands on to the next
+*slices* of even size. Each slice is worked on alone, and a one-row summary of it hands on to the next
 slice what that needs to know.
 """
 
@@ -16,13 +16,19 @@ from pyspark.sql import functions as F
 
 from heatledger.sources.scratch import materialize
 
+_ONE_GROUP = ("_everything",)
+
 
 @dataclass(frozen=True)
 class OrderedRows:
-    """Sorted rows that know their slice and their position. Start with ``sort`` and end with ``rows``."""
+    """Sorted rows that know their slice and their position. Start with ``sort`` and end with ``rows`` or ``numbered``.
+
+    ``stored`` is the result of the sort. ``worked`` has one slice per partition and the columns added so far.
+    """
 
-    frame: DataFrame
+    stored: DataFrame
     group: tuple[str, ...]
+    worked: DataFrame | None = None
 
     @classmethod
     def sort(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> OrderedRows:
@@ -34,65 +40,74 @@ class OrderedRows:
         ordered = rows.orderBy(*map(F.asc_nulls_last, [*group, *order]))
         places = {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
         if not group:
-            places["_everything"] = F.lit(True)
-        return cls(materialize(ordered.withColumns(places)), tuple(group) or ("_everything",))
+            places.update(dict.fromkeys(_ONE_GROUP, F.lit(True)))
+        return cls(materialize(ordered.withColumns(places)), tuple(group) or _ONE_GROUP)
 
     def rows(self) -> DataFrame:
-        """The rows with the added columns, in no particular order."""
-        return self.frame.drop("_slice", "_position", "_everything")
-
-    def with_row_number(self, name: str) -> OrderedRows:
-        """Count from 1 within each group. Positions in a slice are consecutive, so a shift is enough."""
-        size = F.col("_last") - F.col("_first") + 1
-        shift = F.sum(size).over(self._across_slices()) - F.col("_last")
-        piece = F.struct("_slice", *self.group)
-        shifts = self._pieces().select(piece.alias("_piece"), shift.alias("_shift"))
-        if self.group == ("_everything",):
-            shifts = F.broadcast(shifts)  # One row per shuffle partition.
-        shifted = self.frame.join(shifts, piece == F.col("_piece"))
-        numbered = shifted.withColumn(name, F.col("_position") + F.col("_shift"))
-        return replace(self, frame=numbered.drop("_piece", "_shift"))
+        """The rows with the added columns."""
+        return self._current().drop("_slice", "_position", *_ONE_GROUP)
+
+    def numbered(self, name: str = "row_no") -> DataFrame:
+        """Like ``rows``, and counted from 1 within each group."""
+        if self.group != _ONE_GROUP or self.worked is not None:
+            return self._running_sum(name, F.lit(1), self.stored).rows()
+        # Positions in a slice are consecutive, so a single group needs no window, only one shift per slice.
+        shift = F.sum("_summary").over(self._across_slices()) - F.col("_last")
+        shifted = self._with_carries(self.stored, self._pieces(self.stored, F.count("*")), shift)
+        return shifted.select(*self.rows().columns, (F.col("_position") + F.col("_carried")).alias(name))
 
     def with_running_sum(self, name: str, value: Column) -> OrderedRows:
         """Add up a non-null value from the first row of the group through each row."""
-        earlier_slices = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
-        own = F.sum(value).over(self._within_slice().rowsBetween(Window.unboundedPreceding, 0))
-        result = own + F.coalesce("_carried", F.lit(0))
-        return self._carry(name, F.sum(value), F.sum("_summary").over(earlier_slices), result)
+        return self._running_sum(name, value, self._current())
 
     def with_previous(self, name: str, *columns: str) -> OrderedRows:
-        """Add a struct with columns of the row before; null on a group's first row."""
-        return self._with_neighbour(name, columns, 1)
+        """Add a struct with stored columns of the row before; null on a group's first row."""
+        return self._neighbour(name, columns, 1)
 
     def with_next(self, name: str, *columns: str) -> OrderedRows:
-        """Add a struct with columns of the row after; null on a group's last row."""
-        return self._with_neighbour(name, columns, -1)
+        """Add a struct with stored columns of the row after; null on a group's last row."""
+        return self._neighbour(name, columns, -1)
+
+    def _running_sum(self, name: str, value: Column, summed_from: DataFrame) -> OrderedRows:
+        earlier_slices = F.sum("_summary").over(self._across_slices().rowsBetween(Window.unboundedPreceding, -1))
+        own_slice = F.sum(value).over(self._within_slice().rowsBetween(Window.unboundedPreceding, 0))
+        pieces = self._pieces(summed_from, F.sum(value))
+        return self._add(name, pieces, earlier_slices, own_slice + F.coalesce("_carried", F.lit(0)))
 
-    def _with_neighbour(self, name: str, columns: Sequence[str], back: int) -> OrderedRows:
+    def _neighbour(self, name: str, columns: Sequence[str], back: int) -> OrderedRows:
         values = F.struct(*columns)
-        outermost = F.max_by(values, F.col("_position") * back)
+        pieces = self._pieces(self.stored, F.max_by(values, F.col("_position") * back))
         result = F.coalesce(F.lag(values, back).over(self._within_slice()), "_carried")
-        return self._carry(name, outermost, F.lag("_summary", back).over(self._across_slices()), result)
+        return self._add(name, pieces, F.lag("_summary", back).over(self._across_slices()), result)
+
+    def _add(self, name: str, pieces: DataFrame, carried: Column, result: Column) -> OrderedRows:
+        """Add a column from a window within the slice and the value ``_carried`` in from other slices."""
+        slices = self.worked
+        if slices is None:
+            partitions = int(self.stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            slices = self.stored.repartitionById(partitions, "_slice")
+        worked = self._with_carries(slices, pieces, carried).withColumn(name, result)
+        return replace(self, worked=worked.drop("_carried"))
+
+    def _pieces(self, rows: DataFrame, summary: Column) -> DataFrame:
+        """A ``_summary`` of each piece: the part of one group that lies in one slice."""
+        limits = F.min("_position").alias("_first"), F.max("_position").alias("_last")
+        return rows.groupBy("_slice", *self.group).agg(*limits, summary.alias("_summary"))
 
-    def _carry(self, name: str, summary: Column, handed_on: Column, result: Column) -> OrderedRows:
-        """Summarise each piece, hand values on between the pieces of a group, and compute the result.
+    @staticmethod
+    def _with_carries(rows: DataFrame, pieces: DataFrame, carried: Column) -> DataFrame:
+        """Give each row what its piece takes over from other slices.
 
-        Only one group can cross a given border between slices, so at most one row per shuffle partition
-        is broadcast.
+        Only one group can cross a given border between slices, so the broadcast has at most one row for each
+        shuffle partition.
         """
-        carries = (
-            self._pieces(summary.alias("_summary"))
-            .select(F.col("_slice").alias("_into"), "_first", "_last", handed_on.alias("_carried"))
-            .where(F.isnotnull("_carried"))
-        )
-        in_piece = F.col("_position").between(F.col("_first"), F.col("_last"))
-        joined = self.frame.join(F.broadcast(carries), (F.col("_slice") == F.col("_into")) & in_piece, "left")
-        return replace(self, frame=joined.withColumn(name, result).drop(*carries.columns))
-
-    def _pieces(self, *summaries: Column) -> DataFrame:
-        """One row for each piece: the part of one group that lies in one slice."""
-        limits = F.min("_position").alias("_first"), F.max("_position").alias("_last")
-        return self.frame.groupBy("_slice", *self.group).agg(*limits, *summaries)
+        carries = pieces.select(F.col("_slice").alias("_into"), "_first", "_last", carried.alias("_carried"))
+        carries = F.broadcast(carries.where(F.isnotnull("_carried")))
+        in_piece = (F.col("_slice") == F.col("_into")) & F.col("_position").between(F.col("_first"), F.col("_last"))
+        return rows.join(carries, in_piece, "left").drop("_into", "_first", "_last")
+
+    def _current(self) -> DataFrame:
+        return self.stored if self.worked is None else self.worked
 
     def _within_slice(self) -> WindowSpec:
         return Window.partitionBy("_slice", *self.group).orderBy("_position")
@@ -103,4 +118,4 @@ class OrderedRows:
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str = "row_no") -> DataFrame:
     """Number the rows of each group from 1, ascending with nulls last."""
-    return OrderedRows.sort(rows, group, order).with_row_number(name).rows()
+    return OrderedRows.sort(rows, group, order).numbered(name)

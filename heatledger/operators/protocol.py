@@ -17,11 +17,12 @@ from heatledger.functions import wording
 from heatledger.functions.grading import is_printed
 from heatledger.functions.times import PeriodRule, day_of, day_part
 from heatledger.operators.findings import is_piece, registered, visits
-from heatledger.operators.galleries import GALLERY_COLUMNS, galleries_of
-from heatledger.operators.grades import graded_steps, with_sticker_type
+from heatledger.operators.galleries import GALLERY_COLUMNS, galleries, galleries_of, links
+from heatledger.operators.grades import graded_steps, steps_of, with_sticker_type
 from heatledger.operators.joins import within_ids_of
 from heatledger.operators.ordering import OrderedRows
 from heatledger.operators.periods import join_periods
+from heatledger.sources.report_rows import with_shelf
 from heatledger.sources.scratch import materialize
 from heatledger.sources.tables import Tables
 
@@ -63,7 +64,6 @@ class OneReport:
     period_end: date
     include_developing: bool = False
 
-    group: ClassVar = ()
     is_selective: ClassVar = True
 
     def select(self, rows: DataFrame, rule: PeriodRule) -> DataFrame:
@@ -76,6 +76,10 @@ class OneReport:
         """Like ``select``, for a caller that only adds up ``counts`` for each day and each value of ``by``."""
         return self.select(rows.select("plant_name", "started_at", *by, *counts), rule)
 
+    def sort(self, rows: DataFrame, order: Sequence[str]) -> OrderedRows:
+        """Order the report's rows."""
+        return OrderedRows.sort(rows, [], order)
+
 
 @dataclass(frozen=True)
 class ManyReports:
@@ -87,8 +91,6 @@ class ManyReports:
     reports: DataFrame
     is_selective: bool = False
 
-    group: ClassVar = ("report_id",)
-
     def select(self, rows: DataFrame, rule: PeriodRule) -> DataFrame:
         """Each report's share of rows that have a ``plant_name`` and a ``started_at``."""
         return join_periods(rows, self.reports, rule)
@@ -99,6 +101,10 @@ class ManyReports:
         sums = [F.sum(name).alias(name) for name in counts]
         return self.select(rows.groupBy(*keys).agg(*sums) if sums else rows.select(*keys).distinct(), rule)
 
+    def sort(self, rows: DataFrame, order: Sequence[str]) -> OrderedRows:
+        """Order each report's rows, and the reports as they lie in storage, so that writing needs no second sort."""
+        return OrderedRows.sort(with_shelf(rows), ["shelf", "report_id"], order)
+
 
 Scope = OneReport | ManyReports
 
@@ -106,41 +112,59 @@ Scope = OneReport | ManyReports
 def defect_rows(tables: Tables, scope: Scope, columns: Sequence[str], edition: Edition = Edition.PDF) -> DataFrame:
     """The findings that each report prints, not yet in order, with ``report_id`` and ``columns``.
 
-    A selective scope stores its visits first. Spark then knows their size and, if it allows, sends them to
-    the steps instead of shuffling the largest table for the sake of a few rows.
+    Inspectors, sticker types and galleries are joined only if ``columns`` asks for something of theirs.
     """
     columns = list(dict.fromkeys(["report_id", *columns]))
     covered = scope.select(visits(tables), PeriodRule.DEFECT_TABLE)
-    steps = graded_steps(tables)
     if "full_name" in columns:
         covered = covered.join(tables["inspector"].withColumnRenamed("id", "inspector_id"), "inspector_id", "left")
-    if edition is Edition.DOCX or "sticker_name" in columns:
-        steps = with_sticker_type(steps, tables, "inner" if edition is Edition.DOCX else "left")
-    if scope.is_selective:
-        needed = {"inspection_id", "include_developing", *columns}
-        covered = materialize(covered.select([name for name in covered.columns if name in needed]))
-        steps = within_ids_of(steps, covered, "inspection_id")
-    printed = steps.join(covered, "inspection_id").where(is_printed(F.col("include_developing")))
-    return registered(printed, tables).select(*columns)
+    find = _look_up_findings if scope.is_selective else _sweep_findings
+    return find(tables, covered, columns, edition).select(*columns)
+
+
+def _sweep_findings(tables: Tables, covered: DataFrame, columns: list[str], edition: Edition) -> DataFrame:
+    """For much of the history: finish all steps while their rows are narrow, and add the visits last."""
+    steps = registered(_with_stickers(graded_steps(tables), tables, columns, edition), tables)
+    if _needs_galleries(columns):
+        steps = steps.join(galleries(links(tables), tables), "step_id", "left")
+    return steps.join(covered, "inspection_id").where(is_printed())
+
+
+def _look_up_findings(tables: Tables, covered: DataFrame, columns: list[str], edition: Edition) -> DataFrame:
+    """For a small part of the history: go from its visits to their steps, and from those to their photos.
+
+    Each stage is stored. Spark then knows its size and, if that allows, sends it to the next table instead of
+    shuffling a large table for the sake of a few rows.
+    """
+
+    def store(rows: DataFrame, *keys: str) -> DataFrame:
+        return materialize(rows.select([name for name in rows.columns if name in (*keys, *columns)]))
+
+    covered = store(covered, "inspection_id", "include_developing")
+    steps = within_ids_of(steps_of(tables), covered, "inspection_id").join(covered, "inspection_id")
+    printed = _with_stickers(graded_steps(tables, steps), tables, columns, edition).where(is_printed())
+    rows = store(registered(printed, tables), "step_id")
+    return rows.join(galleries_of(rows, tables), "step_id", "left") if _needs_galleries(columns) else rows
+
+
+def _with_stickers(steps: DataFrame, tables: Tables, columns: list[str], edition: Edition) -> DataFrame:
+    if edition is Edition.DOCX:
+        return with_sticker_type(steps, tables, "inner")
+    return with_sticker_type(steps, tables) if "sticker_name" in columns else steps
+
+
+def _needs_galleries(columns: list[str]) -> bool:
+    return any(name in columns for name in GALLERY_COLUMNS.values())
 
 
 def sorted_rows(tables: Tables, scope: Scope, columns: Sequence[str], edition: Edition = Edition.PDF) -> OrderedRows:
     """Each report's defect rows in the edition's order, with the sort keys and ``columns``."""
-    rows = defect_rows(tables, scope, [*edition.order, *columns], edition)
-    if scope.is_selective:
-        # A sort reads its input twice, first for a sample. This shuffle keeps it from scanning the steps again.
-        rows = rows.repartition("step_id")
-    return OrderedRows.sort(rows, scope.group, edition.order)
+    return scope.sort(defect_rows(tables, scope, [*edition.order, *columns], edition), edition.order)
 
 
 def numbered_rows(tables: Tables, scope: Scope, columns: Sequence[str], edition: Edition = Edition.PDF) -> DataFrame:
-    """The sorted rows with their ``row_no``. ``columns`` may name the galleries, which join after the sort."""
-    photos = set(GALLERY_COLUMNS.values())
-    ordered = sorted_rows(tables, scope, [name for name in columns if name not in {"row_no", *photos}], edition)
-    rows = ordered.with_row_number("row_no").rows()
-    if photos.isdisjoint(columns):
-        return rows
-    return rows.join(galleries_of(ordered.rows(), tables, few=scope.is_selective), "step_id", "left")
+    """The sorted rows with their ``row_no``."""
+    return sorted_rows(tables, scope, [name for name in columns if name != "row_no"], edition).numbered()
 
 
 def defect_table(tables: Tables, scope: Scope) -> DataFrame:
@@ -159,8 +183,7 @@ def summary_rows(tables: Tables, scope: Scope) -> DataFrame:
 
     A report begins under an empty heading, so a first facility with an empty name prints none.
     """
-    ordered = OrderedRows.sort(folder_totals(tables, scope), scope.group, FOLDER)
-    rows = ordered.with_previous("previous", "facility_name").with_row_number("row_no").rows()
+    rows = scope.sort(folder_totals(tables, scope), FOLDER).with_previous("previous", "facility_name").numbered()
     heading = F.when(F.isnull("previous"), "").otherwise(F.col("previous.facility_name"))
     starts = ~F.col("facility_name").eqNullSafe(heading)
     return rows.select("report_id", "row_no", *FOLDER, *FOLDER_COUNTS, starts.alias("starts_facility"))

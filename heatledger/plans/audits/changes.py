@@ -43,8 +43,7 @@ def report_defect_changes(spark: SparkSession, source: str) -> DataFrame:
     tables = Tables(spark, source)
     found = dated(findings(tables))
     found = materialize(found.select("step_id", *TRACK, *TRACK_ORDER, "plant_name", "criticality_numeric"))
-    rows = ManyReports(requested_reports(tables)).select(found, PeriodRule.DEFECT_TABLE)
-    rows = rows.where(is_printed(F.col("include_developing")))
+    rows = ManyReports(requested_reports(tables)).select(found, PeriodRule.DEFECT_TABLE).where(is_printed())
     rows = materialize(rows.select("report_id", "step_id", *TRACK, "period_start", "criticality_numeric"))
 
     grade, before = F.col("criticality_numeric"), F.col("previous_grade")

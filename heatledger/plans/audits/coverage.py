@@ -112,7 +112,7 @@ def overlapping_reports(spark: SparkSession, source: str) -> DataFrame:
     daily = findings(tables).groupBy("plant_name", day_part().alias("started_at"), "criticality_numeric").count()
     shared = (
         join_periods(daily, pairs.select(*span).distinct(), PeriodRule.DEFECT_TABLE)
-        .where(is_printed(F.col("include_developing")))
+        .where(is_printed())
         .groupBy(*span)
         .agg(F.sum("count").alias("shared_steps"))
     )

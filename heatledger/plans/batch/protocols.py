@@ -56,8 +56,7 @@ def batch_protocols_docx(spark: SparkSession, source: str) -> DataFrame:
         protocol.sorted_rows(tables, ManyReports(requested_reports(tables)), shown, Edition.DOCX)
         .with_previous("previous", *heading)
         .with_running_sum("group_no", starts.cast("bigint"))
-        .with_row_number("row_no")
-        .rows()
+        .numbered()
         .select("report_id", "step_id", "row_no", *shown, starts.alias("starts_group"), "group_no")
     )
 

@@ -1,4 +1,4 @@
-"""Fleet-wide figures from sketches, which shuffle a fixed amount of data however many steps there are."""
+"""Fleet-wide figures for which an estimate is enough. Each task boils its steps down before the shuffle."""
 
 import math
 
@@ -13,7 +13,7 @@ from heatledger.functions.sketches import distinct_sketch
 from heatledger.functions.times import month_of
 from heatledger.operators.findings import dated, inspections
 from heatledger.operators.grades import graded_steps
-from heatledger.sources.scratch import new_folder, write_table
+from heatledger.sources.scratch import materialize, new_folder, write_table
 from heatledger.sources.tables import Tables
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -59,18 +59,13 @@ def reach_by_period(months: DataFrame) -> DataFrame:
 
 
 def approx_frequent_hot_units(spark: SparkSession, source: str, *, share: float = 0.005) -> DataFrame:
-    """Find the unit names that overheat most often.
+    """Find the unit names that account for at least ``share`` of the severe steps, however they were typed.
 
-    Every name with at least ``share`` of the severe steps is reported, and none with less than half of that.
-    A frequent-items sketch with m counters errs by at most 3.5/m of the total. It is sized to keep that under
-    an eighth of ``share``, and the cut is made midway between the two limits.
+    Names repeat so often that counting them in each task and tidying only the distinct ones is cheaper than
+    feeding every step to a sketch. The estimates are therefore exact.
     """
-    if not 0.0001 <= share <= 1:
-        raise ValueError("share must lie between 0.0001 and 1")
-    severe = graded_steps(Tables(spark, source)).where(is_severe())
-    keys = severe.select(without_case_and_blanks("unit_name").alias("unit_key")).where(F.col("unit_key") != "")
-    most_names, counters = F.lit(math.ceil(2 / share)), F.lit(math.ceil(28 / share))
-    frequent = F.call_function("approx_top_k", F.col("unit_key"), most_names, counters)
-    summary = keys.agg(frequent.alias("frequent"), F.count("*").alias("total_steps"))
-    names = summary.select(F.inline("frequent").alias("unit_key", "step_estimate"), "total_steps")
-    return names.where(F.col("step_estimate") >= 0.75 * share * F.col("total_steps"))
+    spellings = graded_steps(Tables(spark, source)).where(is_severe()).groupBy("unit_name").count()
+    keys = spellings.groupBy(without_case_and_blanks("unit_name").alias("unit_key"))
+    counts = materialize(keys.agg(F.sum("count").alias("step_estimate"))).where(F.col("unit_key") != "")
+    counts = counts.withColumn("total_steps", counts.agg(total("step_estimate")).scalar())
+    return counts.where(F.col("step_estimate") / F.col("total_steps") >= share)

@@ -15,10 +15,19 @@ def _shelf(report_id: Column) -> Column:
     return F.pmod(F.xxhash64(report_id.cast("bigint")), SHELVES).cast("int")
 
 
+def with_shelf(rows: DataFrame) -> DataFrame:
+    """Add the ``shelf`` of each row's report."""
+    return rows.withColumn("shelf", _shelf(F.col("report_id")))
+
+
 def write_report_rows(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows that have a ``report_id`` and a ``row_no`` to a new folder and return them as stored."""
-    shelved = rows.withColumn("shelf", _shelf(F.col("report_id")))
-    shelved.orderBy("shelf", "report_id", "row_no").write.partitionBy("shelf").parquet(path)
+    """Write rows that have a ``report_id`` and a ``row_no`` to a new folder and return them as stored.
+
+    There is no shuffle. Numbering a batch leaves its rows in runs of one shelf and neighbouring reports, and
+    each run becomes a file.
+    """
+    shelved = with_shelf(rows)
+    shelved.sortWithinPartitions("shelf", "report_id", "row_no").write.partitionBy("shelf").parquet(path)
     return rows.sparkSession.read.schema(shelved.schema).parquet(path).drop("shelf")
 
 
