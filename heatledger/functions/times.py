@@ -1,6 +1,6 @@
 """Calendar arithmetic on wall-clock times. Nothing here depends on the session's time zone."""
 
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from enum import Enum
 
 from pyspark.sql import Column
@@ -27,6 +27,11 @@ class PeriodRule(Enum):
         return moment.between(midnight(period_start), midnight(self.closing_day(period_end)))
 
 
+def now_as_text() -> str:
+    """The time of generation, as reports state it."""
+    return datetime.now(UTC).isoformat(timespec="seconds")
+
+
 def wall_clock(moment: datetime) -> Column:
     """A literal time without a zone."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

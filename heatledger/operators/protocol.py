@@ -44,6 +44,10 @@ class Edition(StrEnum):
     PDF = "pdf"
     DOCX = "docx"
 
+    @property
+    def template_name(self) -> str:
+        return "thermal_protocol" if self is Edition.PDF else "thermal_protocol_docx"
+
     @property
     def report_name(self) -> str:
         return wording.FORM_NAME if self is Edition.PDF else f"{wording.FORM_NAME} (DOCX)"

@@ -1,9 +1,7 @@
 """One whole protocol, from the text of its form to stored results and a title page."""
 
-import json
 import logging
 from collections.abc import Mapping
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +14,8 @@ from heatledger.operators.protocol import Edition
 from heatledger.operators.requests import FORM_VERSION, PROTOCOL_PARAMETERS, selectable_plants
 from heatledger.plans import defaults
 from heatledger.plans.single.queries import inspection_dates, inspection_summary, plant_protocol
-from heatledger.sources.files import Location
-from heatledger.sources.scratch import new_folder, write_table
+from heatledger.sources.report_runs import ReportRun
+from heatledger.sources.scratch import new_folder
 from heatledger.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -40,6 +38,7 @@ def protocol_report_run(
     *,
     parameters: Mapping[str, str] = STANDING_FORM,
     edition: Edition = Edition.PDF,
+    report_id: int = 0,
     output: str | None = None,
 ) -> DataFrame:
     """Run one protocol from its raw parameters, store its three results and return its title page.
@@ -47,6 +46,7 @@ def protocol_report_run(
     The parameters are checked before any query runs. Missing or malformed ones raise ``ParameterError``;
     a plant that cannot be selected gives no row and writes nothing. ``output`` receives the tables ``data``,
     ``inspection_summary`` and ``inspection_dates``, and last of all ``run.json``, which describes the run.
+    The stored rows carry ``report_id``, so that the results of several runs can be read together.
     """
     edition = Edition(edition)
     values = check_values(spark, parameters, PROTOCOL_PARAMETERS)
@@ -54,23 +54,20 @@ def protocol_report_run(
         log.warning("no protocol was made: %r is not in the plant list", values["plant_name"])
         return spark.createDataFrame([], TITLE_PAGE_SCHEMA)
 
-    output = output or new_folder(spark, "protocol")
     scope = {name: values[name] for name in ("plant_name", "period_start", "period_end")}
     choice = {"include_developing": values["include_developing"], "edition": edition}
-    rows = write_table(plant_protocol(spark, source, **scope, **choice), f"{output}/data")
-    summary = write_table(inspection_summary(spark, source, **scope), f"{output}/inspection_summary")
-    days = write_table(inspection_dates(spark, source, **scope), f"{output}/inspection_dates")
-    run = {
-        "report_name": edition.report_name,
-        "version": FORM_VERSION,
-        "edition": edition,
-        "generated_at": datetime.now(UTC).isoformat(timespec="seconds"),
-        "parameters": values,
+    results = {
+        "data": plant_protocol(spark, source, **scope, **choice),
+        "inspection_summary": inspection_summary(spark, source, **scope),
+        "inspection_dates": inspection_dates(spark, source, **scope),
     }
-    Location(spark, f"{output}/run.json").create_text(json.dumps(run, ensure_ascii=False, indent=2, default=str))
+    results = {name: rows.withColumn("report_id", F.lit(report_id).cast("bigint")) for name, rows in results.items()}
+    run = ReportRun(edition.template_name, edition.report_name, FORM_VERSION, values, results)
+    stored = run.store(spark, output or new_folder(spark, "protocol"))
 
-    report = spark.range(1, numPartitions=1).select(*[F.lit(value).alias(name) for name, value in values.items()])
-    return _title_page(*[frame.withColumn("report_id", F.lit(0)) for frame in (report, rows, summary, days)])
+    report = spark.range(report_id, report_id + 1, numPartitions=1).toDF("report_id")
+    report = report.withColumns({name: F.lit(value) for name, value in values.items()})
+    return _title_page(report, *stored.results.values())
 
 
 def _title_page(report: DataFrame, rows: DataFrame, summary: DataFrame, days: DataFrame) -> DataFrame:

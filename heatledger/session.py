@@ -1,6 +1,7 @@
 """The Spark settings that the jobs are tuned for. Results do not depend on them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,3 +32,15 @@ def build_session(app_name: str = "heatledger", overrides: Mapping[str, str] | N
     """Start or join a session. Master, memory and partition counts are left to the cluster."""
     settings = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """Use another number of shuffle partitions within the block; ``None`` keeps the session's."""
+    name = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, count or usual)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, usual)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from heatledger.functions.times import SECONDS_PER_DAY, seconds_between, wall_clock
+from heatledger.session import shuffle_partitions
 from heatledger.sources.store import Load, StoredTable
 from heatledger.streaming.feeds import Feed
 
@@ -19,7 +20,14 @@ MATCHES = StoredTable(
 
 
 def match_steps(
-    spark: SparkSession, *, feed: Feed, output: str, window_days: int = 7, disorder_days: int = 1, salts: int = 4
+    spark: SparkSession,
+    *,
+    feed: Feed,
+    output: str,
+    window_days: int = 7,
+    disorder_days: int = 1,
+    salts: int = 4,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Match each step with its inspection if the two arrive within ``window_days``, whichever comes first.
 
@@ -29,7 +37,8 @@ def match_steps(
     stays waiting.
 
     A streaming join cannot be rebalanced at run time, so the steps of one inspection are spread over
-    ``salts`` state partitions and the inspection is sent to all of them.
+    ``salts`` state partitions and the inspection is sent to all of them. ``state_partitions`` defaults to the
+    session's shuffle partitions. Neither number can change once the stream has a checkpoint.
     """
     steps = feed.read(spark, "inspection_step").select(
         F.col("id").alias("step_id"),
@@ -62,7 +71,8 @@ def match_steps(
         (F.col("step_second") < F.col("inspection_second")).alias("step_came_first"),
     )
     entries = steps.select("step_id", "inspection_id", F.isnotnull("inspection_id").alias("is_waiting"))
-    return feed.start_loading(verdicts.unionByName(entries, allowMissingColumns=True), output, _upsert)
+    with shuffle_partitions(spark, state_partitions):
+        return feed.start_loading(verdicts.unionByName(entries, allowMissingColumns=True), output, _upsert)
 
 
 def _arrival(side: str) -> list[Column]:

@@ -97,7 +97,7 @@ def test_a_run_stores_its_results_and_what_it_was_run_with(spark, small, tmp_pat
     assert [table.count() for table in stored] == [page["data_rows"], page["summary_rows"], page["date_rows"]]
     assert "defect_type_short_name" in stored[0].columns
     run = json.loads((tmp_path / "run.json").read_text(encoding="utf-8"))
-    assert (run["edition"], run["version"]) == ("docx", "1.0")
+    assert (run["template_name"], run["version"]) == ("thermal_protocol_docx", "1.0")
     assert run["parameters"]["debug"] is False
     assert run["parameters"]["thermal_device_certificate_valid_until"] == "2026-12-03"
 

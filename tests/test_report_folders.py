@@ -1,6 +1,7 @@
 """Checking and running report folders. The broken and hostile files here are made up for the tests."""
 
 import base64
+import json
 from datetime import date, datetime
 
 import pytest
@@ -11,7 +12,7 @@ from heatledger.functions.sql_text import markers, markers_in
 from heatledger.operators.parameters import ParameterError
 from heatledger.plans.defaults import PLANT_NAME
 from heatledger.plans.folders.contents import image_data_uris, query_parameter_bindings, report_package_check
-from heatledger.plans.folders.run import ReportFolderError, folder_results, report_package_run, run_report_folder
+from heatledger.plans.folders.run import ReportFolderError, folder_run, report_package_run, run_report_folder
 from tests.support import assert_same_rows, by_key, database, frame, write_tables
 
 MARKERS = {
@@ -114,7 +115,7 @@ def test_bindings_take_the_first_declaration_as_written(spark, source):
 
 @pytest.mark.parametrize("remark", [None, "x' OR '1'='1", "\\'; -- :least ${spark.app.name} {plant}"])
 def test_values_are_typed_and_stay_data(spread, source, remark):
-    results = folder_results(spread, source, "sound", {"plant": "A", "remark": remark, "stray": "ignored"})
+    results = folder_run(spread, source, "sound", {"plant": "A", "remark": remark, "stray": "ignored"}).results
     assert [row.name for row in results["plants"].collect()] == ["B", "A"]
     assert tuple(results["echo"].first()) == (remark, 20, date(2025, 1, 31), None, "10", r"it's \d {x} ${y}")
     assert dict(results["echo"].dtypes)["moment"] == "timestamp_ntz"
@@ -122,7 +123,7 @@ def test_values_are_typed_and_stay_data(spread, source, remark):
 
 
 def test_postgres_spellings_and_table_names(spread, source):
-    results = folder_results(spread, source, "dialect", {}, table_names={"plant": "field.site"})
+    results = folder_run(spread, source, "dialect", {}, table_names={"plant": "field.site"}).results
     assert tuple(results["q"].first()) == ("A", None, 2.5, datetime(2025, 2, 1), "it's", "a\tb")
 
 
@@ -131,6 +132,9 @@ def test_results_are_stored_under_their_file_names(spread, source, tmp_path):
     run_report_folder(spread, source, folder="sound", parameters=given, output=str(tmp_path))
     assert spread.read.parquet(str(tmp_path / "plants")).count() == 3
     assert spread.read.parquet(str(tmp_path / "echo")).first().moment == datetime(2026, 3, 29, 2, 30)
+    run = json.loads((tmp_path / "run.json").read_text(encoding="utf-8"))
+    assert (run["template_name"], run["report_name"], run["version"]) == ("sound", "Sound", "1.10")
+    assert (run["parameters"]["least"], run["parameters"]["day"]) == (20, "2025-01-31")
 
 
 @pytest.mark.parametrize(
@@ -142,7 +146,7 @@ def test_results_are_stored_under_their_file_names(spread, source, tmp_path):
 )
 def test_bad_values_are_refused(spark, source, given, problems):
     with pytest.raises(ParameterError) as refused:
-        folder_results(spark, source, "sound", given)
+        folder_run(spark, source, "sound", given)
     assert refused.value.problems == problems
 
 
@@ -152,12 +156,12 @@ def test_bad_values_are_refused(spark, source, given, problems):
 )
 def test_broken_folders_are_refused(spark, source, folder, fault):
     with pytest.raises(ReportFolderError, match=fault):
-        folder_results(spark, source, folder, {})
+        folder_run(spark, source, folder, {})
 
 
 def test_a_folder_can_only_query(spark, source):
     with pytest.raises(ParseException):
-        folder_results(spark, source, "hostile", {})
+        folder_run(spark, source, "hostile", {})
 
 
 def test_the_standing_folders_give_what_duckdb_gives(spark, small):
