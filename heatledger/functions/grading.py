@@ -16,6 +16,9 @@ from heatledger.functions.common import first_match
 CRITICAL, EMERGENCY, DEVELOPING = 1, 2, 3
 GRADE_NAMES = ("CRITICAL", "EMERGENCY", "DEVELOPING")
 
+# The load bands, lightest first. An unknown load counts as the last.
+LOAD_BANDS = ("LOW", "MEDIUM", "HIGH", "OVERLOAD")
+
 # The constants of the grading method: band limits as shares of the rated current, and degrees Celsius.
 MEDIUM_LOAD_FROM = 0.3
 HIGH_LOAD_FROM = 0.6
@@ -56,9 +59,9 @@ def load_measures() -> dict[str, Column]:
     heating = F.pow(load, 2)
     rise = F.col("t_observed") - F.col("t_environment")
     above_similar_unit = F.col("t_observed") - F.col("t_similar_unit")
-    bands = [(load < MEDIUM_LOAD_FROM, "LOW"), (load < HIGH_LOAD_FROM, "MEDIUM"), (load <= RATED_LOAD, "HIGH")]
+    in_band = load < MEDIUM_LOAD_FROM, load < HIGH_LOAD_FROM, load <= RATED_LOAD, F.lit(True)
     return {
-        "load_factor_range": first_match(bands).otherwise("OVERLOAD"),
+        "load_factor_range": first_match(zip(in_band, LOAD_BANDS)),
         "t_observed_excess": rise,
         "t_observed_excess_100": F.try_divide(rise, heating),
         "t_observed_excess_50": F.try_divide(above_similar_unit, heating) / 4,

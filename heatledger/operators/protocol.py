@@ -5,24 +5,20 @@ batch of a million requests run through the same code.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import date
 from enum import StrEnum
-from typing import ClassVar
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatledger.functions import wording
 from heatledger.functions.grading import is_printed
-from heatledger.functions.times import PeriodRule, day_of, day_part
+from heatledger.functions.times import PeriodRule, day_of
 from heatledger.operators.findings import is_piece, registered, visits
 from heatledger.operators.galleries import GALLERY_COLUMNS, galleries, galleries_of, links
 from heatledger.operators.grades import graded_steps, steps_of, with_sticker_type
 from heatledger.operators.joins import within_ids_of
 from heatledger.operators.ordering import OrderedRows
-from heatledger.operators.periods import join_periods
-from heatledger.sources.report_rows import with_shelf
+from heatledger.operators.scopes import Scope
 from heatledger.sources.scratch import materialize
 from heatledger.sources.tables import Tables
 
@@ -59,60 +55,6 @@ class Edition(StrEnum):
         return ["criticality_numeric", *kind, "full_equipment_name", "defect_type_name", "unit_name", "step_id"]
 
 
-@dataclass(frozen=True)
-class OneReport:
-    """The scope of a single run, as report 0. Its plant and period become filters on the table scans."""
-
-    plant_name: str
-    period_start: date
-    period_end: date
-    include_developing: bool = False
-
-    is_selective: ClassVar = True
-
-    def select(self, rows: DataFrame, rule: PeriodRule) -> DataFrame:
-        """The report's share of rows that have a ``plant_name`` and a ``started_at``."""
-        in_period = rule.covers(F.col("started_at"), F.lit(self.period_start), F.lit(self.period_end))
-        report = {"report_id": F.lit(0).cast("bigint"), "include_developing": F.lit(self.include_developing)}
-        return rows.where((F.col("plant_name") == self.plant_name) & in_period).withColumns(report)
-
-    def tally(self, rows: DataFrame, rule: PeriodRule, by: Sequence[str], counts: Sequence[str]) -> DataFrame:
-        """Like ``select``, for a caller that only adds up ``counts`` for each day and each value of ``by``."""
-        return self.select(rows.select("plant_name", "started_at", *by, *counts), rule)
-
-    def sort(self, rows: DataFrame, order: Sequence[str]) -> OrderedRows:
-        """Order the report's rows."""
-        return OrderedRows.sort(rows, [], order)
-
-
-@dataclass(frozen=True)
-class ManyReports:
-    """The scope of a batch of accepted requests. A row is repeated for each report that covers it.
-
-    ``is_selective`` is for a batch that is expected to cover only a small part of the history.
-    """
-
-    reports: DataFrame
-    is_selective: bool = False
-
-    def select(self, rows: DataFrame, rule: PeriodRule) -> DataFrame:
-        """Each report's share of rows that have a ``plant_name`` and a ``started_at``."""
-        return join_periods(rows, self.reports, rule)
-
-    def tally(self, rows: DataFrame, rule: PeriodRule, by: Sequence[str], counts: Sequence[str]) -> DataFrame:
-        """Like ``select``, but adds up each day part first, so that overlapping reports repeat fewer rows."""
-        keys = ["plant_name", day_part().alias("started_at"), *by]
-        sums = [F.sum(name).alias(name) for name in counts]
-        return self.select(rows.groupBy(*keys).agg(*sums) if sums else rows.select(*keys).distinct(), rule)
-
-    def sort(self, rows: DataFrame, order: Sequence[str]) -> OrderedRows:
-        """Order each report's rows, and the reports as they lie in storage, so that writing needs no second sort."""
-        return OrderedRows.sort(with_shelf(rows), ["shelf", "report_id"], order)
-
-
-Scope = OneReport | ManyReports
-
-
 def defect_rows(tables: Tables, scope: Scope, columns: Sequence[str], edition: Edition = Edition.PDF) -> DataFrame:
     """The findings that each report prints, not yet in order, with ``report_id`` and ``columns``.
 

@@ -8,8 +8,8 @@ from heatledger.functions.grading import CRITICAL, grade_name, has_grade, is_pri
 from heatledger.functions.times import PeriodRule, day_of
 from heatledger.operators import protocol
 from heatledger.operators.findings import dated, findings
-from heatledger.operators.protocol import ManyReports
 from heatledger.operators.requests import requested_reports
+from heatledger.operators.scopes import ManyReports
 from heatledger.operators.tracks import TRACK, TRACK_ORDER
 from heatledger.sources.scratch import materialize
 from heatledger.sources.tables import Tables

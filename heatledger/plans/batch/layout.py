@@ -9,8 +9,9 @@ from heatledger.functions.labels import PHOTO_KINDS, photo_file_name
 from heatledger.functions.printing import group_label
 from heatledger.operators import galleries, protocol, title_page
 from heatledger.operators.ordering import number_rows
-from heatledger.operators.protocol import Edition, ManyReports
+from heatledger.operators.protocol import Edition
 from heatledger.operators.requests import requested_reports
+from heatledger.operators.scopes import ManyReports
 from heatledger.sources.tables import Tables
 
 

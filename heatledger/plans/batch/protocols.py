@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from heatledger.functions.printing import PRINTED_VALUES, debug_values
 from heatledger.operators import protocol, requests
-from heatledger.operators.protocol import Edition, ManyReports
+from heatledger.operators.protocol import Edition
 from heatledger.operators.requests import requested_reports
+from heatledger.operators.scopes import ManyReports
 from heatledger.sources.report_rows import fetch_report, write_report_rows
 from heatledger.sources.scratch import materialize, new_folder
 from heatledger.sources.tables import Tables

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatledger.operators import protocol, requests
-from heatledger.operators.protocol import ManyReports
+from heatledger.operators.scopes import ManyReports
 from heatledger.sources.scratch import materialize, new_folder
 from heatledger.sources.store import Load, Store, StoredTable
 from heatledger.sources.tables import SCHEMAS, Tables

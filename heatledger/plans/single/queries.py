@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from heatledger.operators import protocol
 from heatledger.operators.ordering import number_rows
-from heatledger.operators.protocol import FOLDER, FOLDER_COUNTS, Edition, OneReport
+from heatledger.operators.protocol import FOLDER, FOLDER_COUNTS, Edition
 from heatledger.operators.requests import selectable_plants
+from heatledger.operators.scopes import OneReport
 from heatledger.plans import defaults
 from heatledger.sources.tables import Tables
 

@@ -2,12 +2,12 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatledger.functions.common import total
 from heatledger.functions.formatting import iso_date
-from heatledger.functions.grading import is_severe
+from heatledger.functions.grading import LOAD_BANDS, is_severe
 from heatledger.functions.labels import without_case_and_blanks
 from heatledger.functions.sketches import distinct_sketch
 from heatledger.functions.times import month_of
@@ -20,14 +20,22 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def approx_heating_quantiles(spark: SparkSession, source: str, *, rank_error: float = 0.001) -> DataFrame:
-    """Estimate typical and extreme temperature rises per defect type, by load band and over ``ALL`` bands."""
-    steps = graded_steps(Tables(spark, source)).where(F.isnotnull("t_observed_excess"))
-    levels = [["defect_type_id", "load_factor_range"], ["defect_type_id"]]
-    estimates = F.percentile_approx("t_observed_excess", list(QUANTILES.values()), math.ceil(1 / rank_error))
-    groups = steps.groupingSets(levels, *levels[0]).agg(
-        F.count("*").alias("step_count"), *[estimates[place].alias(name) for place, name in enumerate(QUANTILES)]
-    )
-    return groups.fillna("ALL", ["load_factor_range"])
+    """Estimate typical and extreme temperature rises per defect type, by load band and over ``ALL`` bands.
+
+    The bands are columns of one group per type. With so few groups, a task keeps its sketches in a hash table
+    instead of sorting its steps.
+    """
+    rise = F.col("t_observed_excess")
+    rises = {**{band: F.when(F.col("load_factor_range") == band, rise) for band in LOAD_BANDS}, "ALL": rise}
+
+    def summary(band: str) -> Column:
+        estimates = F.percentile_approx(rises[band], list(QUANTILES.values()), math.ceil(1 / rank_error))
+        quantiles = [estimates[place].alias(name) for place, name in enumerate(QUANTILES)]
+        return F.struct(F.lit(band).alias("load_factor_range"), F.count(rises[band]).alias("step_count"), *quantiles)
+
+    types = graded_steps(Tables(spark, source)).groupBy("defect_type_id")
+    bands = types.agg(F.array(*map(summary, rises)).alias("bands")).select("defect_type_id", F.inline("bands"))
+    return bands.where(F.col("step_count") > 0)
 
 
 def approx_inspection_reach(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:

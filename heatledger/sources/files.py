@@ -30,12 +30,6 @@ class Location:
         """Stored bytes of the file, or of everything under the folder."""
         return self._system.getContentSummary(self._path).getLength()
 
-    def names(self) -> list[str]:
-        """The sorted names in the folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
-
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

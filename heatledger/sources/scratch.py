@@ -2,7 +2,7 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -31,9 +31,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/heatledger/{purpose}-{uuid4().hex}"
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Write a new Parquet table and return it as stored. An existing path is an error."""
-    rows.write.parquet(path)
+    rows.write.options(**(options or {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -41,13 +41,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them until the application, or the current ``scratch_scope``, ends.
 
     Unlike a cache, the table survives lost executors, lets each reader prune columns and tells the
-    planner its true size.
+    planner its size. It is written without dictionaries, which could make gigabytes of repeated text look
+    small enough to broadcast.
     """
     folder = new_folder(rows.sparkSession, "scratch")
     remove = Location(rows.sparkSession, folder).create_temporary_folder()
     if scope := _scope.get():
         scope.callback(remove)
-    return write_table(rows, f"{folder}/rows")
+    return write_table(rows, f"{folder}/rows", {"parquet.enable.dictionary": "false"})
 
 
 @contextmanager

@@ -9,6 +9,7 @@ removed. A store takes one writer at a time.
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -23,7 +24,8 @@ from heatledger.sources.files import Location
 from heatledger.sources.report_rows import write_report_rows
 from heatledger.sources.scratch import materialize, scratch_scope
 
-# A keyed table with this many parts is rewritten as one by its next load, which keeps reads cheap.
+# A table with this many parts is rewritten as one by its next load, which keeps reads cheap. Report rows
+# are spared: no load reads them again.
 COMPACT_AT_PARTS = 24
 
 
@@ -57,11 +59,19 @@ class Store:
         self.folder = folder
 
     def last_load(self) -> LoadRecord:
-        """The record of the newest complete load; number -1 for an empty store."""
-        names = [name for name in Location(self.spark, f"{self.folder}/loads").names() if name.endswith(".json")]
-        if not names:
-            return LoadRecord()
-        return LoadRecord(**json.loads(Location(self.spark, f"{self.folder}/loads/{names[-1]}").read_text()))
+        """The record of the newest complete load; number -1 for an empty store.
+
+        Loads are numbered without gaps, so a few probes find the newest even after years of micro-batches.
+        """
+
+        def is_missing(load_no: int) -> bool:
+            return not self._record_file(load_no).exists()
+
+        beyond = 0
+        while not is_missing(beyond):
+            beyond = 2 * beyond + 1
+        loads = bisect_left(range(beyond), True, key=is_missing)
+        return LoadRecord(**json.loads(self._record_file(loads - 1).read_text())) if loads else LoadRecord()
 
     def read(self, table: StoredTable, keys: DataFrame | None = None) -> DataFrame:
         """A table's current rows, or only those that match ``keys``, a frame of some or all key columns."""
@@ -71,7 +81,7 @@ class Store:
             key = F.struct(*keys.columns)
             wanted = as_lookup(keys.select(key.alias("_wanted")).distinct())
             rows = rows.join(wanted, key == F.col("_wanted"), "left_semi")
-        return _newest(rows, table) if table.key and len(parts) > 1 else rows.drop("load_no")
+        return _current(rows, table) if len(parts) > 1 else rows.drop("load_no")
 
     def read_parts(self, table: StoredTable, parts: list[str]) -> DataFrame:
         """All row versions in some folders of a table, each with its ``load_no``."""
@@ -83,19 +93,19 @@ class Store:
         return reader.parquet(*[f"{base}/{part}" for part in parts]).drop("attempt")
 
     @contextmanager
-    def load(self, load_no: int | None = None) -> Iterator[Load]:
-        """Open a load, by default the next. It counts once the block ends without an error.
+    def load(self) -> Iterator[Load]:
+        """Open the next load. It counts once the block ends without an error.
 
         Intermediate tables that are made within the block go away with it.
         """
         record = self.last_load()
-        if load_no is not None and load_no <= record.load_no:
-            raise ValueError(f"load {load_no} is already in {self.folder}")
-        record.load_no = record.load_no + 1 if load_no is None else load_no
+        record.load_no += 1
         with scratch_scope():
             yield Load(self, record)
-        text = json.dumps(asdict(record))
-        Location(self.spark, f"{self.folder}/loads/{record.load_no:012d}.json").create_text(text)
+        self._record_file(record.load_no).create_text(json.dumps(asdict(record)))
+
+    def _record_file(self, load_no: int) -> Location:
+        return Location(self.spark, f"{self.folder}/loads/{load_no:012d}.json")
 
 
 @dataclass(frozen=True)
@@ -110,8 +120,8 @@ class Load:
         parts = self.record.parts.setdefault(table.name, [])
         part = self._write_part(table, rows)
         parts.append(part)
-        if table.key and len(parts) > COMPACT_AT_PARTS:
-            parts[:] = [self._write_part(table, _newest(self.store.read_parts(table, parts), table))]
+        if not table.by_report and len(parts) > COMPACT_AT_PARTS:
+            parts[:] = [self._write_part(table, _current(self.store.read_parts(table, parts), table))]
         return self.store.read_parts(table, [part]).drop("load_no")
 
     def fold(self, table: StoredTable, rows: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
@@ -131,7 +141,9 @@ class Load:
         return part
 
 
-def _newest(versions: DataFrame, table: StoredTable) -> DataFrame:
+def _current(versions: DataFrame, table: StoredTable) -> DataFrame:
     """The last version of each key. A key has at most one version in each part."""
+    if not table.key:
+        return versions.drop("load_no")
     age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("load_no")))
     return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", "load_no")

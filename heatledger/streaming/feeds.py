@@ -48,13 +48,13 @@ class Feed:
 
         def load_batch(batch: DataFrame, batch_no: int) -> None:
             stored_no = store.last_load().load_no
-            if batch_no < stored_no:
-                raise RuntimeError(f"the checkpoint in {output} is older than the store beside it")
+            if batch_no not in (stored_no, stored_no + 1):
+                raise RuntimeError(f"the checkpoint in {output} does not belong to the store beside it")
             if batch_no == stored_no:
                 # Spark saves a stream's state only when the batch is computed.
                 batch.write.format("noop").mode("append").save()
                 return
-            with store.load(batch_no) as load:
+            with store.load() as load:
                 write(batch, load)
 
         return self.start(stream.writeStream.foreachBatch(load_batch), output)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from heatledger.functions.common import first_match
 from heatledger.operators import protocol, requests
-from heatledger.operators.protocol import ManyReports
+from heatledger.operators.scopes import ManyReports
 from heatledger.plans.publishing.results import DATA, REJECTED
 from heatledger.sources.scratch import materialize
 from heatledger.sources.store import Load, StoredTable

@@ -51,6 +51,15 @@ def test_a_hot_group_is_cut_into_even_slices(spread, lopsided):
     assert max(slices.values()) < 0.3 * len(lopsided)
 
 
+def test_numbers_stay_the_same_when_shuffle_output_is_lost(spread, lopsided):
+    rows = frame(spread, lopsided, "id bigint, team string, rank bigint, amount bigint")
+    numbered = number_rows(rows, ["team"], ["rank", "id"])
+    before = by_key(numbered, "id")
+    environment = spread._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert by_key(numbered, "id") == before
+
+
 def test_equal_rows_get_consecutive_numbers(spread):
     names = ["б", None, "а", "б", "Я", None, "ё"] * 30
     rows = by_key(number_rows(frame(spread, [(name,) for name in names], "name string"), [], ["name"]), "row_no")

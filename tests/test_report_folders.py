@@ -2,13 +2,18 @@
 
 import base64
 import json
+import re
+from collections import Counter, defaultdict
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
+import yaml
 from pyspark.errors import ParseException
 from pyspark.sql import functions as F
 
 from heatledger.functions.sql_text import markers, markers_in
+from heatledger.functions.typed_text import VALUE_TYPES
 from heatledger.operators.parameters import ParameterError
 from heatledger.plans.defaults import PLANT_NAME
 from heatledger.plans.folders.contents import image_data_uris, query_parameter_bindings, report_package_check
@@ -113,6 +118,37 @@ def test_bindings_take_the_first_declaration_as_written(spark, source):
     )
 
 
+def test_generated_folders_against_a_plain_reading(spark, medium):
+    folders = defaultdict(dict)
+    for file in pq.read_table(f"{medium}/report_file.parquet").to_pylist():
+        folder, name = file["path"].split("/", 1)
+        folders[folder][name] = file["content"]
+    verdicts, bindings = [], []
+    for folder, files in folders.items():
+        metadata = yaml.load(files.get("metadata.yaml", ""), yaml.BaseLoader)
+        declared = {entry["name"]: entry for entry in (metadata or {}).get("parameters") or []}
+        queries = {name[:-4]: content.decode() for name, content in files.items() if name.endswith(".sql")}
+        code = {name: re.sub(r"--.*|/\*.*?\*/|'.*?'|::", " ", query) for name, query in queries.items()}
+        uses = Counter((name, marker) for name in code for marker in re.findall(r":(\w+)", code[name]))
+        for (name, marker), count in uses.items():
+            entry = declared.get(marker)
+            details = (entry["type"], entry.get("required") == "true", entry.get("default")) if entry else (None,) * 3
+            bindings.append((folder, name, marker, count, bool(entry), *details))
+        problems = {
+            "bad_type": any(entry["type"] not in VALUE_TYPES for entry in declared.values()),
+            "no_metadata": not metadata,
+            "no_name": metadata and not metadata.get("name"),
+            "no_query": not code,
+            "no_template": "index.html.j2" not in files,
+            "positional_parameter": any("$" in query for query in code.values()),
+            "undeclared_parameter": metadata and any(marker not in declared for _, marker in uses),
+        }
+        about = (metadata.get("name"), metadata.get("version", "1.0")) if metadata else (None, None)
+        verdicts.append((folder, *about, len(code), list(filter(problems.get, problems)), not any(problems.values())))
+    assert_same_rows(report_package_check(spark, medium).collect(), verdicts)
+    assert_same_rows(query_parameter_bindings(spark, medium).collect(), bindings)
+
+
 @pytest.mark.parametrize("remark", [None, "x' OR '1'='1", "\\'; -- :least ${spark.app.name} {plant}"])
 def test_values_are_typed_and_stay_data(spread, source, remark):
     results = folder_run(spread, source, "sound", {"plant": "A", "remark": remark, "stray": "ignored"}).results

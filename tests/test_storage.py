@@ -14,6 +14,7 @@ from heatledger.plans.publishing import results
 from heatledger.plans.publishing.graded_store import refresh_findings
 from heatledger.plans.publishing.register import REGISTER, register_reports
 from heatledger.sources import store as store_module
+from heatledger.sources.files import Location
 from heatledger.sources.report_rows import fetch_report
 from heatledger.sources.scratch import materialize, shared_folder
 from heatledger.sources.store import Store, StoredTable
@@ -49,6 +50,34 @@ def test_later_loads_replace_rows_by_key_also_through_compaction(spark, tmp_path
     assert prices(store) == [("", 2), ("a", 4), ("b", 3), ("c", 3)]
 
 
+def test_appended_rows_add_up_through_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "COMPACT_AT_PARTS", 2)
+    store, log = Store(spark, str(tmp_path)), StoredTable("log", "id bigint")
+    for _ in range(4):
+        with store.load() as load:
+            assert load.write(log, spark.range(2, numPartitions=1)).count() == 2
+    assert sorted(row["id"] for row in records(store.read(log))) == [0] * 4 + [1] * 4
+
+
+def test_the_newest_load_is_found_among_any_number(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    for load_no in range(20):
+        assert store.last_load().load_no == load_no - 1
+        with store.load():
+            pass
+
+
+def test_a_load_drops_only_its_own_intermediate_tables(spark, tmp_path):
+    def exists(rows):
+        return Location(spark, rows.inputFiles()[0]).exists()
+
+    before = materialize(spark.range(1))
+    with Store(spark, str(tmp_path)).load():
+        within = materialize(spark.range(1))
+        assert exists(within)
+    assert exists(before) and not exists(within)
+
+
 def test_a_load_that_fails_is_never_read(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     put(store, ("a", 1))
