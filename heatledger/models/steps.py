@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from heatledger.functions.grading import CRITICAL, is_severe
 from heatledger.functions.times import wall_clock
 from heatledger.models.fitting import bounded, fit_probability, fit_value, flag, linear_value, probability
-from heatledger.operators.grades import measured_steps, with_defect_type, with_grades
+from heatledger.operators.grades import measured_steps, with_defect_type, with_grades, with_load_measures
 from heatledger.plans import defaults
 from heatledger.sources.scratch import new_folder
 from heatledger.sources.tables import Tables
@@ -38,18 +38,33 @@ def score_attention(spark: SparkSession, source: str, *, model: str, since: date
 
 
 def similar_unit_model(spark: SparkSession, source: str, *, history_end: datetime = defaults.HISTORY_END) -> DataFrame:
-    """Estimate the temperature of a like unit for newer steps, whether or not one was measured.
+    """Estimate the temperature of a like unit for newer steps, whether or not one was measured."""
+    return _with_similar_estimate(spark, source, history_end).select(
+        "step_id", F.isnotnull("t_similar_unit").alias("was_measured"), "t_similar_estimate"
+    )
+
+
+def fallback_regrades(spark: SparkSession, source: str, *, history_end: datetime = defaults.HISTORY_END) -> DataFrame:
+    """Find the newer steps that the fallback rule grades otherwise than the main rule probably would.
 
-    With the estimate, a medium-load step can be checked against the main rule instead of the fallback.
+    At medium load and without a like unit, the camera can only say critical or developing. Here such a step is
+    graded again with the estimated temperature of one, to show where it is worth measuring.
     """
+    steps = _with_similar_estimate(spark, source, history_end).where(F.col("grading_rule") == "MEDIUM_FALLBACK")
+    steps = steps.withColumns({"by_fallback": F.col("criticality"), "t_similar_unit": F.col("t_similar_estimate")})
+    regraded = with_grades(with_load_measures(steps)).withColumnRenamed("criticality", "by_main_rule")
+    differing = regraded.where(F.col("by_fallback") != F.col("by_main_rule"))
+    return differing.select("step_id", "t_observed", "t_similar_estimate", "by_fallback", "by_main_rule")
+
+
+def _with_similar_estimate(spark: SparkSession, source: str, history_end: datetime) -> DataFrame:
+    """The newer steps that have an air temperature, with ``t_similar_estimate`` from a model of the history."""
     steps = _all_steps(spark, source).where(F.isnotnull("t_environment"))
     rise = F.col("t_similar_unit") - F.col("t_environment")
     features = _sound_unit_features()
     model = fit_value(steps.where(_arrived_before(history_end) & rise.isNotNull()), features, bounded(rise, -50, 150))
     estimate = bounded(F.col("t_environment"), -1e6, 1e6) + linear_value(model, features)
-    return steps.where(~_arrived_before(history_end)).select(
-        "step_id", F.isnotnull("t_similar_unit").alias("was_measured"), estimate.alias("t_similar_estimate")
-    )
+    return steps.where(~_arrived_before(history_end)).withColumn("t_similar_estimate", estimate)
 
 
 def _all_steps(spark: SparkSession, source: str) -> DataFrame:

@@ -36,7 +36,7 @@ class Parameter:
     def or_default(self, text: Column) -> Column:
         return F.when(text != "", text).otherwise(self.default)
 
-    def judge(self, text: Column, listed: Column | bool = True) -> tuple[Column, Column]:
+    def assess(self, text: Column, listed: Column | bool = True) -> tuple[Column, Column]:
         """The typed value, null if it fails, and the problem with it, null if there is none."""
         value, allowed = self.parse(text), F.lit(listed)
         if self.enum is not None:
@@ -83,7 +83,7 @@ def check_forms(
             allowed = parameter.values_of(choices[parameter.name]).toDF(choice).distinct()
             forms = forms.join(as_lookup(allowed), parameter.parse(text) == F.col(choice), "left")
             listed = F.isnotnull(choice)
-        verdicts.append(parameter.judge(text, listed))
+        verdicts.append(parameter.assess(text, listed))
     return forms.select(*own_columns, *_outcome(verdicts))
 
 
@@ -94,7 +94,7 @@ def check_values(spark: SparkSession, given: Mapping[str, str | None], parameter
     """
     if not parameters:
         return {}
-    verdicts = [each.judge(each.or_default(F.lit(given.get(each.name)).cast("string"))) for each in parameters]
+    verdicts = [each.assess(each.or_default(F.lit(given.get(each.name)).cast("string"))) for each in parameters]
     checked = spark.sql("VALUES (1)").select(*_outcome(verdicts)).first()
     if checked.problems:
         raise ParameterError(checked.problems)

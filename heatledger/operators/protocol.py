@@ -77,7 +77,7 @@ def _sweep_findings(tables: Tables, covered: DataFrame, columns: list[str], edit
 
 
 def _look_up_findings(tables: Tables, covered: DataFrame, columns: list[str], edition: Edition) -> DataFrame:
-    """For a small part of the history: go from its visits to their steps, and from those to their photos.
+    """For a small part of the history: go from its visits to their steps, and from those to defects and photos.
 
     Each stage is stored. Spark then knows its size and, if that allows, sends it to the next table instead of
     shuffling a large table for the sake of a few rows.
@@ -89,8 +89,9 @@ def _look_up_findings(tables: Tables, covered: DataFrame, columns: list[str], ed
     covered = store(covered, "inspection_id", "include_developing")
     steps = within_ids_of(steps_of(tables), covered, "inspection_id").join(covered, "inspection_id")
     printed = _with_stickers(graded_steps(tables, steps), tables, columns, edition).where(is_printed())
-    rows = store(registered(printed, tables), "step_id")
-    return rows.join(galleries_of(rows, tables), "step_id", "left") if _needs_galleries(columns) else rows
+    candidates = store(printed.where(F.isnotnull("defect_id")), "step_id", "defect_id")
+    rows = registered(candidates, tables)
+    return rows.join(galleries_of(candidates, tables), "step_id", "left") if _needs_galleries(columns) else rows
 
 
 def _with_stickers(steps: DataFrame, tables: Tables, columns: list[str], edition: Edition) -> DataFrame:

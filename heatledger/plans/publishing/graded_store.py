@@ -30,7 +30,8 @@ def refresh_findings(spark: SparkSession, source: str, *, output: str, until: da
 
     A refresh covers arrivals up to but not including ``until``, by default all of them. The store keeps that
     mark, so a repeated refresh does nothing. Only changed findings are written; ``inserted_in`` and
-    ``changed_in`` number the refreshes that did so.
+    ``changed_in`` number the refreshes that did so. Equipment, defects, types and photo records have no time of
+    arrival and are taken as they stand; after changing those, build the table again in a new folder.
     """
     tables, store = Tables(spark, source), Store(spark, output)
     mark = store.last_load().notes.get("until")

@@ -15,13 +15,13 @@ INSPECTION_SCHEMA = "public"
 
 
 def table_listing(spark: SparkSession, source: str, *, schema_name: str = INSPECTION_SCHEMA) -> DataFrame:
-    """List every table of the inspection schema with its row count, its columns and its stored size."""
+    """List every table of the inspection schema with its row count, and its columns and size as stored."""
     if schema_name != INSPECTION_SCHEMA:
         raise ValueError(f"unknown schema {schema_name!r}; the tables are in {INSPECTION_SCHEMA!r}")
     tables = Tables(spark, source)
 
     def describe(name: str) -> DataFrame:
-        table = tables[name]
+        table = spark.read.parquet(tables.path(name))
         return table.select(
             F.lit(schema_name).alias("schema_name"),
             F.lit(name).alias("table_name"),

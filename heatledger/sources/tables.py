@@ -48,11 +48,15 @@ def column_types(name: str) -> dict[str, str]:
 
 @dataclass(frozen=True)
 class Tables:
-    """The tables of one folder, each a Parquet file or directory called ``<table>.parquet``."""
+    """The tables of one folder, each a Parquet file or directory called ``<table>.parquet``.
+
+    A table's files are listed once, when it is first used, so all stages of a job see the same rows.
+    """
 
     spark: SparkSession
     folder: str
     substitutes: Mapping[str, DataFrame] = field(default_factory=dict)
+    _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     def path(self, name: str) -> str:
         """Where a table lies. Names outside the inspection schema are refused."""
@@ -63,8 +67,10 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.substitutes:
             return self.substitutes[name]
-        path = self.path(name)
-        return self.spark.read.schema(SCHEMAS[name]).parquet(path).selectExpr(*column_types(name))
+        if name not in self._opened:
+            path = self.path(name)
+            self._opened[name] = self.spark.read.schema(SCHEMAS[name]).parquet(path).selectExpr(*column_types(name))
+        return self._opened[name]
 
     def substitute(self, **frames: DataFrame) -> Tables:
         """The same tables with some of them swapped, say for a stream or for the rows of one load."""

@@ -28,10 +28,10 @@ def collect_galleries(spark: SparkSession, source: str, *, feed: Feed, output: s
     The links seen so far are kept in ``KNOWN_LINKS``, and only the steps that a batch touches are rebuilt.
     ``complete_at`` is when the last of a step's photos first arrived.
     """
-    tables = Tables(spark, source)
 
     def upsert(batch: DataFrame, load: Load) -> None:
-        arrived = materialize(shown(links(tables.substitute(inspection_image_link=batch)), tables))
+        tables = Tables(spark, source).substitute(inspection_image_link=batch)
+        arrived = materialize(shown(links(tables), tables))
         earlier = load.store.read(KNOWN_LINKS, keys=arrived.select("step_id"))
         pairs = earlier.unionByName(arrived).groupBy("step_id", "image_id", "image_type")
         known = load.write(KNOWN_LINKS, pairs.agg(F.min("synced_at").alias("synced_at")))

@@ -26,10 +26,10 @@ def serve_requests(spark: SparkSession, source: str, *, feed: Feed, output: str)
     The store gets the rows in ``DATA``, the refused forms in ``REJECTED`` and one line per request in
     ``ANSWERS``, all in one load. A request that already has an answer is passed over.
     """
-    tables = Tables(spark, source)
 
     def answer(batch: DataFrame, load: Load) -> None:
-        checked = requests.checked_requests(tables.substitute(report_request=batch))
+        tables = Tables(spark, source).substitute(report_request=batch)
+        checked = requests.checked_requests(tables)
         unanswered = materialize(checked.join(load.store.read(ANSWERS), "report_id", "left_anti"))
         load.write(REJECTED, requests.rejected(unanswered))
         scope = ManyReports(requests.accepted(unanswered), is_selective=True)

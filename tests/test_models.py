@@ -13,7 +13,7 @@ from heatledger.models.bias import inspector_bias
 from heatledger.models.clusters import SHARES, equipment_heat_clusters
 from heatledger.models.defect_types import defect_type_model
 from heatledger.models.escalation import escalation_model
-from heatledger.models.steps import attention_model, score_attention, similar_unit_model
+from heatledger.models.steps import attention_model, fallback_regrades, score_attention, similar_unit_model
 from heatledger.plans.defaults import HISTORY_END
 from tests.odd_fleet import odd_fleet
 from tests.support import assert_same_rows, by_key, records, stated_rows, write_tables
@@ -57,6 +57,21 @@ def test_similar_unit_estimates_beat_the_mean_rise(spark, medium):
     assert (measured.t_similar_unit[newer] - estimated).abs().mean() <= 0.7 * baseline_error
 
 
+def test_fallback_regrades_are_the_grades_that_filled_in_estimates_change(spark, odd, tmp_path):
+    fleet = odd_fleet()
+    estimates = {row["step_id"]: row["t_similar_estimate"] for row in records(similar_unit_model(spark, odd))}
+    for step in fleet["inspection_step"]:
+        if step["t_similar_unit"] is None:
+            step["t_similar_unit"] = estimates.get(step["id"])
+    before, after = [
+        {row["step_id"]: row["criticality"] for row in stated_rows("step_grades", source)}
+        for source in (odd, write_tables(tmp_path, **fleet))
+    ]
+    expected = [(key, before[key], after[key]) for key in before if before[key] != after[key]]
+    assert expected
+    assert_same_rows(fallback_regrades(spark, odd).select("step_id", "by_fallback", "by_main_rule").collect(), expected)
+
+
 def test_escalation_risk_ranks_the_readings_that_escalate(spark, medium):
     risks = by_key(escalation_model(spark, medium), "defect_id", "inspection_id")
     readings = stated_rows("track_readings", medium)

@@ -106,6 +106,15 @@ def test_late_inspections_update_their_day(spread, odd, tmp_path):
     assert {key: dict(list(row.items())[2:]) for key, row in days.items()} == expected
 
 
+def test_a_stream_refuses_a_store_that_is_ahead_of_its_checkpoint(spark, odd, tmp_path):
+    run = Run(spark, tmp_path, partial(total_plant_days, spark, odd))
+    for _ in range(2):
+        with run.store.load():
+            pass
+    with pytest.raises(StreamingQueryException, match="does not belong"):
+        run.deliver(inspection=FLEET["inspection"])
+
+
 def test_a_link_counts_once_from_its_first_arrival(spark, odd, tmp_path):
     run = Run(spark, tmp_path, partial(collect_galleries, spark, odd))
     run.deliver_shuffled("inspection_image_link")
