@@ -16,14 +16,18 @@ DATA = StoredTable(
     is_sticker_present boolean, sticker_name string, full_name string, t_over_max_excess double,
     visual_image_ids array<string>, thermal_image_ids array<string>""",
     by_report=True,
+    compacted=False,
 )
 SUMMARY = StoredTable(
     "inspection_summary",
     """report_id bigint, row_no bigint, facility_name string, full_folder_name string,
     total_point_count bigint, total_sticker_count bigint, starts_facility boolean""",
     by_report=True,
+    compacted=False,
+)
+DAYS = StoredTable(
+    "inspection_dates", "report_id bigint, row_no bigint, inspection_date date", by_report=True, compacted=False
 )
-DAYS = StoredTable("inspection_dates", "report_id bigint, row_no bigint, inspection_date date", by_report=True)
 COMPLETE = StoredTable("complete", "report_id bigint, finished_in_run int")
 REJECTED = StoredTable("rejected", f"{SCHEMAS['report_request']}, problems array<string>")
 

@@ -24,8 +24,7 @@ from heatledger.sources.files import Location
 from heatledger.sources.report_rows import write_report_rows
 from heatledger.sources.scratch import materialize, scratch_scope
 
-# A table with this many parts is rewritten as one by its next load, which keeps reads cheap. Report rows
-# are spared: no load reads them again.
+# A table with this many parts is rewritten as one by its next load, which keeps reads cheap.
 COMPACT_AT_PARTS = 24
 
 
@@ -33,13 +32,15 @@ COMPACT_AT_PARTS = 24
 class StoredTable:
     """A table of a store. With a ``key``, a row replaces earlier ones with that key; without, rows add up.
 
-    ``by_report`` lays the rows out for ``fetch_report``.
+    ``by_report`` lays the rows out for ``fetch_report``. A large table that no load reads again should not be
+    ``compacted``.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     by_report: bool = False
+    compacted: bool = True
 
 
 @dataclass
@@ -120,10 +121,15 @@ class Load:
         parts = self.record.parts.setdefault(table.name, [])
         part = self._write_part(table, rows)
         parts.append(part)
-        if not table.by_report and len(parts) > COMPACT_AT_PARTS:
+        if table.compacted and len(parts) > COMPACT_AT_PARTS:
             parts[:] = [self._write_part(table, _current(self.store.read_parts(table, parts), table))]
         return self.store.read_parts(table, [part]).drop("load_no")
 
+    def replace(self, table: StoredTable, rows: DataFrame) -> DataFrame:
+        """Make these rows the whole table, and return them as stored."""
+        self.record.parts[table.name] = []
+        return self.write(table, rows)
+
     def fold(self, table: StoredTable, rows: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
         """Merge rows into a keyed table. ``aggregates`` reduce any rows with one key to one of the same shape."""
         arrived = materialize(rows.groupBy(*table.key).agg(*aggregates))

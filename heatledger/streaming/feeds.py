@@ -8,12 +8,14 @@ their stored tables instead of being held as streaming state. That also keeps ad
 the splitting of hot keys, which Spark turns off in a stream with state.
 """
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from heatledger.sources.files import Location
 from heatledger.sources.store import Load, Store
 from heatledger.sources.tables import SCHEMAS
 
@@ -47,14 +49,16 @@ class Feed:
         store = Store(stream.sparkSession, output)
 
         def load_batch(batch: DataFrame, batch_no: int) -> None:
-            stored_no = store.last_load().load_no
-            if batch_no not in (stored_no, stored_no + 1):
+            stream_id = json.loads(Location(store.spark, f"{output}/checkpoint/metadata").read_text())["id"]
+            last = store.last_load()
+            if last.notes.get("stream_id", stream_id) != stream_id or batch_no - last.load_no not in (0, 1):
                 raise RuntimeError(f"the checkpoint in {output} does not belong to the store beside it")
-            if batch_no == stored_no:
+            if batch_no == last.load_no:
                 # Spark saves a stream's state only when the batch is computed.
                 batch.write.format("noop").mode("append").save()
                 return
             with store.load() as load:
+                load.record.notes["stream_id"] = stream_id
                 write(batch, load)
 
         return self.start(stream.writeStream.foreachBatch(load_batch), output)

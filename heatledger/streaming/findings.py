@@ -1,23 +1,26 @@
 """Streams over arriving measurements: alerts, and the current grade of every defect.
 
-Each step is joined to the other tables as they stand when it arrives. Steps that overtake their
-inspection are the business of ``match_steps`` and ``refresh_findings``.
+Each step is joined to the other tables as they stand when it arrives. A step that overtakes its inspection
+waits in the store and is tried again with every later micro-batch.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from heatledger.functions.grading import grade_number, is_severe
-from heatledger.operators.findings import dated, findings
+from heatledger.operators.findings import dated, findings, inspections
 from heatledger.sources.store import Load, StoredTable
-from heatledger.sources.tables import Tables
+from heatledger.sources.tables import SCHEMAS, Tables
 from heatledger.streaming.feeds import Feed
 
-ALERT_SCHEMA = """
-    step_id bigint, plant_name string, full_equipment_name string, unit_name string, started_at timestamp_ntz,
-    criticality string, t_over_max_excess double"""
+WAITING_STEPS = StoredTable("waiting_steps", SCHEMAS["inspection_step"])
+ALERTS = StoredTable(
+    "alerts",
+    """step_id bigint, plant_name string, full_equipment_name string, unit_name string, started_at timestamp_ntz,
+    criticality string, t_over_max_excess double""",
+    compacted=False,
+)
 DEFECT_STATES = StoredTable(
     "defect_states",
     """defect_id bigint, last_step_id bigint, last_started_at timestamp_ntz, criticality string,
@@ -28,18 +31,12 @@ CURRENT_FINDING = ("last_step_id", "last_started_at", "criticality", "t_over_max
 
 
 def raise_alerts(spark: SparkSession, source: str, *, feed: Feed, output: str) -> StreamingQuery:
-    """Grade steps as they arrive and append one alert for each critical or emergency finding.
-
-    The stream has no state, so no step is too late. ``read_alerts`` gives the alerts so far.
-    """
-    tables = Tables(spark, source).substitute(inspection_step=feed.read(spark, "inspection_step"))
-    alerts = findings(tables).where(is_severe()).to(StructType.fromDDL(ALERT_SCHEMA))
-    return feed.start(alerts.writeStream.format("parquet").option("path", f"{output}/alerts"), output)
+    """Grade steps as they arrive and append each critical or emergency finding, once, to the stored ``ALERTS``."""
 
+    def append(batch: DataFrame, load: Load) -> None:
+        load.write(ALERTS, _arrived_findings(Tables(spark, source), batch, load).where(is_severe()))
 
-def read_alerts(spark: SparkSession, output: str) -> DataFrame:
-    """The alerts of all finished micro-batches."""
-    return spark.read.schema(ALERT_SCHEMA).parquet(f"{output}/alerts")
+    return feed.start_loading(feed.read(spark, "inspection_step"), output, append)
 
 
 def follow_defects(spark: SparkSession, source: str, *, feed: Feed, output: str) -> StreamingQuery:
@@ -50,7 +47,7 @@ def follow_defects(spark: SparkSession, source: str, *, feed: Feed, output: str)
     """
 
     def upsert(batch: DataFrame, load: Load) -> None:
-        arrived = dated(findings(Tables(spark, source).substitute(inspection_step=batch)))
+        arrived = dated(_arrived_findings(Tables(spark, source), batch, load))
         rows = arrived.withColumnsRenamed({"step_id": "last_step_id", "started_at": "last_started_at"})
         rows = rows.withColumns({"findings": F.lit(1), "severe_findings": is_severe().cast("int")})
         severity = -grade_number()
@@ -59,3 +56,12 @@ def follow_defects(spark: SparkSession, source: str, *, feed: Feed, output: str)
         load.fold(DEFECT_STATES, rows, merged + [F.sum(name).alias(name) for name in ("findings", "severe_findings")])
 
     return feed.start_loading(feed.read(spark, "inspection_step"), output, upsert)
+
+
+def _arrived_findings(tables: Tables, batch: DataFrame, load: Load) -> DataFrame:
+    """The findings among new and waiting steps. Steps that still lack their inspection go on waiting."""
+    steps = batch.unionByName(load.store.read(WAITING_STEPS))
+    steps = steps.dropna(subset=["inspection_id", "defect_id", "defect_type_id"])
+    load.replace(WAITING_STEPS, steps.join(inspections(tables), "inspection_id", "left_anti"))
+    # Both joins must see one listing of the inspections, or a step could be passed on and also kept waiting.
+    return findings(tables.substitute(inspection_step=steps, inspection=tables["inspection"]))

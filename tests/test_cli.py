@@ -8,7 +8,8 @@ import pytest
 from heatledger import cli
 from heatledger.operators.protocol import Edition
 from heatledger.plans.single.queries import inspection_dates
-from heatledger.streaming.findings import read_alerts
+from heatledger.sources.store import Store
+from heatledger.streaming.findings import ALERTS
 from tests.support import assert_same_rows
 
 
@@ -41,7 +42,7 @@ def test_a_stream_works_off_what_has_arrived(spark, small, tmp_path):
     (tmp_path / "inspection_step").mkdir()
     pq.write_table(pq.read_table(f"{small}/inspection_step.parquet"), tmp_path / "inspection_step" / "1.parquet")
     cli.main(["raise_alerts", "--source", small, "--arrivals", str(tmp_path), "--output", str(tmp_path / "out")])
-    assert not read_alerts(spark, str(tmp_path / "out")).isEmpty()
+    assert not Store(spark, str(tmp_path / "out")).read(ALERTS).isEmpty()
 
 
 def test_refused_parameters_end_with_a_message(small, capsys):

@@ -5,6 +5,7 @@ import json
 import re
 from collections import Counter, defaultdict
 from datetime import date, datetime
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,7 @@ import yaml
 from pyspark.errors import ParseException
 from pyspark.sql import functions as F
 
-from heatledger.functions.sql_text import markers, markers_in
+from heatledger.functions.sql_text import for_spark, markers, markers_in
 from heatledger.functions.typed_text import VALUE_TYPES
 from heatledger.operators.parameters import ParameterError
 from heatledger.plans.defaults import PLANT_NAME
@@ -84,6 +85,12 @@ def test_markers_are_found_alike_in_spark_and_in_python(spark):
         assert found[query]["markers"] == markers_in(query) == expected
 
 
+def test_every_short_quoted_text_keeps_its_value(spark):
+    texts = ["".join(mix) for length in range(4) for mix in product("'\\${}:%_u\n", repeat=length)]
+    literals = ", ".join("'" + text.replace("'", "''") + "'" for text in texts)
+    assert spark.sql(for_spark(f"SELECT array({literals})", {})).first()[0] == texts
+
+
 def test_every_folder_is_checked_whatever_the_others_hold(spark, source):
     rows = by_key(report_package_check(spark, source), "folder")
     unreadable = [None, None, 0, ["no_metadata", "no_query", "no_template"], False]

@@ -15,13 +15,13 @@ from heatledger.plans.publishing.results import DATA, REJECTED
 from heatledger.sources.files import Location
 from heatledger.sources.store import Store
 from heatledger.streaming.feeds import Feed
-from heatledger.streaming.findings import DEFECT_STATES, follow_defects, raise_alerts, read_alerts
+from heatledger.streaming.findings import ALERTS, DEFECT_STATES, follow_defects, raise_alerts
 from heatledger.streaming.galleries import GALLERIES, collect_galleries
 from heatledger.streaming.matching import MATCHES, match_steps
 from heatledger.streaming.plant_days import PLANT_DAYS, total_plant_days
 from heatledger.streaming.requests import ANSWERS, serve_requests
 from tests.odd_fleet import odd_fleet
-from tests.support import arrow_table, assert_matches_sql, by_key, stated_rows
+from tests.support import arrow_table, assert_matches_sql, by_key, stated_rows, write_tables
 
 FLEET = odd_fleet()
 
@@ -68,11 +68,29 @@ def test_each_severe_finding_raises_one_alert(spark, odd, tmp_path):
     run.deliver(inspection_step=FLEET["inspection_step"][1::2])
     run.deliver()
     run.deliver(inspection_step=FLEET["inspection_step"][0::2])
-    alerts = read_alerts(spark, run.output)
+    alerts = run.store.read(ALERTS)
     severe = [row for row in stated_rows("all_findings", odd) if row["criticality"] != "DEVELOPING"]
     assert by_key(alerts, "step_id") == {row["step_id"]: {name: row[name] for name in alerts.columns} for row in severe}
 
 
+def test_a_running_stream_alerts_once_the_inspection_of_an_early_step_arrives(spark, odd, tmp_path):
+    source = write_tables(tmp_path / "tables", **{**FLEET, "inspection": FLEET["inspection"][0::2]})
+    arrivals, output = tmp_path / "arrivals" / "inspection_step", str(tmp_path / "output")
+    arrivals.mkdir(parents=True)
+    stream = raise_alerts(spark, source, feed=Feed(str(arrivals.parent), every="1 second"), output=output)
+    try:
+        for number in range(3):
+            pq.write_table(arrow_table("inspection_step", FLEET["inspection_step"][number::3]), arrivals / "_draft")
+            (arrivals / "_draft").rename(arrivals / f"{number}.parquet")
+            while Store(spark, output).last_load().load_no < number:
+                stream.processAllAvailable()
+            write_tables(tmp_path / "tables", **FLEET)
+    finally:
+        stream.stop()
+    severe = {row["step_id"] for row in stated_rows("all_findings", odd) if row["criticality"] != "DEVELOPING"}
+    assert set(by_key(Store(spark, output).read(ALERTS), "step_id")) == severe
+
+
 def test_a_late_finding_is_counted_but_never_becomes_current(spread, odd, tmp_path):
     run = Run(spread, tmp_path, partial(follow_defects, spread, odd))
     run.deliver_shuffled("inspection_step")
@@ -115,6 +133,14 @@ def test_a_stream_refuses_a_store_that_is_ahead_of_its_checkpoint(spark, odd, tm
         run.deliver(inspection=FLEET["inspection"])
 
 
+def test_a_stream_refuses_the_store_of_another_stream(spark, odd, tmp_path):
+    run = Run(spark, tmp_path, partial(total_plant_days, spark, odd))
+    with run.store.load() as load:
+        load.record.notes["stream_id"] = "another"
+    with pytest.raises(StreamingQueryException, match="does not belong"):
+        run.deliver(inspection=FLEET["inspection"])
+
+
 def test_a_link_counts_once_from_its_first_arrival(spark, odd, tmp_path):
     run = Run(spark, tmp_path, partial(collect_galleries, spark, odd))
     run.deliver_shuffled("inspection_image_link")
