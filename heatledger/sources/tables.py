@@ -56,7 +56,7 @@ class Tables:
     spark: SparkSession
     folder: str
     substitutes: Mapping[str, DataFrame] = field(default_factory=dict)
-    _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
+    _opened: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def path(self, name: str) -> str:
         """Where a table lies. Names outside the inspection schema are refused."""

@@ -63,5 +63,4 @@ def _arrived_findings(tables: Tables, batch: DataFrame, load: Load) -> DataFrame
     steps = batch.unionByName(load.store.read(WAITING_STEPS))
     steps = steps.dropna(subset=["inspection_id", "defect_id", "defect_type_id"])
     load.replace(WAITING_STEPS, steps.join(inspections(tables), "inspection_id", "left_anti"))
-    # Both joins must see one listing of the inspections, or a step could be passed on and also kept waiting.
-    return findings(tables.substitute(inspection_step=steps, inspection=tables["inspection"]))
+    return findings(tables.substitute(inspection_step=steps))
