@@ -1,7 +1,7 @@
 """Connected components by repeated contraction.
 
 Each pass merges every node into a representative near it and rewrites the edges between representatives,
-until none are left. Representatives are chosen by a hash that changes with the pass, which shrinks any
+until the rest fits one task. Representatives are chosen by a hash that changes with the pass, which shrinks any
 graph by a constant share on average (Bögeholz, Brand and Todor, "In-database connected component
 analysis", 2020), so even one long chain takes a logarithmic number of passes. A task looks beyond single
 edges: it merges all that is connected within one batch of sorted edges. Linked ids mostly lie close
@@ -10,7 +10,6 @@ together, so two or three passes are usual.
 
 import sys
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -21,24 +20,25 @@ from pyspark.sql import functions as F
 from heatledger.operators.joins import as_lookup
 from heatledger.sources.scratch import materialize
 
-# The task function travels with the job, so executors need no copy of this package.
+# The task functions travel with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> DataFrame:
     """Label each ``node`` that has a neighbour with its ``component``: the smallest node connected to it.
 
-    ``edges`` has two non-null bigint columns. Direction, repeats and loops do not matter.
+    ``edges`` has two non-null bigint columns. Direction, repeats and loops do not matter. Contraction goes on
+    until at most ``edges_per_task`` edges are left; the result does not depend on that number.
     """
     edges = _proper(edges.toDF("a", "b"))
     merges = []
-    for pass_no in count():
-        merges.append(_representatives(edges, pass_no))
+    while edges.count() > edges_per_task:
+        merges.append(_representatives(edges, len(merges)))
         edges = _proper(_rename_end(_rename_end(edges, "a", merges[-1]), "b", merges[-1]))
-        if edges.isEmpty():
-            break
 
-    roots = merges.pop()
+    roots = materialize(edges.coalesce(1).mapInArrow(_merge_rest, "node bigint, representative bigint"))
+    if not merges:
+        return roots.toDF("node", "component")
     for earlier in reversed(merges):
         onward = roots.toDF("representative", "root")
         root = F.coalesce("root", "representative").alias("representative")
@@ -47,16 +47,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return roots.join(names, "representative").select("node", "component")
 
 
+def smallest_connected(left: np.ndarray, right: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """For the nodes 0, 1, ..., the smallest node connected to each: hook roots, then flatten.
+
+    ``known`` is that answer before the edges from ``left`` to ``right`` are added.
+    """
+    parent = known.copy()
+    while not np.array_equal(parent[left], parent[right]):
+        roots = parent[left], parent[right]
+        np.minimum.at(parent, np.maximum(*roots), np.minimum(*roots))
+        while not np.array_equal(parent, parent[parent]):
+            parent = parent[parent]
+    return parent
+
+
 def _proper(edges: DataFrame) -> DataFrame:
-    """The distinct edges between different nodes, stored in order so that neighbours meet in a batch."""
+    """The distinct edges between different nodes, stored."""
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    return materialize(edges.where(F.col("a") != F.col("b")).select(*ends).distinct().orderBy("a", "b"))
+    return materialize(edges.where(F.col("a") != F.col("b")).select(*ends).distinct())
 
 
 def _representatives(edges: DataFrame, pass_no: int) -> DataFrame:
-    """For each node, the best ranked node that any batch finds connected to it."""
+    """For each node, the best ranked node that any batch finds connected to it. Sorting lets neighbours meet."""
     ranks = {f"{end}_rank": F.xxhash64(end, F.lit(pass_no)) for end in ("a", "b")}
-    offers = edges.withColumns(ranks).mapInArrow(_merge_batches, "node bigint, offer bigint, rank bigint")
+    ranked = edges.orderBy("a", "b").withColumns(ranks)
+    offers = ranked.mapInArrow(_merge_batches, "node bigint, offer bigint, rank bigint")
     best = F.min_by("offer", "rank").alias("representative")
     return materialize(offers.groupBy("node").agg(best))
 
@@ -73,16 +88,14 @@ def _merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         # The hash is a permutation of the 64-bit integers, so ranks identify nodes.
         ranks, first_seen, places = np.unique(end_ranks, return_index=True, return_inverse=True)
         nodes = ends[first_seen]
-        best = _smallest_connected(*np.split(places, 2), len(nodes))
+        best = smallest_connected(*np.split(places, 2), np.arange(len(nodes)))
         yield pa.record_batch({"node": nodes, "offer": nodes[best], "rank": ranks[best]})
 
 
-def _smallest_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
-    """For the nodes 0 to ``size`` - 1, the smallest node connected to each: hook roots, then flatten."""
-    parent = np.arange(size)
-    while not np.array_equal(parent[left], parent[right]):
-        roots = parent[left], parent[right]
-        np.minimum.at(parent, np.maximum(*roots), np.minimum(*roots))
-        while not np.array_equal(parent, parent[parent]):
-            parent = parent[parent]
-    return parent
+def _merge_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each node the smallest node of its component among the last, counted edges."""
+    if batches := list(batches):
+        edges = pa.Table.from_batches(batches)
+        nodes, places = np.unique(np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()]), return_inverse=True)
+        smallest = smallest_connected(*np.split(places, 2), np.arange(len(nodes)))
+        yield pa.record_batch({"node": nodes, "representative": nodes[smallest]})

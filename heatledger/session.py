@@ -1,7 +1,7 @@
 """The Spark settings that the jobs are tuned for. Results do not depend on them."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,12 +35,21 @@ def build_session(app_name: str = "heatledger", overrides: Mapping[str, str] | N
 
 
 @contextmanager
-def shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
-    """Use another number of shuffle partitions within the block; ``None`` keeps the session's."""
-    name = "spark.sql.shuffle.partitions"
+def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Change one setting within the block; ``None`` keeps the session's value."""
     usual = spark.conf.get(name)
-    spark.conf.set(name, count or usual)
+    spark.conf.set(name, usual if value is None else value)
     try:
         yield
     finally:
         spark.conf.set(name, usual)
+
+
+def shuffle_partitions(spark: SparkSession, count: int | None) -> AbstractContextManager[None]:
+    """Use another number of shuffle partitions within the block; ``None`` keeps the session's."""
+    return setting(spark, "spark.sql.shuffle.partitions", count)
+
+
+def partition_count(spark: SparkSession) -> int:
+    """The number of shuffle partitions that the cluster asks for."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

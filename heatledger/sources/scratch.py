@@ -2,53 +2,66 @@
 
 import re
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from heatledger.session import setting
 from heatledger.sources.files import Location
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a single-machine session may leave it unset. It then gets a new folder that goes away with the application.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="heatledger-"))
+    own = Location(spark, f"file://{tempfile.gettempdir()}/heatledger-{uuid4().hex}")
+    own.create_temporary_folder()
+    context.setCheckpointDir(own.path)
     return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, for a job that was given no output folder."""
-    return f"{shared_folder(spark)}/heatledger/{purpose}-{uuid4().hex}"
+    """An unused path in the shared folder, for a job that was given no output folder.
+
+    What is written there lasts until the application, or the current ``scratch_scope``, ends.
+    """
+    folder = f"{shared_folder(spark)}/heatledger/{uuid4().hex}"
+    remove = Location(spark, folder).create_temporary_folder()
+    if scope := _scope.get():
+        scope.callback(remove)
+    return f"{folder}/{purpose}"
 
 
 def write_table(rows: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
-    """Write a new Parquet table and return it as stored. An existing path is an error."""
-    rows.write.options(**(options or {})).parquet(path)
+    """Write a new Parquet table and return it as stored. An existing path is an error.
+
+    The shuffles that led to the table are not needed again, so their files are released at once.
+    """
+    with setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True):
+        rows.write.options(**(options or {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute rows once and keep them until the application, or the current ``scratch_scope``, ends.
 
     Unlike a cache, the table survives lost executors, lets each reader prune columns and tells the
-    planner its size. It is written without dictionaries, which could make gigabytes of repeated text look
-    small enough to broadcast.
+    planner its size. ``options`` go to the Parquet writer.
     """
-    folder = new_folder(rows.sparkSession, "scratch")
-    remove = Location(rows.sparkSession, folder).create_temporary_folder()
-    if scope := _scope.get():
-        scope.callback(remove)
-    return write_table(rows, f"{folder}/rows", {"parquet.enable.dictionary": "false"})
+    return _store(new_folder(rows.sparkSession, "scratch"), rows, options)
 
 
 @contextmanager
@@ -57,3 +70,16 @@ def scratch_scope() -> Iterator[None]:
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
         yield
+
+
+@contextmanager
+def intermediate_tables(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
+    """A ``scratch_scope`` that yields a ``materialize`` for the one result that outlives it."""
+    keep = partial(_store, new_folder(spark, "scratch"))
+    with scratch_scope():
+        yield keep
+
+
+def _store(path: str, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    # Dictionaries could make gigabytes of repeated text look small enough to broadcast.
+    return write_table(rows, path, {"parquet.enable.dictionary": "false", **(options or {})})
