@@ -35,6 +35,14 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(row_key().alias("key"), F.struct("*").alias("row"))
 
 
+def as_decisions(narrow: DataFrame) -> DataFrame:
+    """A table about documents that is about to be joined to their texts.
+
+    It grows with the corpus, so it is never broadcast. Each partition of it is hashed, which saves sorting the texts.
+    """
+    return narrow.hint("shuffle_hash")
+
+
 def select_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """A projection that is computed once for each row.
 

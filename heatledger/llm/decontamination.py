@@ -10,7 +10,16 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heatledger.llm.columns import ascii_lower, bind, keyed_rows, row_key, select_once, text_or_empty, words
+from heatledger.llm.columns import (
+    as_decisions,
+    ascii_lower,
+    bind,
+    keyed_rows,
+    row_key,
+    select_once,
+    text_or_empty,
+    words,
+)
 from heatledger.sources.scratch import materialize
 
 # A word is a run of ASCII letters, digits and non-ASCII characters, so punctuation cannot hide a passage.
@@ -18,9 +27,9 @@ PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 PLAIN_WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 WINDOW_WORDS = 10
-# A part of the index that is measured to be larger is joined through a shuffle, with the same result.
+# A table that is measured to be larger is joined through a shuffle, with the same result.
 MAX_BROADCAST_BYTES = 128 << 20
-_BYTES_PER_ENTRY = 48
+_BYTES_PER_ENTRY = 96
 
 
 def find_contamination(
@@ -59,10 +68,11 @@ def decontaminate(
         raise ValueError(f"remove must be 'documents' or 'spans', not {remove!r}")
     overlaps = _overlaps(docs, benchmark, window_words, max_broadcast_bytes)
     if remove == "documents":
-        return keyed_rows(docs).join(overlaps, "key", "anti").select("row.*")
+        leaks = _shared(overlaps.select("key"), overlaps.count() * _BYTES_PER_ENTRY, max_broadcast_bytes)
+        return keyed_rows(docs).join(leaks, "key", "anti").select("row.*")
     text, hit_words = F.col("row.text"), F.col("hit_words")
     cleaned = F.when(hit_words.isNull(), text).otherwise(_without_words(text, hit_words))
-    joined = keyed_rows(docs).join(overlaps, "key", "left")
+    joined = keyed_rows(docs).join(as_decisions(overlaps), "key", "left")
     return joined.select(F.col("row").withField("text", cleaned).alias("row")).select("row.*")
 
 
@@ -78,16 +88,12 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, window_words: int, max_broa
     index = materialize(benchmark_windows(benchmark, window_words))
     entry_bytes = _BYTES_PER_ENTRY + F.octet_length("phrase") + 8 * F.octet_length(F.col("item_ids").cast("string"))
     widths, entries, index_bytes = index.agg(F.collect_set("width"), F.count("*"), F.sum(entry_bytes)).first()
-
-    def shared(part: DataFrame, size: int) -> DataFrame:
-        return F.broadcast(part) if size <= max_broadcast_bytes else part
+    hashes = _shared(index.select("hash"), entries * _BYTES_PER_ENTRY, max_broadcast_bytes)
+    phrases = _shared(index.select("phrase", "item_ids"), index_bytes or 0, max_broadcast_bytes)
 
     texts = select_once(docs, key=row_key(), words=_normal_words())
     by_width = texts.withColumn("width", F.explode(F.lit(sorted(widths) or [window_words])))
-    hits = _each_window(by_width, window_words).join(
-        shared(index.select("hash"), entries * _BYTES_PER_ENTRY), "hash", "semi"
-    )
-    verified = hits.join(shared(index.select("phrase", "item_ids"), index_bytes or 0), "phrase")
+    verified = _each_window(by_width, window_words).join(hashes, "hash", "semi").join(phrases, "phrase")
 
     def union(lists: Column) -> Column:
         return F.sort_array(F.array_distinct(F.flatten(F.collect_set(lists))))
@@ -97,6 +103,10 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, window_words: int, max_broa
     return materialize(verified.groupBy("key").agg(*found))
 
 
+def _shared(table: DataFrame, measured_bytes: int, max_broadcast_bytes: int) -> DataFrame:
+    return F.broadcast(table) if measured_bytes <= max_broadcast_bytes else table
+
+
 def _normal_words() -> Column:
     return words(ascii_lower(text_or_empty()), PLAIN_WORD)
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heatledger.llm.columns import WORD, bind, keyed_rows, row_key, select_once, text_or_empty, words
+from heatledger.llm.columns import WORD, as_decisions, bind, keyed_rows, row_key, select_once, text_or_empty, words
 from heatledger.sources.scratch import materialize
 
 SYMBOLS = r"[#*$%&|<>]"
@@ -62,8 +62,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), host: s
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "source") -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns."""
     rejected = _verdicts(docs, rules, host).where(~F.col("kept")).select(F.struct("key", "host").alias("rejected"))
-    own = F.struct("key", F.col("row")[host].alias("host"))
-    return keyed_rows(docs).join(materialize(rejected.distinct()), own == F.col("rejected"), "anti").select("row.*")
+    is_rejected = F.struct("key", F.col("row")[host].alias("host")) == F.col("rejected")
+    return keyed_rows(docs).join(as_decisions(rejected), is_rejected, "anti").select("row.*")
 
 
 def measure_texts(docs: DataFrame, window_words: int, host: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatledger.llm.arrays import Words, chunks, offsets, ranges, runs, scramble, span_hashes
-from heatledger.llm.columns import keyed_rows, row_key
+from heatledger.llm.columns import as_decisions, keyed_rows, row_key
 from heatledger.sources.scratch import materialize, scratch_scope
 
 WINDOW_WORDS = 35
@@ -45,7 +45,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
     A repeated row repeats all its windows, so each copy is emptied. A null id makes no difference, texts of any length
     are read whole, and an empty table gives no rows.
     """
-    joined = keyed_rows(docs).join(repeated_spans(docs, window_words), "key", "left")
+    joined = keyed_rows(docs).join(as_decisions(repeated_spans(docs, window_words)), "key", "left")
     cut = F.arrow_udf(_cut_texts, "text binary, n_words bigint, n_removed bigint")
     result = cut(F.col("row.text").cast("binary"), "spans")
     row = F.col("row").withField("text", F.col("cut.text").cast("string"))
