@@ -30,6 +30,16 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def row_hash(*columns: str) -> Column:
+    """A 64-bit hash of some columns that also tells which of them are null."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
+def checksum(*columns: str) -> Column:
+    """An aggregate that tells sets of rows apart, whatever their order."""
+    return total(row_hash(*columns).cast("decimal(28, 0)")).cast("string")
+
+
 def list_in_order(value: Column | str, place: Column | str) -> Column:
     """Aggregate values, nulls too, into an array that is ordered by their unique ``place``."""
     pairs = F.collect_list(F.named_struct(F.lit("place"), place, F.lit("value"), value))
