@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatledger.functions import labels
-from heatledger.operators.joins import within_ids_of
+from heatledger.operators.joins import referenced_by, within_ids_of
 from heatledger.sources.scratch import materialize
 from heatledger.sources.tables import Tables
 
@@ -51,5 +51,5 @@ def galleries_of(steps: DataFrame, tables: Tables) -> DataFrame:
     steps = steps.select("step_id")
     needed = within_ids_of(links(tables), steps, "step_id").join(steps, "step_id", "left_semi")
     needed = materialize(needed.select("step_id", "image_id"))
-    photos = within_ids_of(tables["inspection_image"], needed.select(F.col("image_id").alias("id")), "id")
+    photos = referenced_by(tables["inspection_image"], needed, "image_id")
     return galleries(needed, tables.substitute(inspection_image=photos))

@@ -1,17 +1,40 @@
-"""Preparing the sides of large joins. Neither function changes a result."""
+"""Preparing the sides of large joins. None of these functions changes a result."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Ids that lie further apart than about one row group are described by several ranges, but by no more than this.
+_IDS_PER_RANGE = 1_000_000
+_MOST_RANGES = 32
 
-def within_ids_of(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` lies between the smallest and the largest among the stored rows ``wanted``.
 
-    This goes before a join on that key. Where ids are handed out in order of time, the range of one period
-    or one delivery lets the scan skip most row groups.
+def among_keys_of(wanted: DataFrame, key: str) -> Column:
+    """A filter that a scan can apply, and that keeps every row whose ``key`` occurs among the stored rows ``wanted``.
+
+    Where ids are handed out in order of time, the ranges of one period or one delivery let the scan skip most row
+    groups. A few stragglers get ranges of their own.
     """
-    first, last = wanted.agg(F.min(key), F.max(key)).first()
-    return rows.where(F.lit(False) if first is None else F.col(key).between(first, last))
+    column = F.col(key)
+    first, last, has_null = wanted.agg(F.min(key), F.max(key), F.bool_or(column.isNull())).first()
+    ranges = [] if first is None else [(first, last)]
+    if isinstance(first, int) and last - first > _IDS_PER_RANGE:
+        stretch = F.width_bucket(column, F.lit(float(first)), F.lit(last + 1.0), _MOST_RANGES).alias("stretch")
+        ranges = wanted.dropna(subset=key).groupBy(stretch).agg(F.min(key), F.max(key)).drop("stretch").collect()
+    tests = [column.between(*limits) for limits in ranges]
+    return reduce(or_, tests, column.isNull() if has_null else F.lit(False))
+
+
+def within_ids_of(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows that ``among_keys_of`` keeps. This goes before a join on that key."""
+    return rows.where(among_keys_of(wanted, key))
+
+
+def referenced_by(table: DataFrame, rows: DataFrame, reference: str) -> DataFrame:
+    """The part of a table whose ``id`` the column ``reference`` of some stored rows may name."""
+    return within_ids_of(table, rows.select(F.col(reference).alias("id")), "id")
 
 
 def as_lookup(aggregate: DataFrame) -> DataFrame:

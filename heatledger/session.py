@@ -1,7 +1,7 @@
 """The Spark settings that the jobs are tuned for. Results do not depend on them."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,11 +13,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Steps need not be sorted to meet a side whose partitions all prove to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Step matching keeps a week of arrivals as state, which is too much for the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Micro-batches, waves and solver passes run the same plans again and again.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # The JVM never compiles longer methods, so a wide projection is faster when Spark splits it.
@@ -36,20 +31,15 @@ def build_session(app_name: str = "heatledger", overrides: Mapping[str, str] | N
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
-    """Change one setting within the block; ``None`` keeps the session's value."""
+    """Change one setting within the block."""
     usual = spark.conf.get(name)
-    spark.conf.set(name, usual if value is None else value)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
         spark.conf.set(name, usual)
 
 
-def shuffle_partitions(spark: SparkSession, count: int | None) -> AbstractContextManager[None]:
-    """Use another number of shuffle partitions within the block; ``None`` keeps the session's."""
-    return setting(spark, "spark.sql.shuffle.partitions", count)
-
-
 def partition_count(spark: SparkSession) -> int:
     """The number of shuffle partitions that the cluster asks for."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

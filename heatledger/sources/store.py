@@ -19,12 +19,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from heatledger.operators.joins import as_lookup
+from heatledger.operators.joins import among_keys_of, as_lookup
 from heatledger.sources.files import Location
 from heatledger.sources.report_rows import write_report_rows
 from heatledger.sources.scratch import materialize, scratch_scope
 
-# A table with this many parts is rewritten as one by its next load, which keeps reads cheap.
+# A table with more parts than this has its newer ones merged by its next load, which keeps reads cheap.
 COMPACT_AT_PARTS = 24
 
 
@@ -33,7 +33,7 @@ class StoredTable:
     """A table of a store. With a ``key``, a row replaces earlier ones with that key; without, rows add up.
 
     ``by_report`` lays the rows out for ``fetch_report``. A large table that no load reads again should not be
-    ``compacted``.
+    ``compacted``. A row whose boolean column ``tombstone`` is true removes its key.
     """
 
     name: str
@@ -41,6 +41,7 @@ class StoredTable:
     key: tuple[str, ...] = ()
     by_report: bool = False
     compacted: bool = True
+    tombstone: str | None = None
 
 
 @dataclass
@@ -75,14 +76,19 @@ class Store:
         return LoadRecord(**json.loads(self._record_file(loads - 1).read_text())) if loads else LoadRecord()
 
     def read(self, table: StoredTable, keys: DataFrame | None = None) -> DataFrame:
-        """A table's current rows, or only those that match ``keys``, a frame of some or all key columns."""
+        """A table's current rows, or only those that match ``keys``, a stored frame of its leading key columns.
+
+        Parts are sorted by key, so their statistics let the scan skip what lies outside the ranges of ``keys``.
+        """
         parts = self.last_load().parts.get(table.name, [])
         rows = self.read_parts(table, parts)
-        if keys is not None:
+        if keys is not None and parts:
             key = F.struct(*keys.columns)
             wanted = as_lookup(keys.select(key.alias("_wanted")).distinct())
+            for column in keys.columns:
+                rows = rows.where(among_keys_of(keys, column))
             rows = rows.join(wanted, key == F.col("_wanted"), "left_semi")
-        return _current(rows, table) if len(parts) > 1 else rows.drop("load_no")
+        return _living(_current(rows, table) if len(parts) > 1 else rows.drop("load_no"), table)
 
     def read_parts(self, table: StoredTable, parts: list[str]) -> DataFrame:
         """All row versions in some folders of a table, each with its ``load_no``."""
@@ -122,20 +128,26 @@ class Load:
         part = self._write_part(table, rows)
         parts.append(part)
         if table.compacted and len(parts) > COMPACT_AT_PARTS:
-            parts[:] = [self._write_part(table, _current(self.store.read_parts(table, parts), table))]
+            self._compact(table, parts)
         return self.store.read_parts(table, [part]).drop("load_no")
 
-    def replace(self, table: StoredTable, rows: DataFrame) -> DataFrame:
-        """Make these rows the whole table, and return them as stored."""
-        self.record.parts[table.name] = []
-        return self.write(table, rows)
-
     def fold(self, table: StoredTable, rows: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
         """Merge rows into a keyed table. ``aggregates`` reduce any rows with one key to one of the same shape."""
         arrived = materialize(rows.groupBy(*table.key).agg(*aggregates))
         stored = self.store.read(table, keys=arrived.select(*table.key))
         return self.write(table, stored.unionByName(arrived).groupBy(*table.key).agg(*aggregates))
 
+    def _compact(self, table: StoredTable, parts: list[str]) -> None:
+        """Merge the newest parts. One that outweighs all after it stays, so a row is rewritten only now and then."""
+        sizes = [Location(self.store.spark, f"{self.store.folder}/{table.name}/{part}").size() for part in parts]
+        start = 0
+        while start < len(parts) - 2 and sizes[start] > sum(sizes[start + 1 :]):
+            start += 1
+        merged = _current(self.store.read_parts(table, parts[start:]), table)
+        if not start:
+            merged = _living(merged, table)
+        parts[start:] = [self._write_part(table, merged.repartitionByRange(*table.key) if table.key else merged)]
+
     def _write_part(self, table: StoredTable, rows: DataFrame) -> str:
         part = f"load_no={self.record.load_no}/attempt={uuid4().hex}"
         path = f"{self.store.folder}/{table.name}/{part}"
@@ -143,7 +155,7 @@ class Load:
         if table.by_report:
             write_report_rows(declared, path)
         else:
-            declared.write.parquet(path)
+            (declared.sortWithinPartitions(*table.key) if table.key else declared).write.parquet(path)
         return part
 
 
@@ -153,3 +165,7 @@ def _current(versions: DataFrame, table: StoredTable) -> DataFrame:
         return versions.drop("load_no")
     age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("load_no")))
     return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", "load_no")
+
+
+def _living(rows: DataFrame, table: StoredTable) -> DataFrame:
+    return rows.where(~F.col(table.tombstone)) if table.tombstone else rows

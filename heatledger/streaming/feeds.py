@@ -54,8 +54,6 @@ class Feed:
             if last.notes.get("stream_id", stream_id) != stream_id or batch_no - last.load_no not in (0, 1):
                 raise RuntimeError(f"the checkpoint in {output} does not belong to the store beside it")
             if batch_no == last.load_no:
-                # Spark saves a stream's state only when the batch is computed.
-                batch.write.format("noop").mode("append").save()
                 return
             with store.load() as load:
                 load.record.notes["stream_id"] = stream_id

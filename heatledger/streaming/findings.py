@@ -1,7 +1,8 @@
 """Streams over arriving measurements: alerts, and the current grade of every defect.
 
-Each step is joined to the other tables as they stand when it arrives. A step that overtakes its inspection
-waits in the store and is tried again with every later micro-batch.
+Each step is joined to the other tables as they stand when it arrives, reading only the ranges of ids that its
+micro-batch names. A step that overtakes its inspection waits in the store. Later batches look up its inspection
+again, but write it only once more: to strike it off.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from heatledger.functions.grading import grade_number, is_severe
-from heatledger.operators.findings import dated, findings, inspections
+from heatledger.operators.findings import dated, findings
+from heatledger.operators.joins import referenced_by
+from heatledger.sources.scratch import materialize
 from heatledger.sources.store import Load, StoredTable
 from heatledger.sources.tables import SCHEMAS, Tables
 from heatledger.streaming.feeds import Feed
 
-WAITING_STEPS = StoredTable("waiting_steps", SCHEMAS["inspection_step"])
+WAITING_STEPS = StoredTable(
+    "waiting_steps",
+    f"{SCHEMAS['inspection_step']}, is_settled boolean",
+    key=("inspection_id", "id"),
+    tombstone="is_settled",
+)
 ALERTS = StoredTable(
     "alerts",
     """step_id bigint, plant_name string, full_equipment_name string, unit_name string, started_at timestamp_ntz,
@@ -60,7 +68,21 @@ def follow_defects(spark: SparkSession, source: str, *, feed: Feed, output: str)
 
 def _arrived_findings(tables: Tables, batch: DataFrame, load: Load) -> DataFrame:
     """The findings among new and waiting steps. Steps that still lack their inspection go on waiting."""
-    steps = batch.unionByName(load.store.read(WAITING_STEPS))
-    steps = steps.dropna(subset=["inspection_id", "defect_id", "defect_type_id"])
-    load.replace(WAITING_STEPS, steps.join(inspections(tables), "inspection_id", "left_anti"))
-    return findings(tables.substitute(inspection_step=steps))
+    arrived = materialize(batch.dropna(subset=["inspection_id", "defect_id", "defect_type_id"]))
+    waiting = load.store.read(WAITING_STEPS).drop("is_settled")
+    sought = materialize(arrived.unionByName(waiting).select(F.col("inspection_id").alias("id")).distinct())
+    found = materialize(referenced_by(tables["inspection"], sought, "id").join(sought, "id"))
+
+    present = found.select(F.col("id").alias("inspection_id"))
+    settled = waiting.join(present, "inspection_id").withColumn("is_settled", F.lit(True))
+    early = arrived.join(present, "inspection_id", "left_anti").withColumn("is_settled", F.lit(False))
+    changes = load.write(WAITING_STEPS, settled.unionByName(early))
+    steps = arrived.unionByName(changes.where("is_settled").drop("is_settled"))
+    return findings(
+        tables.substitute(
+            inspection_step=steps,
+            inspection=found,
+            equipment=referenced_by(tables["equipment"], found, "equipment_id"),
+            equipment_defect=referenced_by(tables["equipment_defect"], steps, "defect_id"),
+        )
+    )

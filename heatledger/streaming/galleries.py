@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from heatledger.operators.galleries import gallery_arrays, links, shown
+from heatledger.operators.joins import referenced_by
 from heatledger.sources.scratch import materialize
 from heatledger.sources.store import Load, StoredTable
 from heatledger.sources.tables import Tables
@@ -30,7 +31,9 @@ def collect_galleries(spark: SparkSession, source: str, *, feed: Feed, output: s
     """
 
     def upsert(batch: DataFrame, load: Load) -> None:
-        tables = Tables(spark, source).substitute(inspection_image_link=batch)
+        tables = Tables(spark, source)
+        photos = referenced_by(tables["inspection_image"], batch, "image_id")
+        tables = tables.substitute(inspection_image_link=batch, inspection_image=photos)
         arrived = materialize(shown(links(tables), tables))
         earlier = load.store.read(KNOWN_LINKS, keys=arrived.select("step_id"))
         pairs = earlier.unionByName(arrived).groupBy("step_id", "image_id", "image_type")

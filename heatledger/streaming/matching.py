@@ -1,88 +1,62 @@
-"""Pairing arriving steps with arriving inspections."""
+"""Pairing arriving steps with arriving inspections.
 
-from datetime import datetime
+Both sides are kept in the store rather than as streaming state. So no watermark drops a row that comes out of order,
+and the steps of a hot inspection are split at run time like any other hot key.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from heatledger.functions.times import SECONDS_PER_DAY, seconds_between, wall_clock
-from heatledger.session import shuffle_partitions
+from heatledger.functions.times import SECONDS_PER_DAY, seconds_between
+from heatledger.sources.scratch import materialize
 from heatledger.sources.store import Load, StoredTable
 from heatledger.streaming.feeds import Feed
 
 MATCHES = StoredTable(
     "matches",
     """step_id bigint, inspection_id bigint, is_matched boolean, equipment_id bigint, started_at timestamp_ntz,
-    step_came_first boolean, is_waiting boolean""",
-    key=("step_id",),
+    step_came_first boolean, is_waiting boolean, step_synced_at timestamp_ntz""",
+    key=("inspection_id", "step_id"),
 )
+KNOWN_INSPECTIONS = StoredTable(
+    "known_inspections",
+    "inspection_id bigint, equipment_id bigint, started_at timestamp_ntz, synced_at timestamp_ntz",
+    key=("inspection_id",),
+)
+STEP_COLUMNS = ("step_id", "inspection_id", "step_synced_at")
 
 
-def match_steps(
-    spark: SparkSession,
-    *,
-    feed: Feed,
-    output: str,
-    window_days: int = 7,
-    disorder_days: int = 1,
-    salts: int = 4,
-    state_partitions: int | None = None,
-) -> StreamingQuery:
-    """Match each step with its inspection if the two arrive within ``window_days``, whichever comes first.
-
-    Every step enters the stored table ``MATCHES`` at once, with ``is_waiting`` true. Its row is replaced when
-    the inspection comes, or when both streams have moved past the window and it is known not to. Each
-    stream must arrive in order of ``synced_at``, give or take ``disorder_days``; a step later than that
-    stays waiting.
+def match_steps(spark: SparkSession, *, feed: Feed, output: str, window_days: int = 7) -> StreamingQuery:
+    """Match each step with its inspection if the two were synced within ``window_days``, whichever came first.
 
-    A streaming join cannot be rebalanced at run time, so the steps of one inspection are spread over
-    ``salts`` state partitions and the inspection is sent to all of them. ``state_partitions`` defaults to the
-    session's shuffle partitions. Neither number can change once the stream has a checkpoint.
+    Every step enters the stored table ``MATCHES`` at once. It ``is_waiting`` as long as its inspection has not been
+    delivered, and is settled when that happens. One that still waits ``window_days`` after its ``step_synced_at`` is
+    overdue. Neither the order of the files nor the borders of the batches change the result.
     """
-    steps = feed.read(spark, "inspection_step").select(
-        F.col("id").alias("step_id"),
-        "inspection_id",
-        *_arrival("step"),
-        F.pmod(F.xxhash64("id"), salts).cast("int").alias("step_salt"),
-    )
-    inspections = feed.read(spark, "inspection").select(
-        "id",
-        "equipment_id",
-        "started_at",
-        *_arrival("inspection"),
-        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"),
-    )
-    belongs = (F.col("inspection_id") == F.col("id")) & (F.col("step_salt") == F.col("salt"))
-    in_time = F.abs(F.col("inspection_second") - F.col("step_second")) <= window_days * SECONDS_PER_DAY
-    # This range only lets Spark drop old state. Its days are local ones, so it leaves room for a clock change.
-    reach = F.expr(f"INTERVAL {window_days} DAYS 3 HOURS")
-    near = F.col("inspection_at").between(F.col("step_at") - reach, F.col("step_at") + reach)
-
-    disorder = f"{disorder_days} days"
-    joined = steps.where(F.isnotnull("inspection_id")).withWatermark("step_at", disorder)
-    joined = joined.join(inspections.withWatermark("inspection_at", disorder), belongs & in_time & near, "left")
-    verdicts = joined.select(
-        "step_id",
-        "inspection_id",
-        F.lit(False).alias("is_waiting"),
-        "equipment_id",
-        "started_at",
-        (F.col("step_second") < F.col("inspection_second")).alias("step_came_first"),
-    )
-    entries = steps.select("step_id", "inspection_id", F.isnotnull("inspection_id").alias("is_waiting"))
-    with shuffle_partitions(spark, state_partitions):
-        return feed.start_loading(verdicts.unionByName(entries, allowMissingColumns=True), output, _upsert)
-
-
-def _arrival(side: str) -> list[Column]:
-    """``synced_at`` as exact seconds, and as the instant that a watermark needs."""
-    second = seconds_between(wall_clock(datetime(1970, 1, 1)), F.col("synced_at"))
-    return [second.alias(f"{side}_second"), F.timestamp_seconds(second).alias(f"{side}_at")]
-
-
-def _upsert(events: DataFrame, load: Load) -> None:
-    """A batch can hold both a step's entry and its verdict; together they make one row."""
-    details = [F.max(name).alias(name) for name in ("equipment_id", "started_at", "step_came_first")]
-    rows = events.groupBy("step_id", "inspection_id").agg(F.bool_and("is_waiting").alias("is_waiting"), *details)
-    load.write(MATCHES, rows.withColumn("is_matched", F.isnotnull("step_came_first")))
+    steps = feed.read(spark, "inspection_step").select("id", "inspection_id", "synced_at").toDF(*STEP_COLUMNS)
+    inspections = feed.read(spark, "inspection").withColumnRenamed("id", "inspection_id").drop("inspector_id")
+    arrivals = steps.unionByName(inspections, allowMissingColumns=True)
+    return feed.start_loading(arrivals, output, partial(_settle, window_days=window_days))
+
+
+def _settle(batch: DataFrame, load: Load, window_days: int) -> None:
+    """Judge the batch's steps, and the stored steps that were waiting for its inspections."""
+    batch, store = materialize(batch), load.store
+    steps = batch.where(F.isnotnull("step_id")).select(*STEP_COLUMNS)
+    delivered = load.write(KNOWN_INSPECTIONS, batch.where(F.isnull("step_id")))
+    earlier = store.read(KNOWN_INSPECTIONS, keys=steps.select("inspection_id"))
+    known = materialize(earlier.unionByName(delivered).dropDuplicates(["inspection_id"]))
+    waiting = store.read(MATCHES, keys=delivered.select("inspection_id")).where("is_waiting").select(*STEP_COLUMNS)
+
+    lead = seconds_between(F.col("step_synced_at"), F.col("synced_at"))
+    is_matched = F.coalesce(F.abs(lead) <= window_days * SECONDS_PER_DAY, F.lit(False))
+    details = {"equipment_id": F.col("equipment_id"), "started_at": F.col("started_at"), "step_came_first": lead > 0}
+    verdict = {
+        "is_matched": is_matched,
+        "is_waiting": F.isnotnull("inspection_id") & F.isnull("synced_at"),
+        **{name: F.when(is_matched, value) for name, value in details.items()},
+    }
+    load.write(MATCHES, steps.union(waiting).join(known, "inspection_id", "left").withColumns(verdict))

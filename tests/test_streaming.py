@@ -15,11 +15,12 @@ from heatledger.plans.publishing.results import DATA, REJECTED
 from heatledger.sources.files import Location
 from heatledger.sources.store import Store
 from heatledger.streaming.feeds import Feed
-from heatledger.streaming.findings import ALERTS, DEFECT_STATES, follow_defects, raise_alerts
+from heatledger.streaming.findings import ALERTS, DEFECT_STATES, WAITING_STEPS, follow_defects, raise_alerts
 from heatledger.streaming.galleries import GALLERIES, collect_galleries
 from heatledger.streaming.matching import MATCHES, match_steps
 from heatledger.streaming.plant_days import PLANT_DAYS, total_plant_days
 from heatledger.streaming.requests import ANSWERS, serve_requests
+from tests import examples
 from tests.odd_fleet import odd_fleet
 from tests.support import arrow_table, assert_matches_sql, by_key, stated_rows, write_tables
 
@@ -91,6 +92,21 @@ def test_a_running_stream_alerts_once_the_inspection_of_an_early_step_arrives(sp
     assert set(by_key(Store(spark, output).read(ALERTS), "step_id")) == severe
 
 
+def test_a_waiting_step_is_written_when_it_starts_and_stops_waiting_and_not_between(spark, tmp_path):
+    source = write_tables(tmp_path / "tables", **examples.USUAL_TABLES)
+    run = Run(spark, tmp_path, partial(raise_alerts, spark, source))
+    run.deliver(inspection_step=[examples.step(1, 2), examples.step(2, 99)])
+    run.deliver(inspection_step=[examples.step(3, 1)])
+    write_tables(tmp_path / "tables", **examples.USUAL_TABLES | {"inspection": [examples.visit(2, "06-10")]})
+    for number in (4, 5):
+        run.deliver(inspection_step=[examples.step(number, 2)])
+    versions = run.store.read_parts(WAITING_STEPS, run.store.last_load().parts[WAITING_STEPS.name])
+    written = sorted(versions.select("load_no", "id", "is_settled").collect())
+    assert written == [(0, 1, False), (0, 2, False), (2, 1, True)]
+    assert list(by_key(run.store.read(WAITING_STEPS), "id")) == [2]
+    assert set(by_key(run.store.read(ALERTS), "step_id")) == {1, 3, 4, 5}
+
+
 def test_a_late_finding_is_counted_but_never_becomes_current(spread, odd, tmp_path):
     run = Run(spread, tmp_path, partial(follow_defects, spread, odd))
     run.deliver_shuffled("inspection_step")
@@ -183,7 +199,7 @@ def test_steps_match_within_a_week_either_way_and_wait_until_that_is_settled(spr
         return {key: state(row) for key, row in by_key(run.store.read(MATCHES), "step_id").items()}
 
     waiting, unmatched = (False, None, None, True), (False, None, None, False)
-    run = Run(spread, tmp_path, partial(match_steps, spread, salts=3))
+    run = Run(spread, tmp_path, partial(match_steps, spread))
     early = [step(1, 1, 0 * week), step(2, 2, 0 * week), step(3, 3, 0 * week), step(4, None, 0 * week)]
     run.deliver(inspection_step=early, inspection=[inspection(1, 0 * week)])
     assert states() == {1: (True, 10, False, False), 2: waiting, 3: waiting, 4: unmatched}
@@ -200,3 +216,16 @@ def test_steps_match_within_a_week_either_way_and_wait_until_that_is_settled(spr
         6: unmatched,
         7: waiting,
     }
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 1000])
+def test_no_match_is_lost_in_an_unsorted_delivery(spark, tmp_path, files_per_batch):
+    for name, months in {"inspection": [9, 1, 6, 3], "inspection_step": [6, 9, 3, 1]}.items():
+        (tmp_path / name).mkdir()
+        for file_no, month in enumerate(months):
+            row = {"id": month, "inspection_id": month, "synced_at": datetime(2025, month, 1)}
+            pq.write_table(arrow_table(name, [row]), tmp_path / name / f"{file_no}.parquet")
+    output = str(tmp_path / "output")
+    match_steps(spark, feed=Feed(str(tmp_path), files_per_batch=files_per_batch), output=output).awaitTermination()
+    matches = Store(spark, output).read(MATCHES).select("step_id", "is_matched", "is_waiting")
+    assert sorted(matches.collect()) == [(month, True, False) for month in (1, 3, 6, 9)]
