@@ -78,7 +78,7 @@ def _option_settings(kind: type) -> dict:
     if get_origin(kind) is Mapping:
         return {"action": _NamedValues, "nargs": "*", "metavar": "NAME=VALUE"}
     if get_origin(kind) is Sequence:
-        return {"type": get_args(kind)[0], "nargs": "+"}
+        return {**_option_settings(get_args(kind)[0]), "nargs": "+"}
     if issubclass(kind, Enum):
         return {"type": kind, "choices": list(kind)}
     return {"type": kind}

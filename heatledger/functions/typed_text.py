@@ -5,6 +5,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from heatledger.functions.common import look_up
+
 _DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?"
 _NUMBER = r"[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|Infinity)|NaN"
@@ -31,3 +33,13 @@ VALUE_TYPES = {
     "date": ValueType("date", _DAY),
     "datetime": ValueType("timestamp_ntz", f"{_DAY}([T ]{_TIME})?"),
 }
+
+
+def canonical_text(text: Column, type_name: Column) -> Column:
+    """The one spelling of a value whose type varies by row: plain shortest numbers, and ISO dates and times."""
+    parsed = {name: kind.parse(text) for name, kind in VALUE_TYPES.items()}
+    spelled = {name: value.cast("string") for name, value in parsed.items()}
+    plain = F.call_function("format_number", parsed["float"], F.lit("0." + "#" * 340))
+    spelled["float"] = F.when(F.abs(parsed["float"]) < float("inf"), plain).otherwise(spelled["float"])
+    spelled["datetime"] = F.replace(spelled["datetime"], F.lit(" "), F.lit("T"))
+    return look_up(type_name, spelled)

@@ -3,7 +3,9 @@
 # Title page.
 FORM_NAME = "Протокол теплового контроля"
 FORM_SUBJECT = "контактов и контактных соединений с применением термоиндикаторов"
+AT_PLANT = "на "
 TITLE = "ПРОТОКОЛ №%s %s от %s"
+SUBTITLE = "теплового контроля электрооборудования"
 EQUIPMENT_LIST = "Перечень обследованных электроустановок"
 POINT_COUNT = "Количество контрольных точек"
 STICKER_COUNT = "Количество ТИН"
@@ -33,6 +35,7 @@ GROUP_HEADING = "%s дефекты %s"
 GROUP_GRADES = {"CRITICAL": "Критические", "EMERGENCY": "Аварийные", "DEVELOPING": "Развивающиеся"}
 GROUP_KINDS = {"MOTOR": "двигателей", "PANEL": "распределительных устройств"}
 NO_ROWS = "Нет данных для отображения за указанный период."
+STANDARD = "* согласно РД 34.45-51.300-97 и типовой инструкции по применению термоиндикаторов"
 
 # Defect table: what a row says. The letters of the units are Cyrillic.
 DEGREES = " °С"
@@ -55,12 +58,35 @@ RISE_AT_HALF_LOAD = "Превышение температуры при 50% на
 RISE_AT_RATED_LOAD = "Превышение температуры при номинальном токе"
 OVER_LIMIT = "Превышение предельно допустимой температуры"
 CONCLUSION = "Вывод"
+CLASSIFICATION = "Классификация дефекта"
 WITHIN_LIMITS = "Температура в пределах нормы"
 VERDICTS = {
     "CRITICAL": "критический, незамедлительный вывод в ремонт",
     "EMERGENCY": "аварийный, требуется вывод в ремонт",
 }
+
+# Debug mode: what each printed value is.
 NOT_AVAILABLE = "N/A"
+DEBUG_HEADING = "DEBUG INFO"
+DEBUG_CAPTIONS = {
+    "t_sticker": "Показания ТИН",
+    "t_environment": "Температура окр. среды",
+    "t_similar_unit": "Температура идентичного узла",
+    "t_observed": "Температура, измеренная тепловизором",
+    "t_max": "Макс. допустимая температура",
+    "t_excess": "Макс. допустимое превышение температуры",
+    "measured_current": "Измеренный ток",
+    "nominal_current": "Номинальный ток",
+    "load_factor": "Коэффициент нагрузки",
+    "load_factor_range": "Диапазон нагрузки -L- 30% -M- 60% -H- 100% -O",
+    "t_observed_excess": "Повышение температуры над окр. средой",
+    "t_observed_excess_50": "Расчетное повышение при 50% нагрузки",
+    "t_observed_excess_100": "Расчетное повышение при 100% нагрузки",
+    "criticality": "Критичность дефекта",
+    "criticality_sort": "Сортировка по критичности (1=CRITICAL, 2=EMERGENCY, 3=DEVELOPING)",
+    "is_panel": "Тип оборудования (PANEL/MOTOR)",
+    "t_over_max_excess": "Превышение над допустимым повышением",
+}
 
 # Signatures and footer.
 INSPECTOR_POST = "Инженер тепловизионного контроля"
@@ -68,4 +94,3 @@ SIGNATURE_COLUMNS = ("(должность)", "(подпись)", "(ФИО)")
 COUNTERSIGNERS = ("Протокол составил", "Протокол проверил")
 GENERATED_AT = "Отчет сгенерирован"
 VERSION = "Версия"
-CONTINUED = "Продолжение"

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatledger.functions.times import wall_clock
-from heatledger.plans import defaults
 from heatledger.sources.scratch import materialize
 from heatledger.sources.tables import Tables
 
@@ -18,7 +17,7 @@ from heatledger.sources.tables import Tables
 WORD_SLOTS = 2**13
 
 
-def defect_type_model(spark: SparkSession, source: str, *, history_end: datetime = defaults.HISTORY_END) -> DataFrame:
+def defect_type_model(spark: SparkSession, source: str, *, history_end: datetime) -> DataFrame:
     """Suggest a defect type for newer steps, and for older ones that drop out of protocols for lack of one.
 
     A naive Bayes model learns the type from the words of the unit name. Names repeat endlessly, so it is

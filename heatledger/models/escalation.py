@@ -9,11 +9,10 @@ from heatledger.functions.grading import DEVELOPING, MEDIUM_LOAD_FROM, is_severe
 from heatledger.functions.times import wall_clock
 from heatledger.models.fitting import bounded, fit_probability, flag, probability
 from heatledger.operators.tracks import in_track_order, readings
-from heatledger.plans import defaults
 from heatledger.sources.tables import Tables
 
 
-def escalation_model(spark: SparkSession, source: str, *, history_end: datetime = defaults.HISTORY_END) -> DataFrame:
+def escalation_model(spark: SparkSession, source: str, *, history_end: datetime) -> DataFrame:
     """Give each newer developing reading the ``risk`` that its track's next reading is critical or emergency.
 
     The model learns from pairs of consecutive readings that both started before ``history_end``. A reading's

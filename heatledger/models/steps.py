@@ -10,7 +10,6 @@ from heatledger.functions.grading import CRITICAL, is_severe
 from heatledger.functions.times import wall_clock
 from heatledger.models.fitting import bounded, fit_probability, fit_value, flag, linear_value, probability
 from heatledger.operators.grades import measured_steps, with_defect_type, with_grades, with_load_measures
-from heatledger.plans import defaults
 from heatledger.sources.scratch import new_folder
 from heatledger.sources.tables import Tables
 
@@ -18,9 +17,7 @@ from heatledger.sources.tables import Tables
 TYPICAL_ALLOWED_RISE = 40.0
 
 
-def attention_model(
-    spark: SparkSession, source: str, *, history_end: datetime = defaults.HISTORY_END, output: str | None = None
-) -> DataFrame:
+def attention_model(spark: SparkSession, source: str, *, history_end: datetime, output: str | None = None) -> DataFrame:
     """Learn from the inspectors' past judgements which measurements need attention, and score newer ones.
 
     The model is saved to ``output``, where ``score_attention`` can use it again.
@@ -37,14 +34,14 @@ def score_attention(spark: SparkSession, source: str, *, model: str, since: date
     return _all_steps(spark, source).where(~_arrived_before(since)).select("step_id", score.alias("attention_score"))
 
 
-def similar_unit_model(spark: SparkSession, source: str, *, history_end: datetime = defaults.HISTORY_END) -> DataFrame:
+def similar_unit_model(spark: SparkSession, source: str, *, history_end: datetime) -> DataFrame:
     """Estimate the temperature of a like unit for newer steps, whether or not one was measured."""
     return _with_similar_estimate(spark, source, history_end).select(
         "step_id", F.isnotnull("t_similar_unit").alias("was_measured"), "t_similar_estimate"
     )
 
 
-def fallback_regrades(spark: SparkSession, source: str, *, history_end: datetime = defaults.HISTORY_END) -> DataFrame:
+def fallback_regrades(spark: SparkSession, source: str, *, history_end: datetime) -> DataFrame:
     """Find the newer steps that the fallback rule grades otherwise than the main rule probably would.
 
     At medium load and without a like unit, the camera can only say critical or developing. Here such a step is

@@ -8,12 +8,16 @@ slice what that needs to know.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from heatledger.functions.common import row_hash
+from heatledger.session import partition_count
 from heatledger.sources.scratch import materialize
 
 _ONE_GROUP = ("_everything",)
@@ -37,11 +41,7 @@ class OrderedRows:
         The slices are stored, because Spark picks their limits from a sample and every later step must
         see the same ones.
         """
-        ordered = rows.orderBy(*map(F.asc_nulls_last, [*group, *order]))
-        places = {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-        if not group:
-            places.update(dict.fromkeys(_ONE_GROUP, F.lit(True)))
-        return cls(materialize(ordered.withColumns(places)), tuple(group) or _ONE_GROUP)
+        return cls(materialize(_in_slices(rows, group, order)), tuple(group) or _ONE_GROUP)
 
     def rows(self) -> DataFrame:
         """The rows with the added columns."""
@@ -84,8 +84,7 @@ class OrderedRows:
         """Add a column from a window within the slice and the value ``_carried`` in from other slices."""
         slices = self.worked
         if slices is None:
-            partitions = int(self.stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            slices = self.stored.repartitionById(partitions, "_slice")
+            slices = self.stored.repartitionById(partition_count(self.stored.sparkSession), "_slice")
         worked = self._with_carries(slices, pieces, carried).withColumn(name, result)
         return replace(self, worked=worked.drop("_carried"))
 
@@ -117,5 +116,37 @@ class OrderedRows:
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str = "row_no") -> DataFrame:
-    """Number the rows of each group from 1, ascending with nulls last."""
-    return OrderedRows.sort(rows, group, order).numbered(name)
+    """Number the rows of each group from 1, ascending with nulls last. They are shuffled once and stored once.
+
+    Each slice counts its own rows as they leave the sort, and a group that goes on from earlier slices is shifted.
+    """
+    if not group:
+        return OrderedRows.sort(rows, group, order).numbered(name)
+    counted = _in_slices(rows, group, order).withColumn(name, _count_while_equal(row_hash(*group)))
+    ordered = OrderedRows(materialize(counted), tuple(group))
+    earlier = F.sum("_summary").over(ordered._across_slices().rowsBetween(Window.unboundedPreceding, -1))
+    shifted = ordered._with_carries(ordered.stored, ordered._pieces(ordered.stored, F.count("*")), earlier)
+    return shifted.select(*rows.columns, (F.col(name) + F.zeroifnull("_carried")).alias(name))
+
+
+def _in_slices(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    places = {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    if not group:
+        places.update(dict.fromkeys(_ONE_GROUP, F.lit(True)))
+    return rows.orderBy(*map(F.asc_nulls_last, [*group, *order])).withColumns(places)
+
+
+def _count_while_equal(key: Column) -> Column:
+    """Count a task's rows from 1, and start again where the key changes. Spark's windows would shuffle for that."""
+
+    @F.arrow_udf("bigint")
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last_key, last_count = 0, 0
+        for batch in batches:
+            keys, places = batch.to_numpy(), np.arange(len(batch))
+            starts = np.where(np.diff(keys, prepend=last_key) != 0, places, -last_count)
+            counts = places - np.maximum.accumulate(starts) + 1
+            last_key, last_count = keys[-1], counts[-1]
+            yield pa.array(counts)
+
+    return count.asNondeterministic()(key)

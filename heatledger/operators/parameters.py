@@ -25,6 +25,7 @@ class Parameter:
     default: str | None = None
     enum: Sequence[str] | None = None
     enum_query: str | None = None
+    description: str | None = None
 
     @property
     def spark_type(self) -> str:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from heatledger.functions import wording
 from heatledger.functions.grading import is_printed
 from heatledger.functions.times import PeriodRule, day_of
-from heatledger.operators.findings import is_piece, registered, visits
+from heatledger.operators.findings import is_piece, registered
 from heatledger.operators.galleries import GALLERY_COLUMNS, galleries, galleries_of, links
 from heatledger.operators.grades import graded_steps, steps_of, with_sticker_type
 from heatledger.operators.joins import within_ids_of
@@ -28,6 +28,18 @@ DEFECT_TABLE_COLUMNS = """
     report_id step_id row_no criticality is_panel full_equipment_name equipment_type_name defect_type_name
     unit_name is_sticker_present sticker_name full_name t_over_max_excess visual_image_ids thermal_image_ids
 """.split()
+# A row of the defect table with every value on the way to its grade.
+MEASURED_ROW = """
+    step_id bigint, row_no bigint, full_equipment_name string, defect_type_name string, unit_name string,
+    visual_image_ids array<string>, thermal_image_ids array<string>, is_sticker_present boolean, sticker_name string,
+    t_sticker string, is_test_ready boolean, t_environment double, t_similar_unit double, t_observed double,
+    t_max double, t_excess double, measured_current double, nominal_current double, load_factor double,
+    t_observed_excess double, equipment_type_name string, is_panel string, full_name string, t_sticker_min double,
+    load_factor_range string, t_observed_excess_100 double, t_observed_excess_50 double,
+    t_observed_excess_medium_fallback double, criticality_sticker_numeric int, criticality_load_numeric int,
+    t_sticker_excess double, t_thermal_excess double, t_over_max_excess double, criticality_numeric int,
+    criticality string, criticality_sort int"""
+DOCX_EXTRAS = ("defect_type_short_name", "is_attention_required")
 
 
 class Edition(StrEnum):
@@ -54,6 +66,16 @@ class Edition(StrEnum):
         kind = ["is_panel"] if self is Edition.PDF else []
         return ["criticality_numeric", *kind, "full_equipment_name", "defect_type_name", "unit_name", "step_id"]
 
+    @property
+    def extras(self) -> tuple[str, ...]:
+        """The columns that only this edition prints."""
+        return DOCX_EXTRAS if self is Edition.DOCX else ()
+
+    @property
+    def columns(self) -> list[str]:
+        """All the columns of the defect table, with the measurements."""
+        return [*(field.split()[0] for field in MEASURED_ROW.split(",")), *self.extras]
+
 
 def defect_rows(tables: Tables, scope: Scope, columns: Sequence[str], edition: Edition = Edition.PDF) -> DataFrame:
     """The findings that each report prints, not yet in order, with ``report_id`` and ``columns``.
@@ -61,7 +83,7 @@ def defect_rows(tables: Tables, scope: Scope, columns: Sequence[str], edition: E
     Inspectors, sticker types and galleries are joined only if ``columns`` asks for something of theirs.
     """
     columns = list(dict.fromkeys(["report_id", *columns]))
-    covered = scope.select(visits(tables), PeriodRule.DEFECT_TABLE)
+    covered = scope.select(scope.visits(tables), PeriodRule.DEFECT_TABLE)
     if "full_name" in columns:
         covered = covered.join(tables["inspector"].withColumnRenamed("id", "inspector_id"), "inspector_id", "left")
     find = _look_up_findings if scope.is_selective else _sweep_findings
@@ -110,18 +132,26 @@ def sorted_rows(tables: Tables, scope: Scope, columns: Sequence[str], edition: E
 
 
 def numbered_rows(tables: Tables, scope: Scope, columns: Sequence[str], edition: Edition = Edition.PDF) -> DataFrame:
-    """The sorted rows with their ``row_no``."""
-    return sorted_rows(tables, scope, [name for name in columns if name != "row_no"], edition).numbered()
+    """Each report's defect rows with their ``row_no``, the sort keys and ``columns``."""
+    wanted = [*edition.order, *(name for name in columns if name != "row_no")]
+    return scope.number(defect_rows(tables, scope, wanted, edition), edition.order)
 
 
-def defect_table(tables: Tables, scope: Scope) -> DataFrame:
+def defect_table(tables: Tables, scope: Scope, edition: Edition = Edition.PDF) -> DataFrame:
     """The defect rows as they are stored and handed on: numbered, named and with their photos."""
-    return numbered_rows(tables, scope, DEFECT_TABLE_COLUMNS).select(*DEFECT_TABLE_COLUMNS)
+    columns = [*DEFECT_TABLE_COLUMNS, *edition.extras]
+    return numbered_rows(tables, scope, columns, edition).select(*columns)
+
+
+def measured_rows(tables: Tables, scope: Scope, edition: Edition) -> DataFrame:
+    """The numbered defect rows with ``report_id`` and all the edition's columns."""
+    rows = numbered_rows(tables, scope, [name for name in edition.columns if name != "criticality_sort"], edition)
+    return rows.withColumn("criticality_sort", F.col("criticality_numeric")).select("report_id", *edition.columns)
 
 
 def folder_totals(tables: Tables, scope: Scope) -> DataFrame:
     """Control points and stickers per report and folder. Equipment counts once for each inspection of it."""
-    covered = scope.tally(visits(tables).where(is_piece()), PeriodRule.SUMMARY, FOLDER, FOLDER_COUNTS)
+    covered = scope.tally(scope.visits(tables).where(is_piece()), PeriodRule.SUMMARY, FOLDER, FOLDER_COUNTS)
     return covered.groupBy("report_id", *FOLDER).agg(*[F.sum(name).alias(name) for name in FOLDER_COUNTS])
 
 
@@ -138,7 +168,7 @@ def summary_rows(tables: Tables, scope: Scope) -> DataFrame:
 
 def inspection_days(tables: Tables, scope: Scope) -> DataFrame:
     """Each report's distinct days with a visit. The calendar bounds a report's rows, so a window numbers them."""
-    covered = scope.tally(visits(tables), PeriodRule.SUMMARY, (), ())
+    covered = scope.tally(scope.visits(tables), PeriodRule.SUMMARY, (), ())
     days = covered.select("report_id", "plant_name", day_of().alias("inspection_date")).distinct()
     row_no = F.row_number().over(Window.partitionBy("report_id", "plant_name").orderBy("inspection_date"))
     return days.select("report_id", "inspection_date", row_no.cast("bigint").alias("row_no"))

@@ -1,17 +1,20 @@
 """Which rows belong to which report: for a single run, and for a batch of requests."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
-from typing import ClassVar
+from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatledger.functions.times import PeriodRule, day_part
-from heatledger.operators.ordering import OrderedRows
+from heatledger.operators.findings import visits
+from heatledger.operators.ordering import OrderedRows, number_rows
 from heatledger.operators.periods import join_periods
 from heatledger.sources.report_rows import with_shelf
+from heatledger.sources.scratch import materialize
+from heatledger.sources.tables import Tables
 
 
 @dataclass(frozen=True)
@@ -22,9 +25,18 @@ class OneReport:
     period_start: date
     period_end: date
     include_developing: bool = False
+    stored_visits: DataFrame | None = None
 
     is_selective: ClassVar = True
 
+    def with_stored_visits(self, tables: Tables) -> Self:
+        """Find the report's visits once, for several results that must all rest on the same ones."""
+        return replace(self, stored_visits=materialize(self.select(visits(tables), PeriodRule.DEFECT_TABLE)))
+
+    def visits(self, tables: Tables) -> DataFrame:
+        """The visits to select from."""
+        return visits(tables) if self.stored_visits is None else self.stored_visits
+
     def select(self, rows: DataFrame, rule: PeriodRule) -> DataFrame:
         """The report's share of rows that have a ``plant_name`` and a ``started_at``."""
         in_period = rule.covers(F.col("started_at"), F.lit(self.period_start), F.lit(self.period_end))
@@ -39,6 +51,10 @@ class OneReport:
         """Order the report's rows."""
         return OrderedRows.sort(rows, [], order)
 
+    def number(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Give the report's rows their ``row_no``."""
+        return number_rows(rows, [], order)
+
 
 @dataclass(frozen=True)
 class ManyReports:
@@ -50,6 +66,10 @@ class ManyReports:
     reports: DataFrame
     is_selective: bool = False
 
+    def visits(self, tables: Tables) -> DataFrame:
+        """The visits to select from."""
+        return visits(tables)
+
     def select(self, rows: DataFrame, rule: PeriodRule) -> DataFrame:
         """Each report's share of rows that have a ``plant_name`` and a ``started_at``."""
         return join_periods(rows, self.reports, rule)
@@ -64,5 +84,9 @@ class ManyReports:
         """Order each report's rows, and the reports as they lie in storage, so that writing needs no second sort."""
         return OrderedRows.sort(with_shelf(rows), ["shelf", "report_id"], order)
 
+    def number(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Give each report's rows their ``row_no``, and leave them in the order of ``sort``."""
+        return number_rows(with_shelf(rows), ["shelf", "report_id"], order)
+
 
 Scope = OneReport | ManyReports

@@ -10,7 +10,6 @@ from heatledger.functions.times import SECONDS_PER_DAY, day_of, month_of, month_
 from heatledger.operators.findings import dated, inspections, visits
 from heatledger.operators.grades import graded_steps, measured_steps
 from heatledger.operators.tracks import TRACK, in_track_order, last_reading, readings
-from heatledger.plans import defaults
 from heatledger.sources.tables import Tables
 
 DAYS_PER_YEAR = 365.25
@@ -77,13 +76,7 @@ def severe_episodes(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def repair_backlog(
-    spark: SparkSession,
-    source: str,
-    *,
-    first_month: date = defaults.FIRST_MONTH,
-    last_month: date = defaults.LAST_MONTH,
-) -> DataFrame:
+def repair_backlog(spark: SparkSession, source: str, *, first_month: date, last_month: date) -> DataFrame:
     """Count, for every plant and month, the defects that awaited repair when they were last seen.
 
     A track keeps its grade through months without a visit. Rather than copy it into each of them, the job

@@ -11,7 +11,6 @@ from heatledger.functions.labels import PATH_SEPARATOR
 from heatledger.functions.times import day_of, month_of
 from heatledger.operators.findings import dated, findings, inspections, is_piece, labelled_equipment, per_inspection
 from heatledger.operators.grades import graded_steps
-from heatledger.plans import defaults
 from heatledger.sources.tables import Tables
 
 
@@ -62,9 +61,7 @@ def folder_rollup(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def equipment_current_state(
-    spark: SparkSession, source: str, *, today: date = defaults.TODAY, allowed_gap_days: int = 365
-) -> DataFrame:
+def equipment_current_state(spark: SparkSession, source: str, *, today: date, allowed_gap_days: int = 365) -> DataFrame:
     """Show what the latest inspection of each piece of equipment found, and whether the next is overdue."""
     tables = Tables(spark, source)
     start = F.struct(F.col("started_at").alias("last_started_at"), "inspection_id")

@@ -1,17 +1,16 @@
 """A stored table of findings that follows late inspections, steps and photos."""
 
-from datetime import datetime, timedelta
-from functools import reduce
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatledger.functions.common import first_match
 from heatledger.functions.times import month_of, wall_clock
+from heatledger.operators.arrivals import after_last_arrival, arrived_before
 from heatledger.operators.findings import registered, visits
 from heatledger.operators.galleries import image_counts, links
 from heatledger.operators.grades import graded_steps
-from heatledger.plans import defaults
 from heatledger.sources.scratch import materialize, new_folder
 from heatledger.sources.store import Store, StoredTable
 from heatledger.sources.tables import Tables
@@ -36,14 +35,13 @@ def refresh_findings(spark: SparkSession, source: str, *, output: str, until: da
     tables, store = Tables(spark, source), Store(spark, output)
     mark = store.last_load().notes.get("until")
     since = datetime.fromisoformat(mark) if mark else datetime.min
-    until = until or _after_last_arrival(tables)
+    until = until or after_last_arrival(tables, ARRIVING_TABLES)
     if until > since:
-        arrived = {name: tables[name].where(F.col("synced_at") < wall_clock(until)) for name in ARRIVING_TABLES}
-        tables = tables.substitute(**arrived)
+        tables = arrived_before(tables, until)
         with store.load() as load:
             load_no = F.lit(load.record.load_no)
             inserts = _new_findings(tables, wall_clock(since)).withColumn("inserted_in", load_no)
-            updates = _with_new_photos(store.read(FINDINGS), tables, wall_clock(since))
+            updates = _with_new_photos(store, tables, wall_clock(since))
             changes = inserts.unionByName(updates.drop("changed_in"))
             load.write(FINDINGS, changes.withColumn("changed_in", load_no))
             load.record.notes["until"] = until.isoformat()
@@ -51,7 +49,7 @@ def refresh_findings(spark: SparkSession, source: str, *, output: str, until: da
 
 
 def graded_store_refresh(
-    spark: SparkSession, source: str, *, first_load_until: datetime = defaults.HISTORY_END, output: str | None = None
+    spark: SparkSession, source: str, *, first_load_until: datetime, output: str | None = None
 ) -> DataFrame:
     """Build the stored findings up to a moment, merge in everything since, and show what that changed."""
     output = output or new_folder(spark, "findings")
@@ -61,12 +59,6 @@ def graded_store_refresh(
     return table.withColumn("change_kind", first_match(kinds).otherwise("unchanged")).drop("inserted_in", "changed_in")
 
 
-def _after_last_arrival(tables: Tables) -> datetime:
-    arrivals = reduce(DataFrame.union, [tables[name].select("synced_at") for name in ARRIVING_TABLES])
-    last = arrivals.agg(F.max("synced_at")).first()[0]
-    return last + timedelta(microseconds=1) if last else datetime.min
-
-
 def _new_findings(tables: Tables, since: Column) -> DataFrame:
     """The findings whose step or inspection is new, with all their photos, however early those came.
 
@@ -82,7 +74,9 @@ def _new_findings(tables: Tables, since: Column) -> DataFrame:
     return found.join(counts, "step_id", "left").fillna(0, ["image_count"])
 
 
-def _with_new_photos(stored: DataFrame, tables: Tables, since: Column) -> DataFrame:
+def _with_new_photos(store: Store, tables: Tables, since: Column) -> DataFrame:
     """The stored findings that gained gallery entries, with their raised counts."""
     gains = image_counts(links(tables).where(F.col("synced_at") >= since), tables).toDF("step_id", "gain")
+    gains = materialize(gains)
+    stored = store.read(FINDINGS, keys=gains.select("step_id"))
     return stored.join(gains, "step_id").withColumn("image_count", F.col("image_count") + F.col("gain")).drop("gain")

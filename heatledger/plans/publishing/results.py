@@ -1,9 +1,12 @@
 """Storing the three results of every requested report, in a way that survives being stopped."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatledger.operators import protocol, requests
+from heatledger.operators.protocol import Edition
 from heatledger.operators.scopes import ManyReports
 from heatledger.sources.scratch import materialize, new_folder
 from heatledger.sources.store import Load, Store, StoredTable
@@ -18,6 +21,7 @@ DATA = StoredTable(
     by_report=True,
     compacted=False,
 )
+DOCX_DATA = replace(DATA, schema=f"{DATA.schema}, defect_type_short_name string, is_attention_required boolean")
 SUMMARY = StoredTable(
     "inspection_summary",
     """report_id bigint, row_no bigint, facility_name string, full_folder_name string,
@@ -33,7 +37,13 @@ REJECTED = StoredTable("rejected", f"{SCHEMAS['report_request']}, problems array
 
 
 def publish_reports(
-    spark: SparkSession, source: str, *, output: str, waves: int = 2, stop_after: int | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    output: str,
+    edition: Edition = Edition.PDF,
+    waves: int = 2,
+    stop_after: int | None = None,
 ) -> DataFrame:
     """Build and store the reports that are not in ``output`` yet, and count what is stored for each report.
 
@@ -52,17 +62,24 @@ def publish_reports(
     for wave in open_waves[:stop_after]:
         with store.load() as load:
             load.record.notes["run_no"] = run_no
-            _publish_wave(tables, unanswered.where(F.col("wave") == wave), load, run_no)
+            _publish_wave(tables, unanswered.where(F.col("wave") == wave), load, Edition(edition))
     return published_counts(store)
 
 
-def _publish_wave(tables: Tables, checked: DataFrame, load: Load, run_no: int) -> None:
+def store_defect_tables(tables: Tables, scope: ManyReports, load: Load, edition: Edition) -> DataFrame:
+    """Add the reports' rows to ``DATA``, or to ``DOCX_DATA`` with its further columns. A store holds one edition."""
+    if load.record.notes.setdefault("edition", edition) != edition:
+        raise ValueError(f"{load.store.folder} holds the {load.record.notes['edition']} edition")
+    return load.write(DOCX_DATA if edition is Edition.DOCX else DATA, protocol.defect_table(tables, scope, edition))
+
+
+def _publish_wave(tables: Tables, checked: DataFrame, load: Load, edition: Edition) -> None:
     scope = ManyReports(requests.accepted(checked))
     load.write(REJECTED, requests.rejected(checked))
-    load.write(DATA, protocol.defect_table(tables, scope))
+    store_defect_tables(tables, scope, load, edition)
     load.write(SUMMARY, protocol.summary_rows(tables, scope))
     load.write(DAYS, protocol.inspection_days(tables, scope))
-    load.write(COMPLETE, scope.reports.withColumn("finished_in_run", F.lit(run_no)))
+    load.write(COMPLETE, scope.reports.withColumn("finished_in_run", F.lit(load.record.notes["run_no"])))
 
 
 def published_counts(store: Store) -> DataFrame:

@@ -3,34 +3,22 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from heatledger.operators import protocol
 from heatledger.operators.ordering import number_rows
 from heatledger.operators.protocol import FOLDER, FOLDER_COUNTS, Edition
 from heatledger.operators.requests import selectable_plants
 from heatledger.operators.scopes import OneReport
-from heatledger.plans import defaults
 from heatledger.sources.tables import Tables
 
-PROTOCOL_COLUMNS = """
-    step_id row_no full_equipment_name defect_type_name unit_name visual_image_ids thermal_image_ids
-    is_sticker_present sticker_name t_sticker is_test_ready t_environment t_similar_unit t_observed t_max
-    t_excess measured_current nominal_current load_factor t_observed_excess equipment_type_name is_panel
-    full_name t_sticker_min load_factor_range t_observed_excess_100 t_observed_excess_50
-    t_observed_excess_medium_fallback criticality_sticker_numeric criticality_load_numeric t_sticker_excess
-    t_thermal_excess t_over_max_excess criticality_numeric criticality
-""".split()
-DOCX_EXTRAS = ("defect_type_short_name", "is_attention_required")
-
 
 def plant_protocol(
     spark: SparkSession,
     source: str,
     *,
-    plant_name: str = defaults.PLANT_NAME,
-    period_start: date = defaults.PERIOD_START,
-    period_end: date = defaults.PERIOD_END,
+    plant_name: str,
+    period_start: date,
+    period_end: date,
     include_developing: bool = False,
     edition: Edition = Edition.PDF,
 ) -> DataFrame:
@@ -40,31 +28,12 @@ def plant_protocol(
     grade. Without ``include_developing`` only the defects that need repair are listed. The word-processor
     edition adds the defect type's short name and the inspector's own judgement.
     """
-    edition = Edition(edition)
     scope = OneReport(plant_name, period_start, period_end, include_developing)
-    extras = DOCX_EXTRAS if edition is Edition.DOCX else ()
-    rows = protocol.numbered_rows(Tables(spark, source), scope, [*PROTOCOL_COLUMNS, *extras], edition)
-    sort_grade = F.col("criticality_numeric").alias("criticality_sort")
-    return rows.select(*PROTOCOL_COLUMNS, sort_grade, *extras).orderBy("row_no")
-
-
-def thermal_protocol(spark: SparkSession, source: str) -> DataFrame:
-    """List the defects of the standing order, of all three grades, for the printed edition."""
-    return plant_protocol(spark, source, include_developing=True)
-
-
-def thermal_protocol_docx(spark: SparkSession, source: str) -> DataFrame:
-    """List the defects of the standing order that need repair, for the word-processor edition."""
-    return plant_protocol(spark, source, edition=Edition.DOCX)
+    return protocol.measured_rows(Tables(spark, source), scope, Edition(edition)).drop("report_id").orderBy("row_no")
 
 
 def inspection_summary(
-    spark: SparkSession,
-    source: str,
-    *,
-    plant_name: str = defaults.PLANT_NAME,
-    period_start: date = defaults.PERIOD_START,
-    period_end: date = defaults.PERIOD_END,
+    spark: SparkSession, source: str, *, plant_name: str, period_start: date, period_end: date
 ) -> DataFrame:
     """Add up the control points and stickers checked at a plant in a period, by facility and folder."""
     totals = protocol.folder_totals(Tables(spark, source), OneReport(plant_name, period_start, period_end))
@@ -72,12 +41,7 @@ def inspection_summary(
 
 
 def inspection_dates(
-    spark: SparkSession,
-    source: str,
-    *,
-    plant_name: str = defaults.PLANT_NAME,
-    period_start: date = defaults.PERIOD_START,
-    period_end: date = defaults.PERIOD_END,
+    spark: SparkSession, source: str, *, plant_name: str, period_start: date, period_end: date
 ) -> DataFrame:
     """List the calendar days on which a plant was inspected in a period."""
     days = protocol.inspection_days(Tables(spark, source), OneReport(plant_name, period_start, period_end))

@@ -8,25 +8,17 @@ from pyspark.sql import functions as F
 
 from heatledger.functions import wording
 from heatledger.functions.common import list_in_order
-from heatledger.operators import title_page
+from heatledger.operators import protocol, title_page
 from heatledger.operators.parameters import check_values
-from heatledger.operators.protocol import Edition
+from heatledger.operators.protocol import FOLDER, Edition
 from heatledger.operators.requests import FORM_VERSION, PROTOCOL_PARAMETERS, selectable_plants
-from heatledger.plans import defaults
-from heatledger.plans.single.queries import inspection_dates, inspection_summary, plant_protocol
+from heatledger.operators.scopes import OneReport
 from heatledger.sources.report_runs import ReportRun
 from heatledger.sources.scratch import new_folder
 from heatledger.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
-STANDING_FORM = {
-    "plant_name": defaults.PLANT_NAME,
-    "period_start": defaults.PERIOD_START.isoformat(),
-    "period_end": defaults.PERIOD_END.isoformat(),
-    "protocol_number": defaults.PROTOCOL_NUMBER,
-    "include_developing": "true",
-}
 TITLE_PAGE_SCHEMA = """
     title string, data_rows bigint, summary_rows bigint, date_rows bigint, point_count bigint,
     sticker_count bigint, dates_text string, equipment_types array<string>, inspectors_text string"""
@@ -36,7 +28,7 @@ def protocol_report_run(
     spark: SparkSession,
     source: str,
     *,
-    parameters: Mapping[str, str] = STANDING_FORM,
+    parameters: Mapping[str, str],
     edition: Edition = Edition.PDF,
     report_id: int = 0,
     output: str | None = None,
@@ -46,20 +38,20 @@ def protocol_report_run(
     The parameters are checked before any query runs. Missing or malformed ones raise ``ParameterError``;
     a plant that cannot be selected gives no row and writes nothing. ``output`` receives the tables ``data``,
     ``inspection_summary`` and ``inspection_dates``, and last of all ``run.json``, which describes the run.
-    The stored rows carry ``report_id``, so that the results of several runs can be read together.
+    The stored rows carry their ``row_no``, and ``report_id`` so that several runs can be read together.
     """
-    edition = Edition(edition)
+    edition, tables = Edition(edition), Tables(spark, source)
     values = check_values(spark, parameters, PROTOCOL_PARAMETERS)
-    if selectable_plants(Tables(spark, source)).where(F.col("name") == values["plant_name"]).isEmpty():
+    if selectable_plants(tables).where(F.col("name") == values["plant_name"]).isEmpty():
         log.warning("no protocol was made: %r is not in the plant list", values["plant_name"])
         return spark.createDataFrame([], TITLE_PAGE_SCHEMA)
 
-    scope = {name: values[name] for name in ("plant_name", "period_start", "period_end")}
-    choice = {"include_developing": values["include_developing"], "edition": edition}
+    choices = (values[name] for name in ("plant_name", "period_start", "period_end", "include_developing"))
+    scope = OneReport(*choices).with_stored_visits(tables)
     results = {
-        "data": plant_protocol(spark, source, **scope, **choice),
-        "inspection_summary": inspection_summary(spark, source, **scope),
-        "inspection_dates": inspection_dates(spark, source, **scope),
+        "data": protocol.measured_rows(tables, scope, edition),
+        "inspection_summary": scope.number(protocol.folder_totals(tables, scope), FOLDER),
+        "inspection_dates": protocol.inspection_days(tables, scope),
     }
     results = {name: rows.withColumn("report_id", F.lit(report_id).cast("bigint")) for name, rows in results.items()}
     run = ReportRun(edition.template_name, edition.report_name, FORM_VERSION, values, results)

@@ -18,14 +18,14 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def qualified(self) -> str:
-        """The full address, with scheme and authority."""
-        return self._system.makeQualified(self._path).toString()
-
     def uri(self) -> str:
-        """The full address, percent-encoded."""
+        """The full address, with scheme and authority, percent-encoded."""
         return self._system.makeQualified(self._path).toUri().toASCIIString()
 
+    def arrow_uri(self) -> str:
+        """The address under which tasks find the path through Arrow, which knows Hadoop's "s3a" as "s3"."""
+        return self.uri().replace("s3a://", "s3://", 1)
+
     def size(self) -> int:
         """Stored bytes of the file, or of everything under the folder."""
         return self._system.getContentSummary(self._path).getLength()

@@ -1,6 +1,7 @@
 """Reading the ``metadata.yaml`` of a report folder. This is the only place that needs PyYAML."""
 
 import sys
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -19,30 +20,33 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEFAULT_VERSION = "1.0"
 METADATA_SCHEMA = """
-    name string, version string,
+    name string, version string, description string,
     parameters array<struct<
-        name: string, type: string, required: boolean, default: string, enum: array<string>, enum_query: string>>"""
+        name: string, type: string, required: boolean, default: string, enum: array<string>, enum_query: string,
+        description: string>>"""
+
+# How YAML spells a missing value.
+_NULLS = ("", "~", "null", "Null", "NULL")
 
 
 def parse_metadata(content: bytes) -> dict | None:
-    """The fields of ``METADATA_SCHEMA``, or ``None`` unless the content is a YAML mapping.
+    """The fields of ``METADATA_SCHEMA``, or ``None`` unless the content is one YAML mapping.
 
-    Values keep their spelling, so that version 1.10 does not become 1.1: the document is composed into
-    nodes, and no objects are built from them.
+    Values keep their spelling, so that version 1.10 does not become 1.1, and no objects are built from tags.
     """
     _require_yaml()
     try:
-        document = yaml.compose(content, _loader(content))
-    except (yaml.YAMLError, RecursionError, ValueError, OverflowError):
+        documents = _documents(yaml.parse(content, yaml.CSafeLoader))
+    except (yaml.YAMLError, ValueError, KeyError):
         return None
-    if not isinstance(document, yaml.MappingNode):
+    if len(documents) != 1 or not isinstance(fields := documents[0], dict):
         return None
-    fields = _fields(document)
     version = _text(fields.get("version"))
     return {
         "name": _text(fields.get("name")),
         "version": DEFAULT_VERSION if version is None else version,
-        "parameters": [_parameter(_fields(entry)) for entry in _items(fields.get("parameters"))],
+        "description": _text(fields.get("description")),
+        "parameters": [_parameter(entry) for entry in _items(fields.get("parameters"))],
     }
 
 
@@ -60,31 +64,42 @@ def parsed_metadata(content: Column) -> Column:
 
 
 def _require_yaml() -> None:
-    if yaml is None:
-        raise ImportError("reading report folders needs PyYAML; install heatledger[folders]")
-
-
-def _loader(content: bytes) -> type:
-    """The C loader is ten times faster, but nesting as deep as a long file allows would crash its process."""
-    return yaml.CSafeLoader if yaml.__with_libyaml__ and len(content) < 4096 else yaml.SafeLoader
-
-
-def _parameter(fields: dict) -> dict:
-    texts = {name: _text(fields.get(name)) for name in ("name", "type", "default", "enum_query")}
+    if yaml is None or not yaml.__with_libyaml__:
+        raise ImportError("reading report folders needs PyYAML with libyaml; install heatledger[folders]")
+
+
+def _documents(events: Iterable) -> list:
+    """Build dicts, lists and texts from the parser's events. There is no recursion, so any depth is safe."""
+    anchored, unfinished = {}, [(None, [])]
+    for event in events:
+        if isinstance(event, yaml.CollectionStartEvent):
+            unfinished.append((event.anchor, []))
+            continue
+        if isinstance(event, yaml.CollectionEndEvent):
+            anchor, value = unfinished.pop()
+            if isinstance(event, yaml.MappingEndEvent):
+                value = dict(zip(map(_text, value[::2]), value[1::2]))
+        elif isinstance(event, yaml.ScalarEvent):
+            anchor, value = event.anchor, None if event.implicit[0] and event.value in _NULLS else event.value
+        elif isinstance(event, yaml.AliasEvent):
+            anchor, value = event.anchor, anchored[event.anchor]
+        else:
+            continue
+        anchored[anchor] = value
+        unfinished[-1][1].append(value)
+    return unfinished[0][1]
+
+
+def _parameter(entry: object) -> dict:
+    fields = entry if isinstance(entry, dict) else {}
+    texts = {name: _text(fields.get(name)) for name in ("name", "type", "default", "enum_query", "description")}
     required = (_text(fields.get("required")) or "").lower() in ("true", "yes", "on")
     return {**texts, "required": required, "enum": [_text(entry) for entry in _items(fields.get("enum"))] or None}
 
 
-def _fields(node: object) -> dict:
-    return {_text(key): value for key, value in node.value} if isinstance(node, yaml.MappingNode) else {}
-
+def _items(value: object) -> list:
+    return value if isinstance(value, list) else []
 
-def _items(node: object) -> list:
-    return node.value if isinstance(node, yaml.SequenceNode) else []
 
-
-def _text(node: object) -> str | None:
-    """A scalar as written. An escape can spell half a surrogate pair, which no UTF-8 column can hold."""
-    if not isinstance(node, yaml.ScalarNode) or node.tag.endswith(":null"):
-        return None
-    return node.value.encode(errors="replace").decode()
+def _text(value: object) -> str | None:
+    return value if isinstance(value, str) else None

@@ -22,6 +22,7 @@ class ReportRun:
     version: str
     parameters: Mapping[str, object]
     results: Mapping[str, DataFrame]
+    description: str | None = None
     generated_at: str = field(default_factory=now_as_text)
 
     def store(self, spark: SparkSession, output: str) -> ReportRun:

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from heatledger.functions.common import first_match
-from heatledger.operators import protocol, requests
+from heatledger.operators import requests
+from heatledger.operators.protocol import Edition
 from heatledger.operators.scopes import ManyReports
-from heatledger.plans.publishing.results import DATA, REJECTED
+from heatledger.plans.publishing.results import REJECTED, store_defect_tables
 from heatledger.sources.scratch import materialize
 from heatledger.sources.store import Load, StoredTable
 from heatledger.sources.tables import Tables
@@ -20,7 +21,9 @@ ANSWERS = StoredTable(
 )
 
 
-def serve_requests(spark: SparkSession, source: str, *, feed: Feed, output: str) -> StreamingQuery:
+def serve_requests(
+    spark: SparkSession, source: str, *, feed: Feed, output: str, edition: Edition = Edition.PDF
+) -> StreamingQuery:
     """Answer each arriving request exactly once: reject it, or build and store its defect table.
 
     The store gets the rows in ``DATA``, the refused forms in ``REJECTED`` and one line per request in
@@ -29,11 +32,11 @@ def serve_requests(spark: SparkSession, source: str, *, feed: Feed, output: str)
 
     def answer(batch: DataFrame, load: Load) -> None:
         tables = Tables(spark, source).substitute(report_request=batch)
-        checked = requests.checked_requests(tables)
-        unanswered = materialize(checked.join(load.store.read(ANSWERS), "report_id", "left_anti"))
+        answered = load.store.read(ANSWERS, keys=batch.select("report_id"))
+        unanswered = materialize(requests.checked_requests(tables).join(answered, "report_id", "left_anti"))
         load.write(REJECTED, requests.rejected(unanswered))
         scope = ManyReports(requests.accepted(unanswered), is_selective=True)
-        rows = load.write(DATA, protocol.defect_table(tables, scope))
+        rows = store_defect_tables(tables, scope, load, Edition(edition))
         load.write(ANSWERS, _answers(unanswered, rows))
 
     return feed.start_loading(feed.read(spark, "report_request"), output, answer)

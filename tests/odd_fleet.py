@@ -7,7 +7,7 @@ limits, times tie and sit on the borders of periods, and one plant, defect, piec
 import random
 from datetime import date, datetime, timedelta
 
-from heatledger.plans.defaults import PLANT_NAME
+from heatledger.standing import PLANT_NAME
 
 PLANTS = [PLANT_NAME, "Южная ПС 110/10", 'Site "A" #1', "Пустая", "Закрытая", ""]
 DAYS = [

@@ -9,9 +9,12 @@ from heatledger import cli
 from heatledger.operators.protocol import Edition
 from heatledger.plans.single.queries import inspection_dates
 from heatledger.sources.store import Store
+from heatledger.standing import PLANT_NAME
 from heatledger.streaming.findings import ALERTS
 from tests.support import assert_same_rows
 
+SCOPE = ["--plant-name", PLANT_NAME, "--period-start", "2025-01-01", "--period-end", "2025-06-30"]
+
 
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
@@ -19,22 +22,30 @@ def shared_session(spark, monkeypatch):
 
 
 def test_options_are_typed():
-    words = "plant_protocol --source s --period-end 2025-06-30 --include-developing --edition docx".split()
+    words = ["plant_protocol", "--source", "s", *SCOPE, "--include-developing", "--edition", "docx"]
     options = cli.build_parser(cli.find_jobs()).parse_args(words)
     assert (options.period_end, options.include_developing, options.edition) == (date(2025, 6, 30), True, Edition.DOCX)
 
 
+@pytest.mark.parametrize("left_out", [0, 2, 4])
+def test_a_missing_plant_or_period_is_refused(capsys, left_out):
+    with pytest.raises(SystemExit):
+        cli.main(["plant_protocol", "--source", "s", *SCOPE[:left_out], *SCOPE[left_out + 2 :]])
+    assert f"required: {SCOPE[left_out]}" in capsys.readouterr().err
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
     shown = capsys.readouterr().out
-    assert all(name in shown for name in ("thermal_protocol", "snapshot_database", "match_steps", "inspector_bias"))
+    assert all(name in shown for name in ("plant_protocol", "snapshot_database", "match_steps", "inspector_bias"))
 
 
 def test_a_result_is_saved(spark, small, tmp_path):
     saved = str(tmp_path / "days")
-    cli.main(["inspection_dates", "--source", small, "--period-start", "2025-01-01", "--save", saved])
-    expected = inspection_dates(spark, small, period_start=date(2025, 1, 1))
+    cli.main(["inspection_dates", "--source", small, *SCOPE, "--save", saved])
+    period = {"period_start": date(2025, 1, 1), "period_end": date(2025, 6, 30)}
+    expected = inspection_dates(spark, small, plant_name=PLANT_NAME, **period)
     assert_same_rows(spark.read.parquet(saved).collect(), expected.collect())
 
 

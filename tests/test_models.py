@@ -9,12 +9,17 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from heatledger.models import steps as step_models
 from heatledger.models.bias import inspector_bias
 from heatledger.models.clusters import SHARES, equipment_heat_clusters
-from heatledger.models.defect_types import defect_type_model
-from heatledger.models.escalation import escalation_model
-from heatledger.models.steps import attention_model, fallback_regrades, score_attention, similar_unit_model
-from heatledger.plans.defaults import HISTORY_END
+from heatledger.standing import (
+    HISTORY_END,
+    attention_model,
+    defect_type_model,
+    escalation_model,
+    fallback_regrades,
+    similar_unit_model,
+)
 from tests.odd_fleet import odd_fleet
 from tests.support import assert_same_rows, by_key, records, stated_rows, write_tables
 
@@ -35,7 +40,7 @@ def area_under_curve(scores, labels) -> float:
 
 def test_attention_scores_rank_and_are_calibrated(spark, medium, tmp_path):
     model = str(tmp_path / "model")
-    scores = by_key(attention_model(spark, medium, output=model), "step_id")
+    scores = by_key(step_models.attention_model(spark, medium, history_end=HISTORY_END, output=model), "step_id")
     newer = list(filter(is_newer, table(medium, "inspection_step")))
     assert set(scores) == {step["id"] for step in newer}
     labelled = [step for step in newer if step["is_attention_required"] is not None]
@@ -43,7 +48,7 @@ def test_attention_scores_rank_and_are_calibrated(spark, medium, tmp_path):
     labels = [step["is_attention_required"] for step in labelled]
     assert area_under_curve(given, labels) >= 0.75
     assert np.mean(given) == pytest.approx(np.mean(labels), abs=0.06)
-    assert by_key(score_attention(spark, medium, model=model, since=HISTORY_END), "step_id") == scores
+    assert by_key(step_models.score_attention(spark, medium, model=model, since=HISTORY_END), "step_id") == scores
 
 
 def test_similar_unit_estimates_beat_the_mean_rise(spark, medium):

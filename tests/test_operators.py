@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from heatledger.functions.times import PeriodRule
-from heatledger.operators.components import _smallest_connected, connected_components
+from heatledger.operators.components import connected_components, smallest_connected
 from heatledger.operators.medians import weighted_medians
 from heatledger.operators.ordering import OrderedRows, number_rows
 from heatledger.operators.periods import join_periods
@@ -114,14 +114,15 @@ def flood(edges):
 @settings(deadline=None, database=None)
 @given(st.lists(st.tuples(st.integers(0, 29), st.integers(0, 29)), min_size=1, max_size=40))
 def test_one_batch_is_merged_completely(edges):
-    smallest = _smallest_connected(*np.array(edges).T, 30)
+    smallest = smallest_connected(*np.array(edges).T, np.arange(30))
     assert all(smallest[node] == label for node, label in flood(edges).items())
 
 
-def test_components_of_a_scrambled_chain_and_a_hub(spark):
+@pytest.mark.parametrize("edges_per_task", [0, 50, 1000])
+def test_components_of_a_scrambled_chain_and_a_hub(spark, edges_per_task):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "40")
     chain = random.Random(2).sample(range(-500, 500), 400)
     edges = [*zip(chain, chain[1:]), *[(2**62, 1000 + leaf) for leaf in range(200)], (5000, 5001), (5001, 5000)]
-    result = connected_components(frame(session, [*edges, (7000, 7000)], "a bigint, b bigint"))
+    result = connected_components(frame(session, [*edges, (7000, 7000)], "a bigint, b bigint"), edges_per_task)
     assert {node: row["component"] for node, row in by_key(result, "node").items()} == flood(edges)

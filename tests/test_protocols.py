@@ -8,8 +8,9 @@ import pytest
 from heatledger.operators.parameters import Parameter, ParameterError, check_forms
 from heatledger.operators.protocol import Edition
 from heatledger.plans.batch.protocols import batch_protocols, batch_summaries, report_request_check, stored_protocol
-from heatledger.plans.single.queries import inspection_dates, inspection_summary, plant_protocol, thermal_protocol
-from heatledger.plans.single.run import STANDING_FORM, protocol_report_run
+from heatledger.plans.single.queries import inspection_dates, inspection_summary, plant_protocol
+from heatledger.plans.single.run import protocol_report_run
+from heatledger.standing import FORM, thermal_protocol
 from tests.support import by_key, frame, records, write_tables
 
 JUNE = {"plant_name": "A", "period_start": date(2025, 6, 1), "period_end": date(2025, 6, 30)}
@@ -92,7 +93,7 @@ def test_parameter_types_are_strict(spread, kind, good, bad):
 
 
 def test_a_run_stores_its_results_and_what_it_was_run_with(spark, small, tmp_path):
-    (page,) = records(protocol_report_run(spark, small, edition=Edition.DOCX, output=str(tmp_path)))
+    (page,) = records(protocol_report_run(spark, small, parameters=FORM, edition=Edition.DOCX, output=str(tmp_path)))
     stored = [spark.read.parquet(str(tmp_path / name)) for name in ("data", "inspection_summary", "inspection_dates")]
     assert [table.count() for table in stored] == [page["data_rows"], page["summary_rows"], page["date_rows"]]
     assert "defect_type_short_name" in stored[0].columns
@@ -110,9 +111,9 @@ def test_a_title_page_without_a_summary_counts_the_rows(spark, borders):
 
 def test_bad_parameters_stop_a_run_before_it_writes(spark, small, tmp_path):
     with pytest.raises(ParameterError) as refused:
-        form = {**STANDING_FORM, "period_end": "30.09.2026", "protocol_number": ""}
+        form = {**FORM, "period_end": "30.09.2026", "protocol_number": ""}
         protocol_report_run(spark, small, parameters=form, output=str(tmp_path))
     assert refused.value.problems == ["period_end:bad_type", "protocol_number:missing"]
-    unknown_plant = {**STANDING_FORM, "plant_name": "Нигде"}
+    unknown_plant = {**FORM, "plant_name": "Нигде"}
     assert protocol_report_run(spark, small, parameters=unknown_plant, output=str(tmp_path)).isEmpty()
     assert not list(tmp_path.iterdir())

@@ -10,15 +10,15 @@ from itertools import product
 import pyarrow.parquet as pq
 import pytest
 import yaml
-from pyspark.errors import ParseException
 from pyspark.sql import functions as F
 
 from heatledger.functions.sql_text import for_spark, markers, markers_in
 from heatledger.functions.typed_text import VALUE_TYPES
 from heatledger.operators.parameters import ParameterError
-from heatledger.plans.defaults import PLANT_NAME
 from heatledger.plans.folders.contents import image_data_uris, query_parameter_bindings, report_package_check
-from heatledger.plans.folders.run import ReportFolderError, folder_run, report_package_run, run_report_folder
+from heatledger.plans.folders.run import ReportFolderError, folder_run, run_report_folder
+from heatledger.sources.report_metadata import parse_metadata
+from heatledger.standing import PLANT_NAME, report_package_run
 from tests.support import assert_same_rows, by_key, database, frame, write_tables
 
 MARKERS = {
@@ -27,6 +27,7 @@ MARKERS = {
     "-- isn't :a\n:b /* :c \n $1 */ $2": [":b", "$2"],
     "'it''s :a', \"odd :b\", '--' || :c, '/*' || :d": [":c", ":d"],
     "/* outer /* :a */ :b */ :c": [":c"],
+    "/* " * 5000 + "*/ " * 4999 + ":ghost */ :a, `a:b`": [":a"],
     r"'ends in \' || :a || E'\' :b'": [":a"],
     "$$ :a $1 $$ || $tag$ $$ :b $tag$ || price$1 || :имя || :9": [],
     "'" + "long '' " * 20_000 + "' /*" + "*/ /* * / " * 20_000 + "*/ :a": [":a"],
@@ -109,6 +110,12 @@ def test_every_folder_is_checked_whatever_the_others_hold(spark, source):
     }
 
 
+@pytest.mark.parametrize("padding", ["", "#" * 10_000, "deep: " + "[" * 900 + "]" * 900], ids=len)
+def test_metadata_reads_alike_at_any_size(padding):
+    metadata = parse_metadata(f"name:\t&n Report\ndescription: *n\n{padding}".encode())
+    assert metadata == {"name": "Report", "version": "1.0", "description": "Report", "parameters": []}
+
+
 def test_bindings_take_the_first_declaration_as_written(spark, source):
     assert_same_rows(
         query_parameter_bindings(spark, source).collect(),
@@ -203,7 +210,7 @@ def test_broken_folders_are_refused(spark, source, folder, fault):
 
 
 def test_a_folder_can_only_query(spark, source):
-    with pytest.raises(ParseException):
+    with pytest.raises(ReportFolderError, match="not_a_query"):
         folder_run(spark, source, "hostile", {})
 
 
@@ -233,6 +240,7 @@ def test_the_standing_folders_give_what_duckdb_gives(spark, small):
 
 def test_images_survive_embedding_from_the_table_and_from_a_directory(spark, tmp_path):
     images = {"a/long.PNG": bytes(range(256)) * 9, "a/схема #1 100%+.jpeg": b"\xff", "b/c/empty.svg": b""}
+    images |= {"a/_logo.png": b"_", "a/.b.png": b".", "_c/d.gif": b"d", "top.bmp": b"t"}
     files = {**images, "a/png": b"x", "a/old.png.bak": b"x"}
     directory = tmp_path / "on disk"
     for path, content in files.items():

@@ -50,6 +50,27 @@ def test_later_loads_replace_rows_by_key_also_through_compaction(spark, tmp_path
     assert prices(store) == [("", 2), ("a", 4), ("b", 3), ("c", 3)]
 
 
+def test_compaction_spares_a_large_old_part_and_keeps_its_rows_removed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "COMPACT_AT_PARTS", 2)
+    store = Store(spark, str(tmp_path))
+    items = StoredTable("items", "id bigint, gone boolean", ("id",), tombstone="gone")
+    for size, gone in ((50_000, False), (1, True), (2, True)):
+        with store.load() as load:
+            load.write(items, spark.range(size).withColumn("gone", F.lit(gone)))
+    assert [part.split("/")[0] for part in store.last_load().parts["items"]] == ["load_no=0", "load_no=2"]
+    assert store.read(items).agg(F.min("id"), F.count("*")).first() == (2, 49_998)
+
+
+def test_a_store_of_reports_holds_one_edition(spark, odd, tmp_path):
+    results.publish_reports(spark, odd, output=str(tmp_path), edition=protocol.Edition.DOCX, stop_after=1)
+    with pytest.raises(ValueError, match="docx edition"):
+        results.publish_reports(spark, odd, output=str(tmp_path))
+    results.publish_reports(spark, odd, output=str(tmp_path), edition=protocol.Edition.DOCX)
+    columns = "report_id, step_id, row_no, defect_type_short_name, is_attention_required"
+    stored = Store(spark, str(tmp_path)).read(results.DOCX_DATA).select(columns.split(", "))
+    assert_matches_sql(stored, f"SELECT {columns} FROM ({crosscheck.statement('batch_protocols_docx')})", odd)
+
+
 def test_appended_rows_add_up_through_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store_module, "COMPACT_AT_PARTS", 2)
     store, log = Store(spark, str(tmp_path)), StoredTable("log", "id bigint")
