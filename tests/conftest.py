@@ -3,8 +3,9 @@
 import pytest
 
 from heatledger.session import build_session
+from tests.examples import USUAL_TABLES
 from tests.odd_fleet import odd_fleet
-from tests.support import data_folder, write_tables
+from tests.support import assert_same_rows, data_folder, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -55,3 +56,13 @@ def small():
 @pytest.fixture(scope="session")
 def medium():
     return data_folder("sf0.01")
+
+
+@pytest.fixture
+def worked_example(spark, tmp_path):
+    """Run a job on a tiny fleet and compare its rows with those that were worked out by hand."""
+
+    def check(job, expected, **tables):
+        assert_same_rows(job(spark, write_tables(tmp_path / "fleet", **USUAL_TABLES | tables)).collect(), expected)
+
+    return check
