@@ -22,9 +22,10 @@ from heatledger.llm.columns import (
 )
 from heatledger.sources.scratch import materialize
 
-# A word is a run of ASCII letters, digits and non-ASCII characters, so punctuation cannot hide a passage.
-PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-PLAIN_WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters, digits and non-ASCII characters, so punctuation cannot hide a passage. The
+# separators are listed one by one: Java looks single characters up in a table, but tests ranges in turn.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+PLAIN_WORD = f"[^{_SEPARATORS}]+"
 
 WINDOW_WORDS = 10
 # A table that is measured to be larger is joined through a shuffle, with the same result.
@@ -45,7 +46,7 @@ def find_contamination(
     A null or empty document has no words. Repeated rows get the same result, a null id is handed on, texts of any
     length are scanned whole, and an empty benchmark leaves both arrays empty.
     """
-    n_words = F.regexp_count(text_or_empty(), F.lit(PLAIN_WORD_IN_ANY_CASE)).cast("long")
+    n_words = F.regexp_count(text_or_empty(), F.lit(PLAIN_WORD)).cast("long")
     sized = docs.select(row_key().alias("key"), n_words.alias("n_words"))
     overlaps = _overlaps(docs, benchmark, window_words, max_broadcast_bytes)
     found = (F.coalesce(name, F.array()).alias(name) for name in ("hit_words", "item_ids"))
@@ -126,5 +127,5 @@ def _without_words(text: Column, positions: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(tokens) - 1), positions)
         return F.concat_ws("", gaps[0], F.transform(kept, lambda at: F.concat(tokens[at], gaps[at + 1])))
 
-    tokens, gaps = words(text, PLAIN_WORD_IN_ANY_CASE), F.split(text, PLAIN_WORD_IN_ANY_CASE)
+    tokens, gaps = words(text, PLAIN_WORD), F.split(text, PLAIN_WORD)
     return bind(F.struct(tokens.alias("tokens"), gaps.alias("gaps")), rejoin)
