@@ -18,7 +18,7 @@ from heatledger.operators.galleries import GALLERY_COLUMNS, galleries, galleries
 from heatledger.operators.grades import graded_steps, steps_of, with_sticker_type
 from heatledger.operators.joins import within_ids_of
 from heatledger.operators.ordering import OrderedRows
-from heatledger.operators.scopes import Scope
+from heatledger.operators.scopes import OneReport, Scope
 from heatledger.sources.scratch import materialize
 from heatledger.sources.tables import Tables
 
@@ -83,11 +83,28 @@ def defect_rows(tables: Tables, scope: Scope, columns: Sequence[str], edition: E
     Inspectors, sticker types and galleries are joined only if ``columns`` asks for something of theirs.
     """
     columns = list(dict.fromkeys(["report_id", *columns]))
-    covered = scope.select(scope.visits(tables), PeriodRule.DEFECT_TABLE)
-    if "full_name" in columns:
-        covered = covered.join(tables["inspector"].withColumnRenamed("id", "inspector_id"), "inspector_id", "left")
     find = _look_up_findings if scope.is_selective else _sweep_findings
-    return find(tables, covered, columns, edition).select(*columns)
+    return find(tables, _covered_visits(tables, scope, columns), columns, edition).select(*columns)
+
+
+def rows_in_order(tables: Tables, scope: OneReport, edition: Edition) -> DataFrame:
+    """One report's defect rows with all the edition's columns, delivered in order.
+
+    Only the sort keys are numbered. The other columns and the photos meet their numbers afterwards, so the wide rows
+    are sorted just once, on their way out.
+    """
+    candidates = _candidate_steps(tables, _covered_visits(tables, scope, edition.columns), edition.columns, edition)
+    keys = registered(candidates, tables).select(*edition.order)
+    rows = candidates.join(scope.number(keys, edition.order).select("step_id", "row_no"), "step_id")
+    rows = rows.join(galleries_of(candidates, tables), "step_id", "left")
+    return _with_sort_grade(rows).select(*edition.columns).orderBy("row_no")
+
+
+def _covered_visits(tables: Tables, scope: Scope, columns: list[str]) -> DataFrame:
+    covered = scope.select(scope.visits(tables), PeriodRule.DEFECT_TABLE)
+    if "full_name" not in columns:
+        return covered
+    return covered.join(tables["inspector"].withColumnRenamed("id", "inspector_id"), "inspector_id", "left")
 
 
 def _sweep_findings(tables: Tables, covered: DataFrame, columns: list[str], edition: Edition) -> DataFrame:
@@ -99,7 +116,14 @@ def _sweep_findings(tables: Tables, covered: DataFrame, columns: list[str], edit
 
 
 def _look_up_findings(tables: Tables, covered: DataFrame, columns: list[str], edition: Edition) -> DataFrame:
-    """For a small part of the history: go from its visits to their steps, and from those to defects and photos.
+    """For a small part of the history: go from its visits to their steps, and from those to defects and photos."""
+    candidates = _candidate_steps(tables, covered, columns, edition)
+    rows = registered(candidates, tables)
+    return rows.join(galleries_of(candidates, tables), "step_id", "left") if _needs_galleries(columns) else rows
+
+
+def _candidate_steps(tables: Tables, covered: DataFrame, columns: list[str], edition: Edition) -> DataFrame:
+    """The steps of a few visits that are printed if their defect is registered.
 
     Each stage is stored. Spark then knows its size and, if that allows, sends it to the next table instead of
     shuffling a large table for the sake of a few rows.
@@ -111,9 +135,7 @@ def _look_up_findings(tables: Tables, covered: DataFrame, columns: list[str], ed
     covered = store(covered, "inspection_id", "include_developing")
     steps = within_ids_of(steps_of(tables), covered, "inspection_id").join(covered, "inspection_id")
     printed = _with_stickers(graded_steps(tables, steps), tables, columns, edition).where(is_printed())
-    candidates = store(printed.where(F.isnotnull("defect_id")), "step_id", "defect_id")
-    rows = registered(candidates, tables)
-    return rows.join(galleries_of(candidates, tables), "step_id", "left") if _needs_galleries(columns) else rows
+    return store(printed.where(F.isnotnull("defect_id")), "step_id", "defect_id")
 
 
 def _with_stickers(steps: DataFrame, tables: Tables, columns: list[str], edition: Edition) -> DataFrame:
@@ -126,6 +148,10 @@ def _needs_galleries(columns: list[str]) -> bool:
     return any(name in columns for name in GALLERY_COLUMNS.values())
 
 
+def _with_sort_grade(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("criticality_sort", F.col("criticality_numeric"))
+
+
 def sorted_rows(tables: Tables, scope: Scope, columns: Sequence[str], edition: Edition = Edition.PDF) -> OrderedRows:
     """Each report's defect rows in the edition's order, with the sort keys and ``columns``."""
     return scope.sort(defect_rows(tables, scope, [*edition.order, *columns], edition), edition.order)
@@ -146,7 +172,7 @@ def defect_table(tables: Tables, scope: Scope, edition: Edition = Edition.PDF) -
 def measured_rows(tables: Tables, scope: Scope, edition: Edition) -> DataFrame:
     """The numbered defect rows with ``report_id`` and all the edition's columns."""
     rows = numbered_rows(tables, scope, [name for name in edition.columns if name != "criticality_sort"], edition)
-    return rows.withColumn("criticality_sort", F.col("criticality_numeric")).select("report_id", *edition.columns)
+    return _with_sort_grade(rows).select("report_id", *edition.columns)
 
 
 def folder_totals(tables: Tables, scope: Scope) -> DataFrame:

@@ -29,7 +29,7 @@ def plant_protocol(
     edition adds the defect type's short name and the inspector's own judgement.
     """
     scope = OneReport(plant_name, period_start, period_end, include_developing)
-    return protocol.measured_rows(Tables(spark, source), scope, Edition(edition)).drop("report_id").orderBy("row_no")
+    return protocol.rows_in_order(Tables(spark, source), scope, Edition(edition))
 
 
 def inspection_summary(
