@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from heatledger.functions.common import total
 from heatledger.functions.times import SECONDS_PER_DAY, day_of, seconds_between
 from heatledger.operators.findings import dated, is_piece, visits
+from heatledger.operators.joins import referenced_by
 from heatledger.sources.store import Load, StoredTable
 from heatledger.sources.tables import Tables
 from heatledger.streaming.feeds import Feed
@@ -33,7 +34,9 @@ def total_plant_days(spark: SparkSession, source: str, *, feed: Feed, output: st
             "sticker_count": F.when(is_piece(), F.col("total_sticker_count")),
             "late_inspections": (delay > SECONDS_PER_DAY).cast("int"),
         }
-        arrived = dated(visits(Tables(spark, source).substitute(inspection=batch)))
+        tables = Tables(spark, source)
+        equipment = referenced_by(tables["equipment"], batch, "equipment_id")
+        arrived = dated(visits(tables.substitute(inspection=batch, equipment=equipment)))
         rows = arrived.withColumns({"inspection_date": day_of(), **shares})
         load.fold(PLANT_DAYS, rows, [total(name).alias(name) for name in shares])
 
