@@ -1,3 +1,3 @@
 """Spark jobs that grade thermal inspections of electrical equipment and issue their protocols."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -21,10 +21,10 @@ from heatledger.session import build_session
 JOB_PACKAGES = ("heatledger.plans", "heatledger.models", "heatledger.sources", "heatledger.streaming")
 
 
-def find_jobs() -> dict[str, Callable]:
+def find_jobs(packages: Sequence[str] = JOB_PACKAGES) -> dict[str, Callable]:
     """The jobs by name: public functions of a session, mostly a source, and keyword arguments only."""
     jobs = {}
-    for package in JOB_PACKAGES:
+    for package in packages:
         for module in pkgutil.walk_packages(import_module(package).__path__, f"{package}."):
             jobs.update(inspect.getmembers(import_module(module.name), _is_job))
     return dict(sorted(jobs.items()))
@@ -100,9 +100,9 @@ def _arguments(function: Callable, options: argparse.Namespace) -> dict:
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, packages: Sequence[str] = JOB_PACKAGES) -> None:
     """Run one job. A stream runs until it ends; a table is saved, or its first rows are shown."""
-    jobs = find_jobs()
+    jobs = find_jobs(packages)
     parser = build_parser(jobs)
     options = parser.parse_args(argv)
     job = jobs[options.job]
