@@ -35,6 +35,11 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(row_key().alias("key"), F.struct("*").alias("row"))
 
 
+def one_per_key(rows: DataFrame) -> DataFrame:
+    """One row for each ``key``. It gets the type of a stored key first, so that a join on it reuses this shuffle."""
+    return rows.withColumn("key", F.col("key").cast(rows.schema["key"].dataType.simpleString())).dropDuplicates(["key"])
+
+
 def as_decisions(narrow: DataFrame) -> DataFrame:
     """A table about documents that is about to be joined to their texts.
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from heatledger.llm.arrays import Words, chunks, offsets, ranges, runs, span_hashes
 from heatledger.llm.chosen_path import Forest, suspect_edges
-from heatledger.llm.columns import as_decisions, keyed_rows, row_key
+from heatledger.llm.columns import as_decisions, keyed_rows, one_per_key, row_key
 from heatledger.operators.components import connected_components, smallest_connected
 from heatledger.operators.joins import as_lookup
 from heatledger.sources.scratch import intermediate_tables, materialize
@@ -66,7 +66,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row, that with the smallest id, of each of the ``near_duplicate_groups``, with all its columns."""
     keepers = _groups(docs, similarity).where(F.col("key") == F.col("keeper"))
-    return keyed_rows(docs).dropDuplicates(["key"]).join(as_decisions(keepers), "key", "semi").select("row.*")
+    return one_per_key(keyed_rows(docs)).join(as_decisions(keepers), "key", "semi").select("row.*")
 
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
