@@ -8,7 +8,7 @@ the shards are consecutive runs. Both sorts move only keys and spread a large so
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatledger.llm.columns import as_decisions
+from heatledger.llm.columns import as_decisions, one_per_key
 from heatledger.operators.ordering import number_rows
 from heatledger.sources.scratch import intermediate_tables, materialize
 
@@ -27,7 +27,7 @@ def assign_shards(docs: DataFrame, n_shards: int, seed: int = 0, stratum: str =
     with intermediate_tables(docs.sparkSession) as keep:
         keys = materialize(rows.select("key", F.struct(F.col("row")[stratum].alias("value")).alias("stratum")))
         places = keep(_cut(_interleave(keys), keys.count(), n_shards))
-    return rows.dropDuplicates(["key"]).join(as_decisions(places), "key").select("row.*", "shard", "slot")
+    return one_per_key(rows).join(as_decisions(places), "key").select("row.*", "shard", "slot")
 
 
 def in_reading_order(sharded: DataFrame, rows_per_run: int = 128) -> DataFrame:
