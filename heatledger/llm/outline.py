@@ -27,6 +27,7 @@ _ENDS_OPEN = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
 }
+_NEVER_FURNITURE = frozenset("body h1 h2 h3 h4 h5 h6 main".split())
 _STRUCTURE = CONTAINERS | BLOCKS | FURNITURE
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
@@ -101,7 +102,7 @@ class Outline:
             self._end_element()
         names, is_hidden = _read_attributes(attributes)
         heads_article = self._open_tags["article"] and "header" in (tag, *names)
-        is_named = tag not in ("body", "main") and not FURNITURE_WORDS.isdisjoint(names)
+        is_named = tag not in _NEVER_FURNITURE and not FURNITURE_WORDS.isdisjoint(names)
         is_furniture = is_hidden or (tag in FURNITURE or is_named) and not heads_article
         element = Element(tag, ".".join([tag, *names]), self._open[-1], is_furniture)
         element.parent.children.append(element.label)

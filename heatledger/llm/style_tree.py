@@ -4,9 +4,9 @@ The document trees of one host are merged: branches with the same path become on
 little entropy across pages, both in its presentation (the sequence of child elements) and in its content (the blocks
 of text), while articles differ. Each page then loses the branches that are far less important than its main one.
 
-Entropy cannot tell reader comments or rotating adverts from an article, and says nothing about a host with one page.
-So a branch's importance is also weighted by what its own markup says: its share of link text, and whether it is
-declared to be furniture.
+Entropy cannot tell reader comments from an article, sees that adverts rotate only once a host has many pages, and says
+nothing about a host with one. So a branch's importance is also weighted by what its own markup says: its share of link
+text, and whether it is declared to be furniture.
 """
 
 from collections import Counter
@@ -40,11 +40,13 @@ class Pruning:
     """A branch goes if it has less than ``threshold`` of the importance of its page's main branch.
 
     ``presentation_share`` is the part of a node's importance that comes from presentation rather than content.
+    A text on ``template_pages`` pages of a host is worth as little as one on all, which exposes rotating adverts.
     Declared furniture keeps ``furniture_weight`` of its importance; at 1, tags and class names are not believed.
     """
 
     threshold: float = 0.5
     presentation_share: float = 0.2
+    template_pages: int = 5
     furniture_weight: float = 0.0
 
 
@@ -65,25 +67,27 @@ def extract_main_text(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFra
     # Pages with the same branches share a layout, so what is joined back is far smaller than the pages.
     outlines = outlines.withColumn("layout", F.xxhash64("branches.node"))
     places = outlines.select("layout", F.posexplode("branches.node").alias("place", "node")).distinct()
-    tree = style_tree(outlines.where(F.col("host") != ""), pruning.presentation_share)
+    tree = style_tree(outlines.where(F.col("host") != ""), pruning)
     rated = F.struct("place", F.coalesce("importance", F.lit(1.0)).alias("importance"))
     layouts = places.join(as_lookup(tree), "node", "left").groupBy("layout")
     layouts = materialize(layouts.agg(F.sort_array(F.collect_list(rated))["importance"].alias("importances")))
     return outlines.join(layouts, "layout").select("page_id", "url", _main_text(pruning.threshold).alias("text"))
 
 
-def style_tree(outlines: DataFrame, presentation_share: float) -> DataFrame:
+def style_tree(outlines: DataFrame, pruning: Pruning) -> DataFrame:
     """The ``importance`` of each ``node``, from 0 where all its pages are alike to 1 where all differ."""
     features = outlines.select(F.inline("features")).groupBy("node", "is_style", "feature")
     counted = features.agg(F.count("*").alias("pages"), F.sum("weight").alias("weight"))
     n_pages = F.sum(F.when(F.col("is_style"), F.col("pages")))
 
-    def entropy(applies: Column) -> Column:
+    def entropy(applies: Column, most_pages: int | None = None) -> Column:
         """To the base of the number of pages: a feature on k of m pages carries 1 - log(k) / log(m)."""
         weight = F.when(applies, F.col("weight"))
-        return F.coalesce(1 - F.try_divide(F.sum(weight * F.log("pages")), F.sum(weight) * F.log(n_pages)), F.lit(1.0))
+        log_k, log_m = (F.log(F.least(count, F.lit(most_pages))) for count in (F.col("pages"), n_pages))
+        return F.coalesce(1 - F.try_divide(F.sum(weight * log_k), F.sum(weight) * log_m), F.lit(1.0))
 
-    mixed = presentation_share * entropy(F.col("is_style")) + (1 - presentation_share) * entropy(~F.col("is_style"))
+    presentation, content = entropy(F.col("is_style")), entropy(~F.col("is_style"), pruning.template_pages)
+    mixed = pruning.presentation_share * presentation + (1 - pruning.presentation_share) * content
     # Half an imagined page that differs keeps the importance above zero where few pages have been seen.
     importance = F.round((mixed * n_pages + 0.5) / (n_pages + 0.5), 9)
     return counted.groupBy("node").agg(importance.alias("importance"))
@@ -158,7 +162,7 @@ def _describe_page(host: str, outline: Outline, furniture_weight: float) -> tupl
 
 
 def _wrappers(outline: Outline) -> set[Element]:
-    """Elements that enclose the article whatever they are called: they hold ``main``, or a headline and most text."""
+    """Elements that hold the article whatever their class says: those around ``main``, or around its headline."""
     chars = Counter()
     for block in outline.blocks:
         chars[block.element] += len(block.text)
@@ -169,7 +173,7 @@ def _wrappers(outline: Outline) -> set[Element]:
         for tag, holding in holders.items():
             if element.tag == tag or element in holding:
                 holding.add(element.parent)
-    return holders["main"] | {element for element in holders["h1"] if chars[element] > half}
+    return holders["main"] | {each for each in holders["h1"] if each.tag == "article" or chars[each] > half}
 
 
 def _hash(text: str | bytes, seed: int = 0) -> int:

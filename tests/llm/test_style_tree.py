@@ -49,6 +49,12 @@ def test_entropy_alone_removes_an_unlabelled_template(spread):
     assert_same_rows(extracted(spread, rows, Pruning(furniture_weight=1)), expected)
 
 
+def test_entropy_alone_exposes_rotating_adverts_on_a_large_host(spark):
+    adverts = [prose(("advert", number), 20) for number in range(12)]
+    rows = [(n, "http://a.example/", f"<div>{adverts[n % 12]}</div><div>{prose(n, 15)}</div>") for n in range(60)]
+    assert_same_rows(extracted(spark, rows), [(number, prose(number, 15)) for number in range(60)])
+
+
 def test_markup_decides_where_entropy_cannot_and_odd_rows(spread):
     body, long = prose("body", 60), prose("long", 60_000)
     single = f"""<title>T</title><body class="has-sidebar"><form><header>Site</header><nav>Menu</nav>
@@ -62,6 +68,7 @@ def test_markup_decides_where_entropy_cannot_and_odd_rows(spread):
         (4, "", "", ""),
         (5, "http://c.example/", "<nav>Menu</nav><article></article><div class=ad>Buy</div>", ""),
         *[(6, "http://d.example/", f"<p>{body}", body)] * 2,
+        (7, None, f"<article class=tag-social><h1 class=entry-header>A</h1></article><aside>{body}", "A"),
         (None, "not a url", "<div>" * 20_000 + long, long),
     ]
     assert_same_rows(extracted(spread, [case[:3] for case in cases]), [(case[0], case[3]) for case in cases])
