@@ -2,9 +2,9 @@
 
 Valid e-mail addresses, IP addresses, card numbers and telephone numbers are the seeds. The words around a mention
 are its lexical patterns, and patterns and values form a graph that is scored in turns: a pattern is as good as the
-share of its values that are believed, and a value is believed as far as trusted patterns vouch for it (Agichtein and
-Gravano, "Snowball", 2000). So "call me on" learns to find numbers without a country code. Only built-in functions
-are used, and the texts are scanned once.
+share of its values that are believed to be of its kind, and a value is believed as far as trusted patterns vouch for it
+(Agichtein and Gravano, "Snowball", 2000). So "call me on" learns to find numbers without a country code, while a word
+that precedes anything teaches nothing. Only built-in functions are used, and the texts are searched once.
 """
 
 from dataclasses import dataclass
@@ -95,10 +95,7 @@ def find_mentions(docs: DataFrame) -> DataFrame:
 
 
 def score_values(mentions: DataFrame, known: DataFrame | None, settings: Bootstrapping) -> DataFrame:
-    """Each believed ``value`` with its ``kind`` and ``confidence``, the seeds included.
-
-    A discovered value takes the kind of the seeds that have its shape, or else that of its best pattern.
-    """
+    """Each believed ``value``, the seeds included, with its ``confidence`` and the ``kind`` of its best pattern."""
     seeds = mentions.select("value", "kind")
     if known is not None:
         seeds = seeds.union(known.select(F.lower("value"), "kind"))
@@ -113,11 +110,7 @@ def score_values(mentions: DataFrame, known: DataFrame | None, settings: Bootstr
         trusted = trusted_patterns(graph, seeds.union(discovered), settings)
         votes = graph.join(trusted, "pattern").groupBy("value").agg(best_kind, vouched)
         discovered = materialize(votes.join(seeds, "value", "anti"))
-
-    shape = F.regexp_replace(F.regexp_replace("value", "[a-z]+", "a"), "[0-9]", "9")
-    shapes = as_lookup(seeds.groupBy(shape.alias("shape")).agg(F.mode("kind", True).alias("kind_of_shape")))
-    named = discovered.join(shapes, shape == F.col("shape"), "left")
-    return seeds.union(named.select("value", F.coalesce("kind_of_shape", "kind"), "confidence"))
+    return seeds.union(discovered)
 
 
 def trusted_patterns(graph: DataFrame, believed: DataFrame, settings: Bootstrapping) -> DataFrame:
@@ -127,11 +120,12 @@ def trusted_patterns(graph: DataFrame, believed: DataFrame, settings: Bootstrapp
         .groupBy("pattern", "kind")
         .agg(F.count("*").alias("values"), F.count("confidence").alias("support"), F.sum("confidence").alias("belief"))
     )
+    leading = F.max(F.struct("belief", "kind", "support"))
     patterns = by_kind.groupBy("pattern").agg(
-        F.max(F.struct("belief", "kind"))["kind"].alias("kind"),
-        F.sum("support").alias("support"),
+        leading["kind"].alias("kind"),
+        leading["support"].alias("support"),
         # One imagined miss keeps rare patterns modest. Rounding hides the order of the additions.
-        F.round(F.sum("belief") / (F.sum("values") + 1), 9).alias("confidence"),
+        F.round(leading["belief"] / (F.sum("values") + 1), 9).alias("confidence"),
     )
     is_trusted = (F.col("support") >= settings.min_support) & (F.col("confidence") >= settings.min_confidence)
     return as_lookup(patterns.where(is_trusted).drop("support"))

@@ -94,3 +94,9 @@ def test_known_values_seed_a_new_kind(spark):
     known = frame(spark, [("staff", f"EMP-100{number}") for number in range(1, 9)], "kind string, value string")
     found = found_in(find_personal_data(documents(spark, numbered(texts)), known), texts)
     assert found == {f"EMP-100{number}": "staff" for number in range(1, 10)}
+
+
+def test_a_word_that_precedes_every_kind_teaches_nothing(spark):
+    values = [value for n in range(20) for value in (f"user{n}@mail.example", f"192.0.2.{n}", f"+49 30 5550 01{n:02}")]
+    texts = [f"{prose(value, 4)} the {value}" for value in [*values, "SKU-123456"]]
+    assert found_in(find_personal_data(documents(spark, numbered(texts))), texts) == {}
