@@ -11,6 +11,7 @@ windows around it. And equal super-k-mers are collapsed before the shuffle, sinc
 import re
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -72,12 +73,18 @@ def _find_frequent(docs: DataFrame, width: int) -> dict[str, pa.Array]:
     counts = docs.select("text").mapInArrow(partial(_count_chunks, width=width), "word string, phrase bigint, n bigint")
     with scratch_scope():
         totals = materialize(counts.groupBy("word", "phrase").agg(F.sum("n").alias("n")))
-
-        def top(column: str, min_count: int, limit: int) -> pa.Array:
-            ranked = totals.where(F.isnotnull(column) & (F.col("n") >= min_count)).orderBy(F.desc("n"), column)
-            return ranked.limit(limit).select(column).toArrow()[column].combine_chunks()
-
-        return {"words": top("word", 0, _CODED_WORDS), "phrases": top("phrase", _MIN_PHRASE_COUNT, _DEMOTED_PHRASES)}
+        words = _most_frequent(totals, "word", _CODED_WORDS)
+        phrases = _most_frequent(totals.where(F.col("n") >= _MIN_PHRASE_COUNT), "phrase", _DEMOTED_PHRASES)
+        return {"words": words, "phrases": phrases}
+
+
+def _most_frequent(totals: DataFrame, column: str, most: int) -> pa.Array:
+    """Up to ``most`` values. A histogram of their counts finds the cut, where ranking would need a single task."""
+    binned = totals.where(F.isnotnull(column)).withColumn("bin", F.floor(16 * F.log2("n")))
+    histogram = sorted(binned.groupBy("bin").count().collect(), reverse=True)
+    filled = accumulate(size for _, size in histogram)
+    fitting = [number for (number, _), size in zip(histogram, filled) if size <= most]
+    return binned.where(F.col("bin").isin(fitting)).select(column).toArrow()[column].combine_chunks()
 
 
 def _count_chunks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
