@@ -1,8 +1,8 @@
 """The corpus operators applied, with their production settings, to the tables of one folder.
 
-The folder holds ``documents.parquet`` (``doc_id``, ``text``, ``lang``, ``source``), ``benchmark.parquet`` and
-``pages.parquet``. Each job returns one row for each input row, with counts and digests in place of long values,
-so that two runs are cheap to compare.
+The folder ``source`` holds ``documents.parquet`` (``doc_id``, ``text``, ``lang``, ``source``), ``benchmark.parquet``
+and ``pages.parquet``. Each job returns one row for each input row, with counts and digests in place of long values, so
+that two runs are cheap to compare. Rows are held out by the CRC-32 of their id; one without an id is held out too.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,8 +23,8 @@ from heatledger.llm.substrings import remove_repeated_passages
 N_SHARDS = 8
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{source}/{name}.parquet")
 
 
 def training_mixture() -> Mixture:
@@ -37,20 +37,20 @@ def training_mixture() -> Mixture:
     return Mixture(margins, token_share=0.5)
 
 
-def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
     """Every document's probability under a Pitman-Yor model of nine tenths of the documents."""
-    return score_documents(read_table(spark, folder, "documents"), held_out=_fold(10) == 0)
+    return score_documents(read_table(spark, source, "documents"), held_out=_fold(10) == 0)
 
 
-def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """Every document's group of near copies, and whether it is the one that is ``kept``."""
-    groups = near_duplicate_groups(read_table(spark, folder, "documents"))
+    groups = near_duplicate_groups(read_table(spark, source, "documents"))
     return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
     """How many words of every document belong to benchmark passages, and of which items."""
-    found = find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    found = find_contamination(read_table(spark, source, "documents"), read_table(spark, source, "benchmark"))
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return found.select(
         "doc_id",
@@ -62,13 +62,13 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+def page_texts(spark: SparkSession, source: str) -> DataFrame:
     """The main text of every page."""
-    texts = extract_main_text(read_table(spark, folder, "pages"))
+    texts = extract_main_text(read_table(spark, source, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+def personal_data_spans(spark: SparkSession, source: str) -> DataFrame:
     """Where every document holds personal data, with counts and a digest of what is recognised by form alone."""
 
     def listed(spans: Column) -> Column:
@@ -78,7 +78,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.size(F.filter(by_form, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
 
     by_form = F.filter("spans", lambda span: span.by_form)
-    return find_personal_data(read_table(spark, folder, "documents")).select(
+    return find_personal_data(read_table(spark, source, "documents")).select(
         "doc_id",
         *map(count, SEED_FORMS),
         F.sha2(listed(by_form), 256).alias("base_sha256"),
@@ -87,9 +87,9 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Every document's measures and verdict. ``base_failed`` tells whether it is too short or too repetitive."""
-    return judge_quality(read_table(spark, folder, "documents")).select(
+    return judge_quality(read_table(spark, source, "documents")).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         F.arrays_overlap("failed_rules", F.lit(["too_short", "repeated_passages"])).alias("base_failed"),
         "kept",
@@ -99,23 +99,23 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+def document_languages(spark: SparkSession, source: str) -> DataFrame:
     """Every document's language, as learned from the labels of three quarters of the documents."""
-    docs = read_table(spark, folder, "documents").withColumn("held_out", F.coalesce(_fold(4) == 2, F.lit(True)))
+    docs = read_table(spark, source, "documents").withColumn("held_out", F.coalesce(_fold(4) == 2, F.lit(True)))
     parsers = fit_languages(docs.where(~F.col("held_out")))
     return identify_languages(docs, parsers).select("doc_id", "held_out", "lang_pred", "score")
 
 
-def mixture_sample(spark: SparkSession, folder: str) -> DataFrame:
+def mixture_sample(spark: SparkSession, source: str) -> DataFrame:
     """Every document's calibrated probability in the training mixture, and whether it is drawn."""
-    plan = plan_mixture(read_table(spark, folder, "documents"), training_mixture())
+    plan = plan_mixture(read_table(spark, source, "documents"), training_mixture())
     return plan.select("doc_id", "cell.*", "n_tokens", "probability", "kept")
 
 
-def shard_assignments(spark: SparkSession, folder: str) -> DataFrame:
+def shard_assignments(spark: SparkSession, source: str) -> DataFrame:
     """Every document's shard and slot. The shards are even in rows, so they do not grow one by one."""
     content = text_or_empty().cast("binary")
-    return assign_shards(read_table(spark, folder, "documents"), N_SHARDS).select(
+    return assign_shards(read_table(spark, source, "documents"), N_SHARDS).select(
         "doc_id",
         (F.length(content).cast("long") + 1).alias("size"),
         F.crc32(content).alias("text_crc32"),
@@ -127,9 +127,9 @@ def shard_assignments(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     """How many words every document loses with the passages that occur twice, and a digest of the rest."""
-    cleaned = remove_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
+    cleaned = remove_repeated_passages(read_table(spark, source, "documents").select("doc_id", "text"))
     digest = F.sha2(F.concat_ws(" ", words(text_or_empty())), 256)
     return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
