@@ -6,6 +6,9 @@ in the first stage and repeated rows in the second; other nulls, long texts and
 empty table stays empty.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from heatledger.llm.decontamination import decontaminate
@@ -13,7 +16,8 @@ from heatledger.llm.mixing import mix
 from heatledger.llm.near_duplicates import drop_near_duplicates
 from heatledger.llm.quality import drop_low_quality
 from heatledger.llm.queries import N_SHARDS, read_table, training_mixture
-from heatledger.llm.sharding import assign_shards, in_reading_order
+from heatledger.llm.sharding import assign_shards, in_reading_order, write_shards
+from heatledger.session import build_session
 from heatledger.sources.scratch import intermediate_tables
 
 
@@ -58,3 +62,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with intermediate_tables(spark) as keep:
             docs = keep(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the shards")
+    options = parser.parse_args(argv)
+    write_shards(run(build_session("corpus pipeline"), options.source), options.output)
+
+
+if __name__ == "__main__":
+    main()
