@@ -3,13 +3,14 @@
 import pytest
 
 import corpus_pipeline
+from heatledger.cli import find_jobs
 from heatledger.llm import queries
 from heatledger.sources.scratch import materialize
 from tests.llm.corpora import numbered, odd_rows, prose, tuples, write_corpus
 from tests.support import assert_same_rows
 
 
-def test_each_stage_removes_its_own_cases(spark, tmp_path):
+def test_each_stage_removes_its_own_cases(spark, tmp_path, monkeypatch):
     item = prose("item", 12)
     clean = [
         {"doc_id": number, "text": prose(number, 80), "lang": "aa", "source": "large" if number % 5 else "small"}
@@ -31,7 +32,15 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path):
     assert survivors[:3] == [ids(501, 502, 9100, 503), ids(503), ids()]
     assert set(survivors[3]) < set(ids()) and survivors[4] == survivors[3]
     assert docs.columns == [*columns, "shard", "slot"]
-    assert_same_rows(tuples(corpus_pipeline.run(spark, folder)), tuples(docs))
+
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda name: spark)
+    corpus_pipeline.main([folder, str(tmp_path / "shards")])
+    assert_same_rows(tuples(spark.read.parquet(str(tmp_path / "shards")), *docs.columns), tuples(docs))
+
+
+def test_each_operator_is_a_subcommand():
+    jobs = find_jobs(["heatledger.llm"])
+    assert len(jobs) == 10 and jobs["near_duplicates"] is queries.near_duplicates
 
 
 @pytest.mark.parametrize(
