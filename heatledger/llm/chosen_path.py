@@ -42,7 +42,7 @@ class Forest:
     threshold: float
     recall: float = 0.9999
     leaf_size: int = 32
-    task_size: int = 20_000
+    task_size: int = 1000
     seed: int = 0
 
     def __post_init__(self) -> None:

@@ -46,7 +46,7 @@ class Similarity:
     seed: int = 0
     block_sets: int = 256
     block_shingles: int = 500_000
-    task_size: int = 20_000
+    task_size: int = 1000
 
     def forest(self) -> Forest:
         return Forest(self.percent / 100, self.recall, task_size=self.task_size, seed=self.seed)
