@@ -1,7 +1,7 @@
 """Following a defect over time.
 
 A *reading* is the worst grade that one dated visit gave one registered defect. A *track* is the readings
-of one defect on one piece of equipment, in order of time.
+of one defect on one piece of equipment, in order of time. An *episode* is an unbroken run of severe readings.
 """
 
 from collections.abc import Sequence
@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from heatledger.functions.grading import is_severe
 from heatledger.operators.findings import dated, registered, visits
 from heatledger.operators.grades import graded_steps
 from heatledger.operators.ordering import OrderedRows
@@ -33,3 +34,21 @@ def in_track_order(rows: DataFrame, columns: Sequence[str]) -> OrderedRows:
 def last_reading() -> Column:
     """Aggregate readings to the latest: a struct of ``started_at``, ``inspection_id`` and ``grade``."""
     return F.max(F.struct(*TRACK_ORDER, "grade"))
+
+
+def episodes(tables: Tables) -> DataFrame:
+    """Each track's episodes by ``episode_no``, with their times, their first and worst grade, and ``cleared_at``."""
+    severe = is_severe("grade")
+    starts = severe & ~is_severe("previous.grade").eqNullSafe(True)
+    tracks = in_track_order(readings(tables), [])
+    numbered = tracks.with_previous("previous", "grade").with_running_sum("episode_no", starts.cast("bigint"))
+    # The calm readings after an episode keep its number, so the first of them is the one that cleared it.
+    grouped = numbered.rows().where(F.col("episode_no") > 0).groupBy(*TRACK, "episode_no")
+    return grouped.agg(
+        F.min("started_at").alias("first_seen"),
+        F.max(F.when(severe, F.col("started_at"))).alias("last_seen"),
+        F.count_if(severe).alias("readings"),
+        F.min(F.when(starts, F.col("grade"))).alias("first_grade"),
+        F.min("grade").alias("worst_grade"),
+        F.min(F.when(~severe, F.col("started_at"))).alias("cleared_at"),
+    )

@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from heatledger.functions.grading import CRITICAL, EMERGENCY, MEDIUM_LOAD_FROM, grade_name, is_severe
+from heatledger.functions.grading import CRITICAL, EMERGENCY, MEDIUM_LOAD_FROM, grade_name
 from heatledger.functions.times import SECONDS_PER_DAY, day_of, month_of, month_starts, seconds_between
 from heatledger.operators.findings import dated, inspections, visits
 from heatledger.operators.grades import graded_steps, measured_steps
-from heatledger.operators.tracks import TRACK, in_track_order, last_reading, readings
+from heatledger.operators.tracks import TRACK, episodes, in_track_order, last_reading, readings
 from heatledger.sources.tables import Tables
 
 DAYS_PER_YEAR = 365.25
@@ -61,19 +61,9 @@ def grade_transitions(spark: SparkSession, source: str) -> DataFrame:
 
 def severe_episodes(spark: SparkSession, source: str) -> DataFrame:
     """List the unbroken stretches in which a defect stayed critical or emergency, and when each was cleared."""
-    severe = is_severe("grade")
-    starts = severe & ~is_severe("previous.grade").eqNullSafe(True)
-    tracks = in_track_order(readings(Tables(spark, source)), [])
-    numbered = tracks.with_previous("previous", "grade").with_running_sum("episode_no", starts.cast("bigint"))
-    # The calm readings after an episode keep its number, so the first of them is the one that cleared it.
-    episodes = numbered.rows().where(F.col("episode_no") > 0).groupBy(*TRACK, "episode_no")
-    return episodes.agg(
-        F.min("started_at").alias("first_seen"),
-        F.max(F.when(severe, F.col("started_at"))).alias("last_seen"),
-        F.count_if(severe).alias("readings"),
-        grade_name(F.min("grade")).alias("worst_criticality"),
-        F.min(F.when(~severe, F.col("started_at"))).alias("cleared_at"),
-    )
+    worst = grade_name("worst_grade").alias("worst_criticality")
+    described = "episode_no", "first_seen", "last_seen", "readings", worst, "cleared_at"
+    return episodes(Tables(spark, source)).select(*TRACK, *described)
 
 
 def repair_backlog(spark: SparkSession, source: str, *, first_month: date, last_month: date) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from heatledger.plans.defects import history
+from heatledger.plans.defects import history, repairs
 from heatledger.plans.defects.records import defect_record_merge
 from heatledger.plans.fleet import activity, condition
 from tests.examples import CRITICAL, DEVELOPING, EMERGENCY, MOTOR, at, day, piece, plant, step, visit
@@ -79,6 +79,53 @@ def test_heating_trends(worked_example):
     )
 
 
+def test_safe_currents(worked_example):
+    # A rise of 160 is four times the limit, so half the current is safe.
+    hot = {"t_observed": 180.0, "nominal_current": 200.0}
+    worked_example(
+        repairs.safe_currents,
+        [(1, 1, "A", at("02-01"), CRITICAL, 3, 75.0, 0.375), (3, 1, "A", at("01-01"), EMERGENCY, None, None, None)],
+        inspection=[visit(1, "01-01"), visit(2, "02-01")],
+        inspection_step=[
+            step(1, 1, measured_current=100.0, **hot),
+            *(step(n, 2, measured_current=current, **hot) for n, current in enumerate([180.0, 150.0, 150.0, -9.0], 2)),
+            *(step(6, 1, defect_id=2), step(7, 2, DEVELOPING, defect_id=2), step(8, 1, EMERGENCY, defect_id=3)),
+        ],
+    )
+
+
+def test_repair_times(worked_example):
+    grades = {1: [CRITICAL, DEVELOPING], 2: [CRITICAL, EMERGENCY], 3: [CRITICAL, CRITICAL, DEVELOPING, EMERGENCY]}
+    worked_example(
+        repairs.repair_times,
+        [(CRITICAL, 10, 3, 1, 1, 2 / 3), (CRITICAL, 30, 1, 1, 0, 0.0), (EMERGENCY, 0, 1, 0, 1, 1.0)],
+        inspection=[visit(number, start) for number, start in enumerate(["01-01 23:00", "01-11", "01-31", "03-01"])],
+        inspection_step=[
+            step(10 * defect_id + number, number, grade, defect_id=defect_id)
+            for defect_id, own in grades.items()
+            for number, grade in enumerate(own)
+        ],
+    )
+
+
+def test_unconfirmed_repairs(worked_example):
+    def calm(number, current):
+        return step(number, number, t_observed=21.0, measured_current=current, nominal_current=100.0)
+
+    worked_example(
+        repairs.unconfirmed_repairs,
+        [
+            (1, 1, 2, "A", at("02-01"), "low_load", CRITICAL, True),
+            (1, 1, 6, "A", at("06-01"), "not_measured", EMERGENCY, None),
+        ],
+        inspection=[visit(month, f"0{month}-01") for month in range(1, 7)],
+        inspection_step=[
+            *(step(1, 1), calm(2, 29.0), step(3, 3), calm(4, 30.0)),
+            *(step(5, 5, EMERGENCY), step(6, 6, t_observed=None)),
+        ],
+    )
+
+
 def test_defect_record_merge(worked_example):
     names = [(1, "Фаза А"), (2, "фаза а"), (2, "фазаа "), (2, "Ввод"), (3, "ВВОД "), (3, "Нож"), (4, " "), (1, " ")]
     worked_example(
