@@ -83,10 +83,10 @@ def test_patterns_discover_identifiers_and_these_teach_further_patterns(spark):
     ]
     texts = [f"{prose(('before', cue), 5)} {cue} {prose(('after', cue), 5)}" for cue in cues]
     docs = documents(spark, numbered(texts))
-    first_round = dict.fromkeys(local, "phone")
-    assert found_in(find_personal_data(docs, settings=Bootstrapping(1, min_confidence=0.6)), texts) == first_round
+    at_first = dict.fromkeys(local, "phone")
+    assert found_in(find_personal_data(docs, settings=Bootstrapping(1, min_confidence=0.6)), texts) == at_first
     found = found_in(find_personal_data(docs, settings=Bootstrapping(min_confidence=0.6)), texts)
-    assert found == {**first_round, "555.987.6543": "phone"}
+    assert found == {**at_first, "555.987.6543": "phone"}
 
 
 def test_known_values_seed_a_new_kind(spark):
