@@ -127,21 +127,22 @@ class _Sweep(NamedTuple):
     def dice(self, draw: str, keys: np.ndarray) -> np.ndarray:
         return scramble(scramble(keys, self.model.seed), self.number * len(_DRAWS) + _DRAWS.index(draw))
 
-    def shares(self, words: np.ndarray, seating: _Seating) -> np.ndarray:
-        """The words' parts of a Dirichlet draw of the parent's distribution, before they are normalised."""
+    def shares(self, words: np.ndarray, seating: _Seating, needed: np.ndarray) -> np.ndarray:
+        """Some words' parts of a Dirichlet draw of the parent's distribution, before they are normalised."""
         shapes = seating.parent_customers - self.model.parent_discount * seating.parent_tables
-        shares = np.zeros(len(words))
-        shares[shapes > 0] = draw_gamma(shapes[shapes > 0], self.dice("share", words[shapes > 0]))
-        return shares
+        return self._draw_for_words("share", shapes, words, needed)
 
     def reseat_bigrams(self, words: np.ndarray, seating: _Seating, bigrams: _Bigrams) -> np.ndarray:
         """The tables of each bigram in the next sweep. The parent's spare share is spread evenly over the words."""
         model, spare = self.model, self._draw_one("spare share", self._parent_reserve())
-        parent = (self.shares(words, seating) + spare / (self.totals.words + 1)) / (self.totals.shares + spare)
-        eagerness = draw_gamma(model.strength / model.discount + seating.tables, self.dice("context", words))
-        weights = model.discount * eagerness[bigrams.contexts] * parent[bigrams.dishes]
-        dice = self.dice("tables", _bigram_keys(words, bigrams.contexts, bigrams.dishes))
-        return draw_tables(bigrams.customers, weights, model.discount, dice)
+        repeated = np.flatnonzero(bigrams.customers > 1)
+        contexts, dishes, customers = (column[repeated] for column in bigrams)
+        parent = (self.shares(words, seating, dishes) + spare / (self.totals.words + 1)) / (self.totals.shares + spare)
+        eagerness = self._draw_for_words("context", model.strength / model.discount + seating.tables, words, contexts)
+        dice = self.dice("tables", _bigram_keys(words, contexts, dishes))
+        tables = bigrams.customers.copy()
+        tables[repeated] = draw_tables(customers, model.discount * eagerness * parent, model.discount, dice)
+        return tables
 
     def reseat_parent(self, words: np.ndarray, customers: np.ndarray) -> np.ndarray:
         """The parent's tables for each word in the next sweep."""
@@ -162,6 +163,12 @@ class _Sweep(NamedTuple):
     def _parent_reserve(self) -> float:
         return self.model.parent_strength + self.model.parent_discount * self.totals.parent_tables
 
+    def _draw_for_words(self, draw: str, shapes: np.ndarray, words: np.ndarray, needed: np.ndarray) -> np.ndarray:
+        """The gamma variates of the words at the places ``needed``. Most words are not, and each is drawn once."""
+        distinct, variates = np.flatnonzero(np.bincount(needed)), np.empty(len(words))
+        variates[distinct] = draw_gamma(shapes[distinct], self.dice(draw, words[distinct]))
+        return variates[needed]
+
     def _draw_one(self, draw: str, shape: float) -> float:
         return draw_gamma(np.array([shape]), self.dice(draw, np.zeros(1, np.int64)))[0]
 
@@ -275,7 +282,7 @@ def _reseat_parent(previous: _Sweep | None, sweep: _Sweep, messages: pa.Table) -
     tables = previous.reseat_parent(bucket.keys, sent_up) if previous else np.minimum(sent_up, 1)
     seating = _Seating(*bucket.totals, tables)
     answers = bucket.answer(*(values[bucket.places] for values in seating))
-    parts = customers > 0, customers, sent_up, tables, sweep.shares(bucket.keys, seating)
+    parts = customers > 0, customers, sent_up, tables, sweep.shares(bucket.keys, seating, np.flatnonzero(sent_up))
     for name, values in zip(_Totals._fields, parts):
         answers = answers.append_column(name, pa.array(np.pad([float(values.sum())], (0, len(answers) - 1))))
     return answers

@@ -8,7 +8,7 @@ from itertools import count
 
 import numpy as np
 
-from heatledger.llm.arrays import scramble
+from heatledger.llm.arrays import runs, scramble
 
 # Up to this many customers of one dish are seated by the exact law, and more by its saddle-point approximation.
 EXACT_CUSTOMERS = 64
@@ -42,8 +42,9 @@ def draw_tables(customers: np.ndarray, weights: np.ndarray, discount: float, dic
     tables = np.minimum(customers, 1)
     few = np.flatnonzero((customers > 1) & (customers <= EXACT_CUSTOMERS))
     stirling = log_stirling_numbers(EXACT_CUSTOMERS, discount)
-    for size in np.unique(customers[few]):
-        rows = few[customers[few] == size]
+    few = few[np.argsort(customers[few].astype(np.uint8), kind="stable")]
+    for start, length in zip(*runs(customers[few])):
+        rows, size = few[start : start + length], customers[few[start]]
         log_odds = stirling[size, 1 : size + 1, None] + np.outer(np.arange(size), np.log(weights[rows]))
         cumulative = np.exp(log_odds - log_odds.max(axis=0)).cumsum(axis=0)
         tables[rows] += (cumulative < draw_uniform(dice[rows], 0) * cumulative[-1]).sum(axis=0)
@@ -77,9 +78,13 @@ def _moments_of_further_tables(later: np.ndarray, weights: np.ndarray, discount:
     target = np.log(later / weights)
     logit = np.where(target < 0, target, target / (1 - discount))
     for _ in range(5):
-        softplus = np.logaddexp(0, logit)
+        softplus = _softplus(logit)
         logit -= (logit - discount * softplus - target) / (1 - discount * np.exp(logit - softplus))
-    softplus = np.logaddexp(0, logit)
+    softplus = _softplus(logit)
     mean = -weights / discount * np.expm1(-discount * softplus)
     variance = mean - later * np.exp(-softplus) / (1 - discount * np.exp(logit - softplus))
     return mean, np.maximum(variance, 1e-6 * mean)
+
+
+def _softplus(values: np.ndarray) -> np.ndarray:
+    return np.maximum(values, 0) + np.log1p(np.exp(-np.abs(values)))
