@@ -76,6 +76,19 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(is_first))
 
 
+def as_binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of the values between each two neighbouring bounds, without a copy."""
+    buffers = [None, pa.py_buffer((bounds * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def from_binaries(column: pa.Array | pa.ChunkedArray, dtype: str) -> np.ndarray:
+    """The values in a binary column, end to end."""
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    whole = pc.binary_join(pa.ListArray.from_arrays([0, len(column)], column), pa.scalar(b"", column.type))
+    return np.frombuffer(whole[0].as_buffer(), dtype)
+
+
 def scramble(values: np.ndarray, seed: int = 0) -> np.ndarray:
     """A seeded permutation of the 64-bit integers whose results look independent."""
     mixed = values.astype(np.uint64) + np.uint64((seed + 1) * _GOLDEN % (1 << 64))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatledger.llm.arrays import chunks, ranges, runs, scramble
+from heatledger.llm.arrays import chunks, from_binaries, ranges, runs, scramble
 from heatledger.operators.components import smallest_connected
 from heatledger.sources.scratch import materialize
 
@@ -105,7 +105,7 @@ def suspect_edges(sets: DataFrame, forest: Forest) -> DataFrame:
 
 
 def _sketch_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_numpy(zero_copy_only=False)), np.uint8).reshape(-1, SKETCH_TOKENS)
+    return from_binaries(column, "u1").reshape(-1, SKETCH_TOKENS)
 
 
 def _branch_batches(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[pa.RecordBatch]:

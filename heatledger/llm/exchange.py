@@ -1,23 +1,27 @@
 """Adding up keyed counts across blocks of a corpus, in packed messages.
 
 A block sends its sorted keys and its counts to the buckets that own those keys, and gets back an answer for each key,
-in the same order. Every block sends a key once, however frequent it is, and answers carry no keys. Billions of
-n-grams thus cost a few bytes each, where a row for each would cost tens.
+in the same order. Every block sends a key once, however frequent it is, and answers carry no keys. Messages are cut
+from, and joined into, whole arrays. So the more buckets a corpus needs, the shorter they get, but they never cost
+more than a row for each key would.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 
-from heatledger.llm.arrays import offsets, runs
+from heatledger.llm.arrays import as_binaries, from_binaries, offsets, runs
 
-MESSAGES = "block bigint, bucket bigint, payload binary"
-# Parquet settings for tables whose rows are compressed already and may take megabytes each.
+# A value lies in the narrowest of these columns that has room; the narrower ones hold their maximum in its place.
+_VALUE_COLUMNS = {"bytes": "u1", "shorts": "<u2", "longs": "<i8"}
+MESSAGES = "block bigint, bucket bigint, keys binary, bytes binary, shorts binary, longs binary"
+# Parquet settings for tables whose rows may take megabytes each.
 PACKED_TABLE = {
-    "compression": "none",
+    "compression": "zstd",
     "parquet.block.size": str(16 << 20),
     "parquet.page.size.row.check.min": "1",
     "parquet.column.statistics.enabled": "false",
@@ -52,8 +56,8 @@ def ask(block: int, n_buckets: int, keys: np.ndarray, *counts: np.ndarray) -> pa
     """The messages of one block. ``keys`` are distinct 63-bit hashes in order, and a bucket owns a range of them."""
     buckets = keys // np.int64((2**63 - 1) // n_buckets)
     starts, lengths = runs(buckets)
-    payloads = [pack(*(array[at : at + length] for array in (keys, *counts))) for at, length in zip(starts, lengths)]
-    return _messages(np.full(len(starts), block), buckets[starts], payloads)
+    bounds = offsets(lengths)
+    return _messages(np.full(len(starts), block), buckets[starts], as_binaries(keys, bounds), bounds, counts)
 
 
 class Bucket:
@@ -64,9 +68,9 @@ class Bucket:
 
     def __init__(self, messages: pa.Table):
         self._messages = messages.sort_by("block")
-        received = [unpack(payload) for payload in self._messages["payload"].to_pylist()]
-        self._bounds = offsets([len(arrays[0]) for arrays in received])
-        keys, *counts = map(np.concatenate, zip(*received))
+        self._bounds = offsets(pc.binary_length(self._messages["keys"]).to_numpy() // 8)
+        keys = from_binaries(self._messages["keys"], "<i8")
+        counts = _values(self._messages, len(keys))
         self.keys, self.places = np.unique(keys, return_inverse=True)
         self.totals = [np.bincount(self.places, each).astype(np.int64) for each in counts]
 
@@ -79,15 +83,13 @@ class Bucket:
 
     def answer(self, *values: np.ndarray) -> pa.Table:
         """Messages that give each entry its values."""
-        spans = zip(self._bounds, self._bounds[1:])
-        payloads = [pack(*(array[start:end] for array in values)) for start, end in spans]
-        return _messages(self._messages["block"], self._messages["bucket"], payloads)
+        no_keys = pa.nulls(len(self._messages), pa.binary())
+        return _messages(self._messages["block"], self._messages["bucket"], no_keys, self._bounds, values)
 
 
-def read_answers(messages: pa.Table) -> list[np.ndarray]:
-    """The values that one block was sent, in the order of its keys."""
-    received = map(unpack, messages.sort_by("bucket")["payload"].to_pylist())
-    return [np.concatenate(parts) for parts in zip(*received)]
+def read_answers(messages: pa.Table, n_keys: int) -> np.ndarray:
+    """The values that one block was sent: a row for each kind of value, in the order of the block's keys."""
+    return _values(messages.sort_by("bucket"), n_keys)
 
 
 def with_answers(
@@ -101,5 +103,20 @@ def with_answers(
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(apply, schema)
 
 
-def _messages(blocks: Sequence[int], buckets: Sequence[int], payloads: Iterable[bytes]) -> pa.Table:
-    return pa.table({"block": blocks, "bucket": buckets, "payload": pa.array(payloads, pa.binary())})
+def _messages(blocks: Sequence, buckets: Sequence, keys: pa.Array, bounds: np.ndarray, values: Sequence) -> pa.Table:
+    columns = {"block": blocks, "bucket": buckets, "keys": keys}
+    unplaced, bounds = np.stack(values, axis=1, dtype=np.int64, casting="unsafe").ravel(), bounds * len(values)
+    for name, dtype in _VALUE_COLUMNS.items():
+        columns[name] = as_binaries(np.minimum(unplaced, np.iinfo(dtype).max).astype(dtype), bounds)
+        too_large = np.flatnonzero(unplaced >= np.iinfo(dtype).max)
+        unplaced, bounds = unplaced[too_large], np.searchsorted(too_large, bounds)
+    return pa.table(columns)
+
+
+def _values(messages: pa.Table, n_keys: int) -> np.ndarray:
+    values = np.zeros(0, np.int64)
+    for name, dtype in reversed(_VALUE_COLUMNS.items()):
+        larger, narrow = values, from_binaries(messages[name], dtype)
+        values = narrow.astype(np.int64)
+        values[narrow == np.iinfo(dtype).max] = larger
+    return values.reshape(n_keys, -1).T

@@ -258,7 +258,7 @@ def _sweep(duties: DataFrame, answers: DataFrame, previous: _Sweep | None, sweep
 def _list_duties(row: dict, bigram_counts: pa.Table) -> pa.Table:
     """What a block adds to each sweep. A bigram seen once has one table for good, so only repeated ones are listed."""
     block = _Block(row["texts"])
-    customers, is_own = read_answers(bigram_counts)
+    customers, is_own = read_answers(bigram_counts, len(block.contexts))
     single, repeated = (is_own == 1) & (customers == 1), (is_own == 1) & (customers > 1)
     per_word = partial(np.bincount, minlength=len(block.words))
     fixed = per_word(block.tokens[block.in_training]), per_word(block.contexts[single]), per_word(block.dishes[single])
@@ -269,7 +269,9 @@ def _list_duties(row: dict, bigram_counts: pa.Table) -> pa.Table:
 def _reseat_block(row: dict, answers: pa.Table, previous: _Sweep | None, n_buckets: int) -> pa.Table:
     words, customers, by_context, by_dish, *repeated = unpack(row["duties"])
     bigrams = _Bigrams(*repeated)
-    tables = previous.reseat_bigrams(words, _Seating(*read_answers(answers)), bigrams) if previous else None
+    tables = np.ones(len(bigrams.customers))
+    if previous:
+        tables = previous.reseat_bigrams(words, _Seating(*read_answers(answers, len(words))), bigrams)
     by_context = by_context + np.bincount(bigrams.contexts, tables, len(words))
     by_dish = by_dish + np.bincount(bigrams.dishes, tables, len(words))
     return ask(row["block"], n_buckets, words, customers, by_context, by_dish)
@@ -290,8 +292,10 @@ def _reseat_parent(previous: _Sweep | None, sweep: _Sweep, messages: pa.Table) -
 
 def _score_block(row: dict, answers: pa.Table, sweeps: list[_Sweep], id_type: pa.DataType) -> pa.Table:
     block = _Block(row["texts"])
-    bigrams = _Bigrams(block.contexts, block.dishes, read_answers(answers.filter(pc.field("sweep").is_null()))[0])
-    seatings = [_Seating(*read_answers(answers.filter(pc.field("sweep") == sweep.number))) for sweep in sweeps]
+    customers, _ = read_answers(answers.filter(pc.field("sweep").is_null()), len(block.contexts))
+    bigrams = _Bigrams(block.contexts, block.dishes, customers)
+    by_sweep = (answers.filter(pc.field("sweep") == sweep.number) for sweep in sweeps)
+    seatings = [_Seating(*read_answers(messages, len(block.words))) for messages in by_sweep]
     probabilities = np.zeros(len(block.contexts))
     for earlier, earlier_seating, sweep, seating in zip(sweeps, seatings, sweeps[1:], seatings[1:]):
         tables = earlier.reseat_bigrams(block.words, earlier_seating, bigrams)

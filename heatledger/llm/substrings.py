@@ -20,7 +20,17 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatledger.llm.arrays import Words, chunks, offsets, ranges, runs, scramble, span_hashes
+from heatledger.llm.arrays import (
+    Words,
+    as_binaries,
+    chunks,
+    from_binaries,
+    offsets,
+    ranges,
+    runs,
+    scramble,
+    span_hashes,
+)
 from heatledger.llm.columns import as_decisions, keyed_rows, row_key
 from heatledger.sources.scratch import materialize, scratch_scope
 
@@ -148,14 +158,13 @@ def _pack(words: Words, coded: pa.Array, starts: np.ndarray, lengths: np.ndarray
     ids, bounds = words.ids[ranges(starts, lengths)], offsets(lengths)
     codes = pc.index_in(words.spellings, coded).fill_null(_SPELLED_OUT).to_numpy().astype("<u2")[ids]
     is_rare = codes == _SPELLED_OUT
-    buffers = [None, pa.py_buffer((2 * bounds).astype(np.int32)), pa.py_buffer(codes)]
     rare = pa.ListArray.from_arrays(offsets(is_rare)[bounds].astype(np.int32), words.spellings.take(ids[is_rare]))
-    return pa.Array.from_buffers(pa.binary(), len(starts), buffers), pc.binary_join(rare, " ")
+    return as_binaries(codes, bounds), pc.binary_join(rare, " ")
 
 
 def _unpack(kmers: pa.Table) -> np.ndarray:
     """The words of packed super-k-mers, end to end, as numbers that are equal exactly where the words are."""
-    ids = np.frombuffer(b"".join(kmers["codes"].to_numpy()), "<u2").astype(np.uint32)
+    ids = from_binaries(kmers["codes"], "<u2").astype(np.uint32)
     ids[ids == _SPELLED_OUT] = _SPELLED_OUT + Words.split(kmers["spelled"]).ids
     return ids
 

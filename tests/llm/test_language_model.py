@@ -6,13 +6,15 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from heatledger.llm.arrays import scramble
-from heatledger.llm.exchange import pack, unpack
+from heatledger.llm.exchange import Bucket, ask, pack, read_answers, unpack
 from heatledger.llm.language_model import PitmanYor, score_documents
 from heatledger.llm.queries import language_model_scores
 from heatledger.llm.seating import draw_gamma, draw_tables, log_stirling_numbers
@@ -20,6 +22,7 @@ from tests.llm.corpora import ascii_lower, documents, generated, numbered, odd_r
 from tests.support import assert_same_rows, by_key
 
 DICE = scramble(np.arange(50_000))
+KEYS, COUNTS = [0, 1, 2**61, 2**62, 2**63 - 1], [0, 1, 254, 255, 65_534, 65_535, 2**45]
 SHORT_CHAIN = {"burn_in": 0, "samples": 1}
 
 
@@ -28,6 +31,24 @@ def test_packing_is_a_round_trip(lists):
     assert [array.tolist() for array in unpack(pack(*(np.array(values, np.int64) for values in lists)))] == lists
 
 
+@given(
+    st.lists(st.dictionaries(st.sampled_from(KEYS), st.sampled_from(COUNTS), min_size=1), min_size=1, max_size=4),
+    st.sampled_from([1, 3, 10**9]),
+)
+@settings(deadline=None)
+def test_every_block_learns_the_totals_and_one_answers_for_each_key(blocks, n_buckets):
+    sent = [ask(name, n_buckets, *np.array(sorted(block.items())).T.copy()) for name, block in enumerate(blocks)]
+    sent = pa.concat_tables(sent)
+    buckets = [Bucket(sent.filter(pc.field("bucket") == name)) for name in sent["bucket"].unique()]
+    answers = pa.concat_tables(bucket.answer(bucket.totals[0][bucket.places], bucket.elect()) for bucket in buckets)
+    elected = []
+    for name, block in enumerate(blocks):
+        totals, is_elected = read_answers(answers.filter(pc.field("block") == name), len(block))
+        assert totals.tolist() == [sum(each.get(key, 0) for each in blocks) for key in sorted(block)]
+        elected += [key for key, flag in zip(sorted(block), is_elected) if flag]
+    assert sorted(elected) == sorted(set().union(*blocks))
+
+
 @pytest.mark.parametrize("shape", [0.3, 1.0, 40.0])
 def test_gamma_draws_have_their_moments(shape):
     draws = draw_gamma(np.full(len(DICE), shape), DICE)
