@@ -17,6 +17,7 @@ from heatledger.functions.typed_text import VALUE_TYPES
 from heatledger.operators.parameters import ParameterError
 from heatledger.plans.folders.contents import image_data_uris, query_parameter_bindings, report_package_check
 from heatledger.plans.folders.run import ReportFolderError, folder_run, run_report_folder
+from heatledger.session import setting
 from heatledger.sources.report_metadata import parse_metadata
 from heatledger.standing import PLANT_NAME, report_package_run
 from tests.support import assert_same_rows, by_key, database, frame, write_tables
@@ -241,6 +242,7 @@ def test_the_standing_folders_give_what_duckdb_gives(spark, small):
 def test_images_survive_embedding_from_the_table_and_from_a_directory(spark, tmp_path):
     images = {"a/long.PNG": bytes(range(256)) * 9, "a/схема #1 100%+.jpeg": b"\xff", "b/c/empty.svg": b""}
     images |= {"a/_logo.png": b"_", "a/.b.png": b".", "_c/d.gif": b"d", "top.bmp": b"t"}
+    images |= {f"many/{number}.gif": bytes([number]) for number in range(200)}
     files = {**images, "a/png": b"x", "a/old.png.bak": b"x"}
     directory = tmp_path / "on disk"
     for path, content in files.items():
@@ -248,7 +250,8 @@ def test_images_survive_embedding_from_the_table_and_from_a_directory(spark, tmp
         (directory / path).write_bytes(content)
     source = write_tables(tmp_path, report_file=[{"path": path, "content": body} for path, body in files.items()])
     rows = by_key(image_data_uris(spark, source), "path")
-    assert by_key(image_data_uris(spark, source, directory=str(directory)), "path") == rows
+    with setting(spark, "spark.sql.shuffle.partitions", 2):
+        assert by_key(image_data_uris(spark, source, directory=str(directory)), "path") == rows
     decoded = {path: base64.b64decode(row["data_uri"].split(",")[1], validate=True) for path, row in rows.items()}
     assert decoded == images
     assert rows["b/c/empty.svg"]["data_uri"] == "data:image/svg+xml;base64,"
