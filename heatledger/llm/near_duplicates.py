@@ -4,52 +4,28 @@
 2. ``chosen_path`` connects the sets that may be similar into *neighbourhoods*.
 3. Only the texts in a neighbourhood are fetched, once each, and its links are confirmed on their full sets.
 
-A neighbourhood that is too large for a task is first contracted in random blocks. Then only the sets outside its
-largest group are compared with the others, block by block. No link is lost, no list of pairs is ever written, and a
-crowd of near copies costs in proportion to its size. Shingles are known by 64-bit hashes.
+Neighbourhoods that are too large for a task are left to ``crowds``. No list of pairs is ever written.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatledger.llm.arrays import Words, chunks, offsets, ranges, runs, span_hashes
-from heatledger.llm.chosen_path import Forest, suspect_edges
+from heatledger.llm.arrays import chunks, offsets
+from heatledger.llm.chosen_path import suspect_edges
 from heatledger.llm.columns import as_decisions, keyed_rows, one_per_key, row_key
-from heatledger.operators.components import connected_components, smallest_connected
+from heatledger.llm.crowds import link_crowds
+from heatledger.llm.shingles import Similarity, link_blocks, shingle_sets
+from heatledger.operators.components import connected_components
 from heatledger.operators.joins import as_lookup
 from heatledger.sources.scratch import intermediate_tables, materialize
 
-_CONTRACTION_ROUNDS = 3
 _SKETCH_CHUNK_BYTES = 512 << 10
-_SHINGLES_AT_ONCE = 4096
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Documents are linked if their sets share at least ``percent`` of their union.
-
-    ``recall`` is the planned chance to find a link right at that limit. A block that is compared in full has about
-    ``block_sets`` sets, or fewer if they have more than ``block_shingles`` shingles. For ``task_size`` see ``Forest``.
-    """
-
-    percent: int = 75
-    shingle_words: int = 5
-    recall: float = 0.9999
-    seed: int = 0
-    block_sets: int = 256
-    block_shingles: int = 500_000
-    task_size: int = 1000
-
-    def forest(self) -> Forest:
-        return Forest(self.percent / 100, self.recall, task_size=self.task_size, seed=self.seed)
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -93,88 +69,20 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _confirm(suspects: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``group`` of each ``set_id`` that has a true link."""
-    load = F.greatest(F.lit(1 / similarity.block_sets), F.col("n_shingles") / similarity.block_shingles)
-    suspects = suspects.withColumn("load", F.least(load, F.lit(0.5)))
+    suspects = suspects.withColumn("load", similarity.load())
     crowds = suspects.groupBy("neighbourhood").agg(F.ceil(F.sum("load")).alias("n_blocks"))
     crowds = materialize(crowds.where("n_blocks > 1"))
     fetched = materialize(texts.join(as_decisions(suspects), "key").drop("key").dropDuplicates(["set_id"]))
-    groups = _link_blocks(fetched.join(crowds, "neighbourhood", "anti"), F.lit(0), similarity)
+    groups = link_blocks(fetched.join(crowds, "neighbourhood", "anti"), F.col("neighbourhood"), similarity)
     if crowds.isEmpty():
         return groups
-    return groups.union(_confirm_crowds(fetched.join(crowds, "neighbourhood"), similarity))
-
-
-def _confirm_crowds(crowded: DataFrame, similarity: Similarity) -> DataFrame:
-    dealt = crowded.withColumn("round", F.explode(F.lit(list(range(_CONTRACTION_ROUNDS)))))
-    random_block = F.array("round", F.pmod(F.xxhash64("set_id", "round"), "n_blocks"))
-    contracted = connected_components(_link_blocks(dealt, random_block, similarity)).toDF("set_id", "group")
-    members = materialize(crowded.join(contracted, "set_id", "left").withColumn("group", F.coalesce("group", "set_id")))
-
-    loads = members.groupBy("neighbourhood", "group").agg(F.sum("load").alias("load"))
-    plans = loads.groupBy("neighbourhood").agg(
-        F.max(F.struct("load", "group"))["group"].alias("core"),
-        F.ceil(F.max("load")).alias("n_inner"),
-        F.ceil(F.sum("load") - F.max("load")).alias("n_outer"),
-    )
-    planned = members.join(materialize(plans.where("n_outer > 0")), "neighbourhood")
-
-    # The outer blocks come first. Each meets every block, while the blocks of the core need not meet each other.
-    in_core, n_outer, lot = F.col("group") == F.col("core"), F.col("n_outer"), F.xxhash64("set_id")
-    own = F.when(in_core, n_outer + F.pmod(lot, "n_inner")).otherwise(F.pmod(lot, n_outer))
-    n_met = F.when(in_core, n_outer).otherwise(n_outer + F.col("n_inner"))
-    meetings = planned.withColumn("other", F.explode(F.sequence(F.lit(0), n_met - 1)))
-    further = _link_blocks(meetings, F.sort_array(F.array(own, "other")), similarity)
-    return connected_components(contracted.union(further)).toDF("set_id", "group")
-
-
-def _link_blocks(rows: DataFrame, block: Column, similarity: Similarity) -> DataFrame:
-    """Compare the sets in each block of a neighbourhood, and name each linked one's ``group`` within the block."""
-
-    def link(sets: pa.Table) -> pa.Table:
-        sets = sets.sort_by("set_id")
-        shingles, sizes = _shingle_sets(sets["text"], similarity.shingle_words)
-        shared = _intersections(shingles, sizes)
-        is_link = 100 * shared >= similarity.percent * (sizes[:, None] + sizes - shared)
-        groups = smallest_connected(*np.nonzero(np.triu(is_link, 1)), np.arange(len(sizes)))
-        is_linked, set_ids = np.bincount(groups)[groups] > 1, sets["set_id"].to_numpy()
-        return pa.table({"set_id": set_ids[is_linked], "group": set_ids[groups[is_linked]]})
-
-    blocks = rows.select("neighbourhood", block.alias("block"), "set_id", "text").groupBy("neighbourhood", "block")
-    return blocks.applyInArrow(link, "set_id bigint, group bigint")
-
-
-def _intersections(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The size of the intersection of every two different sets, as a product of incidence matrices."""
-    order = np.argsort(shingles)
-    _, holders = runs(shingles[order])
-    owners = np.repeat(np.arange(len(sizes)), sizes)[order][np.repeat(holders > 1, holders)]
-    holders = holders[holders > 1]
-    portions, columns = np.divmod(np.repeat(np.arange(len(holders)), holders), _SHINGLES_AT_ONCE)
-    shared = np.zeros((len(sizes), len(sizes)), np.int64)
-    for start, length in zip(*runs(portions)):
-        incidence = np.zeros((len(sizes), columns[start + length - 1] + 1), np.float32)
-        incidence[owners[start : start + length], columns[start : start + length]] = 1
-        shared += (incidence @ incidence.T).astype(np.int64)
-    return shared
-
-
-def _shingle_sets(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct shingle hashes of each text, end to end, and how many each text has."""
-    words = Words.split(pc.ascii_lower(texts))
-    counts = np.maximum(words.counts - width + 1, np.minimum(words.counts, 1))
-    widths = np.repeat(np.minimum(words.counts, width), counts)
-    hashes = span_hashes(words.hashes(), ranges(offsets(words.counts)[:-1], counts), widths)
-    for own in np.split(hashes, offsets(counts)[1:-1]):
-        own.sort()
-    owners = np.repeat(np.arange(len(counts)), counts)
-    distinct, _ = runs(owners, hashes)
-    return hashes[distinct], np.bincount(owners[distinct], minlength=len(counts))
+    return groups.union(link_crowds(fetched.join(crowds, "neighbourhood"), similarity))
 
 
 def _sketch_texts(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     forest = similarity.forest()
     for chunk in chunks(batches, "text", _SKETCH_CHUNK_BYTES):
-        shingles, sizes = _shingle_sets(chunk["text"], similarity.shingle_words)
+        shingles, sizes = shingle_sets(chunk["text"], similarity.shingle_words)
         bounds = offsets(sizes)
         roots, sketches = forest.sketch(shingles, bounds[:-1][sizes > 0])
         places = pa.array(np.cumsum(sizes > 0) - 1, mask=sizes == 0)

@@ -5,10 +5,13 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from heatledger.llm import crowds
 from heatledger.llm.chosen_path import Forest, suspect_edges
-from heatledger.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
+from heatledger.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from heatledger.llm.queries import near_duplicates
+from heatledger.llm.shingles import Similarity, link_blocks
 from tests.llm.corpora import ascii_lower, documents, generated, numbered, odd_rows, plain_words, prose, tuples
 from tests.support import assert_same_rows, frame
 
@@ -59,6 +62,36 @@ def test_a_crowd_too_large_for_any_task_loses_no_link(spark):
     assert_same_rows(tuples(groups), brute_force(rows))
 
 
+def as_crowd(spark, texts: list[str], similarity: Similarity, n_blocks: int):
+    sizes = [size for text in texts for _, size, _ in brute_force(numbered([text]))]
+    sets = frame(spark, zip(range(len(texts)), texts, sizes), "set_id bigint, text string, n_shingles bigint")
+    shared = {"neighbourhood": F.lit(0).cast("long"), "n_blocks": F.lit(n_blocks), "load": similarity.load()}
+    return sets.withColumns(shared)
+
+
+def test_meetings_alone_find_every_link_among_sets_of_many_sizes(spark):
+    chance, words, similarity = random.Random(1), prose("source", 200).split(), Similarity(block_sets=6)
+    cuts = [(chance.randrange(120), chance.randrange(8, 80)) for _ in range(250)]
+    texts = [edited(" ".join(words[at : at + length]), length % 3, at % 2) for at, length in cuts]
+    # So many blocks that no two sets share one leave nothing to the contraction.
+    groups = dict(tuples(crowds.link_crowds(as_crowd(spark, texts, similarity, 10**12), similarity)))
+    assert [groups.get(place, place) for place in range(250)] == [first for *_, first in brute_force(numbered(texts))]
+
+
+def test_copies_just_below_the_limit_are_not_compared_with_the_whole_crowd(spark, monkeypatch):
+    compared = []
+
+    def count_and_link(rows, *arguments):
+        compared.append(rows.count())
+        return link_blocks(rows, *arguments)
+
+    monkeypatch.setattr(crowds, "link_blocks", count_and_link)
+    original, similarity = prose("crowd", 150), Similarity(block_sets=50)
+    texts = [edited(original, 1 + number % 8, number) for number in range(2000)]
+    crowds.link_crowds(as_crowd(spark, texts, similarity, 40), similarity)
+    assert sum(compared) < 6 * len(texts)
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose("text", 100)
     rows = numbered([edited(text, 1, 1), text, text, prose("other", 100), None, None], 1)
