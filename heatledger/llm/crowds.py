@@ -55,7 +55,7 @@ def _early_shingles(members: DataFrame, similarity: Similarity) -> DataFrame:
     unsettled = members.groupBy("neighbourhood").agg(_has_several_groups().alias("is_open")).where("is_open")
     sampled = members.where(_random_block(F.lit(-1)) == 0).select("neighbourhood", "text").groupBy("neighbourhood")
     common = sampled.applyInArrow(find_common, "neighbourhood bigint, common binary")
-    listed = members.join(materialize(unsettled.join(common, "neighbourhood", "left")), "neighbourhood")
+    listed = members.join(as_lookup(unsettled.join(common, "neighbourhood", "left")), "neighbourhood")
     sets = "neighbourhood bigint, set_id bigint, group bigint, n_shingles bigint, load double"
     listed = listed.select("neighbourhood", "set_id", "group", "n_shingles", "load", "text", "common")
     return materialize(listed.mapInArrow(partial(_list_early, similarity), f"{sets}, shingle bigint, reach bigint"))
@@ -100,10 +100,12 @@ def _hold_meetings(meetings: DataFrame, texts: DataFrame, similarity: Similarity
         F.ceil(F.max("load")).alias("n_inner"),
         F.ceil(F.sum("load") - F.max("load")).alias("n_outer"),
     )
-    planned = meetings.join(materialize(plans), "meeting").join(texts, "set_id")
+    planned = meetings.join(as_lookup(plans), "meeting").join(texts, "set_id")
 
     in_core, n_outer, lot = F.col("group") == F.col("core"), F.col("n_outer"), F.xxhash64("set_id")
     own = F.when(in_core, n_outer + F.pmod(lot, "n_inner")).otherwise(F.pmod(lot, n_outer))
     n_met = F.when(in_core, n_outer).otherwise(n_outer + F.col("n_inner"))
     visits = planned.withColumn("other", F.explode(F.sequence(F.lit(0), n_met - 1))).where(own != F.col("other"))
-    return link_blocks(visits, F.struct("meeting", F.sort_array(F.array(own, "other"))), similarity)
+    visits = visits.withColumn("pairing", F.struct("meeting", F.sort_array(F.array(own, "other"))))
+    # Ranges are cut by rows, so a few full blocks among many tiny ones do not fall to the same task.
+    return link_blocks(visits.repartitionByRange("pairing"), F.col("pairing"), similarity)

@@ -27,7 +27,7 @@ class Similarity:
     shingle_words: int = 5
     recall: float = Forest.recall
     seed: int = 0
-    block_sets: int = 256
+    block_sets: int = 128
     block_shingles: int = 500_000
     task_size: int = Forest.task_size
 
