@@ -203,6 +203,8 @@ def _bigram_keys(words: np.ndarray, contexts: np.ndarray, dishes: np.ndarray) ->
 def _tokenise(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, "text", block_bytes):
         split = Words.split(pc.ascii_lower(chunk["text"]))
+        # Arrow would keep these buffers while the same worker goes on to need as much again in NumPy.
+        pa.default_memory_pool().release_unused()
         keys = np.append((split.spelling_hashes() >> 1).view(np.int64), _BOUNDARY)
         words, places = np.unique(keys, return_inverse=True)
         tokens = np.insert(places[split.ids], np.cumsum(split.counts), _BOUNDARY)
@@ -212,11 +214,13 @@ def _tokenise(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[p
 
 
 def _ask_bigram_counts(batches: Iterator[pa.RecordBatch], n_buckets: int) -> Iterator[pa.RecordBatch]:
+    def count(texts: bytes) -> tuple[np.ndarray, np.ndarray]:
+        block = _Block(texts)
+        return block.bigram_keys, np.bincount(block.bigram_of_token, block.in_training)
+
     for batch in batches:
         for name, texts in zip(batch["block"], batch["texts"]):
-            block = _Block(texts.as_py())
-            counts = np.bincount(block.bigram_of_token, block.in_training)
-            yield from ask(name.as_py(), n_buckets, block.bigram_keys, counts).to_batches()
+            yield from ask(name.as_py(), n_buckets, *count(texts.as_py())).to_batches()
 
 
 def _count_bigrams(messages: pa.Table) -> pa.Table:
