@@ -42,14 +42,17 @@ def thermal_protocol_docx(spark: SparkSession, source: str) -> DataFrame:
 
 
 def inspection_summary(spark: SparkSession, source: str) -> DataFrame:
+    """The control points and stickers checked in the period, by facility and folder."""
     return queries.inspection_summary(spark, source, **PERIOD)
 
 
 def inspection_dates(spark: SparkSession, source: str) -> DataFrame:
+    """The days on which the plant was inspected in the period."""
     return queries.inspection_dates(spark, source, **PERIOD)
 
 
 def protocol_report_run(spark: SparkSession, source: str) -> DataFrame:
+    """The whole protocol from its form: three stored results and the title page."""
     return run.protocol_report_run(spark, source, parameters=FORM)
 
 
@@ -60,40 +63,50 @@ def report_package_run(spark: SparkSession, source: str) -> DataFrame:
 
 
 def report_folder_contexts(spark: SparkSession, source: str) -> DataFrame:
+    """The template context of every site's report folder, or why it has none."""
     return contexts.report_folder_contexts(spark, source, parameters=FOLDER_PARAMETERS)
 
 
 def repair_backlog(spark: SparkSession, source: str) -> DataFrame:
+    """The defects that awaited repair at each plant in each planning month."""
     return history.repair_backlog(spark, source, **PLANNING_MONTHS)
 
 
 def equipment_current_state(spark: SparkSession, source: str) -> DataFrame:
+    """Each piece's last inspection, and whether the next is overdue on the planning day."""
     return condition.equipment_current_state(spark, source, today=PLANNING_DAY)
 
 
 def graded_store_refresh(spark: SparkSession, source: str) -> DataFrame:
+    """The stored findings of the history, refreshed with everything that arrived since."""
     return graded_store.graded_store_refresh(spark, source, first_load_until=HISTORY_END)
 
 
 def protocol_revisions(spark: SparkSession, source: str) -> DataFrame:
+    """The revisions of all protocols as of each turn of the year and as of now."""
     return revisions.protocol_revisions(spark, source, cutoffs=REVISION_CUTOFFS)
 
 
 def attention_model(spark: SparkSession, source: str) -> DataFrame:
+    """How likely each newer measurement needs attention, as learned from the inspectors' judgements."""
     return steps.attention_model(spark, source, history_end=HISTORY_END)
 
 
 def similar_unit_model(spark: SparkSession, source: str) -> DataFrame:
+    """The estimated temperature of a like unit for newer measurements."""
     return steps.similar_unit_model(spark, source, history_end=HISTORY_END)
 
 
 def fallback_regrades(spark: SparkSession, source: str) -> DataFrame:
+    """The newer steps whose grade would differ with that estimate."""
     return steps.fallback_regrades(spark, source, history_end=HISTORY_END)
 
 
 def escalation_model(spark: SparkSession, source: str) -> DataFrame:
+    """The risk that a developing defect is severe at its next inspection."""
     return escalation.escalation_model(spark, source, history_end=HISTORY_END)
 
 
 def defect_type_model(spark: SparkSession, source: str) -> DataFrame:
+    """A defect type for newer and untyped steps, from the name of their unit."""
     return defect_types.defect_type_model(spark, source, history_end=HISTORY_END)
