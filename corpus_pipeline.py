@@ -1,9 +1,8 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
 Each stage takes the session, all the documents that the stage before it kept, and the folder of the input tables.
-All stages hand on the columns that they are given, and the last adds ``shard`` and ``slot``. Rows without text go
-in the first stage and repeated rows in the second; other nulls, long texts and further columns pass through, and an
-empty table stays empty.
+All stages hand on the columns that they are given, whatever their names, and the last adds ``shard`` and ``slot``.
+All read texts of any length whole, accept a null in any column, and leave an empty table empty.
 """
 
 import argparse
@@ -22,27 +21,42 @@ from heatledger.sources.scratch import intermediate_tables
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that break a quality rule or come from a source that mostly does."""
+    """Drop documents that break a quality rule or come from a source that mostly does.
+
+    A null or empty text is too short. A row without a source is judged alone, and repeated rows share a verdict.
+    """
     return drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies."""
+    """Keep one document of each group of exact and near copies: that with the smallest id.
+
+    Of repeated rows one stays. Documents without words are no copies of each other.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
+    """Drop documents that hold a passage of a benchmark item.
+
+    Documents without words stay, and repeated rows stay or go together.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the sample that has the target shares of sources, languages and topics."""
+    """Draw the sample that has the target shares of sources, languages and topics.
+
+    A null source or language is a level of its own. Documents without words go, and repeated rows share one draw.
+    """
     return mix(docs, training_mixture())
 
 
 def cut_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Deal the documents into shards that each have the mixture of the whole."""
+    """Deal the documents into shards that each have the mixture of the whole.
+
+    Every row gets its own slot, also a repeated one or one without text. A null source is a source of its own.
+    """
     return in_reading_order(assign_shards(docs, N_SHARDS))
 
 
