@@ -51,7 +51,7 @@ class Margin:
         if self.weights is None:
             return F.pow(tokens, self.exponent)
         named = {name: float(weight) for name, weight in self.weights.items() if name is not None}
-        table = F.map_from_arrays(F.lit(list(named)), F.lit(list(named.values()))).cast("map<string, double>")
+        table = F.map_from_arrays(F.lit(list(named)).cast("array<string>"), F.lit(list(named.values())))
         of_null = F.when(level.isNull(), float(self.weights.get(None, 0)))
         return F.coalesce(of_null, F.try_element_at(table, level), F.lit(0.0))
 

@@ -4,6 +4,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from heatledger.llm.arrays import scramble
 from heatledger.llm.exchange import Bucket, ask, pack, read_answers, unpack
-from heatledger.llm.language_model import PitmanYor, score_documents
+from heatledger.llm.language_model import PitmanYor, _Bigrams, _Seating, _Sweep, _Totals, score_documents
 from heatledger.llm.queries import language_model_scores
 from heatledger.llm.seating import draw_gamma, draw_tables, log_stirling_numbers
 from tests.llm.corpora import ascii_lower, documents, generated, numbered, odd_rows, plain_words, tuples, write_corpus
@@ -82,6 +83,40 @@ def test_many_customers_take_about_the_exact_number_of_tables(customers, weight)
     assert 1 <= tables.min() and tables.max() <= customers
 
 
+def test_the_chain_visits_seatings_as_the_exact_posterior_does():
+    model, words = PitmanYor(discount=0.5, strength=1, parent_strength=20), np.arange(2)
+    bigrams = _Bigrams(np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1]), np.array([2, 4, 4, 6]))
+
+    def restaurant(customers, tables, discount: float, strength: float) -> float:
+        opened = math.prod(strength + discount * table for table in range(sum(tables)))
+        arrived = math.prod(strength + customer for customer in range(sum(customers)))
+        return opened / arrived * math.exp(log_stirling_numbers(10, discount)[customers, tables].sum())
+
+    def per_word(places: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return np.bincount(places, counts).astype(int)
+
+    def choices(customers: np.ndarray) -> np.ndarray:
+        return np.array(list(product(*(range(1, count + 1) for count in customers))))
+
+    def odds(tables: np.ndarray) -> float:
+        sent_up = per_word(bigrams.dishes, tables)
+        parent = sum(restaurant(sent_up, own, model.parent_discount, 20) / 3 ** sum(own) for own in choices(sent_up))
+        by_context = zip(bigrams.customers.reshape(2, 2), tables.reshape(2, 2))
+        return parent * math.prod(restaurant(*own, 0.5, 1) for own in by_context)
+
+    visited, tables, parent_tables = [], np.ones(4), np.ones(2)
+    for number in range(5000):
+        own = (per_word(bigrams.contexts, counts) for counts in (bigrams.customers, tables))
+        seating = _Seating(*own, per_word(bigrams.dishes, tables), parent_tables)
+        shares = _Sweep(model, number).shares(words, seating, words).sum()
+        sweep = _Sweep(model, number, _Totals(2, 16, tables.sum(), parent_tables.sum(), shares))
+        tables = sweep.reseat_bigrams(words, seating, bigrams)
+        parent_tables = sweep.reseat_parent(words, per_word(bigrams.dishes, tables))
+        visited.append(tables)
+    seatings = choices(bigrams.customers)
+    assert np.mean(visited, axis=0) == pytest.approx(np.average(seatings, 0, list(map(odds, seatings))), abs=0.08)
+
+
 def test_counts_and_the_baseline_equal_brute_force(spread, small, tmp_path):
     rows = generated(small) + odd_rows()
     held_out = [row["doc_id"] is None or zlib.crc32(str(row["doc_id"]).encode()) % 10 == 0 for row in rows]

@@ -1,12 +1,14 @@
 """The pipeline's stages take effect one after the other, and every job copes with an empty table."""
 
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
 from heatledger.cli import find_jobs
 from heatledger.llm import queries
 from heatledger.sources.scratch import materialize
-from tests.llm.corpora import numbered, odd_rows, prose, tuples, write_corpus
+from tests.llm.corpora import numbered, odd_rows, plain_words, prose, tuples, write_corpus
 from tests.support import assert_same_rows
 
 
@@ -38,6 +40,18 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path, monkeypatch):
     assert_same_rows(tuples(spark.read.parquet(str(tmp_path / "shards")), *docs.columns), tuples(docs))
 
 
+def test_each_stage_alone_has_a_result_for_odd_rows(spark, tmp_path):
+    folder = write_corpus(tmp_path, odd_rows(), [(1, prose("repeated", 10))])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    rows = Counter(tuples(docs))
+    kept = {name: Counter(tuples(stage(spark, docs, folder), *docs.columns)) for name, stage in corpus_pipeline.STAGES}
+    assert kept["quality_rules"] == {row: copies for row, copies in rows.items() if len(plain_words(row[1])) >= 20}
+    assert kept["near_dedup"] == dict.fromkeys(rows, 1)
+    assert kept["decontamination"] == {row: 1 for row, copies in rows.items() if copies == 1}
+    assert kept["mixing"] and all(plain_words(row[1]) and rows[row] == copies for row, copies in kept["mixing"].items())
+    assert kept["sharding"] == rows
+
+
 def test_each_operator_is_a_subcommand():
     jobs = find_jobs(["heatledger.llm"])
     assert len(jobs) == 10 and jobs["near_duplicates"] is queries.near_duplicates
