@@ -7,6 +7,9 @@ repeated to reach the recall.
 
 Only connections matter here, because each connected group is afterwards compared in full. So a node whose sets are
 already connected is finished, and a group of n copies yields n - 1 edges.
+
+Every branching may part a similar pair, so no tree grows deeper than its recall is planned for. At that depth a node
+is compared exhaustively if it fits a task. A larger one is connected whole, which leaves it to the exact comparison.
 """
 
 import math
@@ -24,10 +27,7 @@ from heatledger.operators.components import smallest_connected
 from heatledger.sources.scratch import materialize
 
 SKETCH_TOKENS = 128
-# Levels of a tree that may be grown across the cluster, and further levels within a task.
-_CLUSTER_LEVELS = 3
-_TASK_LEVELS = 24
-# The recall is planned for pairs that are found only this many levels below a root; most are found at once.
+# The levels below a root for which the recall is planned; most pairs are found at once.
 _PLANNED_LEVELS = 2
 
 
@@ -36,7 +36,7 @@ class Forest:
     """Trees that find a pair of the Jaccard similarity ``threshold`` with the probability ``recall``.
 
     Nodes are compared exhaustively once at most ``leaf_size`` of their sets lie outside their largest connected
-    group. No task is given a node of much more than ``task_size`` sets.
+    group, or at the last level. No task is given a node of more than ``task_size`` sets. The recall depends on neither.
     """
 
     threshold: float
@@ -88,20 +88,19 @@ def suspect_edges(sets: DataFrame, forest: Forest) -> DataFrame:
     sketches = sets.select("set_id", "sketch")
     frontier = sets.select(F.explode("roots").alias("node"), "set_id")
     settled = []
-    for level in range(1, _CLUSTER_LEVELS + 1):
-        sizes = materialize(frontier.groupBy("node").agg(F.count("*").alias("size")).where("size > 1"))
-        fits = F.col("size") <= forest.task_size
-        if level == _CLUSTER_LEVELS or sizes.where(~fits).isEmpty():
-            # What is too large even now is a crowd of near copies. Each tree deals it into other parts, which overlap.
-            part = F.pmod(F.xxhash64("node", "set_id"), F.ceil(F.col("size") / forest.task_size))
-            settled.append(frontier.join(sizes, "node").select(F.xxhash64("node", part).alias("node"), "set_id"))
+    for level in range(_PLANNED_LEVELS + 1):
+        sizes = frontier.groupBy("node").agg(F.count("*").alias("size"), F.min("set_id").alias("smallest"))
+        sizes, fits = materialize(sizes.where("size > 1")), F.col("size") <= forest.task_size
+        settled.append(frontier.join(sizes.where(fits), "node", "semi").withColumn("level", F.lit(level)))
+        oversized = frontier.join(sizes.where(~fits), "node")
+        if level == _PLANNED_LEVELS or sizes.where(~fits).isEmpty():
             break
-        settled.append(frontier.join(sizes.where(fits), "node", "semi"))
-        crowded = frontier.join(sizes.where(~fits), "node", "semi").join(sketches, "set_id")
+        crowded = oversized.select("node", "set_id").join(sketches, "set_id")
         children = crowded.mapInArrow(partial(_branch_batches, forest=forest), "node bigint, set_id bigint")
         frontier = materialize(children)
     nodes = reduce(DataFrame.union, settled).join(sketches, "set_id").repartition("node").sortWithinPartitions("node")
-    return nodes.mapInArrow(partial(_search_nodes, forest=forest), "a bigint, b bigint")
+    edges = nodes.mapInArrow(partial(_search_nodes, forest=forest), "a bigint, b bigint")
+    return edges.union(oversized.select("set_id", "smallest"))
 
 
 def _sketch_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -128,14 +127,17 @@ def _search_nodes(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator
 
 def _grow_subtrees(rows: pa.Table, forest: Forest) -> pa.RecordBatch:
     """Recurse below many nodes at once, level by level, and return edges that span the connected suspects."""
-    set_ids, example, members = np.unique(rows["set_id"].to_numpy(), return_index=True, return_inverse=True)
-    sketches, nodes = _sketch_matrix(rows["sketch"].take(example)), rows["node"].to_numpy()
+    set_ids, example, given_members = np.unique(rows["set_id"].to_numpy(), return_index=True, return_inverse=True)
+    sketches, given_nodes = _sketch_matrix(rows["sketch"].take(example)), rows["node"].to_numpy()
     groups, min_agreement = np.arange(len(set_ids)), forest.min_agreement()
-    for level in range(_TASK_LEVELS + 1):
+    nodes, members = given_nodes[:0], given_members[:0]
+    for level in range(_PLANNED_LEVELS + 1):
+        enters = rows["level"].to_numpy() == level
+        nodes, members = np.append(nodes, given_nodes[enters]), np.append(members, given_members[enters])
         if not len(nodes):
-            break
+            continue
         nodes, members, n_partners, n_outside = _line_up(nodes, members, groups[members])
-        is_leaf = (n_outside <= forest.leaf_size) | (level == _TASK_LEVELS)
+        is_leaf = (n_outside <= forest.leaf_size) | (level == _PLANNED_LEVELS)
         for left, right in _pairs(np.where(is_leaf, n_partners, 0)):
             left, right = members[left], members[right]
             apart = groups[left] != groups[right]

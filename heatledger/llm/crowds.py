@@ -11,7 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatledger.llm.arrays import chunks, offsets, ranges
@@ -32,6 +32,14 @@ def link_crowds(crowded: DataFrame, similarity: Similarity) -> DataFrame:
     contracted = connected_components(link_blocks(dealt, block, similarity)).toDF("set_id", "group")
     members = materialize(crowded.join(contracted, "set_id", "left").withColumn("group", F.coalesce("group", "set_id")))
     meetings = materialize(_call_meetings(_early_shingles(members, similarity)))
+    is_large = F.col("meeting.holders") == 0
+    if not meetings.where(is_large).isEmpty():
+        # A passage that only a small share of the crowd holds looks rare in one block, however many sets that share is.
+        undecided = meetings.where(is_large).select("set_id")
+        recalled = _call_meetings(_rarest_shingles(members.join(undecided, "set_id", "semi"), similarity))
+        # These cover all links among the undecided sets, so an earlier meeting is needed only if it has another set.
+        needed = meetings.join(undecided, "set_id", "anti").select("meeting")
+        meetings = materialize(meetings.where(~is_large).join(needed, "meeting", "semi").union(recalled).distinct())
     further = _hold_meetings(meetings, members.select("set_id", "text"), similarity)
     return connected_components(contracted.union(further)).toDF("set_id", "group")
 
@@ -75,6 +83,27 @@ def _list_early(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> It
         yield from early.append_column("reach", [reach]).to_batches()
 
 
+def _rarest_shingles(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Like ``_early_shingles``, but in the order of counted holders, for which every shingle is shuffled."""
+    listed = members.select("set_id", "text")
+    held = materialize(listed.mapInArrow(partial(_list_shingles, similarity), "set_id bigint, shingle bigint"))
+    shared = held.groupBy("shingle").agg(F.count("*").alias("n_holders")).where("n_holders > 1")
+    rare_first = Window.partitionBy("set_id").orderBy(F.asc_nulls_first("n_holders"), "shingle")
+    placed = held.join(as_lookup(shared), "shingle", "left").withColumn("place", F.row_number().over(rare_first) - 1)
+
+    sets, percent = members.select("neighbourhood", "set_id", "group", "n_shingles", "load"), similarity.percent
+    early = placed.join(sets, "set_id").where(f"place <= n_shingles * {100 - percent} div 100")
+    reach = F.expr(f"(n_shingles - place) * {100 + percent} div {percent} - n_shingles")
+    return materialize(early.select(*sets.columns, "shingle", reach.alias("reach")))
+
+
+def _list_shingles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches, "text", 1 << 20):
+        shingles, sizes = shingle_sets(chunk["text"], similarity.shingle_words)
+        owners = np.repeat(chunk["set_id"].to_numpy(), sizes)
+        yield pa.record_batch({"set_id": owners, "shingle": shingles.view(np.int64)})
+
+
 def _call_meetings(early: DataFrame) -> DataFrame:
     """Each ``meeting`` with its sets: one for each shingle whose holders fit a block, and one for all the others."""
     shingle = ["neighbourhood", "shingle"]

@@ -12,6 +12,7 @@ from heatledger.llm.chosen_path import Forest, suspect_edges
 from heatledger.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from heatledger.llm.queries import near_duplicates
 from heatledger.llm.shingles import Similarity, link_blocks
+from heatledger.operators.components import connected_components
 from tests.llm.corpora import ascii_lower, documents, generated, numbered, odd_rows, plain_words, prose, tuples
 from tests.support import assert_same_rows, frame
 
@@ -62,6 +63,15 @@ def test_a_crowd_too_large_for_any_task_loses_no_link(spark):
     assert_same_rows(tuples(groups), brute_force(rows))
 
 
+def test_pairs_are_found_among_many_unlinked_documents_that_share_their_passage(spark):
+    passages = [prose(("passage", number), 104) for number in range(6)]
+    pairs = [f"{passages[number // 2]} {prose(('short', number), 10)}" for number in range(12)]
+    unlinked = [f"{passages[number % 6]} {prose(number, 100)}" for number in range(6000)]
+    groups = near_duplicate_groups(documents(spark, numbered(pairs + unlinked)), Similarity(task_size=4))
+    expected = [(number, number - number % 2 if number < 12 else number) for number in range(6012)]
+    assert_same_rows(tuples(groups, "doc_id", "component_id"), expected)
+
+
 def as_crowd(spark, texts: list[str], similarity: Similarity, n_blocks: int):
     sizes = [size for text in texts for _, size, _ in brute_force(numbered([text]))]
     sets = frame(spark, zip(range(len(texts)), texts, sizes), "set_id bigint, text string, n_shingles bigint")
@@ -92,6 +102,20 @@ def test_copies_just_below_the_limit_are_not_compared_with_the_whole_crowd(spark
     assert sum(compared) < 6 * len(texts)
 
 
+def test_unlinked_holders_of_many_different_passages_do_not_meet(spark, monkeypatch):
+    compared = []
+
+    def count_and_link(rows, *arguments):
+        compared.append(rows.count())
+        return link_blocks(rows, *arguments)
+
+    monkeypatch.setattr(crowds, "link_blocks", count_and_link)
+    texts = [f"{prose(('passage', number % 10), 104)} {prose(number, 100)}" for number in range(1000)]
+    similarity = Similarity(block_sets=50)
+    assert crowds.link_crowds(as_crowd(spark, texts, similarity, 20), similarity).isEmpty()
+    assert compared[-1] == 0
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose("text", 100)
     rows = numbered([edited(text, 1, 1), text, text, prose("other", 100), None, None], 1)
@@ -111,3 +135,16 @@ def test_the_trees_reach_their_recall_at_the_limit(spark, recall):
     edges = set(tuples(suspect_edges(frame(spark, rows, "set_id bigint, roots array<bigint>, sketch binary"), forest)))
     assert all(one - other == n_pairs for one, other in edges)
     assert len(edges) >= recall * n_pairs
+
+
+def test_the_trees_reach_their_recall_where_other_sets_hold_the_overlap(spark):
+    forest, n_pairs, chance, rows = Forest(0.75, 0.99, leaf_size=1), 1000, np.random.default_rng(1), []
+    own_sizes = [10, 10] + [50] * 98
+    for _ in range(n_pairs):
+        overlap = chance.integers(0, 2**64, 60, np.uint64)
+        sets = [np.append(overlap, chance.integers(0, 2**64, size, np.uint64)) for size in own_sizes]
+        roots, sketches = forest.sketch(np.concatenate(sets), np.cumsum([0, *map(len, sets[:-1])]))
+        rows += zip(range(len(rows), len(rows) + len(sets)), roots.tolist(), map(bytes, sketches))
+    edges = suspect_edges(frame(spark, rows, "set_id bigint, roots array<bigint>, sketch binary"), forest)
+    groups = dict(tuples(connected_components(edges)))
+    assert sum(groups.get(first + 1) == first for first in range(0, len(rows), len(own_sizes))) >= 0.99 * n_pairs
