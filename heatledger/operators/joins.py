@@ -6,6 +6,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from heatledger.sources.scratch import materialize
+
 # Ids that lie further apart than about one row group are described by several ranges, but by no more than this.
 _IDS_PER_RANGE = 1_000_000
 _MOST_RANGES = 32
@@ -37,6 +39,16 @@ def referenced_by(table: DataFrame, rows: DataFrame, reference: str) -> DataFram
     return within_ids_of(table, rows.select(F.col(reference).alias("id")), "id")
 
 
+def dangling(rows: DataFrame, reference: str, table: DataFrame) -> DataFrame:
+    """The distinct non-null values of the column ``reference`` that are no ``id`` of a table.
+
+    They are stored, so Spark knows their size. While they are few it sends them to the rows, however large the table
+    is; otherwise a join with them is an ordinary shuffle.
+    """
+    named = rows.select(reference).dropna().distinct()
+    return materialize(named.join(table.select(F.col("id").alias(reference)), reference, "left_anti").hint("rebalance"))
+
+
 def as_lookup(aggregate: DataFrame) -> DataFrame:
     """An aggregate that is about to be joined, on its own key, to rows in which that key may be hot.
 

@@ -9,6 +9,7 @@ from heatledger.functions.common import first_match, total
 from heatledger.functions.grading import is_severe
 from heatledger.functions.labels import without_case_and_blanks
 from heatledger.operators.findings import findings, inspections, labelled_equipment
+from heatledger.operators.joins import dangling
 from heatledger.operators.requests import selectable_plants
 from heatledger.sources.tables import Tables
 
@@ -66,13 +67,16 @@ def protocol_row_losses(spark: SparkSession, source: str) -> DataFrame:
     """Count each plant's steps by the first reason that keeps them out of protocols, or out of one edition."""
     tables = Tables(spark, source)
     steps = tables["inspection_step"]
-    marks = {
+    unknown = dangling(steps, "defect_id", tables["equipment_defect"])
+    has_defect = F.when(F.isnotnull("defect_id") & F.isnull("is_unknown"), True)
+    steps = _mark(steps, unknown, "defect_id", "is_unknown").withColumn("has_defect", has_defect)
+    types = {
         "has_defect_type": ("defect_type", "defect_type_id"),
         "has_sticker_type": ("sticker_type", "sticker_type_id"),
-        "has_defect": ("equipment_defect", "defect_id"),
     }
-    for mark, (table, key) in marks.items():
+    for mark, (table, key) in types.items():
         steps = _mark(steps, tables[table].select(F.col("id").alias(key)), key, mark)
+    marks = ["has_defect", *types]
     counts = steps.groupBy("inspection_id", *marks).agg(F.count("*").alias("step_count"))
 
     places = _mark(inspections(tables), labelled_equipment(tables), "equipment_id", "has_equipment")
