@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from heatledger.functions import labels
 from heatledger.operators.grades import graded_steps
+from heatledger.operators.joins import dangling
 from heatledger.sources.tables import Tables
 
 
@@ -55,6 +56,15 @@ def registered(rows: DataFrame, tables: Tables) -> DataFrame:
     return rows.join(tables["equipment_defect"].select(F.col("id").alias("defect_id")), "defect_id")
 
 
+def registered_in_place(rows: DataFrame, tables: Tables) -> DataFrame:
+    """Like ``registered``, for many or wide rows that are cheap to read twice.
+
+    Only their distinct defect ids meet the register, so the rows of the catch-all defect need not gather in one task.
+    """
+    unknown = dangling(rows, "defect_id", tables["equipment_defect"])
+    return rows.where(F.isnotnull("defect_id")).join(unknown, "defect_id", "left_anti")
+
+
 def findings(tables: Tables) -> DataFrame:
     """All findings of the fleet. The visits come last, so that their long names are not shuffled twice."""
     return registered(graded_steps(tables), tables).join(visits(tables), "inspection_id")
