@@ -108,11 +108,12 @@ def _covered_visits(tables: Tables, scope: Scope, columns: list[str]) -> DataFra
 
 
 def _sweep_findings(tables: Tables, covered: DataFrame, columns: list[str], edition: Edition) -> DataFrame:
-    """For much of the history: finish all steps while their rows are narrow, and add the visits last."""
-    steps = registered(_with_stickers(graded_steps(tables), tables, columns, edition), tables)
+    """For much of the history: finish all steps while their rows are narrow, and add visits and names last."""
+    steps = graded_steps(tables, registered_in_place(steps_of(tables), tables))
     if _needs_galleries(columns):
         steps = steps.join(galleries(links(tables), tables), "step_id", "left")
-    return steps.join(covered, "inspection_id").where(is_printed())
+    printed = steps.join(covered, "inspection_id").where(is_printed())
+    return _with_stickers(_with_type_names(printed, tables), tables, columns, edition)
 
 
 def _look_up_findings(tables: Tables, covered: DataFrame, columns: list[str], edition: Edition) -> DataFrame:
