@@ -12,6 +12,9 @@ from heatledger.sources.scratch import materialize
 _IDS_PER_RANGE = 1_000_000
 _MOST_RANGES = 32
 
+# The most 64-bit words of a sieve, which bounds its broadcast at some tens of megabytes.
+_SIEVE_WORDS = 1 << 19
+
 
 def among_keys_of(wanted: DataFrame, key: str) -> Column:
     """A filter that a scan can apply, and that keeps every row whose ``key`` occurs among the stored rows ``wanted``.
@@ -49,6 +52,17 @@ def dangling(rows: DataFrame, reference: str, table: DataFrame) -> DataFrame:
     return materialize(named.join(table.select(F.col("id").alias(reference)), reference, "left_anti").hint("rebalance"))
 
 
+def sieved(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose 64-bit hash ``key`` occurs in ``wanted``, and some others. This goes before a join on that key.
+
+    Each wanted hash sets one bit in a table of bounded size. The fuller that is, the more other rows pass.
+    """
+    word = F.pmod(F.shiftright(key, 6), _SIEVE_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(key, 64).cast("int"))
+    sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(sieve), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0), "left_semi")
+
+
 def as_lookup(aggregate: DataFrame) -> DataFrame:
     """An aggregate that is about to be joined, on its own key, to rows in which that key may be hot.
 

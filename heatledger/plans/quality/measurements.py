@@ -7,7 +7,7 @@ from heatledger.functions.common import all_matches
 from heatledger.functions.grading import DEVELOPING, EMERGENCY, sticker_reading
 from heatledger.functions.times import seconds_between
 from heatledger.operators.grades import measured_steps, with_defect_type, with_grades
-from heatledger.operators.joins import as_lookup
+from heatledger.operators.joins import as_lookup, sieved
 from heatledger.sources.scratch import materialize, new_folder
 from heatledger.sources.tables import Tables
 
@@ -48,8 +48,8 @@ def duplicate_steps(spark: SparkSession, source: str) -> DataFrame:
     steps = Tables(spark, source)["inspection_step"].where(F.isnotnull("inspection_id"))
     values = [name for name in steps.columns if name not in ("id", "synced_at")]
     steps = steps.withColumn("fingerprint", F.xxhash64(*values))
-    repeated = steps.groupBy("fingerprint").count().where(F.col("count") > 1)
-    suspects = steps.join(as_lookup(repeated), "fingerprint", "left_semi")
+    repeated = materialize(steps.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count"))
+    suspects = sieved(steps, repeated, "fingerprint").join(repeated, "fingerprint", "left_semi")
     suspects = materialize(suspects.select("id", "synced_at", F.struct(*values).alias("content")))
     sets = suspects.groupBy("content").agg(
         F.min(F.struct("synced_at", "id")).alias("kept"), F.count("*").alias("copies")
