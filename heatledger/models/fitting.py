@@ -8,6 +8,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from heatledger.session import ROWS_PER_TASK, setting
 from heatledger.sources.scratch import materialize
 
 # A light penalty keeps the weights finite when a feature is constant or separates the labels.
@@ -27,7 +28,9 @@ def flag(condition: Column) -> Column:
 def fit_probability(rows: DataFrame, features: Sequence[Column], label: Column) -> LogisticRegressionModel:
     """Fit a logistic regression. One blank example of each label lets it cope with a one-sided history."""
     examples = _examples(rows, features, label, blank_labels=2)
-    return LogisticRegression(family="binomial", regParam=PENALTY, maxIter=50, tol=1e-4).fit(examples)
+    # Each pass reads a task's examples unpacked. A high cost of opening keeps Spark from giving it several files.
+    with setting(rows.sparkSession, "spark.sql.files.openCostInBytes", "1t"):
+        return LogisticRegression(family="binomial", regParam=PENALTY, maxIter=50, tol=1e-4).fit(examples)
 
 
 def fit_value(rows: DataFrame, features: Sequence[Column], target: Column) -> LinearRegressionModel:
@@ -48,6 +51,7 @@ def probability(model: LogisticRegressionModel, features: Sequence[Column]) -> C
 def _examples(rows: DataFrame, features: Sequence[Column], label: Column, blank_labels: int) -> DataFrame:
     """Training reads its examples more than once, so they are stored first."""
     values = [feature.cast("double").alias(f"feature_{number}") for number, feature in enumerate(features)]
-    examples = materialize(rows.select(label.cast("double").alias("label"), *values))
+    labelled = rows.select(label.cast("double").alias("label"), *values)
+    examples = materialize(labelled, {"maxRecordsPerFile": str(ROWS_PER_TASK)})
     blanks = rows.sparkSession.range(blank_labels, numPartitions=1).select("id", *[F.lit(0.0)] * len(features))
     return examples.union(blanks).select("label", array_to_vector(F.array(*examples.columns[1:])).alias("features"))
