@@ -8,7 +8,7 @@ from heatledger.functions.grading import DEVELOPING, EMERGENCY, sticker_reading
 from heatledger.functions.times import seconds_between
 from heatledger.operators.grades import measured_steps, with_defect_type, with_grades
 from heatledger.operators.joins import as_lookup, sieved
-from heatledger.sources.scratch import materialize, new_folder
+from heatledger.sources.scratch import materialize, new_folder, write_by_outcome
 from heatledger.sources.tables import Tables
 
 TEMPERATURES = ("t_observed", "t_environment", "t_similar_unit")
@@ -34,8 +34,7 @@ def measurement_quarantine(
         .withColumn("outcome", F.when(F.size("reasons") > 0, "quarantined").otherwise("accepted"))
     )
     output = output or new_folder(spark, "screened-steps")
-    screened.write.partitionBy("outcome").parquet(output)
-    quarantined = spark.read.schema(screened.schema).parquet(output).where(F.col("outcome") == "quarantined")
+    quarantined = write_by_outcome(screened, output).where(F.col("outcome") == "quarantined")
     return quarantined.select(F.col("id").alias("step_id"), "inspection_id", "reasons")
 
 

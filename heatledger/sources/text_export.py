@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatledger.functions.typed_text import VALUE_TYPES
+from heatledger.sources.scratch import write_by_outcome
 from heatledger.sources.tables import column_types
 
 # The options under which Spark writes and reads this dialect without changing any text.
@@ -53,8 +54,7 @@ def load_export(
     failed = _non_null_entries({**misfits, WHOLE_RECORD: F.col(WHOLE_RECORD)})
     records = texts.select(*[value.alias(name) for name, value in typed.items()], failed.alias("failed_values"))
     records = records.withColumn("outcome", F.when(F.size("failed_values") > 0, "quarantined").otherwise("loaded"))
-    records.write.partitionBy("outcome").parquet(output)
-    return spark.read.schema(records.schema).parquet(output)
+    return write_by_outcome(records, output)
 
 
 def _non_null_entries(values: dict[str, Column]) -> Column:
