@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from heatledger.functions.grading import grade_number, is_severe
 from heatledger.operators.findings import dated, findings
-from heatledger.operators.joins import referenced_by
+from heatledger.operators.joins import dangling, referenced_by
 from heatledger.sources.scratch import materialize
 from heatledger.sources.store import Load, StoredTable
 from heatledger.sources.tables import SCHEMAS, Tables
@@ -75,7 +75,8 @@ def _arrived_findings(tables: Tables, batch: DataFrame, load: Load) -> DataFrame
 
     present = found.select(F.col("id").alias("inspection_id"))
     settled = waiting.join(present, "inspection_id").withColumn("is_settled", F.lit(True))
-    early = arrived.join(present, "inspection_id", "left_anti").withColumn("is_settled", F.lit(False))
+    absent = dangling(sought.toDF("inspection_id"), "inspection_id", found)
+    early = arrived.join(absent, "inspection_id", "left_semi").withColumn("is_settled", F.lit(False))
     changes = load.write(WAITING_STEPS, settled.unionByName(early))
     steps = arrived.unionByName(changes.where("is_settled").drop("is_settled"))
     return findings(
