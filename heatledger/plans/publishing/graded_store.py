@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from heatledger.functions.common import first_match
 from heatledger.functions.times import month_of, wall_clock
 from heatledger.operators.arrivals import after_last_arrival, arrived_before
-from heatledger.operators.findings import registered, visits
+from heatledger.operators.findings import registered_in_place, visits
 from heatledger.operators.galleries import image_counts, links
-from heatledger.operators.grades import graded_steps
+from heatledger.operators.grades import graded_steps, steps_of
 from heatledger.sources.scratch import materialize, new_folder
 from heatledger.sources.store import Store, StoredTable
 from heatledger.sources.tables import Tables
@@ -64,11 +64,11 @@ def _new_findings(tables: Tables, since: Column) -> DataFrame:
 
     The two cases are joined apart, so that each join has a side that is only as large as the load.
     """
-    steps, places = graded_steps(tables), visits(tables)
+    steps, places = graded_steps(tables, registered_in_place(steps_of(tables), tables)), visits(tables)
     step_is_new = F.col("step_synced_at") >= since
     with_new_step = steps.where(step_is_new).join(places, "inspection_id")
     waited = steps.where(~step_is_new).join(places.where(F.col("inspection_synced_at") >= since), "inspection_id")
-    found = registered(with_new_step.union(waited), tables)
+    found = with_new_step.union(waited)
     found = materialize(found.select("step_id", "plant_name", month_of().alias("inspection_month"), "criticality"))
     counts = image_counts(links(tables).join(found, "step_id", "left_semi"), tables)
     return found.join(counts, "step_id", "left").fillna(0, ["image_count"])
