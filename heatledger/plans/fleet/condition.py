@@ -11,6 +11,8 @@ from heatledger.functions.labels import PATH_SEPARATOR
 from heatledger.functions.times import day_of, month_of
 from heatledger.operators.findings import dated, findings, inspections, is_piece, labelled_equipment, per_inspection
 from heatledger.operators.grades import graded_steps
+from heatledger.session import ROWS_PER_TASK
+from heatledger.sources.scratch import materialize
 from heatledger.sources.tables import Tables
 
 
@@ -116,9 +118,13 @@ def review_sample(spark: SparkSession, source: str, *, per_stratum: int = 5) ->
     ``weight`` is the number of findings that a drawn one stands for.
     """
     stratum = F.struct("plant_name", "criticality").alias("stratum")
-    found = findings(Tables(spark, source)).select("step_id", stratum)
+    stored = materialize(findings(Tables(spark, source)).select("plant_name", "criticality", "step_id"))
+    found = stored.select("step_id", stratum)
+    # Each task sorts a slice of bounded length and hands on only its own first draws. A large stratum spans slices.
+    slices = max(spark.sparkContext.defaultParallelism, stored.count() // ROWS_PER_TASK + 2)
+    sliced = stored.repartitionByRange(slices, *stored.columns).select("step_id", stratum)
     by_digest = Window.partitionBy("stratum").orderBy(F.sha2(F.col("step_id").cast("string"), 256))
-    drawn = found.withColumn("draw_no", F.row_number().over(by_digest)).where(F.col("draw_no") <= per_stratum)
+    drawn = sliced.withColumn("draw_no", F.row_number().over(by_digest)).where(F.col("draw_no") <= per_stratum)
     sizes = found.groupBy("stratum").agg(F.count("step_id").alias("stratum_size"))
     weight = (F.col("stratum_size") / F.least("stratum_size", F.lit(per_stratum))).alias("weight")
     return drawn.join(sizes, "stratum").select("step_id", "stratum.*", "draw_no", "stratum_size", weight)
