@@ -1,6 +1,7 @@
 """Preparing the sides of large joins. None of these functions changes a result."""
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,9 @@ _MOST_RANGES = 32
 # The most 64-bit words of a sieve, which bounds its broadcast at some tens of megabytes.
 _SIEVE_WORDS = 1 << 19
 
+# The same for a sieve of ids. Neighbouring ids share a word, so it takes long to reach that size.
+_ID_SIEVE_WORDS = 1 << 21
+
 
 def among_keys_of(wanted: DataFrame, key: str) -> Column:
     """A filter that a scan can apply, and that keeps every row whose ``key`` occurs among the stored rows ``wanted``.
@@ -57,9 +61,29 @@ def sieved(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
     Each wanted hash sets one bit in a table of bounded size. The fuller that is, the more other rows pass.
     """
-    word = F.pmod(F.shiftright(key, 6), _SIEVE_WORDS)
+    return _pass_through(_sieve(wanted, key, _SIEVE_WORDS), _SIEVE_WORDS, rows, key)
+
+
+def id_sieve(wanted: DataFrame, key: str) -> Callable[[DataFrame, str], DataFrame]:
+    """Like ``sieved``, for the ids in the column ``key``, and stored for repeated use.
+
+    The result takes any rows and the name of their id column. It keeps those with a wanted id, and maybe others.
+    """
+    return partial(_pass_through, materialize(_sieve(wanted, key, _ID_SIEVE_WORDS)), _ID_SIEVE_WORDS)
+
+
+def _word_and_bit(key: str, words: int) -> tuple[Column, Column]:
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(key, 64).cast("int"))
-    sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return F.pmod(F.shiftright(key, 6), words), bit
+
+
+def _sieve(wanted: DataFrame, key: str, words: int) -> DataFrame:
+    word, bit = _word_and_bit(key, words)
+    return wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+
+
+def _pass_through(sieve: DataFrame, words: int, rows: DataFrame, key: str) -> DataFrame:
+    word, bit = _word_and_bit(key, words)
     return rows.join(F.broadcast(sieve), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0), "left_semi")
 
 

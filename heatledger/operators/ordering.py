@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from heatledger.functions.common import row_hash
 from heatledger.session import partition_count
-from heatledger.sources.scratch import materialize
+from heatledger.sources.scratch import TIGHTLY_PACKED, materialize
 
 _ONE_GROUP = ("_everything",)
 
@@ -123,7 +123,7 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], nam
     if not group:
         return OrderedRows.sort(rows, group, order).numbered(name)
     counted = _in_slices(rows, group, order).withColumn(name, _count_while_equal(row_hash(*group)))
-    ordered = OrderedRows(materialize(counted), tuple(group))
+    ordered = OrderedRows(materialize(counted, TIGHTLY_PACKED), tuple(group))
     earlier = F.sum("_summary").over(ordered._across_slices().rowsBetween(Window.unboundedPreceding, -1))
     shifted = ordered._with_carries(ordered.stored, ordered._pieces(ordered.stored, F.count("*")), earlier)
     return shifted.select(*rows.columns, (F.col(name) + F.zeroifnull("_carried")).alias(name))

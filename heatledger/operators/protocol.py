@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatledger.functions import wording
-from heatledger.functions.grading import is_printed
+from heatledger.functions.grading import grade_name, is_printed
 from heatledger.functions.times import PeriodRule, day_of
 from heatledger.operators.findings import is_piece, registered, registered_in_place
 from heatledger.operators.galleries import GALLERY_COLUMNS, galleries, galleries_of, links
@@ -177,7 +177,8 @@ def numbered_rows(tables: Tables, scope: Scope, columns: Sequence[str], edition:
 def defect_table(tables: Tables, scope: Scope, edition: Edition = Edition.PDF) -> DataFrame:
     """The defect rows as they are stored and handed on: numbered, named and with their photos."""
     columns = [*DEFECT_TABLE_COLUMNS, *edition.extras]
-    return numbered_rows(tables, scope, columns, edition).select(*columns)
+    rows = numbered_rows(tables, scope, [name for name in columns if name != "criticality"], edition)
+    return rows.withColumn("criticality", grade_name()).select(*columns)
 
 
 def measured_rows(tables: Tables, scope: Scope, edition: Edition) -> DataFrame:

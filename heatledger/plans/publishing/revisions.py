@@ -12,14 +12,16 @@ from heatledger.functions.common import checksum
 from heatledger.functions.times import PeriodRule, wall_clock
 from heatledger.operators import protocol
 from heatledger.operators.arrivals import after_last_arrival, arrived_before
+from heatledger.operators.excerpts import excerpt_for
 from heatledger.operators.findings import visits
 from heatledger.operators.galleries import GALLERY_COLUMNS, links
 from heatledger.operators.grades import steps_of
+from heatledger.operators.joins import id_sieve
 from heatledger.operators.requests import requested_reports
 from heatledger.operators.scopes import ManyReports
 from heatledger.plans.publishing import results
 from heatledger.sources.report_rows import fetch_report
-from heatledger.sources.scratch import materialize, new_folder
+from heatledger.sources.scratch import TIGHTLY_PACKED, materialize, new_folder
 from heatledger.sources.store import Load, Store, StoredTable
 from heatledger.sources.tables import Tables
 
@@ -48,10 +50,11 @@ def revise_protocols(spark: SparkSession, source: str, *, output: str, until: da
     if not mark or until > datetime.fromisoformat(mark):
         tables = arrived_before(tables, until)
         with store.load() as load:
-            reports = requested_reports(tables)
+            reports = materialize(requested_reports(tables))
             if mark:
-                reports = _touched(reports, tables, wall_clock(datetime.fromisoformat(mark)))
-            _revise(tables, ManyReports(materialize(reports)), load)
+                reports = materialize(_touched(reports, tables, wall_clock(datetime.fromisoformat(mark))))
+            scope = ManyReports(reports)
+            _revise(excerpt_for(tables, scope), scope, load)
             load.record.notes["until"] = until.isoformat()
     return store.read(REVISIONS).drop("checksum")
 
@@ -76,35 +79,46 @@ def stored_revision(
 
 def _touched(reports: DataFrame, tables: Tables, since: Column) -> DataFrame:
     """The reports that are new, or that cover an inspection which is new or has a new step or photo."""
-    steps, new_links = steps_of(tables), links(tables).where(F.col("synced_at") >= since)
+    is_new = F.col("requested_at") >= since
+    covered = ManyReports(reports.where(~is_new)).select(visits(tables), PeriodRule.DEFECT_TABLE)
+    covered = materialize(covered.select("report_id", "inspection_id"))
+    of_covered = id_sieve(covered, "inspection_id")
+    steps = of_covered(steps_of(tables), "inspection_id")
+    new_links = id_sieve(steps, "step_id")(links(tables).where(F.col("synced_at") >= since), "step_id")
     changed = (
-        tables["inspection"].where(F.col("synced_at") >= since).select(F.col("id").alias("inspection_id")),
+        of_covered(tables["inspection"], "id").where(F.col("synced_at") >= since).select("id").toDF("inspection_id"),
         steps.where(F.col("step_synced_at") >= since).select("inspection_id"),
-        steps.join(new_links, "step_id", "left_semi").select("inspection_id"),
+        id_sieve(new_links, "step_id")(steps, "step_id").join(new_links, "step_id", "semi").select("inspection_id"),
     )
-    places = visits(tables).join(reduce(DataFrame.union, changed).distinct(), "inspection_id")
-    covering = ManyReports(reports).tally(places, PeriodRule.DEFECT_TABLE, (), ()).select("report_id")
-    new = reports.where(F.col("requested_at") >= since).select("report_id")
-    return reports.join(covering.union(new), "report_id", "left_semi")
+    covering = covered.join(reduce(DataFrame.union, changed).distinct(), "inspection_id").select("report_id").distinct()
+    return reports.join(covering.union(reports.where(is_new).select("report_id")), "report_id", "left_semi")
 
 
 def _revise(tables: Tables, scope: ManyReports, load: Load) -> None:
     contents = {
         DATA: protocol.defect_table(tables, scope),
-        SUMMARY: protocol.summary_rows(tables, scope),
+        SUMMARY: materialize(protocol.summary_rows(tables, scope), TIGHTLY_PACKED),
         DAYS: materialize(protocol.inspection_days(tables, scope)),
     }
     last = load.store.read(REVISIONS).groupBy("report_id")
     last = last.agg(F.max("revision").alias("previous"), F.max_by("checksum", "revision").alias("previous_checksum"))
     compared = _describe(scope.reports, contents).join(last, "report_id", "left")
-    changed = compared.where(~F.col("checksum").eqNullSafe(F.col("previous_checksum")))
-    changed = materialize(changed.withColumn("revision", F.zeroifnull("previous") + 1))
-
-    numbers = changed.select("report_id", "revision")
-    written = {table: load.write(table, rows.join(numbers, "report_id")) for table, rows in contents.items()}
-    superseded = changed.select("report_id", F.col("previous").alias("revision"))
-    differences = _differences(written[DATA], load.store.read(DATA).join(superseded, superseded.columns))
-    revisions = changed.join(differences, "report_id", "left").fillna(0, ["added_rows", "photo_changes"])
+    compared = materialize(compared.withColumn("is_same", F.col("checksum").eqNullSafe(F.col("previous_checksum"))))
+    revision = F.zeroifnull("previous") + 1
+
+    # The wide rows meet only the reports that were stored before. Those are few, so the rows can stay where they are.
+    known = materialize(compared.dropna(subset="previous").select("report_id", "previous", "is_same"))
+    written = {}
+    for table, rows in contents.items():
+        rows = rows.join(known, "report_id", "left").where(~F.col("is_same").eqNullSafe(True))
+        written[table] = load.write(table, rows.withColumn("revision", revision))
+
+    superseded = known.where(~F.col("is_same")).select("report_id", F.col("previous").alias("revision"))
+    earlier_rows = load.store.read(DATA).join(superseded, superseded.columns)
+    differences = _differences(written[DATA].where(F.col("revision") > 1), earlier_rows)
+    added_rows = F.when(F.isnull("previous"), F.col("data_rows")).otherwise(F.zeroifnull("added_rows"))
+    revisions = compared.where(~F.col("is_same")).join(differences, "report_id", "left").fillna(0, ["photo_changes"])
+    revisions = revisions.withColumns({"revision": revision, "added_rows": added_rows})
     load.write(REVISIONS, revisions.withColumn("run_no", F.lit(load.record.load_no + 1)))
 
 

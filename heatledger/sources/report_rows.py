@@ -8,6 +8,9 @@ files' statistics lead to the few row groups that matter. A large report simply
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from heatledger.session import sized_for_sorting
+from heatledger.sources.scratch import TIGHTLY_PACKED
+
 SHELVES = 16
 
 
@@ -27,7 +30,9 @@ def write_report_rows(rows: DataFrame, path: str) -> DataFrame:
     each run becomes a file.
     """
     shelved = with_shelf(rows)
-    shelved.sortWithinPartitions("shelf", "report_id", "row_no").write.partitionBy("shelf").parquet(path)
+    in_order = shelved.sortWithinPartitions("shelf", "report_id", "row_no")
+    with sized_for_sorting(rows.sparkSession, "spark.sql.files.maxPartitionBytes"):
+        in_order.write.options(**TIGHTLY_PACKED).partitionBy("shelf").parquet(path)
     return rows.sparkSession.read.schema(shelved.schema).parquet(path).drop("shelf")
 
 
