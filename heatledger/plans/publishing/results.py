@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatledger.operators import protocol, requests
+from heatledger.operators.excerpts import excerpt_for
 from heatledger.operators.protocol import Edition
 from heatledger.operators.scopes import ManyReports
 from heatledger.sources.scratch import materialize, new_folder
@@ -49,7 +50,7 @@ def publish_reports(
 
     The open requests are dealt into ``waves``. A wave's results, its rejected requests and its record of
     complete reports appear together or not at all, so a stop costs at most the wave in progress. Each wave
-    scans the tables once. ``stop_after`` ends the run after so many waves, to fit a maintenance window.
+    shuffles only what its reports need. ``stop_after`` ends the run after so many waves, to fit a maintenance window.
     """
     if waves < 1:
         raise ValueError("waves must be at least 1")
@@ -75,6 +76,7 @@ def store_defect_tables(tables: Tables, scope: ManyReports, load: Load, edition:
 
 def _publish_wave(tables: Tables, checked: DataFrame, load: Load, edition: Edition) -> None:
     scope = ManyReports(requests.accepted(checked))
+    tables = excerpt_for(tables, scope)
     load.write(REJECTED, requests.rejected(checked))
     store_defect_tables(tables, scope, load, edition)
     load.write(SUMMARY, protocol.summary_rows(tables, scope))

@@ -6,6 +6,7 @@ from heatledger.operators import joins, protocol
 from heatledger.operators.excerpts import excerpt_for
 from heatledger.operators.requests import requested_reports
 from heatledger.operators.scopes import ManyReports
+from heatledger.plans.publishing.results import publish_reports
 from heatledger.plans.publishing.revisions import revise_protocols
 from heatledger.sources.tables import Tables
 from tests.examples import DEVELOPING, USUAL_TABLES, links, photo, step, visit
@@ -61,3 +62,8 @@ def test_an_excerpt_gives_the_same_results_even_through_overfull_sieves(spark, o
         expected = result(tables, scope).collect()
         assert expected
         assert_same_rows(result(excerpt, scope).collect(), expected)
+
+
+def test_a_wave_joins_only_the_rows_that_it_prints(spark, long_history, tmp_path, swept):
+    assert publish_reports(spark, long_history, output=str(tmp_path)).collect() == [(1, 1, 1, 1, 1, 1)]
+    assert swept == [[1, 1, 1, 1]]
