@@ -5,6 +5,7 @@ batch of a million requests run through the same code.
 """
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, Window
@@ -19,6 +20,7 @@ from heatledger.operators.grades import graded_steps, steps_of, with_defect_type
 from heatledger.operators.joins import within_ids_of
 from heatledger.operators.ordering import OrderedRows
 from heatledger.operators.scopes import OneReport, Scope
+from heatledger.session import bounded_tasks
 from heatledger.sources.scratch import materialize
 from heatledger.sources.tables import Tables
 
@@ -169,9 +171,13 @@ def sorted_rows(tables: Tables, scope: Scope, columns: Sequence[str], edition: E
 
 
 def numbered_rows(tables: Tables, scope: Scope, columns: Sequence[str], edition: Edition = Edition.PDF) -> DataFrame:
-    """Each report's defect rows with their ``row_no``, the sort keys and ``columns``."""
+    """Each report's defect rows with their ``row_no``, the sort keys and ``columns``.
+
+    Where the scope covers much of the history, the number of tasks that join and sort follows the number of steps.
+    """
     wanted = [*edition.order, *(name for name in columns if name != "row_no")]
-    return scope.number(defect_rows(tables, scope, wanted, edition), edition.order)
+    with nullcontext() if scope.is_selective else bounded_tasks(tables.spark, steps_of(tables).count()):
+        return scope.number(defect_rows(tables, scope, wanted, edition), edition.order)
 
 
 def defect_table(tables: Tables, scope: Scope, edition: Edition = Edition.PDF) -> DataFrame:

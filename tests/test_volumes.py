@@ -2,14 +2,17 @@
 
 import pytest
 
-from heatledger.operators import joins, protocol
+from heatledger import session
+from heatledger.operators import joins, ordering, protocol
 from heatledger.operators.excerpts import excerpt_for
 from heatledger.operators.requests import requested_reports
 from heatledger.operators.scopes import ManyReports
+from heatledger.plans.batch.layout import report_equipment_types
 from heatledger.plans.publishing.results import publish_reports
 from heatledger.plans.publishing.revisions import revise_protocols
+from heatledger.sources.scratch import materialize
 from heatledger.sources.tables import Tables
-from tests.examples import DEVELOPING, USUAL_TABLES, links, photo, step, visit
+from tests.examples import DEVELOPING, USUAL_TABLES, at, links, photo, step, visit
 from tests.support import assert_same_rows, frame, write_tables
 
 SIEVED_TABLES = ("inspection", "inspection_step", "inspection_image_link", "inspection_image")
@@ -67,3 +70,36 @@ def test_an_excerpt_gives_the_same_results_even_through_overfull_sieves(spark, o
 def test_a_wave_joins_only_the_rows_that_it_prints(spark, long_history, tmp_path, swept):
     assert publish_reports(spark, long_history, output=str(tmp_path)).collect() == [(1, 1, 1, 1, 1, 1)]
     assert swept == [[1, 1, 1, 1]]
+
+
+@pytest.fixture
+def long_report(spark, tmp_path):
+    """A session with two shuffle partitions, and a report of 2,000 rows of which the last 500 came late."""
+    steps = [step(number, 1, synced_at=at("01-01" if number < 1500 else "07-01")) for number in range(2000)]
+    narrow = spark.newSession()
+    narrow.conf.set("spark.sql.shuffle.partitions", "2")
+    narrow.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    return narrow, write_tables(tmp_path, **USUAL_TABLES | {"inspection_step": steps})
+
+
+@pytest.fixture
+def sorted_per_task(monkeypatch):
+    """The numbers of steps that each task sorts meanwhile, where a task is meant for 100."""
+    sizes = []
+
+    def store_and_count(rows, *options):
+        stored = materialize(rows, *options)
+        if "step_id" in stored.columns:
+            sizes.extend(row["count"] for row in stored.groupBy("_slice").count().collect())
+        return stored
+
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(session, "SORTED_BYTES_PER_TASK", 100)
+    monkeypatch.setattr(ordering, "materialize", store_and_count)
+    return sizes
+
+
+def test_equipment_types_are_listed_from_slices_of_bounded_length(long_report, sorted_per_task):
+    assert report_equipment_types(*long_report).collect() == [(1, 1, None, 1)]
+    assert sum(sorted_per_task) == 2000 and max(sorted_per_task) <= 200
+    assert session.partition_count(long_report[0]) == 2
