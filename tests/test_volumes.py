@@ -8,6 +8,7 @@ from heatledger.operators.excerpts import excerpt_for
 from heatledger.operators.requests import requested_reports
 from heatledger.operators.scopes import ManyReports
 from heatledger.plans.batch.layout import report_equipment_types
+from heatledger.plans.folders.run import run_report_folder
 from heatledger.plans.publishing.results import publish_reports
 from heatledger.plans.publishing.revisions import revise_protocols
 from heatledger.sources.scratch import materialize
@@ -103,3 +104,24 @@ def test_equipment_types_are_listed_from_slices_of_bounded_length(long_report, s
     assert report_equipment_types(*long_report).collect() == [(1, 1, None, 1)]
     assert sum(sorted_per_task) == 2000 and max(sorted_per_task) <= 200
     assert session.partition_count(long_report[0]) == 2
+
+
+def test_a_folder_does_not_sort_the_steps_to_join_them_to_a_short_list(spark, tmp_path):
+    query = b"""SELECT t.name, count(s.id) AS uses
+        FROM sticker_type t LEFT JOIN inspection_step s ON s.sticker_type_id = t.id GROUP BY t.name"""
+    source = write_tables(
+        tmp_path,
+        sticker_type=[{"id": 1, "name": "common"}, {"id": 2, "name": "unused"}],
+        inspection_step=[step(number, 1, sticker_type_id=1) for number in range(500)],
+        report_file=[{"path": "uses/metadata.yaml", "content": b"name: Uses"}, {"path": "uses/a.sql", "content": query}],
+    )
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plain.conf.set("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "0")
+    cells = run_report_folder(plain, source, folder="uses").where("column_name = 'uses'").collect()
+    assert {row.row_label: row.cell for row in cells} == {"common": "500", "unused": "0"}
+
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    latest = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(2)
+    ran = "".join(latest.apply(place).physicalPlanDescription().split("== Initial Plan ==")[0] for place in range(2))
+    assert "ShuffledHashJoin LeftOuter BuildLeft" in ran and "SortMergeJoin" not in ran
