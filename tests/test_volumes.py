@@ -7,6 +7,7 @@ from heatledger.operators import joins, ordering, protocol
 from heatledger.operators.excerpts import excerpt_for
 from heatledger.operators.requests import requested_reports
 from heatledger.operators.scopes import ManyReports
+from heatledger.plans.audits.changes import stale_reports
 from heatledger.plans.batch.layout import report_equipment_types
 from heatledger.plans.folders.run import run_report_folder
 from heatledger.plans.publishing.results import publish_reports
@@ -125,3 +126,8 @@ def test_a_folder_does_not_sort_the_steps_to_join_them_to_a_short_list(spark, tm
     latest = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(2)
     ran = "".join(latest.apply(place).physicalPlanDescription().split("== Initial Plan ==")[0] for place in range(2))
     assert "ShuffledHashJoin LeftOuter BuildLeft" in ran and "SortMergeJoin" not in ran
+
+
+def test_late_rows_are_found_in_slices_of_bounded_length(long_report, sorted_per_task):
+    assert stale_reports(*long_report).collect() == [(1, 2000, 500, 500, at("07-01"), 1501)]
+    assert sum(sorted_per_task) == 2000 and max(sorted_per_task) <= 200
