@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from heatledger.functions.grading import grade_number, is_severe
 from heatledger.operators.findings import dated, findings
+from heatledger.operators.grades import graded_steps
 from heatledger.operators.joins import dangling, referenced_by
 from heatledger.sources.scratch import materialize
 from heatledger.sources.store import Load, StoredTable
@@ -39,10 +40,16 @@ CURRENT_FINDING = ("last_step_id", "last_started_at", "criticality", "t_over_max
 
 
 def raise_alerts(spark: SparkSession, source: str, *, feed: Feed, output: str) -> StreamingQuery:
-    """Grade steps as they arrive and append each critical or emergency finding, once, to the stored ``ALERTS``."""
+    """Grade steps as they arrive and append each critical or emergency finding, once, to the stored ``ALERTS``.
+
+    A grade needs only the step and its defect type. Milder steps therefore leave before anything is stored or looked
+    up for them, and they never wait for an inspection.
+    """
 
     def append(batch: DataFrame, load: Load) -> None:
-        load.write(ALERTS, _arrived_findings(Tables(spark, source), batch, load).where(is_severe()))
+        tables = Tables(spark, source)
+        severe = graded_steps(tables, batch).where(is_severe()).select(batch.columns)
+        load.write(ALERTS, _arrived_findings(tables, severe, load).where(is_severe()))
 
     return feed.start_loading(feed.read(spark, "inspection_step"), output, append)
 

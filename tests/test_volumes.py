@@ -1,5 +1,6 @@
 """How many rows the jobs move, and how many of them one task gets."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from heatledger import session
@@ -13,9 +14,12 @@ from heatledger.plans.folders.run import run_report_folder
 from heatledger.plans.publishing.results import publish_reports
 from heatledger.plans.publishing.revisions import revise_protocols
 from heatledger.sources.scratch import materialize
+from heatledger.sources.store import Store
 from heatledger.sources.tables import Tables
+from heatledger.streaming import findings
+from heatledger.streaming.feeds import Feed
 from tests.examples import DEVELOPING, USUAL_TABLES, at, links, photo, step, visit
-from tests.support import assert_same_rows, frame, write_tables
+from tests.support import arrow_table, assert_same_rows, frame, write_tables
 
 SIEVED_TABLES = ("inspection", "inspection_step", "inspection_image_link", "inspection_image")
 
@@ -131,3 +135,22 @@ def test_a_folder_does_not_sort_the_steps_to_join_them_to_a_short_list(spark, tm
 def test_late_rows_are_found_in_slices_of_bounded_length(long_report, sorted_per_task):
     assert stale_reports(*long_report).collect() == [(1, 2000, 500, 500, at("07-01"), 1501)]
     assert sum(sorted_per_task) == 2000 and max(sorted_per_task) <= 200
+
+
+def test_mild_steps_are_neither_copied_nor_looked_up_for_alerts(spark, tmp_path, monkeypatch):
+    sizes = []
+
+    def store_and_count(rows):
+        stored = materialize(rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(findings, "materialize", store_and_count)
+    fleet = {"inspection": [visit(number, "06-10") for number in range(30)]}
+    source, output = write_tables(tmp_path / "fleet", **USUAL_TABLES | fleet), str(tmp_path / "out")
+    steps = [step(0, 0), *(step(number, number, DEVELOPING) for number in range(1, 30))]
+    (tmp_path / "inspection_step").mkdir()
+    pq.write_table(arrow_table("inspection_step", steps), tmp_path / "inspection_step" / "0.parquet")
+    findings.raise_alerts(spark, source, feed=Feed(str(tmp_path)), output=output).awaitTermination()
+    assert [row.step_id for row in Store(spark, output).read(findings.ALERTS).collect()] == [0]
+    assert set(sizes) == {1}
