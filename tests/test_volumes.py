@@ -118,7 +118,10 @@ def test_a_folder_does_not_sort_the_steps_to_join_them_to_a_short_list(spark, tm
         tmp_path,
         sticker_type=[{"id": 1, "name": "common"}, {"id": 2, "name": "unused"}],
         inspection_step=[step(number, 1, sticker_type_id=1) for number in range(500)],
-        report_file=[{"path": "uses/metadata.yaml", "content": b"name: Uses"}, {"path": "uses/a.sql", "content": query}],
+        report_file=[
+            {"path": "uses/metadata.yaml", "content": b"name: Uses"},
+            {"path": "uses/a.sql", "content": query},
+        ],
     )
     plain = spark.newSession()
     plain.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
