@@ -50,10 +50,12 @@ def dangling(rows: DataFrame, reference: str, table: DataFrame) -> DataFrame:
     """The distinct non-null values of the column ``reference`` that are no ``id`` of a table.
 
     They are stored, so Spark knows their size. While they are few it sends them to the rows, however large the table
-    is; otherwise a join with them is an ordinary shuffle.
+    is; otherwise a join with them is an ordinary shuffle. To find them, each task holds only its share of the ids.
     """
     named = rows.select(reference).dropna().distinct()
-    return materialize(named.join(table.select(F.col("id").alias(reference)), reference, "left_anti").hint("rebalance"))
+    # Spark may move any other kind of join before the ``distinct``, where a frequent value still has all its rows.
+    known = table.select(F.col("id").alias(reference)).hint("shuffle_hash")
+    return materialize(named.join(known, reference, "left_anti").hint("rebalance"))
 
 
 def sieved(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -87,6 +89,14 @@ def _pass_through(sieve: DataFrame, words: int, rows: DataFrame, key: str) -> Da
     return rows.join(F.broadcast(sieve), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0), "left_semi")
 
 
+def never_broadcast(side: DataFrame) -> DataFrame:
+    """A side that is about to be joined, and that takes far more memory than Spark can tell from its files.
+
+    It is shuffled and sorted at every size, so a task holds only its share and can spill that.
+    """
+    return side.hint("merge")
+
+
 def as_lookup(aggregate: DataFrame) -> DataFrame:
     """An aggregate that is about to be joined, on its own key, to rows in which that key may be hot.
 

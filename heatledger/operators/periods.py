@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatledger.functions.times import PeriodRule, day_of
+from heatledger.operators.joins import never_broadcast
 
 # The calendar is cut into bins that repeat after some five years. A period of any length thus lies in a
 # bounded number of bins, and a busy plant is spread over all of them.
@@ -15,12 +16,17 @@ def _bin_no(day: Column) -> Column:
     return F.floor(F.unix_date(day) / BIN_DAYS)
 
 
-def join_periods(rows: DataFrame, periods: DataFrame, rule: PeriodRule, how: str = "inner") -> DataFrame:
+def join_periods(
+    rows: DataFrame, periods: DataFrame, rule: PeriodRule, how: str = "inner", *, is_selective: bool = False
+) -> DataFrame:
     """Join rows to the periods of their ``plant_name`` that cover their ``started_at``.
 
     ``periods`` has ``plant_name``, ``period_start`` and ``period_end``; its other columns are passed on.
     Joining on the plant alone would compare each row with every period of its plant. With the calendar
     bin in the key, a row meets only the periods near it.
+
+    Spark judges the periods' size without their repeats for each bin. It may broadcast them only with
+    ``is_selective``, which says that they are few.
     """
     start, end = F.col("period_start"), F.col("period_end")
     first = _bin_no(start)
@@ -33,4 +39,4 @@ def join_periods(rows: DataFrame, periods: DataFrame, rule: PeriodRule, how: str
         & (F.pmod(_bin_no(day_of()), BIN_COUNT) == F.pmod("_bin", BIN_COUNT))
         & rule.covers(F.col("started_at"), start, end)
     )
-    return rows.join(binned, covered, how).drop("_plant", "_bin")
+    return rows.join(binned if is_selective else never_broadcast(binned), covered, how).drop("_plant", "_bin")

@@ -31,11 +31,12 @@ class OneReport:
 
     def with_stored_visits(self, tables: Tables) -> Self:
         """Find the report's visits once, for several results that must all rest on the same ones."""
-        return replace(self, stored_visits=materialize(self.select(visits(tables), PeriodRule.DEFECT_TABLE)))
+        covered = self.select(visits(tables, is_selective=True), PeriodRule.DEFECT_TABLE)
+        return replace(self, stored_visits=materialize(covered))
 
     def visits(self, tables: Tables) -> DataFrame:
         """The visits to select from."""
-        return visits(tables) if self.stored_visits is None else self.stored_visits
+        return visits(tables, is_selective=True) if self.stored_visits is None else self.stored_visits
 
     def select(self, rows: DataFrame, rule: PeriodRule) -> DataFrame:
         """The report's share of rows that have a ``plant_name`` and a ``started_at``."""
@@ -68,11 +69,11 @@ class ManyReports:
 
     def visits(self, tables: Tables) -> DataFrame:
         """The visits to select from."""
-        return visits(tables)
+        return visits(tables, is_selective=self.is_selective)
 
     def select(self, rows: DataFrame, rule: PeriodRule) -> DataFrame:
         """Each report's share of rows that have a ``plant_name`` and a ``started_at``."""
-        return join_periods(rows, self.reports, rule)
+        return join_periods(rows, self.reports, rule, is_selective=self.is_selective)
 
     def tally(self, rows: DataFrame, rule: PeriodRule, by: Sequence[str], counts: Sequence[str]) -> DataFrame:
         """Like ``select``, but adds up each day part first, so that overlapping reports repeat fewer rows."""

@@ -92,5 +92,6 @@ def _arrived_findings(tables: Tables, batch: DataFrame, load: Load) -> DataFrame
             inspection=found,
             equipment=referenced_by(tables["equipment"], found, "equipment_id"),
             equipment_defect=referenced_by(tables["equipment_defect"], steps, "defect_id"),
-        )
+        ),
+        is_selective=True,
     )

@@ -36,7 +36,7 @@ def total_plant_days(spark: SparkSession, source: str, *, feed: Feed, output: st
         }
         tables = Tables(spark, source)
         equipment = referenced_by(tables["equipment"], batch, "equipment_id")
-        arrived = dated(visits(tables.substitute(inspection=batch, equipment=equipment)))
+        arrived = dated(visits(tables.substitute(inspection=batch, equipment=equipment), is_selective=True))
         rows = arrived.withColumns({"inspection_date": day_of(), **shares})
         load.fold(PLANT_DAYS, rows, [total(name).alias(name) for name in shares])
 
