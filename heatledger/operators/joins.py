@@ -66,10 +66,11 @@ def sieved(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return _pass_through(_sieve(wanted, key, _SIEVE_WORDS), _SIEVE_WORDS, rows, key)
 
 
-def id_sieve(wanted: DataFrame, key: str) -> Callable[[DataFrame, str], DataFrame]:
+def id_sieve(wanted: DataFrame, key: str) -> Callable[..., DataFrame]:
     """Like ``sieved``, for the ids in the column ``key``, and stored for repeated use.
 
     The result takes any rows and the name of their id column. It keeps those with a wanted id, and maybe others.
+    Given a condition ``also``, it keeps the rows that meet it too, whatever their id.
     """
     return partial(_pass_through, materialize(_sieve(wanted, key, _ID_SIEVE_WORDS)), _ID_SIEVE_WORDS)
 
@@ -84,9 +85,12 @@ def _sieve(wanted: DataFrame, key: str, words: int) -> DataFrame:
     return wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
 
 
-def _pass_through(sieve: DataFrame, words: int, rows: DataFrame, key: str) -> DataFrame:
+def _pass_through(sieve: DataFrame, words: int, rows: DataFrame, key: str, also: Column | None = None) -> DataFrame:
     word, bit = _word_and_bit(key, words)
-    return rows.join(F.broadcast(sieve), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0), "left_semi")
+    in_word, is_set = word == F.col("_word"), F.col("_bits").bitwiseAND(bit) != 0
+    if also is None:
+        return rows.join(F.broadcast(sieve), in_word & is_set, "left_semi")
+    return rows.join(F.broadcast(sieve), in_word, "left").where(is_set | also).drop(*sieve.columns)
 
 
 def never_broadcast(side: DataFrame) -> DataFrame:

@@ -66,10 +66,15 @@ class ManyReports:
 
     reports: DataFrame
     is_selective: bool = False
+    stored_visits: DataFrame | None = None
+
+    def with_stored_visits(self, tables: Tables) -> Self:
+        """Join the visits of an excerpt once, for several results. Of the equipment's names, the printed ones stay."""
+        return replace(self, stored_visits=materialize(self.visits(tables).drop("name", "equipment_path")))
 
     def visits(self, tables: Tables) -> DataFrame:
         """The visits to select from."""
-        return visits(tables, is_selective=self.is_selective)
+        return visits(tables, is_selective=self.is_selective) if self.stored_visits is None else self.stored_visits
 
     def select(self, rows: DataFrame, rule: PeriodRule) -> DataFrame:
         """Each report's share of rows that have a ``plant_name`` and a ``started_at``."""

@@ -77,6 +77,7 @@ def store_defect_tables(tables: Tables, scope: ManyReports, load: Load, edition:
 def _publish_wave(tables: Tables, checked: DataFrame, load: Load, edition: Edition) -> None:
     scope = ManyReports(requests.accepted(checked))
     tables = excerpt_for(tables, scope)
+    scope = scope.with_stored_visits(tables)
     load.write(REJECTED, requests.rejected(checked))
     store_defect_tables(tables, scope, load, edition)
     load.write(SUMMARY, protocol.summary_rows(tables, scope))

@@ -18,7 +18,7 @@ from heatledger.sources.store import Store
 from heatledger.sources.tables import Tables
 from heatledger.streaming import findings
 from heatledger.streaming.feeds import Feed
-from tests.examples import DEVELOPING, USUAL_TABLES, at, links, photo, step, visit
+from tests.examples import DEVELOPING, USUAL_TABLES, at, links, photo, piece, request, step, visit
 from tests.support import arrow_table, assert_same_rows, frame, write_tables
 
 SIEVED_TABLES = ("inspection", "inspection_step", "inspection_image_link", "inspection_image")
@@ -73,6 +73,36 @@ def test_an_excerpt_gives_the_same_results_even_through_overfull_sieves(spark, o
         assert_same_rows(result(excerpt, scope).collect(), expected)
 
 
+def test_a_stored_excerpt_gives_the_same_results_with_null_keys_and_repeated_ids(spark, tmp_path):
+    (contact,) = USUAL_TABLES["defect_type"]
+    unplaced = [visit(3, None), visit(4, "06-12", None)]
+    lost = [step(6, None), step(7, 1, defect_id=None), step(8, 2, defect_type_id=None)]
+    repeated = [step(1, 1), step(1, 1), step(1, 2, DEVELOPING), step(2, 1, DEVELOPING, defect_type_id=2)]
+    fleet = {
+        "defect_type": [contact, contact, contact | {"id": 2}, contact | {"id": 2, "t_excess": 5.0}],
+        "equipment": [piece(1, total_point_count=3)] * 2,
+        "inspection": [visit(1, "06-10"), visit(1, "06-11"), visit(2, "03-10"), *unplaced],
+        "inspection_step": [*repeated, *lost, step(3, 1, DEVELOPING), step(4, 3), step(5, 4)],
+        "inspection_image": [photo(1), photo(2, name=None)],
+        "inspection_image_link": links((1, 1), (1, 1), (1, 2), (2, None), (None, 1)),
+        "report_request": [request(1), request(1), request(2, "03-01", "03-31", include_developing="true")],
+    }
+    tables = Tables(spark, write_tables(tmp_path, **USUAL_TABLES | fleet))
+    scope = ManyReports(materialize(requested_reports(tables)))
+    excerpt = excerpt_for(tables, scope)
+    stored = scope.with_stored_visits(excerpt)
+    for result in (protocol.defect_table, protocol.folder_totals, protocol.inspection_days):
+        expected = result(tables, scope).collect()
+        assert {row.report_id for row in expected} == {1, 2}
+        assert_same_rows(result(excerpt, stored).collect(), expected)
+
+
+def test_an_excerpt_leaves_out_steps_without_an_id(spark, tmp_path):
+    tables = Tables(spark, write_tables(tmp_path, **USUAL_TABLES | {"inspection_step": [step(1, 1), step(None, 1)]}))
+    excerpt = excerpt_for(tables, ManyReports(requested_reports(tables)))
+    assert [row.id for row in excerpt["inspection_step"].collect()] == [1]
+
+
 def test_a_wave_joins_only_the_rows_that_it_prints(spark, long_history, tmp_path, swept):
     assert publish_reports(spark, long_history, output=str(tmp_path)).collect() == [(1, 1, 1, 1, 1, 1)]
     assert swept == [[1, 1, 1, 1]]
