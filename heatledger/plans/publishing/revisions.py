Stop rescanning steps and links in protocol_revisions

Symptom: Every later run of protocol_revisions went over the whole history several times just to learn which reports a late row may touch.
Evidence: That search scanned the steps three times and the links and inspections twice, 2.0 M rows a run at sf0.1. Each of the three results then joined the visits anew.
Fix: Scan each table once for the search, keep only the new links and the steps that arrivals concern, and let the three results share their stored visits.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3262 -> 3081 s, shuffle 9.23 -> 9.15 GB, spill 0.00 -> 0.00 GB, read 14.71 -> 8.69 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 11933 -> 10779 s, shuffle 63.49 -> 62.71 GB, spill 0.00 -> 0.00 GB, read 88.73 -> 53.42 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 504 -> 504 MB; with hot keys, at 1 GB of input CPU 3232 -> 3371 s, shuffle 10.40 -> 10.24 GB, spill 0.00 -> 0.00 GB, read 14.83 -> 8.79 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 219 -> 219 MB.

@@ -54,7 +54,8 @@ def revise_protocols(spark: SparkSession, source: str, *, output: str, until: da
             if mark:
                 reports = materialize(_touched(reports, tables, wall_clock(datetime.fromisoformat(mark))))
             scope = ManyReports(reports)
-            _revise(excerpt_for(tables, scope), scope, load)
+            excerpt = excerpt_for(tables, scope)
+            _revise(excerpt, scope.with_stored_visits(excerpt), load)
             load.record.notes["until"] = until.isoformat()
     return store.read(REVISIONS).drop("checksum")
 
@@ -78,18 +79,22 @@ def stored_revision(
 
 
 def _touched(reports: DataFrame, tables: Tables, since: Column) -> DataFrame:
-    """The reports that are new, or that cover an inspection which is new or has a new step or photo."""
-    is_new = F.col("requested_at") >= since
+    """The reports that are new, or that cover an inspection which is new or has a new step or photo.
+
+    Each table is scanned once. Of the links and steps, only what the new arrivals concern is stored.
+    """
+    is_new, is_new_step = F.col("requested_at") >= since, F.col("step_synced_at") >= since
+    is_new_visit = (F.col("inspection_synced_at") >= since).alias("is_new")
     covered = ManyReports(reports.where(~is_new)).select(visits(tables), PeriodRule.DEFECT_TABLE)
-    covered = materialize(covered.select("report_id", "inspection_id"))
-    of_covered = id_sieve(covered, "inspection_id")
-    steps = of_covered(steps_of(tables), "inspection_id")
-    new_links = id_sieve(steps, "step_id")(links(tables).where(F.col("synced_at") >= since), "step_id")
-    changed = (
-        of_covered(tables["inspection"], "id").where(F.col("synced_at") >= since).select("id").toDF("inspection_id"),
-        steps.where(F.col("step_synced_at") >= since).select("inspection_id"),
-        id_sieve(new_links, "step_id")(steps, "step_id").join(new_links, "step_id", "semi").select("inspection_id"),
-    )
+    covered = materialize(covered.select("report_id", "inspection_id", is_new_visit))
+    new_links = materialize(links(tables).where(F.col("synced_at") >= since).select("step_id"))
+    steps = id_sieve(covered, "inspection_id")(steps_of(tables), "inspection_id")
+    steps = id_sieve(new_links, "step_id")(steps, "step_id", also=is_new_step)
+    steps = materialize(steps.select("step_id", "inspection_id", is_new_step.alias("is_new")))
+
+    old_steps = steps.where(~F.col("is_new"))
+    relinked = old_steps.join(id_sieve(old_steps, "step_id")(new_links, "step_id"), "step_id", "semi")
+    changed = [rows.select("inspection_id") for rows in (covered.where("is_new"), steps.where("is_new"), relinked)]
     covering = covered.join(reduce(DataFrame.union, changed).distinct(), "inspection_id").select("report_id").distinct()
     return reports.join(covering.union(reports.where(is_new).select("report_id")), "report_id", "left_semi")
 
