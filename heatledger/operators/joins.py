@@ -2,10 +2,12 @@
 
 from collections.abc import Callable
 from functools import partial, reduce
+from itertools import groupby
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from heatledger.sources.scratch import materialize
 
@@ -13,6 +15,10 @@ from heatledger.sources.scratch import materialize
 _IDS_PER_RANGE = 1_000_000
 _MOST_RANGES = 32
 
+# Ranges are put together from blocks as narrow as the narrowest range. Block numbers repeat, which bounds their list.
+_IDS_PER_BLOCK = _IDS_PER_RANGE // _MOST_RANGES
+_MOST_BLOCKS = 1 << 14
+
 # The most 64-bit words of a sieve, which bounds its broadcast at some tens of megabytes.
 _SIEVE_WORDS = 1 << 19
 
@@ -24,16 +30,28 @@ def among_keys_of(wanted: DataFrame, key: str) -> Column:
     """A filter that a scan can apply, and that keeps every row whose ``key`` occurs among the stored rows ``wanted``.
 
     Where ids are handed out in order of time, the ranges of one period or one delivery let the scan skip most row
-    groups. A few stragglers get ranges of their own.
+    groups. A few stragglers get ranges of their own. ``wanted`` is read once, or twice if distant ids share a block.
     """
-    column = F.col(key)
-    first, last, has_null = wanted.agg(F.min(key), F.max(key), F.bool_or(column.isNull())).first()
-    ranges = [] if first is None else [(first, last)]
-    if isinstance(first, int) and last - first > _IDS_PER_RANGE:
-        stretch = F.width_bucket(column, F.lit(float(first)), F.lit(last + 1.0), _MOST_RANGES).alias("stretch")
-        ranges = wanted.dropna(subset=key).groupBy(stretch).agg(F.min(key), F.max(key)).drop("stretch").collect()
-    tests = [column.between(*limits) for limits in ranges]
-    return reduce(or_, tests, column.isNull() if has_null else F.lit(False))
+    column, is_id = F.col(key), isinstance(wanted.schema[key].dataType, IntegralType)
+    by_block = [F.pmod(F.floor(column / _IDS_PER_BLOCK), _MOST_BLOCKS)] if is_id else []
+    limits = F.min(key).alias("first"), F.max(key).alias("last")
+    found = wanted.groupBy(*by_block).agg(*limits, F.bool_or(column.isNull()).alias("has_null")).collect()
+    blocks = sorted(block for block in found if block.first is not None)
+    ranges = [_span(blocks)] if blocks else []
+    if is_id and blocks:
+        first, last = ranges[0]
+        if any(block.last - block.first > _IDS_PER_RANGE for block in blocks):
+            stretch = F.width_bucket(column, F.lit(float(first)), F.lit(last + 1.0), _MOST_RANGES).alias("stretch")
+            ranges = wanted.dropna(subset=key).groupBy(stretch).agg(*limits).drop("stretch").collect()
+        elif last - first > _IDS_PER_RANGE:
+            stretches = groupby(blocks, lambda block: (block.first - first) * _MOST_RANGES // (last - first + 1))
+            ranges = [_span(list(neighbours)) for _, neighbours in stretches]
+    tests = [column.between(*ends) for ends in ranges]
+    return reduce(or_, tests, column.isNull() if any(block.has_null for block in found) else F.lit(False))
+
+
+def _span(blocks: list[Row]) -> tuple:
+    return min(block.first for block in blocks), max(block.last for block in blocks)
 
 
 def within_ids_of(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
